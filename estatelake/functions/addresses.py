@@ -53,4 +53,6 @@ def name_words(address: str) -> Column:
 
 def address_signature(address: str) -> Column:
     """Name words and numbers in order, so `Лесная ул., 12к2` equals `Лесная улица, 12 корпус 2`."""
-    return F.expr(f"array_join(regexp_extract_all(lower({address}), r'{NAME_WORD}|[0-9]+', 0), ' ')")
+    return F.expr(
+        f"array_join(regexp_extract_all(lower({address}), r'{NAME_WORD}|[0-9]+', 0), ' ')"
+    )

@@ -1,35 +1,32 @@
 """Columns of raw records and tables cut out of an HTML column."""
 
 from collections.abc import Callable, Mapping
-from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from estatelake.functions.html import CELLS, Field, Page, Tag
+from estatelake.functions.html import Field, Page, Tag
+from estatelake.functions.html_tables import read_tables
 
 CELL_TYPE = pa.struct([("text", pa.string()), ("href", pa.string())])
 TABLE_TYPE = pa.struct([("header", pa.list_(CELL_TYPE)), ("rows", pa.list_(pa.list_(CELL_TYPE)))])
-# The greatest spans that the HTML standard allows.
-MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
-
-TABLE, LINK = Tag("table"), Tag("a")
-ROW, HEAD = frozenset({"tr"}), frozenset({"thead"})
+PAGES_AT_ONCE = 32
 
 
 def record_of(html: str, layout: Mapping[str, Field]) -> Column:
     """A struct with the fields of `layout`, read from a fragment that holds one record."""
     fields = list(layout.values())
-    return _per_page(html, _record_type(layout), lambda page: tuple(map(page.read, fields)))
+    return _per_page(html, _record_type(layout), lambda text: tuple(map(Page(text).read, fields)))
 
 
 def records_of(html: str, record: Tag, layout: Mapping[str, Field]) -> Column:
     """An array with one struct of the fields of `layout` per `record` element of a page."""
     fields = list(layout.values())
 
-    def read(page: Page) -> list[tuple]:
+    def read(text: str) -> list[tuple]:
+        page = Page(text)
         elements = page.find_all(record)
         return [tuple([page.read(field, element) for field in fields]) for element in elements]
 
@@ -39,19 +36,22 @@ def records_of(html: str, record: Tag, layout: Mapping[str, Field]) -> Column:
 def tables_of(html: str) -> Column:
     """An array with each table of a page: its last `header` row and its body `rows`.
 
-    A row is an array of `(text, href)` cells, in which a spanning cell is repeated. Header rows
-    are those in `thead` or, without one, the leading rows of `th` cells only.
+    A row is an array of `(text, href)` cells, in which a spanning cell is repeated. A cell's text
+    has its white space collapsed, and is null if empty. Header rows are those in `thead` or,
+    without one, the leading rows of `th` cells only.
     """
-
-    def read(page: Page) -> list[tuple]:
-        return [_read_table(page, table) for table in page.find_all(TABLE)]
-
-    return _per_page(html, pa.list_(TABLE_TYPE), read)
+    return _per_page(html, pa.list_(TABLE_TYPE), read_tables)
 
 
-def _per_page(html: str, result_type: pa.DataType, read: Callable[[Page], object]) -> Column:
+def _per_page(html: str, result_type: pa.DataType, read: Callable[[str], object]) -> Column:
     def read_batch(pages: pa.Array) -> pa.Array:
-        return pa.array([read(Page(page.as_py() or "")) for page in pages], result_type)
+        # Converting a few pages at a time keeps the short-lived Python objects few.
+        return pa.concat_arrays(
+            pa.array([read(page or "") for page in chunk.to_pylist()], result_type)
+            for chunk in (
+                pages.slice(i, PAGES_AT_ONCE) for i in range(0, len(pages), PAGES_AT_ONCE)
+            )
+        )
 
     # Declared nondeterministic only so that a filter on the result cannot parse pages twice.
     return F.arrow_udf(read_batch, from_arrow_type(result_type)).asNondeterministic()(html)
@@ -60,37 +60,3 @@ def _per_page(html: str, result_type: pa.DataType, read: Callable[[Page], object
 def _record_type(layout: Mapping[str, Field]) -> pa.DataType:
     text, texts = pa.string(), pa.list_(pa.string())
     return pa.struct([(name, texts if field.every else text) for name, field in layout.items()])
-
-
-def _read_table(page: Page, table: int) -> tuple[list, list]:
-    rows = {row: page.outermost(CELLS, row) for row in page.outermost(ROW, table)}
-    if page.find_all(Tag("thead"), table) and (heads := page.outermost(HEAD, table)):
-        header = [row for head in heads for row in page.outermost(ROW, head)]
-    else:
-        header = list(takewhile(lambda row: {page.names[c] for c in rows[row]} == {"th"}, rows))
-    labels = _lay_out(page, [rows.pop(row) for row in header])
-    return labels[-1] if labels else [], _lay_out(page, list(rows.values()))
-
-
-def _lay_out(page: Page, rows: list[list[int]]) -> list[list]:
-    """Put each cell in every place that it covers. A gap before a cell from above is None."""
-    grid: list[dict[int, tuple]] = [{} for _ in rows]
-    for index, cells in enumerate(rows):
-        column = 0
-        for cell in cells:
-            while column in grid[index]:
-                column += 1
-            links = page.find_all(LINK, cell)
-            content = (page.text(cell), page.attribute(links[0], "href") if links else None)
-            width = _span(page, cell, "colspan")
-            for covered in grid[index : index + _span(page, cell, "rowspan")]:
-                for place in range(column, column + width):
-                    covered.setdefault(place, content)
-    return [[row.get(column) for column in range(max(row, default=-1) + 1)] for row in grid]
-
-
-def _span(page: Page, cell: int, attribute: str) -> int:
-    value = page.attribute(cell, attribute)
-    if value is None or not value.strip().isdecimal():
-        return 1
-    return int(min(max(float(value), 1), MAX_SPAN[attribute]))

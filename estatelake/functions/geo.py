@@ -1,8 +1,9 @@
 """Distances and positions on the Earth."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,57 +24,23 @@ POLAR_RADIUS_KM = EQUATORIAL_RADIUS_KM * (1 - FLATTENING)
 SECOND_ECCENTRICITY_SQUARED = (EQUATORIAL_RADIUS_KM / POLAR_RADIUS_KM) ** 2 - 1
 MEAN_RADIUS_M = 6_371_008.8
 
-# Eight iterations are exact to a few millimetres up to this distance. Nearer the antipode
-# the iteration converges slowly or not at all.
-ITERATIONS = 8
-MAX_GEODESIC_KM = 19_200
+# The geodesic is iterated until its longitude moves by less than a micrometre.
+CONVERGED_RADIANS = 1e-14
+MAX_ITERATIONS = 50
 
 
 def geodesic_km(lat: str, lon: str, origin: Point = CITY_CENTER) -> Column:
-    """Kilometres from `origin` along the ellipsoid; null beyond `MAX_GEODESIC_KM`.
+    """Kilometres from `origin` along the ellipsoid.
 
-    This is the inverse method of Vincenty (Survey Review 23(176), 1975), in his notation.
+    It is null for a null position, and next to the antipode, where the method does not converge.
     """
-    f = f"{FLATTENING}D"
-    u1 = f"atan((1 - {f}) * tan(radians({origin.lat}D)))"
-    u2 = f"atan((1 - {f}) * tan(radians({lat})))"
-    ends = {
-        "sin_u1": f"sin({u1})",
-        "cos_u1": f"cos({u1})",
-        "sin_u2": f"sin({u2})",
-        "cos_u2": f"cos({u2})",
-        "l": f"radians({lon} - {origin.lon}D)",
-    }
-    arc = {
-        "sin_sigma": "hypot(e.cos_u2 * sin(lam),"
-        " e.cos_u1 * e.sin_u2 - e.sin_u1 * e.cos_u2 * cos(lam))",
-        "cos_sigma": "e.sin_u1 * e.sin_u2 + e.cos_u1 * e.cos_u2 * cos(lam)",
-    }
-    sin_alpha = "if(s.sin_sigma = 0, 0, e.cos_u1 * e.cos_u2 * sin(lam) / s.sin_sigma)"
-    cos2_alpha = f"greatest(1 - pow({sin_alpha}, 2), 1e-16)"
-    angles = {
-        "sigma": "atan2(s.sin_sigma, s.cos_sigma)",
-        "sin_alpha": sin_alpha,
-        "cos_2sm": f"s.cos_sigma - 2 * e.sin_u1 * e.sin_u2 / {cos2_alpha}",
-        "cos2_alpha": cos2_alpha,
-    }
-
-    c = f"({f} / 16 * a.cos2_alpha * (4 + {f} * (4 - 3 * a.cos2_alpha)))"
-    cos_4sm = "(2 * a.cos_2sm * a.cos_2sm - 1)"
-    next_lam = f"""e.l + (1 - {c}) * {f} * a.sin_alpha
-        * (a.sigma + {c} * s.sin_sigma * (a.cos_2sm + {c} * s.cos_sigma * {cos_4sm}))"""
-
-    usq = f"(a.cos2_alpha * {SECOND_ECCENTRICITY_SQUARED}D)"
-    big_a = f"(1 + {usq} / 16384 * (4096 + {usq} * (-768 + {usq} * (320 - 175 * {usq}))))"
-    big_b = f"({usq} / 1024 * (256 + {usq} * (-128 + {usq} * (74 - 47 * {usq}))))"
-    delta_sigma = f"""{big_b} * s.sin_sigma * (a.cos_2sm + {big_b} / 4 * (s.cos_sigma * {cos_4sm}
-        - {big_b} / 6 * a.cos_2sm * (4 * pow(s.sin_sigma, 2) - 3) * (2 * {cos_4sm} - 1)))"""
-    length = f"{POLAR_RADIUS_KM}D * {big_a} * (a.sigma - {delta_sigma})"
-    kilometres = f"if(a.sigma > {MAX_GEODESIC_KM * 1000 / MEAN_RADIUS_M}D, NULL, {length})"
-
-    step, finish = (_let("s", arc, _let("a", angles, body)) for body in (next_lam, kilometres))
-    iterated = f"aggregate(sequence(1, {ITERATIONS}), e.l, (lam, i) -> {step}, lam -> {finish})"
-    return F.expr(_let("e", ends, iterated))
+
+    def kilometres(lats: pa.Array, lons: pa.Array) -> pa.Array:
+        degrees = (values.to_numpy(zero_copy_only=False) for values in (lats, lons))
+        return pa.array(_vincenty_km(origin, *degrees), from_pandas=True)
+
+    # Declared nondeterministic only so that a later filter cannot compute each distance twice.
+    return F.arrow_udf(kilometres, "double").asNondeterministic()(lat, lon)
 
 
 def cartesian_m(lat: str, lon: str) -> Column:
@@ -108,10 +75,37 @@ def z_order(lat: str, lon: str) -> Column:
         # Reading binary digits in base 4 puts a zero bit between them.
         return f"bigint(conv(bin(floor({fraction} * {2**31 - 1})), 4, 10))"
 
-    return F.expr(f"2 * {spaced_bits(f'({lat} + 90) / 180')} + {spaced_bits(f'({lon} + 180) / 360')}")
-
-
-def _let(name: str, values: Mapping[str, str], body: str) -> str:
-    """SQL for `body`, in which `name` is a struct of `values` that are computed only once."""
-    fields = ", ".join(f"{value} AS {field}" for field, value in values.items())
-    return f"transform(array(struct({fields})), {name} -> {body})[0]"
+    return F.expr(
+        f"2 * {spaced_bits(f'({lat} + 90) / 180')} + {spaced_bits(f'({lon} + 180) / 360')}"
+    )
+
+
+def _vincenty_km(origin: Point, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """The inverse method of Vincenty (Survey Review 23(176), 1975), in the paper's notation."""
+    f = FLATTENING
+    u1, u2 = (np.arctan((1 - f) * np.tan(np.radians(degrees))) for degrees in (origin.lat, lat))
+    sin_u1, cos_u1, sin_u2, cos_u2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = longitudes = np.radians(lon - origin.lon)
+    for _ in range(MAX_ITERATIONS):
+        sin_sigma = np.hypot(cos_u2 * np.sin(lam), cos_u1 * sin_u2 - sin_u1 * cos_u2 * np.cos(lam))
+        cos_sigma = sin_u1 * sin_u2 + cos_u1 * cos_u2 * np.cos(lam)
+        sigma = np.arctan2(sin_sigma, cos_sigma)
+        sin_alpha = cos_u1 * cos_u2 * np.sin(lam) / np.maximum(sin_sigma, 1e-300)
+        cos2_alpha = np.maximum(1 - sin_alpha**2, 1e-16)
+        cos_2sm = cos_sigma - 2 * sin_u1 * sin_u2 / cos2_alpha
+        cos_4sm = 2 * cos_2sm**2 - 1
+        c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
+        arc = sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * cos_4sm)
+        refined = longitudes + (1 - c) * f * sin_alpha * arc
+        # A converged row stands still, so its result does not depend on the rest of its batch.
+        moving = np.abs(refined - lam) > CONVERGED_RADIANS
+        lam = np.where(moving, refined, lam)
+        if not moving.any():
+            break
+
+    usq = cos2_alpha * SECOND_ECCENTRICITY_SQUARED
+    a = 1 + usq / 16384 * (4096 + usq * (-768 + usq * (320 - 175 * usq)))
+    b = usq / 1024 * (256 + usq * (-128 + usq * (74 - 47 * usq)))
+    third_order = b / 6 * cos_2sm * (4 * sin_sigma**2 - 3) * (4 * cos_2sm**2 - 3)
+    delta_sigma = b * sin_sigma * (cos_2sm + b / 4 * (cos_sigma * cos_4sm - third_order))
+    return np.where(moving, np.nan, POLAR_RADIUS_KM * a * (sigma - delta_sigma))

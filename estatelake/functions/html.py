@@ -23,16 +23,9 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 # In an attribute a named entity needs its semicolon, which keeps `?a=1&copy=2` intact.
 ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
 
-# The HTML elements that have no content, and the table parts whose start tag ends others.
+# The HTML elements that have no content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-CELLS = frozenset({"td", "th"})
-ROW_GROUPS = frozenset({"thead", "tbody", "tfoot"})
-ENDED_BY_START_OF = {
-    **dict.fromkeys(CELLS, CELLS),
-    "tr": CELLS | {"tr"},
-    **dict.fromkeys(ROW_GROUPS, CELLS | ROW_GROUPS | {"tr"}),
-}
-SELF_CLOSING = (" /", '"/', "'/")
+SELF_CLOSING = ("/", " /", '"/', "'/")
 ROOT = -1
 
 
@@ -66,11 +59,9 @@ class Page:
     """
 
     def __init__(self, html: str):
-        parts = MARKUP.split(html)
-        self.names = [name and name.lower() for name in parts[1::3]]
-        self._texts = [unescape(text) if "&" in text else text for text in parts[::3]]
-        self._attributes = parts[2::3]
-        self._ends = [len(self.names)] * (len(self.names) + 1)
+        self._texts, self._tags, self._attributes = split_markup(html)
+        # The spare last entry is the end of ROOT.
+        self._ends = [len(self._tags)] * (len(self._tags) + 1)
         self._by_name: dict[str, list[int]] = defaultdict(list)
         self._matches: dict[Tag, list[int]] = {}
         self._nest()
@@ -81,39 +72,21 @@ class Page:
             found = self._matches[tag] = self._select(tag)
         return found[bisect_right(found, inside) : bisect_right(found, self._ends[inside] - 1)]
 
-    def outermost(self, names: frozenset[str], inside: int) -> list[int]:
-        """The descendants with one of `names` that lie in no other such one or inner table."""
-        found, position, end = [], inside + 1, self._ends[inside]
-        while position < end:
-            name = self.names[position]
-            if name in names:
-                found.append(position)
-            if (name in names or name == "table") and self._ends[position] > position:
-                position = self._ends[position]
-            else:
-                position += 1
-        return found
-
-    def text(self, element: int) -> str:
-        """All the text inside an element, untrimmed."""
-        return "".join(self._texts[element + 1 : self._ends[element] + 1])
-
-    def attribute(self, element: int, name: str) -> str | None:
-        """An attribute's value, or None if the element lacks it."""
-        return _attribute_value(self._attributes[element], name)
-
     def read(self, field: Field, inside: int = ROOT) -> str | list | None:
         """The value of `field`, or None if an element on its path is absent."""
-        for step in field.path[:-1]:
-            if not (found := self.find_all(step, inside)):
+        found = [inside]
+        for step in field.path:
+            if not found:
                 return None
-            inside = found[0]
-        found = self.find_all(field.path[-1], inside)
-        values = [
-            self.attribute(element, field.attribute) if field.attribute else self.text(element)
-            for element in (found if field.every else found[:1])
-        ]
-        return values if field.every else next(iter(values), None)
+            found = self.find_all(step, found[0])
+        if field.every:
+            return [self._value(element, field.attribute) for element in found]
+        return self._value(found[0], field.attribute) if found else None
+
+    def _value(self, element: int, attribute: str | None) -> str | None:
+        if attribute is not None:
+            return attribute_value(self._attributes[element], attribute)
+        return "".join(self._texts[element + 1 : self._ends[element] + 1])
 
     def _select(self, tag: Tag) -> list[int]:
         if tag.name == "*":
@@ -127,62 +100,45 @@ class Page:
         return [element for element in named if self._attributes[element] in wanted]
 
     def _nest(self) -> None:
-        """Find where each element ends."""
-        names, ends, unclosed = self.names, self._ends, []
-
-        def end_from(depth: int, position: int) -> None:
-            while len(unclosed) > depth:
-                ends[unclosed.pop()] = position
-
-        for position, name in enumerate(names):
-            if name is None:
+        """Find where each element ends. An end tag that closes nothing is ignored."""
+        ends, by_name, unclosed, awaited = self._ends, self._by_name, [], []
+        for position, (tag, raw) in enumerate(zip(self._tags, self._attributes)):
+            if tag is None:
                 continue
-            if name[0] == "/":
-                if unclosed and names[unclosed[-1]] == name[1:]:
-                    ends[unclosed.pop()] = position
+            if tag[0] != "/":
+                by_name[tag].append(position)
+                if tag in VOID_TAGS or (raw and raw[-1] == "/" and raw[-2:] in SELF_CLOSING):
+                    ends[position] = position
                 else:
-                    end_from(self._depth_of_match(unclosed, name[1:]), position)
-                continue
-            if name in ENDED_BY_START_OF:
-                end_from(self._depth_of_implied_end(unclosed, name), position)
-            self._by_name[name].append(position)
-            raw = self._attributes[position]
-            if name in VOID_TAGS or (raw and (raw == "/" or raw.endswith(SELF_CLOSING))):
-                ends[position] = position
-            else:
-                unclosed.append(position)
-
-    def _depth_of_match(self, unclosed: list[int], name: str) -> int:
-        """The depth of the element that an end tag closes; past the end for a stray tag."""
-        for depth in reversed(range(len(unclosed))):
-            if self.names[unclosed[depth]] == name:
-                return depth
-            if self.names[unclosed[depth]] == "table" and name in ENDED_BY_START_OF:
-                break
-        return len(unclosed)
-
-    def _depth_of_implied_end(self, unclosed: list[int], name: str) -> int:
-        """The depth of the outermost part of the current table that a start tag ends."""
-        outermost = len(unclosed)
-        for depth in reversed(range(len(unclosed))):
-            other = self.names[unclosed[depth]]
-            if other in ENDED_BY_START_OF[name]:
-                outermost = depth
-            elif other == "table" or other in ENDED_BY_START_OF:
-                break
-        return outermost
-
-
-def _attribute_value(raw: str, name: str) -> str | None:
-    for found, double_quoted, single_quoted, bare in ATTRIBUTE.findall(raw) if raw else ():
+                    unclosed.append(position)
+                    awaited.append(tag)
+            elif awaited and ((name := tag[1:]) == awaited[-1] or name in awaited):
+                ends[unclosed.pop()] = position
+                while awaited.pop() != name:
+                    ends[unclosed.pop()] = position
+
+
+def split_markup(html: str) -> tuple[list[str], list[str | None], list[str]]:
+    """A page's decoded texts, and the lower-cased tags between them with their raw attributes.
+
+    End tags start with a slash. A comment, script or declaration is the tag None.
+    """
+    parts = MARKUP.split(html)
+    texts = [unescape(text) if "&" in text else text for text in parts[::3]]
+    return texts, [tag and tag.lower() for tag in parts[1::3]], parts[2::3]
+
+
+def attribute_value(raw: str, name: str) -> str | None:
+    """The decoded value of the attribute `name` among a tag's `raw` attributes, if it has one."""
+    for found, double_quoted, single_quoted, bare in ATTRIBUTE.findall(raw):
         if found.lower() == name:
             value = double_quoted or single_quoted or bare
-            return ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), value)
+            return ATTRIBUTE_ENTITY.sub(lambda m: unescape(m[0]), value) if "&" in value else value
     return None
 
 
 def _has_value(raw: str, tag: Tag) -> bool:
     if tag.value not in raw and "&" not in raw:
         return False
-    value = _attribute_value(raw, tag.attribute)
+    value = attribute_value(raw, tag.attribute)
     return tag.value in (value or "").split() if tag.attribute == "class" else value == tag.value

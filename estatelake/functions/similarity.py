@@ -11,10 +11,11 @@ WORD_BITS = 64
 
 
 def similarity(candidate: str, target: str) -> Column:
-    """The `ratio` of two non-null text columns."""
+    """The `ratio` of two text columns; null if either is null."""
 
     def ratios(candidates: pa.Array, targets: pa.Array) -> pa.Array:
-        return pa.array(map(ratio, candidates.to_pylist(), targets.to_pylist()), pa.float64())
+        pairs = zip(candidates.to_pylist(), targets.to_pylist())
+        return pa.array([None if None in pair else ratio(*pair) for pair in pairs], pa.float64())
 
     return F.arrow_udf(ratios, "double")(candidate, target)
 

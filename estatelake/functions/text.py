@@ -19,7 +19,7 @@ def text_flags(lowered: str) -> dict[str, Column]:
     return {
         "is_lot": F.expr(rf"regexp_like({lowered}, r'\p{{Nd}}{{5}}')"),
         "is_jk": F.expr(f"contains({lowered}, 'жк')"),
-        "has_park": F.expr(f"regexp_like({lowered}, r'{whole_park}')"),
+        "has_park": F.expr(f"contains({lowered}, 'парк') AND {lowered} RLIKE r'{whole_park}'"),
     }
 
 
@@ -28,15 +28,8 @@ def bathroom_type(lowered: str) -> Column:
     word = f"({WORD_CHARACTER}{{2,}}+)"
     after = f"regexp_extract({lowered}, r'санузел {word}')"
     before = f"regexp_extract({lowered}, r'(?<!{WORD_CHARACTER}){word} санузел')"
-    return F.expr(
-        f"nullif(concat({after}, if(contains({lowered}, ' санузел'), {before}, '')), '')"
-    )
-
-
-def squeeze_spaces(text: Column | str) -> Column:
-    """Text trimmed and with each run of white space made one space; null if nothing is left."""
-    text = F.expr(text) if isinstance(text, str) else text
-    return F.nullif(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")), F.lit(""))
+    either = f"if(contains({lowered}, 'санузел'), concat({after}, {before}), NULL)"
+    return F.expr(f"nullif({either}, '')")
 
 
 def compose_text(fields: Sequence[str] = BOARD_TEXT_FIELDS, null_token: str = "None") -> Column:

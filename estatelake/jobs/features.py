@@ -22,5 +22,5 @@ def sort_out_cards(cards: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
 
 
 def backfill_history_features(history: DataFrame, lookups: Lookups, path: str) -> DataFrame:
-    """Store the whole history with all features, replacing an earlier backfill, and read it back."""
+    """Store the whole history with all features, in place of an earlier backfill."""
     return replace_table(featurize_listings(history, lookups), path)

@@ -14,7 +14,7 @@ from estatelake.operators.features import Lookups, featurize_listings
 from estatelake.operators.versions import VERSION, new_listings, unseen
 from estatelake.scaling.ordered import OrderedGroups
 from estatelake.scaling.picks import first_per_key
-from estatelake.scaling.scratch import checkpoint
+from estatelake.scaling.scratch import checkpoint, scratch_table
 from estatelake.scaling.sizing import empty_table, run_together
 from estatelake.sources.batches import BATCH, BatchTable
 from estatelake.sources.files import Folder
@@ -69,7 +69,7 @@ class Ingestion:
             self.spark,
             [
                 lambda: self.quarantine.commit(run, cards.where("error IS NOT NULL")),
-                lambda: self.history.commit(run, self._featurize_new(cards.where("error IS NULL"))),
+                lambda: self._append_new(run, cards.where("error IS NULL")),
             ],
         )
 
@@ -86,7 +86,7 @@ class Ingestion:
         return firsts.join(unseen(appended, self._earlier_versions, VERSION), VERSION, "left_semi")
 
     def run_report(self) -> DataFrame:
-        """Per finished run: what it read, rejected and appended, and the history's size after it."""
+        """Per finished run: what it read, rejected and appended, and the new size of history."""
         counted = [
             self.retired.read().select(BATCH, utc_date("fetched_at").alias("fetch_date")),
             self.cards.read().select(BATCH, "card_pos", "error"),
@@ -106,16 +106,22 @@ class Ingestion:
             )
             .where("pages > 0")
         )
-        totals = OrderedGroups.of(checkpoint(per_run), [], [BATCH]).with_running_sum("added", "appended")
+        totals = OrderedGroups.of(checkpoint(per_run), [], [BATCH]).with_running_sum(
+            "added", "appended"
+        )
         return totals.to_frame().selectExpr(
-            f"* EXCEPT ({BATCH}, added)", f"{self._earlier_versions.count()}L + added AS history_rows"
+            f"* EXCEPT ({BATCH}, added)",
+            f"{self._earlier_versions.count()}L + added AS history_rows",
         )
 
-    def _featurize_new(self, accepted: DataFrame) -> DataFrame:
+    def _append_new(self, run: int, accepted: DataFrame) -> None:
+        if run in self.history.batches():
+            return
         listings = card_locations(card_fields(accepted, seen_at="fetched_at"))
         known = self._earlier_versions.union(self.history.read().select(*VERSION))
-        featurized = featurize_listings(new_listings(listings, known), self.lookups)
-        return featurized.drop("segment", "fetched_at", "error", "home_url")
+        fresh = new_listings(listings.drop("segment", "fetched_at", "error"), known)
+        featurized = featurize_listings(scratch_table(fresh, "new-listings"), self.lookups)
+        self.history.commit(run, featurized.drop("home_url"))
 
 
 def featurize_new_listings(

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelake.functions.addresses import ADDRESS_FIELDS
 from estatelake.operators.features import enrich_buildings
 from estatelake.operators.registry import (
     attributes_to_map,
@@ -13,6 +14,7 @@ from estatelake.operators.registry import (
     registry_index,
 )
 from estatelake.operators.versions import first_per_url
+from estatelake.scaling.scratch import scratch_table
 from estatelake.sources.batches import replace_table
 from estatelake.sources.csv_files import append_csv, scan_csv
 
@@ -57,6 +59,8 @@ def build_listing_building_table(
     columns: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Each advert with its building's attributes as `columns`; all of them if none are named."""
-    enriched = enrich_buildings(first_per_url(history), search_hits, attributes_to_map(house_pages))
-    adverts = enriched.select("url", "row_id", "home_url", "advanced_home_info")
-    return attributes_wide(adverts, columns, "advanced_home_info")
+    adverts = scratch_table(
+        first_per_url(history).select("url", "row_id", *ADDRESS_FIELDS), "adverts"
+    )
+    enriched = enrich_buildings(adverts, search_hits, attributes_to_map(house_pages))
+    return attributes_wide(enriched.drop(*ADDRESS_FIELDS), columns, "advanced_home_info")

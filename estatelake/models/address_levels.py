@@ -73,9 +73,13 @@ def _sweep_on_sums(cells: DataFrame, mixes: pa.Table, sweeps: int) -> DataFrame:
 
     def with_mix_columns(**columns: np.ndarray) -> DataFrame:
         table = pa.table({"month": mixes["month"], "rooms": mixes["rooms"], **columns})
-        return cells.join(F.broadcast(cells.sparkSession.createDataFrame(table)), ["month", "rooms"])
+        return cells.join(
+            F.broadcast(cells.sparkSession.createDataFrame(table)), ["month", "rooms"]
+        )
 
-    coupling, address_totals = _address_sums(with_mix_columns(month_no=month_no, rooms_no=rooms_no), size)
+    coupling, address_totals = _address_sums(
+        with_mix_columns(month_no=month_no, rooms_no=rooms_no), size
+    )
     effects = np.zeros(size)
     for _ in range(sweeps):
         left_by_addresses = totals.sum(axis=1) - address_totals + coupling @ effects
@@ -90,12 +94,17 @@ def _address_sums(cells: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     An address has at most `size` shared effects, and the result at most `size` squared rows.
     """
     sums = (
-        cells.selectExpr("address_key", "n", "total", "explode(array(month_no, rooms_no)) AS effect")
+        cells.selectExpr(
+            "address_key", "n", "total", "explode(array(month_no, rooms_no)) AS effect"
+        )
         .repartition("address_key")
         .groupBy("address_key", "effect")
         .agg(F.expr("double(sum(n)) AS n"), F.expr("sum(total) AS total"))
         .groupBy("address_key")
-        .agg(F.expr("collect_list(struct(effect, n, total)) AS uses"), F.expr("sum(n) / 2 AS listings"))
+        .agg(
+            F.expr("collect_list(struct(effect, n, total)) AS uses"),
+            F.expr("sum(n) / 2 AS listings"),
+        )
         .selectExpr("listings", "explode(uses) AS a", "explode(uses) AS b")
         .groupBy("a.effect", F.expr("b.effect AS other"))
         .agg(F.expr("sum(a.n * b.n / listings)"), F.expr("sum(a.n * b.total / listings) / 2"))

@@ -1,26 +1,26 @@
 """A model of flat prices: ridge regression on the logarithm of the price per square metre.
 
 Asking prices are often wrong by a factor of ten or more, so examples far from the median are
-left out of the fit. Each fit is one pass over the examples, and the fitted model is a short
-table of weights that scores listings as a plain Spark expression.
+left out of the fit. All fits on the same examples share one pass over them, and a fitted model is
+a short table of weights that scores listings as a plain Spark expression.
 """
 
 import json
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelake.functions.addresses import ADDRESS_FIELDS
 from estatelake.functions.buildings import WALLS, year_built
 from estatelake.functions.dates import utc_month
-from estatelake.operators.features import Lookups, featurize_listings
+from estatelake.models.least_squares import Label, Moments
+from estatelake.operators.features import Lookups, address_features, priced_flats, text_features
 from estatelake.scaling.quantiles import aggregate_with_medians
+from estatelake.scaling.scratch import scratch_table
 from estatelake.scaling.sizing import local_table, run_together
 
 # Each numeric term of the model. A null counts as 0, and a location more than 100 km away is a
@@ -48,24 +48,21 @@ LABEL_FIELDS = {
 }
 MAX_LABELS = 256
 MIN_LABEL_EXAMPLES = 10
-RELATIVE_ERROR = "abs(predicted_price - price) / price"
+# An example further than this factor from the median is not learned from, and no prediction is.
+OUTLIER_FACTOR = 4.0
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The ridge `penalty`, the number of `labels` used, and how far off an outlier is."""
+    """The ridge `penalty`, and how many of the commonest `labels` are used."""
 
     penalty: float = 0.001
     labels: int = MAX_LABELS
-    outlier_factor: float = 4.0
 
 
 DEFAULT_SETTINGS = Settings()
-DEFAULT_TRIALS = (
-    DEFAULT_SETTINGS,
-    Settings(penalty=0.05),
-    Settings(labels=16),
-    Settings(outlier_factor=2.5),
+DEFAULT_TRIALS = tuple(
+    Settings(penalty, labels) for labels in (MAX_LABELS, 16) for penalty in (0.001, 0.03)
 )
 
 
@@ -74,59 +71,58 @@ class PriceModel:
     """Weights that scale the training examples' median `typical_rubm2` to one flat's."""
 
     typical_rubm2: float
-    outlier_factor: float
     intercept: float
     numeric_weights: Mapping[str, float]
-    label_weights: Mapping[str, float]
+    label_weights: Mapping[Label, float]
 
     def predicted_price(self) -> Column:
-        """The price of a row of `price_examples`, kept within the range that was learned from."""
+        """The price of a row of `price_examples`. A label that has no weight counts as 0."""
         numeric = " + ".join(f"{weight}D * {term}" for term, weight in self.numeric_weights.items())
         effect = F.expr(f"{self.intercept}D + {numeric}")
-        if self.label_weights:
-            weights = _literal_map(self.label_weights)
-            effect += F.aggregate(
-                "labels", F.lit(0.0), lambda total, label: total + F.nvl(weights[label], F.lit(0.0))
-            )
-        limit = math.log(self.outlier_factor)
-        return self.baseline_price() * F.exp(F.greatest(F.least(effect, F.lit(limit)), F.lit(-limit)))
+        for field in LABEL_FIELDS:
+            weights = {value: w for (name, value), w in self.label_weights.items() if name == field}
+            lookup = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
+            effect += F.zeroifnull(F.try_element_at(lookup, field))
+        factor = F.least(
+            F.greatest(F.exp(effect), F.lit(1 / OUTLIER_FACTOR)), F.lit(OUTLIER_FACTOR)
+        )
+        return self.baseline_price() * factor
 
     def baseline_price(self) -> Column:
         """The yardstick for the model: the area times the median price per square metre."""
         return F.expr(f"m2 * {self.typical_rubm2}D")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as `(kind, term, weight)` rows."""
-        scalars = ("typical_rubm2", "outlier_factor", "intercept")
-        kinds = {
-            "scalar": {name: float(getattr(self, name)) for name in scalars},
-            "numeric": self.numeric_weights,
-            "label": self.label_weights,
-        }
+        """The model as `(term, label, weight)` rows; `label` is null for a numeric term."""
+        numbers = {"typical_rubm2": self.typical_rubm2, "intercept": self.intercept}
+        weights = {(term, None): w for term, w in {**numbers, **self.numeric_weights}.items()}
         records = [
-            {"kind": kind, "term": term, "weight": weight}
-            for kind, weights in kinds.items()
-            for term, weight in weights.items()
+            {"term": term, "label": label, "weight": weight}
+            for (term, label), weight in {**weights, **self.label_weights}.items()
         ]
-        return local_table(spark, records, "kind string, term string, weight double")
+        return local_table(spark, records, "term string, label string, weight double")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "PriceModel":
         """The inverse of `to_table`."""
-        kinds: dict[str, dict[str, float]] = {"scalar": {}, "numeric": {}, "label": {}}
-        for kind, term, weight in sorted(table.select("kind", "term", "weight").collect()):
-            kinds[kind][term] = weight
-        return cls(**kinds["scalar"], numeric_weights=kinds["numeric"], label_weights=kinds["label"])
+        rows = table.collect()
+        numbers = {row.term: row.weight for row in rows if row.label is None}
+        return cls(
+            numbers["typical_rubm2"],
+            numbers["intercept"],
+            {term: numbers[term] for term in NUMERIC_TERMS},
+            {(row.term, row.label): row.weight for row in rows if row.label is not None},
+        )
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples with what all fits on them share: their median price and commonest labels."""
+    """All that is learned from some examples: their median price, commonest labels and moments."""
 
-    examples: DataFrame
     size: int
     typical_rubm2: float
-    labels: Sequence[str]
+    labels: Sequence[Label]
+    moments: Moments
 
     @classmethod
     def of(cls, examples: DataFrame) -> "TrainingSet":
@@ -137,34 +133,29 @@ class TrainingSet:
         ).collect()
         if not summary:
             raise ValueError("There are no examples to learn prices from")
+        [(_, size, typical)] = summary
         commonest = (
-            examples.selectExpr("explode(labels) AS label")
-            .groupBy("label")
+            examples.unpivot([], list(LABEL_FIELDS), "field", "value")
+            .groupBy("field", "value")
             .count()
             .where(f"count >= {MIN_LABEL_EXAMPLES}")
-            .orderBy(F.desc("count"), "label")
+            .orderBy(F.desc("count"), "field", "value")
             .take(MAX_LABELS)
         )
-        return cls(examples, summary[0].size, summary[0].typical, [row.label for row in commonest])
+        labels = [(row.field, row.value) for row in commonest]
+        target = f"ln(rubm2 / {typical}D)"
+        plausible = examples.where(f"abs({target}) <= ln({OUTLIER_FACTOR}D)")
+        return cls(
+            size, typical, labels, Moments.of(plausible, target, list(NUMERIC_TERMS), labels)
+        )
 
     def fit(self, settings: Settings = DEFAULT_SETTINGS) -> PriceModel:
-        """Learn a model with the given settings."""
-        rows = self.examples.selectExpr("*", f"ln(rubm2 / {self.typical_rubm2}D) AS target").where(
-            f"abs(target) <= ln({settings.outlier_factor}D)"
-        )
-        inputs, labels = list(NUMERIC_TERMS), list(self.labels[: settings.labels])
-        if labels:
-            rows = CountVectorizerModel.from_vocabulary(labels, "labels", "flags").transform(rows)
-            inputs.append("flags")
-        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-        fitted = LinearRegression(labelCol="target", regParam=settings.penalty, solver="normal").fit(
-            assembled
-        )
-        weights = fitted.coefficients.toArray().tolist()
+        """The model with the given settings. This reads no data."""
+        labels = self.labels[: settings.labels]
+        intercept, *weights = self.moments.solve(len(NUMERIC_TERMS) + len(labels), settings.penalty)
         return PriceModel(
             self.typical_rubm2,
-            settings.outlier_factor,
-            fitted.intercept,
+            intercept,
             dict(zip(NUMERIC_TERMS, weights)),
             dict(zip(labels, weights[len(NUMERIC_TERMS) :])),
         )
@@ -175,20 +166,16 @@ def price_examples(listings: DataFrame, lookups: Lookups, row_id: str = "row_id"
 
     No term depends on a price, and a missing feature drops no listing.
     """
-    labels = ", ".join(f"concat_ws('=', '{name}', {value})" for name, value in LABEL_FIELDS.items())
+    kept = (row_id, "url", "datetime", "price", "m2", "rubm2")
+    described = ("district", "rooms", "floor", "max_floor", "is_max_floor", "is_jk", "has_park")
+    flats = text_features(priced_flats(listings)).selectExpr(*kept, *described, *ADDRESS_FIELDS)
     return (
-        featurize_listings(listings, lookups)
-        .where("price > 0 AND m2 > 0")
+        address_features(scratch_table(flats, "flats"), lookups)
         .withColumn("year_built", year_built("advanced_home_info"))
         .selectExpr(
-            row_id,
-            "url",
-            "datetime",
-            "price",
-            "m2",
-            "rubm2",
+            *kept,
             *(f"coalesce(double({value}), 0) AS {term}" for term, value in NUMERIC_TERMS.items()),
-            f"array({labels}) AS labels",
+            *(f"coalesce({value}, '') AS {field}" for field, value in LABEL_FIELDS.items()),
         )
     )
 
@@ -203,31 +190,35 @@ def predict(examples: DataFrame, model: PriceModel) -> DataFrame:
 def median_errors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per `keys`: the number of `examples`, and the exact median relative errors."""
     errors = predictions.selectExpr(
-        *keys, f"{RELATIVE_ERROR} AS model", "abs(baseline_price - price) / price AS baseline"
+        *keys,
+        "abs(predicted_price - price) / price AS model",
+        "abs(baseline_price - price) / price AS baseline",
     )
     medians = {"baseline_error": "baseline", "model_error": "model"}
     return aggregate_with_medians(errors, keys, medians, "count(*) AS examples")
 
 
-def cross_validate(examples: DataFrame, trials: Sequence[Settings], folds: int = 3) -> DataFrame:
+def cross_validate(
+    examples: DataFrame, trials: Sequence[Settings] = DEFAULT_TRIALS, folds: int = 3
+) -> DataFrame:
     """Predict every example once per `trial`, by a model that has not seen its fold."""
-    spark, fold = examples.sparkSession, f"pmod(row_id, {folds})"
-    training_sets = run_together(
-        spark, [partial(TrainingSet.of, examples.where(f"{fold} != {n}")) for n in range(folds)]
-    )
-
-    def attempt(trial: int, settings: Settings, held_out: int) -> DataFrame:
-        model = training_sets[held_out].fit(settings)
-        return predict(examples.where(f"{fold} = {held_out}"), model).withColumns(
-            {"trial": F.lit(trial), "settings": F.lit(repr(settings))}
+    names = F.lit([f"penalty={trial.penalty}, labels={trial.labels}" for trial in trials])
+
+    def attempt(fold: int) -> DataFrame:
+        in_fold = f"pmod(row_id, {folds}) = {fold}"
+        models = list(map(TrainingSet.of(examples.where(f"NOT {in_fold}")).fit, trials))
+        prices = F.array(*(model.predicted_price() for model in models))
+        return (
+            examples.where(in_fold)
+            .withColumns(
+                {"prices": prices, "names": names, "baseline_price": models[0].baseline_price()}
+            )
+            .selectExpr("*", "posexplode_outer(prices) AS (i, predicted_price)")
+            .selectExpr("i + 1 AS trial", "names[i] AS settings", "* EXCEPT (i, prices, names)")
         )
 
-    attempts = [
-        partial(attempt, trial, settings, held_out)
-        for trial, settings in enumerate(trials, start=1)
-        for held_out in range(folds)
-    ]
-    return reduce(DataFrame.union, run_together(spark, attempts))
+    attempts = [partial(attempt, fold) for fold in range(folds)]
+    return reduce(DataFrame.union, run_together(examples.sparkSession, attempts))
 
 
 def backtest(examples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -245,7 +236,3 @@ def backtest(examples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
     )
     attempts = [partial(attempt, quarter) for quarter in quarters[1:]]
     return reduce(DataFrame.union, run_together(examples.sparkSession, attempts), nothing)
-
-
-def _literal_map(weights: Mapping[str, float]) -> Column:
-    return F.from_json(F.lit(json.dumps(dict(weights))), "map<string, double>")

@@ -4,7 +4,6 @@ Spark reduces the listings to sums over a few terms or months, and only those su
 outside it.
 """
 
-import itertools
 import math
 
 import numpy as np
@@ -12,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.functions.dates import utc_month
+from estatelake.models.least_squares import Moments
 from estatelake.operators.features import geocode_join, text_features
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.sizing import local_table
 
 # Each term of the linear model of ln(price per m²); a null flag counts as 0.
 FACTOR_TERMS = {
-    "intercept": "1",
     "ln_m2": "ln(m2)",
     "dist_to_center": "dist_to_center",
     "first_floor": "floor = 1",
@@ -29,30 +28,22 @@ FACTOR_TERMS = {
 
 
 def price_factors(flats: DataFrame, places: DataFrame, max_km: float = 100.0) -> DataFrame:
-    """The least-squares `coefficient` of each of the `FACTOR_TERMS` for ln(`rubm2`).
+    """The least-squares `coefficient` of the intercept and the `FACTOR_TERMS` for ln(`rubm2`).
 
     Only flats with a description and a location within `max_km` of the centre are `examples`.
     """
-    variables = [*FACTOR_TERMS.values(), "ln(rubm2)"]
-    products = ", ".join(
-        f"sum(x{i} * x{j})" for i, j in itertools.product(range(len(FACTOR_TERMS)), range(len(variables)))
+    examples = geocode_join(text_features(flats.where("text IS NOT NULL")), places)
+    moments = Moments.of(
+        examples.where(f"dist_to_center <= {max_km}D"), "ln(rubm2)", list(FACTOR_TERMS.values())
     )
-    [(examples, sums)] = (
-        geocode_join(text_features(flats.where("text IS NOT NULL")), places)
-        .where(f"dist_to_center <= {max_km}D")
-        .selectExpr(*(f"coalesce(double({x}), 0) AS x{i}" for i, x in enumerate(variables)))
-        .selectExpr("count(*)", f"array({products})")
-        .collect()
+    records = [
+        {"term": term, "coefficient": coefficient, "examples": moments.count}
+        for term, coefficient in zip(["intercept", *FACTOR_TERMS], moments.solve())
+        if moments.count
+    ]
+    return local_table(
+        flats.sparkSession, records, "term string, coefficient double, examples long"
     )
-    records = []
-    if examples:
-        moments = np.reshape(sums, (len(FACTOR_TERMS), len(variables)))
-        solution = np.linalg.lstsq(moments[:, :-1], moments[:, -1], rcond=1e-12)[0]
-        records = [
-            {"term": term, "coefficient": coefficient, "examples": examples}
-            for term, coefficient in zip(FACTOR_TERMS, solution.tolist())
-        ]
-    return local_table(flats.sparkSession, records, "term string, coefficient double, examples long")
 
 
 def repeat_price_index(history: DataFrame, max_ratio: float = 2.0) -> DataFrame:
@@ -67,7 +58,9 @@ def repeat_price_index(history: DataFrame, max_ratio: float = 2.0) -> DataFrame:
     monthly = first_per_key(priced, ["url", "month"], "datetime DESC, row_id DESC")
     links = (
         monthly.selectExpr(
-            "month", "price", "lag(struct(month, price)) OVER (PARTITION BY url ORDER BY month) AS was"
+            "month",
+            "price",
+            "lag(struct(month, price)) OVER (PARTITION BY url ORDER BY month) AS was",
         )
         .where(f"price BETWEEN was.price / {max_ratio}D AND was.price * {max_ratio}D")
         .groupBy(F.expr("was.month AS start"), F.expr("month AS end"))
@@ -88,7 +81,9 @@ def repeat_price_index(history: DataFrame, max_ratio: float = 2.0) -> DataFrame:
         }
         for month, count, level in zip(months, pairs.sum(axis=0), _monthly_levels(pairs, change))
     ]
-    return local_table(history.sparkSession, records, "month_start date, pairs long, price_index double")
+    return local_table(
+        history.sparkSession, records, "month_start date, pairs long, price_index double"
+    )
 
 
 def _monthly_levels(pairs: np.ndarray, change: np.ndarray) -> np.ndarray:

@@ -1,24 +1,32 @@
 """Title, text, place and building features of listings. None of them adds or drops a row."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.functions.addresses import REGISTRY_SEARCH, address_key, full_address, postcodes
+from estatelake.functions.addresses import (
+    ADDRESS_FIELDS,
+    REGISTRY_SEARCH,
+    address_key,
+    full_address,
+    postcodes,
+)
 from estatelake.functions.geo import CITY_CENTER, Point, geodesic_km
 from estatelake.functions.text import bathroom_type, text_flags
 from estatelake.functions.titles import title_fields, title_pieces
-from estatelake.operators.matching import best_address_match, distinct_addresses
+from estatelake.operators.matching import best_address_match, distinct_addresses, search_candidates
 from estatelake.operators.registry import attributes_to_map
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import scratch_table
-from estatelake.scaling.sizing import run_together
+from estatelake.scaling.sizing import is_broadcast_size, run_together
 
 TITLE_FEATURES = ("rooms", "m2", "floor", "max_floor", "is_max_floor", "rubm2")
 TEXT_FEATURES = ("is_lot", "is_jk", "wc_type", "has_park")
 GEO_FEATURES = ("postcode", "lat", "long", "dist_to_center")
+BUILDING_FEATURES = ("home_url", "advanced_home_info")
 
 
 @dataclass(frozen=True)
@@ -29,7 +37,7 @@ class Lookups:
     """
 
     places: DataFrame
-    search_hits: DataFrame
+    candidates: DataFrame
     buildings: DataFrame
     search_prefix: str = REGISTRY_SEARCH
     min_score: float = 0.0
@@ -43,18 +51,14 @@ class Lookups:
         center: Point = CITY_CENTER,
     ) -> "Lookups":
         """Describe the lookups lazily, from the raw tables."""
-        return cls(geocoded_places(gazetteer, center), search_hits, attributes_to_map(house_pages))
+        places = geocoded_places(gazetteer, center)
+        return cls(places, search_candidates(search_hits), attributes_to_map(house_pages))
 
     def stored(self) -> "Lookups":
         """The same lookups computed once, for jobs that enrich batch after batch."""
-        places, buildings = run_together(
-            self.places.sparkSession,
-            [
-                lambda: scratch_table(self.places, "places"),
-                lambda: scratch_table(self.buildings, "buildings"),
-            ],
-        )
-        return replace(self, places=places, buildings=buildings)
+        tables = {"buildings": self.buildings, "candidates": self.candidates, "places": self.places}
+        writes = [partial(scratch_table, table, name) for name, table in tables.items()]
+        return replace(self, **dict(zip(tables, run_together(self.places.sparkSession, writes))))
 
 
 def title_features(listings: DataFrame, fractional_area: bool = False) -> DataFrame:
@@ -106,60 +110,44 @@ def geocode_join(listings: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def describe_addresses(addresses: DataFrame, lookups: Lookups) -> DataFrame:
-    """For distinct addresses: `GEO_FEATURES`, the matched building and `advanced_home_info`."""
+    """Add to distinct addresses their `GEO_FEATURES`, `BUILDING_FEATURES` and match `score`."""
+    matches = best_address_match(addresses, lookups.candidates, lookups.search_prefix)
+    trusted = matches.where(f"score >= {lookups.min_score}D")
     return (
-        match_buildings(
-            addresses,
-            lookups.search_hits,
-            lookups.buildings,
-            lookups.search_prefix,
-            lookups.min_score,
-        )
+        addresses.join(_with_attributes(trusted, lookups.buildings), list(ADDRESS_FIELDS), "left")
         .withColumn("address_key", address_key())
         .join(lookups.places, "address_key", "left")
     )
 
 
-def match_buildings(
-    addresses: DataFrame,
-    search_hits: DataFrame,
-    buildings: DataFrame,
-    search_prefix: str = REGISTRY_SEARCH,
-    min_score: float = 0.0,
+def enrich_buildings(
+    listings: DataFrame, search_hits: DataFrame, buildings: DataFrame
 ) -> DataFrame:
-    """For distinct addresses: `home_url`, `score`, and the attributes as `advanced_home_info`."""
-    attributes = buildings.selectExpr("home_url", "0L AS _miss", "attributes AS advanced_home_info")
-    return (
-        best_address_match(addresses, search_hits, search_prefix)
-        .withColumn("home_url", F.expr(f"if(score >= {min_score}D, home_url, NULL)"))
-        # Unmatched addresses all have a null link; a second key keeps them out of one task.
-        .selectExpr("*", "if(home_url IS NULL, xxhash64(street, house), 0) AS _miss")
-        .join(attributes, ["home_url", "_miss"], "left")
-        .drop("_miss", "matched_address")
-    )
+    """Add the `home_url` of each listing's building, and its attributes as `advanced_home_info`.
 
+    `listings` is read twice, so pass a stored table.
+    """
+    matches = best_address_match(distinct_addresses(listings), search_candidates(search_hits))
+    return _join_by_address(listings, _with_attributes(matches, buildings), *BUILDING_FEATURES)
 
-def join_by_address(listings: DataFrame, per_address: DataFrame, *columns: str) -> DataFrame:
-    """Give each listing the `columns` of its address, from a table of distinct addresses."""
-    lookup = per_address.select(full_address().alias("_address"), *columns)
-    keyed = listings.withColumn("_address", full_address())
-    return salted_join(keyed, lookup, ["_address"]).drop("_address")
 
+def address_features(listings: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add the `GEO_FEATURES` and `BUILDING_FEATURES`.
 
-def enrich_buildings(listings: DataFrame, search_hits: DataFrame, buildings: DataFrame) -> DataFrame:
-    """Add the `home_url` of each listing's building and its attributes as `advanced_home_info`."""
-    matched = match_buildings(distinct_addresses(listings), search_hits, buildings)
-    return join_by_address(listings, matched, "home_url", "advanced_home_info")
+    They are looked up per distinct address and joined back in one step. `listings` is read twice
+    for that, so pass a stored table.
+    """
+    described = describe_addresses(distinct_addresses(listings), lookups)
+    return _join_by_address(listings, described, *GEO_FEATURES, *BUILDING_FEATURES)
 
 
 def featurize_listings(listings: DataFrame, lookups: Lookups) -> DataFrame:
-    """Add all features. Lookups are made per distinct address, then joined back in one step."""
-    described = describe_addresses(distinct_addresses(listings), lookups)
+    """Add the address, title and text features to a stored table of listings."""
     return (
-        listings.transform(title_features)
+        listings.transform(address_features, lookups)
+        .transform(title_features)
         .transform(price_per_m2)
         .transform(text_features)
-        .transform(join_by_address, described, *GEO_FEATURES, "home_url", "advanced_home_info")
         .transform(sanitize_columns)
     )
 
@@ -168,3 +156,17 @@ def sanitize_columns(rows: DataFrame) -> DataFrame:
     """Turn spaces in column names into underscores."""
     renamed = {name: name.replace(" ", "_") for name in rows.columns if " " in name}
     return rows.withColumnsRenamed(renamed)
+
+
+def _with_attributes(matches: DataFrame, buildings: DataFrame) -> DataFrame:
+    attributes = buildings.selectExpr("home_url", "attributes AS advanced_home_info")
+    return matches.join(attributes, "home_url", "left")
+
+
+def _join_by_address(listings: DataFrame, per_address: DataFrame, *columns: str) -> DataFrame:
+    lookup = per_address.withColumn("_address", full_address()).selectExpr("_address", *columns)
+    if not is_broadcast_size(listings):
+        # Once stored, the lookup has a known size; if that is small, no listing is shuffled.
+        lookup = scratch_table(lookup, "addresses")
+    keyed = listings.withColumn("_address", full_address())
+    return salted_join(keyed, lookup, ["_address"]).drop("_address")

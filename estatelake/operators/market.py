@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelake.functions.addresses import ADDRESS_FIELDS
 from estatelake.functions.buildings import WALLS, year_built
 from estatelake.operators.features import enrich_buildings, geocode_join, text_features
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.quantiles import aggregate_with_medians
-from estatelake.scaling.scratch import checkpoint
+from estatelake.scaling.scratch import checkpoint, scratch_table
 
 ROLLUP_LEVELS = ("okrug", "district", "rooms")
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -57,7 +58,8 @@ def price_by_building_age(
     flats: DataFrame, search_hits: DataFrame, buildings: DataFrame
 ) -> DataFrame:
     """Median prices by the registry's `decade` of construction and material of the `walls`."""
-    described = enrich_buildings(flats, search_hits, buildings).select(
+    stored = scratch_table(flats.select(*ADDRESS_FIELDS, "rubm2"), "flats")
+    described = enrich_buildings(stored, search_hits, buildings).select(
         (F.floor(year_built("advanced_home_info") / 10) * 10).cast("int").alias("decade"),
         F.expr(f"advanced_home_info['{WALLS}'] AS walls"),
         "home_url",

@@ -8,7 +8,6 @@ from estatelake.functions.addresses import (
     ADDRESS_FIELDS,
     REGISTRY_SEARCH,
     address_key,
-    full_address,
     name_words,
     search_url,
 )
@@ -27,7 +26,9 @@ TILE_MATCH = pa.struct(
 
 def distinct_addresses(listings: DataFrame) -> DataFrame:
     """The distinct `ADDRESS_FIELDS`, null read as '', so that each is looked up only once."""
-    return listings.select(full_address().alias("address")).select("address.*").distinct()
+    return listings.selectExpr(
+        *(f"coalesce({name}, '') AS {name}" for name in ADDRESS_FIELDS)
+    ).distinct()
 
 
 def pending_lookups(
@@ -51,31 +52,35 @@ def pending_lookups(
     )
 
 
+def search_candidates(search_hits: DataFrame) -> DataFrame:
+    """The usable search results without repeats, under a short `search_id` for their long link."""
+    return (
+        search_hits.where("address IS NOT NULL AND home_url IS NOT NULL")
+        .selectExpr("md5(search_url) AS search_id", "home_url", "address AS matched_address", "pos")
+        .groupBy("search_id", "home_url", "matched_address")
+        .agg(F.expr("min(pos) AS pos"))
+    )
+
+
 def best_address_match(
-    addresses: DataFrame, search_hits: DataFrame, search_prefix: str = REGISTRY_SEARCH
+    addresses: DataFrame, candidates: DataFrame, search_prefix: str = REGISTRY_SEARCH
 ) -> DataFrame:
-    """For each distinct address, the saved search result most similar to `street, house`.
+    """For each distinct address that has `search_candidates`, the one most like `street, house`.
 
-    Adds `home_url`, `matched_address` and `score`, all null without a candidate. The highest
-    score wins however low it is, then the earlier result.
+    Adds `home_url`, `matched_address` and `score`. The highest score wins however low it is,
+    then the earlier result.
     """
     wanted = addresses.withColumns(
-        {"search_url": search_url(search_prefix), "target": address_key()}
+        {"search_id": F.md5(search_url(search_prefix)), "target": address_key()}
     )
-    # Repeats of a result are merged first, so they are neither shuffled nor scored again.
-    candidates = (
-        search_hits.where("address IS NOT NULL AND home_url IS NOT NULL")
-        .groupBy("search_url", "home_url", F.expr("address AS matched_address"))
-        .agg(F.expr("min(pos) AS pos"))
-    )
-    scored = wanted.join(candidates, "search_url").withColumn(
+    scored = salted_join(candidates, wanted, ["search_id"], "inner").withColumn(
         "score", similarity("matched_address", "target")
     )
-    or_unmatched = scored.unionByName(addresses, allowMissingColumns=True)
-    order = "score DESC NULLS LAST, pos, home_url, matched_address"
-    return first_per_key(or_unmatched, ADDRESS_FIELDS[::-1], order).select(
-        *ADDRESS_FIELDS, "home_url", "matched_address", "score"
+    # The id follows from the address; naming it lets this step reuse the join's partitioning.
+    best = first_per_key(
+        scored, ["search_id", *ADDRESS_FIELDS], "score DESC, pos, home_url, matched_address"
     )
+    return best.selectExpr(*ADDRESS_FIELDS, "home_url", "matched_address", "score")
 
 
 def match_registry_offline(
@@ -106,11 +111,13 @@ def match_registry_offline(
         member_id="building",
         size=tile_size,
     )
-    match_tiles = F.arrow_udf(_match_tiles, "array<struct<counted long, building int, score double>>")
+    match_tiles = F.arrow_udf(
+        _match_tiles, "array<struct<counted long, building int, score double>>"
+    )
     per_tile = (
         probes.unionByName(members, allowMissingColumns=True)
-        .repartition(shuffle_width(listings.sparkSession), "word", *TILE)
-        .groupBy("word", *TILE)
+        .repartition(shuffle_width(listings.sparkSession), TILE)
+        .groupBy(TILE)
         .agg(
             F.expr("collect_list(address) AS addresses"),
             F.expr("sort_array(collect_list(building)) AS buildings"),
@@ -132,7 +139,12 @@ def match_registry_offline(
             F.expr("max(score) AS score"),
         )
         .selectExpr(
-            "street", "house", "candidates", "best.home_url", "best.text AS matched_address", "score"
+            "street",
+            "house",
+            "candidates",
+            "best.home_url",
+            "best.text AS matched_address",
+            "score",
         )
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.functions.addresses import ADDRESS_FIELDS, full_address
+from estatelake.functions.addresses import full_address
 from estatelake.functions.dates import epoch_to_timestamp, utc_date, utc_month
 from estatelake.operators.cards import check_cards, explode_cards
 from estatelake.operators.features import (
@@ -129,11 +129,13 @@ def enrichment_coverage(
     }
     matched = "FILTER (WHERE home_url IS NOT NULL)"
     return (
-        describe_addresses(adverts.drop("adverts"), lookups)
-        .join(adverts, list(ADDRESS_FIELDS))
+        describe_addresses(adverts, lookups)
         .groupBy("okrug")
         .agg(
-            *(F.expr(f"sum(if({test}, adverts, 0)) AS {name}") for name, test in conditions.items()),
+            *(
+                F.expr(f"sum(if({test}, adverts, 0)) AS {name}")
+                for name, test in conditions.items()
+            ),
             F.expr(f"sum(score * adverts) {matched} / sum(adverts) {matched} AS mean_score"),
         )
     )

@@ -101,7 +101,7 @@ def _with_search_radius(eligible: DataFrame, k: int, radius_m: float) -> DataFra
 
     Any `k` addresses give such a radius, and those next to it on the curve give a tight one.
     """
-    along_curve = OrderedGroups.of(eligible, [], ["curve", *SPOT, "place"]).rows
+    along_curve = OrderedGroups.of(eligible, [], ["curve", *SPOT, "place"], min_slice_rows=100).rows
     around = f"""collect_list(position) OVER (
         PARTITION BY {SLICE} ORDER BY curve ROWS BETWEEN {k} PRECEDING AND {k} FOLLOWING
     )"""

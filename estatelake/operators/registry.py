@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.functions.extraction import tables_of
-from estatelake.functions.text import squeeze_spaces
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.sizing import fetch_if_small, spread
 
@@ -22,31 +21,28 @@ def explode_html_tables(pages: DataFrame) -> DataFrame:
     Adds `table_pos`, `row_pos`, `col_pos`, the column's `label`, and the cell's `text` and `href`.
     """
     kept = [name for name in pages.columns if name != "html"]
+    places = ("table_pos", "row_pos", "col_pos")
     return (
         _with_tables(pages)
         .selectExpr(*kept, "posexplode(tables) AS (table_pos, grid)")
         .selectExpr(*kept, "table_pos", "grid.header", "posexplode(grid.rows) AS (row_pos, cells)")
         .selectExpr("*", "posexplode(cells) AS (col_pos, cell)")
         .where("cell IS NOT NULL")
-        .withColumn("label", squeeze_spaces("get(header, col_pos).text"))
-        .withColumn("text", squeeze_spaces("cell.text"))
-        .selectExpr(*kept, "table_pos", "row_pos", "col_pos", "label", "text", "cell.href")
+        .selectExpr(*kept, *places, "get(header, col_pos).text AS label", "cell.*")
     )
 
 
 def registry_index(list_pages: DataFrame, label: str = ADDRESS_LABEL) -> DataFrame:
     """`row_pos`, `address` and `home_url` from the `label` column of each page's first table."""
     kept = [name for name in list_pages.columns if name != "html"]
-    labels = F.transform("grid.header.text", lambda text: squeeze_spaces(text))
     return (
         _with_tables(list_pages)
         .selectExpr(*kept, "get(tables, 0) AS grid")
-        .withColumn("column_no", F.array_position(labels, label))
+        .withColumn("column_no", F.array_position("grid.header.text", label))
         .selectExpr(*kept, "column_no", "posexplode(grid.rows) AS (row_pos, cells)")
         .selectExpr(*kept, "row_pos", "get(cells, int(column_no) - 1) AS cell")
         .where("cell IS NOT NULL")
-        .withColumn("address", squeeze_spaces("cell.text"))
-        .selectExpr(*kept, "row_pos", "address", "cell.href AS home_url")
+        .selectExpr(*kept, "row_pos", "cell.text AS address", "cell.href AS home_url")
     )
 
 
@@ -56,23 +52,17 @@ def house_attributes(house_pages: DataFrame) -> DataFrame:
     The setting is a row's third cell, or else its second. Headings, whose cells are all alike,
     are dropped, spaces in attributes become `_`, and the page's own link is added last.
     """
-    return _attribute_pairs(house_pages).selectExpr(
-        "home_url",
-        "row_number() OVER (PARTITION BY home_url ORDER BY row_pos) - 1 AS pos",
-        BUILDING_ID,
-        "attribute",
-        "setting",
+    return (
+        _newest_per_building(_with_pairs(_with_rows(house_pages)))
+        .selectExpr("home_url", "posexplode(pairs) AS (pos, pair)")
+        .selectExpr("home_url", "pos", BUILDING_ID, "pair.*")
     )
 
 
 def attributes_to_map(house_pages: DataFrame) -> DataFrame:
     """`(home_url, attributes)`: `house_attributes` as a map, an attribute's last value winning."""
-    latest = (
-        _attribute_pairs(house_pages)
-        .groupBy("home_url", "attribute")
-        .agg(F.expr("max_by(setting, row_pos) AS setting"))
-    )
-    return _as_maps(latest)
+    last_first = _with_pairs(_with_rows(house_pages)).withColumn("pairs", F.reverse("pairs"))
+    return _newest_per_building(_with_map(last_first)).select("home_url", "attributes")
 
 
 def house_attributes_first(house_pages: DataFrame) -> DataFrame:
@@ -80,13 +70,12 @@ def house_attributes_first(house_pages: DataFrame) -> DataFrame:
 
     Only third cells count as values, '' stands for a missing one, and headings stay.
     """
-    earliest = (
-        _page_rows(_latest_pages(house_pages))
-        .where("first IS NOT NULL")
-        .groupBy("home_url", F.expr("first AS attribute"))
-        .agg(F.expr("coalesce(min_by(third, row_pos), '') AS setting"))
-    )
-    return _as_maps(earliest).selectExpr("home_url", BUILDING_ID, "attributes")
+    pairs = """transform(
+        filter(rows, cells -> get(cells, 0) IS NOT NULL),
+        cells -> struct(cells[0] AS attribute, coalesce(get(cells, 2), '') AS setting)
+    )"""
+    pages = _with_map(_with_rows(house_pages).withColumn("pairs", F.expr(pairs)))
+    return _newest_per_building(pages).selectExpr("home_url", BUILDING_ID, "attributes")
 
 
 def attributes_wide(
@@ -118,46 +107,40 @@ def _with_tables(pages: DataFrame) -> DataFrame:
     return spread(downloaded).withColumn("tables", tables_of("html")).drop("html")
 
 
-def _latest_pages(house_pages: DataFrame) -> DataFrame:
-    """The cell texts of each building's newest page that has table rows.
-
-    The result is partitioned by building, so the grouping that follows needs no shuffle, and no
-    group is larger than one page.
-    """
-    parsed = _with_tables(house_pages).selectExpr(
-        "home_url", "fetched_at", "fetch_id", "transform(flatten(tables.rows), r -> r.text) AS rows"
+def _with_rows(house_pages: DataFrame) -> DataFrame:
+    """The pages that have table `rows`, each row being the texts of its cells."""
+    rows = "transform(flatten(tables.rows), cells -> cells.text) AS rows"
+    return _with_tables(house_pages).where("exists(tables, t -> size(t.rows) > 0)").selectExpr(
+        "*", rows
     )
-    with_rows = parsed.where("size(rows) > 0")
-    return first_per_key(with_rows, ["home_url"], "fetched_at DESC, fetch_id DESC")
 
 
-def _page_rows(pages: DataFrame) -> DataFrame:
-    cells = enumerate(("first", "second", "third"))
-    return pages.selectExpr("home_url", "posexplode(rows) AS (row_pos, cells)").withColumns(
-        {name: squeeze_spaces(f"get(cells, {index})") for index, name in cells}
-    )
+def _with_pairs(pages: DataFrame) -> DataFrame:
+    found = """transform(rows, cells -> struct(
+        get(cells, 0) AS attribute, coalesce(get(cells, 2), get(cells, 1)) AS setting
+    ))"""
+    is_kept = "p.attribute IS NOT NULL AND p.attribute IS DISTINCT FROM p.setting"
+    renamed = f"""transform(
+        array_distinct(filter({found}, p -> {is_kept})),
+        p -> struct(replace(p.attribute, ' ', '_') AS attribute, p.setting AS setting)
+    )"""
+    link = f"struct('{PAGE_ATTRIBUTE}' AS attribute, home_url AS setting)"
+    return pages.selectExpr("*", f"concat({renamed}, array({link})) AS pairs")
 
 
-def _attribute_pairs(house_pages: DataFrame) -> DataFrame:
-    # A null row at the end of each page stands for the page's own link.
-    pages = _latest_pages(house_pages).withColumn("rows", F.expr("array_append(rows, NULL)"))
+def _with_map(pages: DataFrame) -> DataFrame:
+    """Add `attributes`: the `pairs` as a map in which an attribute's first pair wins."""
     return (
-        _page_rows(pages)
-        .selectExpr(
-            "home_url", "row_pos", "cells IS NULL AS is_link", "first", "nvl(third, second) AS value"
-        )
-        .groupBy("home_url", "is_link", "first", "value")
-        .agg(F.expr("min(row_pos) FILTER (WHERE is_link OR NOT first <=> value) AS row_pos"))
+        pages.selectExpr("*", "pairs.attribute AS names")
+        .selectExpr("*", "sort_array(array_distinct(names)) AS keys")
         .selectExpr(
-            "home_url",
-            "row_pos",
-            f"if(is_link, '{PAGE_ATTRIBUTE}', replace(first, ' ', '_')) AS attribute",
-            "if(is_link, home_url, value) AS setting",
+            "*",
+            """map_from_arrays(
+                keys, transform(keys, key -> pairs[array_position(names, key) - 1].setting)
+            ) AS attributes""",
         )
-        .dropna(subset=["row_pos", "attribute"])
     )
 
 
-def _as_maps(pairs: DataFrame) -> DataFrame:
-    entries = "sort_array(collect_list(struct(attribute, setting)))"
-    return pairs.groupBy("home_url").agg(F.expr(f"map_from_entries({entries}) AS attributes"))
+def _newest_per_building(pages: DataFrame) -> DataFrame:
+    return first_per_key(pages, ["home_url"], "fetched_at DESC, fetch_id DESC")

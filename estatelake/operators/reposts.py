@@ -64,7 +64,7 @@ def near_duplicate_descriptions(
         size=tile_size,
     )
     in_tiles = probes.join(own, "row_id").join(
-        members.join(earlier, "earlier_row_id"), ["bucket", *TILE]
+        members.join(earlier, "earlier_row_id"), TILE
     )
     like_follower = _confirmed(in_tiles.where("earlier_row_id < row_id"), threshold)
     return exact.union(like_leader).union(like_follower)
@@ -75,7 +75,7 @@ def _shingled(listings: DataFrame) -> DataFrame:
     window = ", ".join(f"words[i + {offset}]" for offset in range(SHINGLE_TOKENS))
     hashes = f"transform(sequence(0, size(words) - {SHINGLE_TOKENS}), i -> xxhash64({window}))"
     return (
-        spread(listings.select("row_id", "text"))
+        spread(listings)
         .select("row_id", F.explode(F.array(tokens("text"))).alias("words"))
         .where(f"size(words) >= {SHINGLE_TOKENS}")
         .selectExpr("row_id", f"sort_array(array_distinct({hashes})) AS shingles")
@@ -86,7 +86,9 @@ def _shingled(listings: DataFrame) -> DataFrame:
 def _bucket_followers(texts: DataFrame, threshold: float) -> DataFrame:
     """One row per text and band `bucket` in which an earlier text, the `leader`, comes first."""
     entries = checkpoint(
-        texts.withColumn("buckets", _band_buckets("shingles", threshold)).select("row_id", "buckets")
+        texts.withColumn("buckets", _band_buckets("shingles", threshold)).select(
+            "row_id", "buckets"
+        )
     ).selectExpr("row_id", "explode(buckets) AS bucket")
     shared = (
         entries.groupBy("bucket")

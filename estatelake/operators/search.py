@@ -36,11 +36,11 @@ def rank_by_distance(
 
 
 def description_changes(history: DataFrame, embedding: Embedding) -> DataFrame:
-    """Each stored row whose `text` differs from the advert's previous one, with their `distance`."""
+    """Each row whose `text` differs from the advert's previous one, with their `distance`."""
     described = history.where("text IS NOT NULL").select("url", "text", *TIME_ORDER)
     changed = (
         OrderedGroups.of(described, ["url"], TIME_ORDER)
-        .with_previous("row_id", "text")
+        .with_neighbours("row_id", "text")
         .to_frame()
         .where("text != previous.text")
     )

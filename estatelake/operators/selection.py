@@ -21,7 +21,9 @@ def rows_by_position(rows: DataFrame, start: int, count: int = 1, key: str = "ro
     if start + count <= MAX_GATHERED_ROWS:
         return rows.orderBy(key).offset(start).limit(count)
     numbered = number_rows(rows.select(key), [key], "_place")
-    return rows.join(numbered.where(f"_place - 1 BETWEEN {start} AND {start + count - 1}"), key, "left_semi")
+    return rows.join(
+        numbered.where(f"_place - 1 BETWEEN {start} AND {start + count - 1}"), key, "left_semi"
+    )
 
 
 def select_rows(
@@ -31,6 +33,8 @@ def select_rows(
     return (
         rows_by_key(rows, keys, key)
         .selectExpr("'key' AS selection", "*")
-        .unionByName(rows_by_position(rows, position, 1, key).selectExpr("'position' AS selection", "*"))
+        .unionByName(
+            rows_by_position(rows, position, 1, key).selectExpr("'position' AS selection", "*")
+        )
         .unionByName(rows_by_position(rows, 0, head, key).selectExpr("'head' AS selection", "*"))
     )

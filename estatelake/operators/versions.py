@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.ordered import OrderedGroups
 from estatelake.scaling.picks import first_per_key
+from estatelake.scaling.sizing import estimated_bytes, is_broadcast_size
 
 VERSION = ["url", "price"]
 TIME_ORDER = ("datetime", "row_id")
+PREFILTER_RATIO = 10
 
 
 def current_listings(history: DataFrame) -> DataFrame:
@@ -36,23 +38,15 @@ def distinct_versions(history: DataFrame) -> DataFrame:
 
 
 def unseen(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct `keys` of `batch` that `history` lacks.
-
-    History is first cut down to the batch's keys. When the batch is small, Spark does that
-    while scanning, so the long history is never shuffled; otherwise both joins share one
-    partitioning.
-    """
-    keys = list(keys)
-    wanted = batch.select(*keys).distinct()
-    known = history.select(*keys).distinct().join(wanted, keys, "left_semi")
-    return wanted.join(known, keys, "left_anti")
+    """The distinct `keys` of `batch`, `url` among them, that `history` lacks."""
+    return _mark_known(batch, history, keys).where("NOT is_known").drop("is_known")
 
 
 def new_versions(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The batch's versions that history lacks; `kind` tells 'new' adverts from 'repriced' ones."""
-    new_urls = unseen(batch, history, ["url"]).selectExpr("url", "'new' AS kind")
-    versions = unseen(batch, history, VERSION)
-    return versions.join(new_urls, "url", "left").fillna({"kind": "repriced"})
+    versions = _mark_known(batch, history, VERSION)
+    kinds = versions.groupBy("url").agg(F.expr("if(bool_or(is_known), 'repriced', 'new') AS kind"))
+    return versions.where("NOT is_known").drop("is_known").join(kinds, "url")
 
 
 def new_listings(
@@ -67,8 +61,8 @@ def new_listings(
     if one_per_version_by is not None:
         kept = first_per_key(batch, VERSION, one_per_version_by).join(fresh, VERSION, "left_semi")
     else:
-        kept = salted_join(batch, fresh.select("url").distinct(), ["url"], "left_semi")
-    return kept.select(*batch.columns)
+        kept = salted_join(batch, fresh.select("url"), ["url"], "left_semi")
+    return kept.selectExpr(*batch.columns)
 
 
 def latest_snapshot(snapshots: DataFrame, date: str = "update_date") -> DataFrame:
@@ -109,8 +103,7 @@ def price_periods(history: DataFrame) -> DataFrame:
     starts = "previous.price IS DISTINCT FROM price"
     rows = (
         OrderedGroups.of(history.select("url", "price", *TIME_ORDER), ["url"], TIME_ORDER)
-        .with_previous("price")
-        .with_next("price", "datetime")
+        .with_neighbours("price", "datetime")
         .with_running_sum("period_no", f"int({starts})")
         .to_frame()
     )
@@ -120,3 +113,22 @@ def price_periods(history: DataFrame) -> DataFrame:
         F.expr("max(next.datetime) FILTER (WHERE next.price != price) AS valid_to"),
         F.expr(f"max(price - previous.price) FILTER (WHERE {starts}) AS price_change"),
     )
+
+
+def _mark_known(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct `keys` of the batch's adverts, and maybe others, with whether each `is_known`.
+
+    This is one aggregation, so repeats of a key are merged before the shuffle. A batch that is
+    small, and tiny next to the history, also filters the history while that is scanned.
+    """
+    wanted, known = batch.selectExpr(*keys), history.selectExpr(*keys)
+    if is_broadcast_size(wanted) and estimated_bytes(known) > PREFILTER_RATIO * estimated_bytes(
+        wanted
+    ):
+        known = known.join(wanted, "url", "left_semi")
+    return (
+        wanted.selectExpr("*", "false AS is_known")
+        .union(known.selectExpr(*keys, "true"))
+        .groupBy(*keys)
+        .agg(F.expr("bool_or(is_known) AS is_known"))
+    )

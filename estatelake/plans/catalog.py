@@ -18,7 +18,9 @@ from estatelake.plans import (
     streams,
 )
 
-AREAS = (ingestion, history, registry, features, market, monitoring, linking, search, pricing, streams)
+AREAS = (
+    ingestion, history, registry, features, market, monitoring, linking, search, pricing, streams
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -18,7 +18,9 @@ BOROUGH_SUMMARY = """
 """
 
 
-def query_history_sql(spark: SparkSession, data_dir: str, statement: str = BOROUGH_SUMMARY) -> DataFrame:
+def query_history_sql(
+    spark: SparkSession, data_dir: str, statement: str = BOROUGH_SUMMARY
+) -> DataFrame:
     """Run a SQL `statement` on the table `listing_history`; by default, a summary per borough."""
     return run_sql(spark, statement, listing_history=scan_table(spark, data_dir, "listing_history"))
 
@@ -53,7 +55,7 @@ def select_rows(
     position: int = 3,
     head: int = 5,
 ) -> DataFrame:
-    """Board listings for inspection: those with the given `keys`, one by `position`, and the first."""
+    """Board listings for inspection: by `keys`, by `position`, and the first `head`."""
     listings = scan_table(spark, data_dir, "board_listings").select("row_id", "url", "text")
     return selection.select_rows(listings, keys, position, head)
 

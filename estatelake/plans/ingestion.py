@@ -42,7 +42,9 @@ def scan_raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fields of every card on every downloaded page."""
-    return cards.explode_cards(scan_table(spark, data_dir, "result_pages").select("fetch_id", "html"))
+    return cards.explode_cards(
+        scan_table(spark, data_dir, "result_pages").select("fetch_id", "html")
+    )
 
 
 def quarantine_cards(spark: SparkSession, data_dir: str) -> DataFrame:

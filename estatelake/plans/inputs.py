@@ -35,11 +35,15 @@ def lookups(spark: SparkSession, data_dir: str) -> Lookups:
     return Lookups.prepare(*scan_tables(spark, data_dir, "gazetteer", "search_hits", "house_pages"))
 
 
-def ready_made_vectors(spark: SparkSession, data_dir: str, equal_weights: bool = False) -> Embedding:
+def ready_made_vectors(
+    spark: SparkSession, data_dir: str, equal_weights: bool = False
+) -> Embedding:
     """The ready-made word vectors."""
     return Embedding.of(scan_table(spark, data_dir, "word_vectors"), equal_weights)
 
 
 def new_ingestion(spark: SparkSession, data_dir: str, prepared: Lookups) -> Ingestion:
     """An ingestion with no runs yet that continues the stored listing history."""
-    return Ingestion(spark, scratch_path(spark, "ingestion"), prepared, known_history(spark, data_dir))
+    return Ingestion(
+        spark, scratch_path(spark, "ingestion"), prepared, known_history(spark, data_dir)
+    )

@@ -34,12 +34,16 @@ def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the price per square metre per borough, over the whole history."""
-    return market.approx_price_quantiles(priced_flats(scan_table(spark, data_dir, "listing_history")))
+    return market.approx_price_quantiles(
+        priced_flats(scan_table(spark, data_dir, "listing_history"))
+    )
 
 
 def nearby_address_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A comparison price for each address, from its five nearest neighbours within 1 km."""
-    return neighbourhood.nearby_address_prices(current_flats(spark, data_dir), places(spark, data_dir))
+    return neighbourhood.nearby_address_prices(
+        current_flats(spark, data_dir), places(spark, data_dir)
+    )
 
 
 def address_price_levels(spark: SparkSession, data_dir: str) -> DataFrame:

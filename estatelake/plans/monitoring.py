@@ -26,7 +26,9 @@ def history_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per borough, how many adverts get a believable location and a registry building."""
-    return monitoring.enrichment_coverage(current_adverts(spark, data_dir), lookups(spark, data_dir))
+    return monitoring.enrichment_coverage(
+        current_adverts(spark, data_dir), lookups(spark, data_dir)
+    )
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of adverts per month and borough, and estimate all totals from the sketches."""
+    """Store a sketch of adverts per month and borough, and estimate all totals from them."""
     sketches = monitoring.listing_sketches(scan_table(spark, data_dir, "listing_history"))
     stored = replace_table(sketches, scratch_path(spark, "listing-sketches"))
     return monitoring.approx_distinct_listings(stored)

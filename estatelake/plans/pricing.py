@@ -13,7 +13,9 @@ def update_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the model, and return its predictions for the held-out adverts."""
     history = scan_table(spark, data_dir, "listing_history")
     path = scratch_path(spark, "price-model")
-    return pricing.update_price_model(history, lookups(spark, data_dir), path).drop("baseline_price")
+    return pricing.update_price_model(history, lookups(spark, data_dir), path).drop(
+        "baseline_price"
+    )
 
 
 def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:

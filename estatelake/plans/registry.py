@@ -76,7 +76,9 @@ def address_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_address_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each address, the most similar building among the registry's saved search results."""
     history, search_hits = scan_tables(spark, data_dir, "listing_history", "search_hits")
-    return matching.best_address_match(matching.distinct_addresses(history), search_hits)
+    addresses = matching.distinct_addresses(history)
+    matches = matching.best_address_match(addresses, matching.search_candidates(search_hits))
+    return addresses.join(matches, addresses.columns, "left")
 
 
 def match_registry_offline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,12 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     ingestion = new_ingestion(spark, data_dir, lookups(spark, data_dir).stored())
     IngestStream(ingestion).replay(scan_table(spark, data_dir, "result_pages"))
     return ingestion.first_appearances().selectExpr(
-        "url", "price", "id", "m2", "dist_to_center", f"advanced_home_info['{PAGE_ATTRIBUTE}'] AS home_url"
+        "url",
+        "price",
+        "id",
+        "m2",
+        "dist_to_center",
+        f"advanced_home_info['{PAGE_ATTRIBUTE}'] AS home_url",
     )
 
 

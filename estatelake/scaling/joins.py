@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
-from estatelake.scaling.sizing import estimated_bytes, shuffle_width
+from estatelake.scaling.sizing import estimated_bytes, is_broadcast_size, shuffle_width
 
-# Below Spark's default broadcast threshold: such a lookup needs no shuffle, and such a
-# left side is too small for skew to matter.
-SMALL_SIDE_BYTES = 8 * 1024 * 1024
+# One task gets through a left side of this size faster than it could be probed for skew.
+SMALL_FACTS_BYTES = 4 * 1024 * 1024
 PROBE_FRACTION = 0.01
 MIN_ROWS_PER_SALT = 20_000
 
@@ -29,7 +28,7 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return repeated lookup rows")
     keys = list(keys)
-    if any(estimated_bytes(side) <= SMALL_SIDE_BYTES for side in (facts, lookup)):
+    if estimated_bytes(facts) <= SMALL_FACTS_BYTES or is_broadcast_size(lookup):
         return facts.join(lookup, keys, how)
     key_hash = f"xxhash64({', '.join(keys)})"
     hot = _salts_per_hot_key(facts, key_hash)

@@ -5,9 +5,9 @@ sampled points, windows run per slice, and a table with one row per slice carrie
 across the cuts. Small groups are not cut and cost what a plain window costs.
 """
 
-import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from estatelake.scaling.sizing import shuffle_width
 
 SLICE = "_slice"
 SAMPLES_PER_SLICE = 32
+MIN_SLICE_ROWS = 5_000
 MAX_CUTS = 10_000
+ACROSS = f"PARTITION BY _slice_id.keys ORDER BY _slice_id.{SLICE}"
 
 
 @dataclass(frozen=True)
@@ -33,33 +35,48 @@ class OrderedGroups:
     order: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        min_slice_rows: int = MIN_SLICE_ROWS,
+    ) -> "OrderedGroups":
         """Slice `rows`; without keys they are one group. `order` names number or text columns.
 
         `rows` is read several times, so pass a stored or checkpointed table.
         """
         group = f"xxhash64({', '.join(keys)})" if keys else "0L"
         position = f"struct({group} AS _group, {', '.join(order)})"
-        return cls(rows.withColumn(SLICE, _slice_of(rows, position)), tuple(keys), tuple(order))
-
-    def with_previous(self, *columns: str) -> "OrderedGroups":
-        """Add struct `previous`: `columns` of the row before, null for a group's first row."""
-        return self._with_neighbour("previous", columns, shift="lag", edge="max_by")
+        sliced = rows.withColumn(SLICE, _slice_of(rows, position, min_slice_rows))
+        return cls(sliced, tuple(keys), tuple(order))
 
-    def with_next(self, *columns: str) -> "OrderedGroups":
-        """Add struct `next`: `columns` of the row after, null for a group's last row."""
-        return self._with_neighbour("next", columns, shift="lead", edge="min_by")
+    def with_neighbours(self, *columns: str) -> "OrderedGroups":
+        """Add structs `previous` and `next`: `columns` of the adjacent rows, null at the ends."""
+        row, place = f"struct({', '.join(columns)})", f"struct({', '.join(self.order)})"
+        return self._stitch(
+            summaries=[f"min_by({row}, {place}) AS head", f"max_by({row}, {place}) AS tail"],
+            carried=[
+                f"lag(tail) OVER ({ACROSS}) AS before", f"lead(head) OVER ({ACROSS}) AS after"
+            ],
+            within_slice={
+                "previous": f"lag({row}) OVER ({self._inside})",
+                "next": f"lead({row}) OVER ({self._inside})",
+            },
+            combined={
+                "previous": "coalesce(previous, _carried.before)",
+                "next": "coalesce(next, _carried.after)",
+            },
+        )
 
     def with_running_sum(self, name: str, amount: str) -> "OrderedGroups":
         """Add `name`: the sum of the SQL `amount` from the group's first row to this one."""
-        earlier = f"({self._across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        so_far = f"({self._inside} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
         return self._stitch(
-            name,
-            within_slice=f"sum({amount}) OVER {so_far}",
-            summary=f"sum({amount})",
-            carried=f"sum(_summary) OVER {earlier}",
-            combined=f"{name} + coalesce(_carried, 0)",
+            summaries=[f"sum({amount}) AS total"],
+            carried=[f"sum(total) OVER ({ACROSS} {frame} 1 PRECEDING) AS earlier"],
+            within_slice={name: f"sum({amount}) OVER ({self._inside} {frame} CURRENT ROW)"},
+            combined={name: f"{name} + coalesce(_carried.earlier, 0)"},
         )
 
     def to_frame(self) -> DataFrame:
@@ -70,71 +87,71 @@ class OrderedGroups:
     def _inside(self) -> str:
         return f"PARTITION BY {', '.join([*self.keys, SLICE])} ORDER BY {', '.join(self.order)}"
 
-    @property
-    def _across(self) -> str:
-        return f"PARTITION BY _group ORDER BY {SLICE}"
-
-    def _with_neighbour(
-        self, name: str, columns: Sequence[str], shift: str, edge: str
-    ) -> "OrderedGroups":
-        row = f"struct({', '.join(columns)})"
-        return self._stitch(
-            name,
-            within_slice=f"{shift}({row}) OVER ({self._inside})",
-            summary=f"{edge}({row}, struct({', '.join(self.order)}))",
-            carried=f"{shift}(_summary) OVER ({self._across})",
-            combined=f"coalesce({name}, _carried)",
-        )
-
     def _stitch(
-        self, name: str, *, within_slice: str, summary: str, carried: str, combined: str
+        self,
+        *,
+        summaries: Sequence[str],
+        carried: Sequence[str],
+        within_slice: Mapping[str, str],
+        combined: Mapping[str, str],
     ) -> "OrderedGroups":
-        """Combine a window inside each slice with what the group's other slices contribute."""
-        group = f"first(struct({', '.join(self.keys) or 0})) AS _group"
+        """Combine windows inside each slice with what is carried over from the group's others."""
+        group = f"struct({', '.join(self.keys) or 0})"
+        # A struct, because structs with null fields still join.
+        slice_id = f"struct({group} AS keys, {SLICE}) AS _slice_id"
         per_slice = (
             self.rows.where(f"{SLICE} IS NOT NULL")
-            .groupBy(SLICE)
-            .agg(F.expr(group), F.expr(f"{summary} AS _summary"))
-            .selectExpr(SLICE, f"{carried} AS _carried")
+            .groupBy(F.expr(slice_id))
+            .agg(*map(F.expr, summaries))
+            .selectExpr("_slice_id", f"struct({', '.join(carried)}) AS _carried")
         )
+        windows = [f"{window} AS {name}" for name, window in within_slice.items()]
         stitched = (
-            self.rows.selectExpr("*", f"{within_slice} AS {name}")
-            .join(F.broadcast(per_slice), SLICE, "left")
-            .withColumn(name, F.expr(combined))
+            self.rows.selectExpr("*", *windows)
+            .selectExpr("*", slice_id)
+            .join(F.broadcast(per_slice), "_slice_id", "left")
+            .withColumns({name: F.expr(value) for name, value in combined.items()})
         )
-        return replace(self, rows=stitched.drop("_carried"))
+        return replace(self, rows=stitched.drop("_slice_id", "_carried"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number a whole stored or checkpointed table from 1 in the ascending `order`."""
-    return OrderedGroups.of(rows, [], order).with_running_sum(name, "1").to_frame()
+    whole = OrderedGroups.of(rows, [], order, min_slice_rows=1)
+    return whole.with_running_sum(name, "1").to_frame()
 
 
-def _slice_of(rows: DataFrame, position: str) -> Column:
+def _slice_of(rows: DataFrame, position: str, min_slice_rows: int) -> Column:
     """How many cuts lie at or before a row; null if none falls in the row's group."""
-    slices = min(4 * shuffle_width(rows.sparkSession), MAX_CUTS // 2)
+    total = rows.count()
+    slices = min(4 * shuffle_width(rows.sparkSession), MAX_CUTS // 2, total // min_slice_rows)
     sample_size = slices * SAMPLES_PER_SLICE
     positions = rows.selectExpr(f"{position} AS position")
     sample = (
-        positions.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
+        positions.sample(min(1.0, sample_size / max(total, 1)), seed=0)
         .orderBy("position")
         .limit(2 * sample_size)
-        .selectExpr("to_json(position)")
+        .selectExpr("position._group AS group", "to_json(position) AS json")
         .collect()
     )
-    cuts = [text for (text,) in sample[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]]
+    cuts = [
+        cut
+        for _, sampled in groupby(sample, key=lambda row: row.group)
+        for cut in list(sampled)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+    ]
     if not cuts:
         return F.lit(None).cast("int")
 
-    cut_groups = sorted({json.loads(cut)["_group"] for cut in cuts})
-    cut_points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(positions.schema[0].dataType))
-    here = F.expr(position)
+    listed = f"[{','.join(cut.json for cut in cuts)}]"
+    cut_points = F.from_json(F.lit(listed), ArrayType(positions.schema[0].dataType))
     halvings = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    bisected = F.aggregate(
-        halvings,
-        F.lit(0),
-        lambda passed, step: F.when(
-            F.try_element_at(cut_points, passed + step) <= here, passed + step
-        ).otherwise(passed),
-    )
-    return F.when(here["_group"].isin(cut_groups), bisected)
+
+    def bisect(here: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            ahead = passed + step
+            return F.when(F.try_element_at(cut_points, ahead) <= here, ahead).otherwise(passed)
+
+        return F.aggregate(halvings, F.lit(0), advance)
+
+    is_cut = F.expr(f"{position}._group").isin({cut.group for cut in cuts})
+    return F.when(is_cut, F.transform(F.expr(f"array({position})"), bisect)[0])

@@ -13,7 +13,7 @@ from estatelake.scaling.scratch import scratch_table
 Result = TypeVar("Result")
 
 SMALL_TABLE_ROWS = 20_000
-MIN_TASK_BYTES = 128 * 1024
+MIN_TASK_BYTES = 64 * 1024
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
@@ -22,6 +22,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether `rows` pass Spark's own size check for being broadcast in a join."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.sizing import settle
 
-TILE = ("tile_row", "tile_column")
+TILE = "tile"
 
 
 def assign_tiles(
     probes: DataFrame, members: DataFrame, key: str, *, probe_id: str, member_id: str, size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Add the `TILE` columns to both sides of a search.
+    """Add the column `tile` to both sides of a search.
 
     A probe and a member with the same `key` meet in exactly one tile, and a tile holds about
     `size` rows of each side at most. An ordinary key is a single tile; a crowded one becomes
@@ -28,19 +28,19 @@ def assign_tiles(
         )
         .where("tile_rows > 1 OR tile_columns > 1")
     )
-    if grids is None:
-        single = [f"0 AS {axis}" for axis in TILE]
-        return probes.selectExpr("*", *single), members.selectExpr("*", *single)
 
     def place(rows: DataFrame, row_id: str, own_axis: str, other_axis: str) -> DataFrame:
-        return (
-            salted_join(rows, grids, [key])
-            .selectExpr(
+        if grids is None:
+            placed = rows.selectExpr("*", "0 AS tile_row", "0 AS tile_column")
+        else:
+            placed = salted_join(rows, grids, [key]).selectExpr(
                 "*",
                 f"int(pmod(xxhash64({row_id}), greatest({own_axis}s, 1))) AS {own_axis}",
                 f"explode(sequence(0, greatest({other_axis}s, 1) - 1)) AS {other_axis}",
             )
-            .drop("tile_rows", "tile_columns")
-        )
+        return placed.selectExpr(*rows.columns, f"struct({key}, tile_row, tile_column) AS {TILE}")
 
-    return place(probes, probe_id, *TILE), place(members, member_id, *reversed(TILE))
+    return (
+        place(probes, probe_id, "tile_row", "tile_column"),
+        place(members, member_id, "tile_column", "tile_row"),
+    )

@@ -96,11 +96,11 @@ def scan_raw_pages(spark: SparkSession, path: str) -> DataFrame:
 
     A file's modification time stands in for the time of its download.
     """
-    return spark.read.text(path, wholetext=True).selectExpr(
-        "_metadata.file_name AS page_key",
-        r"regexp_extract(_metadata.file_name, r'_(.*)\.html$') AS segment",
-        "_metadata.file_modification_time AS fetched_at",
-        "value AS html",
+    return spark.read.format("binaryFile").load(path).selectExpr(
+        "substring_index(path, '/', -1) AS page_key",
+        r"regexp_extract(page_key, r'_(.*)\.html$') AS segment",
+        "modificationTime AS fetched_at",
+        "string(content) AS html",
     )
 
 

@@ -25,7 +25,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def watch(self, inbox: str, poll_seconds: int = POLL_SECONDS, max_files: int | None = None) -> StreamingQuery:
+    def watch(
+        self, inbox: str, poll_seconds: int = POLL_SECONDS, max_files: int | None = None
+    ) -> StreamingQuery:
         """Start looking for new files every `poll_seconds`, until the returned query is stopped."""
         return self._start(inbox, max_files, processingTime=f"{poll_seconds} seconds")
 
