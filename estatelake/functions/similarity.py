@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_BITS = 64
+CANDIDATES_IN_CACHE = 32
 
 
 def similarity(candidate: str, target: str) -> Column:
@@ -86,9 +87,11 @@ def _upper_bounds(candidates: Sequence[str], targets: Sequence[str]) -> np.ndarr
     for row, candidate in zip(spelled, candidates):
         row[: len(candidate)] = [codes[char] for char in candidate]
     unmatched = np.full((len(candidates), len(targets)), ~np.uint64(0))
-    for column in spelled.T:
-        hits = unmatched & masks_by_code[column]
-        unmatched = (unmatched + hits) | (unmatched - hits)
+    for start in range(0, len(candidates), CANDIDATES_IN_CACHE):
+        block = unmatched[start : start + CANDIDATES_IN_CACHE]
+        for column in spelled[start : start + CANDIDATES_IN_CACHE].T:
+            hits = block & masks_by_code[column]
+            np.bitwise_or(block + hits, block - hits, out=block)
 
     target_sizes = np.array([[len(target)] for target in targets])
     common = np.bitwise_count(~unmatched).T + np.maximum(target_sizes - WORD_BITS, 0)

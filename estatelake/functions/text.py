@@ -43,6 +43,6 @@ def tokens(text: str) -> Column:
     return F.expr(f"regexp_extract_all(lower({text}), r'{TOKEN}', 0)")
 
 
-def spell_out(text: str) -> Column:
+def spell_out(text: Column | str) -> Column:
     """A text with a space after each character, so that its tokens are its characters."""
     return F.regexp_replace(text, "(?s).", "$0 ")

@@ -14,7 +14,7 @@ from estatelake.operators.features import Lookups, featurize_listings
 from estatelake.operators.versions import VERSION, new_listings, unseen
 from estatelake.scaling.ordered import OrderedGroups
 from estatelake.scaling.picks import first_per_key
-from estatelake.scaling.scratch import checkpoint, scratch_table
+from estatelake.scaling.scratch import cached, checkpoint
 from estatelake.scaling.sizing import empty_table, run_together
 from estatelake.sources.batches import BATCH, BatchTable
 from estatelake.sources.files import Folder
@@ -119,9 +119,8 @@ class Ingestion:
             return
         listings = card_locations(card_fields(accepted, seen_at="fetched_at"))
         known = self._earlier_versions.union(self.history.read().select(*VERSION))
-        fresh = new_listings(listings.drop("segment", "fetched_at", "error"), known)
-        featurized = featurize_listings(scratch_table(fresh, "new-listings"), self.lookups)
-        self.history.commit(run, featurized.drop("home_url"))
+        with cached(new_listings(listings.drop("segment", "fetched_at", "error"), known)) as fresh:
+            self.history.commit(run, featurize_listings(fresh, self.lookups).drop("home_url"))
 
 
 def featurize_new_listings(

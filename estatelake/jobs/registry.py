@@ -1,6 +1,7 @@
 """Stored tables and exports made from the building registry."""
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +25,12 @@ INDEX_EXPORT = "address string, home_url string, page_no int"
 def export_registry_index(list_pages: DataFrame, path: str, appends: int = 1) -> None:
     """Append the buildings of `list_pages` to the CSV export at `path`.
 
-    With several `appends` the pages are divided among them, so that a failure loses only one.
+    With several `appends`, each takes a range of page numbers, so that a failure loses only one.
     """
-    for part in range(appends):
-        pages = list_pages.where(f"pmod(hash(page_no), {appends}) = {part}")
+    [(first, last)] = list_pages.selectExpr("min(page_no)", "max(page_no)").fillna(0).collect()
+    bounds = [first + (last + 1 - first) * part // appends for part in range(appends + 1)]
+    for start, end in pairwise(bounds):
+        pages = list_pages.where(f"page_no >= {start} AND page_no < {end}")
         append_csv(registry_index(pages).select("address", "home_url", "page_no"), path)
 
 

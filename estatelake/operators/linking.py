@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from estatelake.functions.addresses import address_key, address_signature
 from estatelake.operators.features import title_features
+from estatelake.operators.photos import listing_photos
 from estatelake.scaling.components import connected_components
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.picks import top_per_key
@@ -42,10 +43,9 @@ def relisted_flat_groups(history: DataFrame, max_photo_adverts: int = 20) -> Dat
     A photo in more than `max_photo_adverts` adverts is a stock picture and links nothing. A
     group is named by its least url.
     """
-    photos = history.selectExpr("explode(img_list) AS photo", "url").dropna().distinct()
     # One advert beyond the limit is enough to recognise a stock picture.
     sharers = (
-        top_per_key(photos, ["photo"], "url", max_photo_adverts + 1)
+        top_per_key(listing_photos(history), ["photo"], "url", max_photo_adverts + 1)
         .groupBy("photo")
         .agg(F.expr("sort_array(collect_list(url)) AS urls"))
         .where(f"size(urls) BETWEEN 2 AND {max_photo_adverts}")

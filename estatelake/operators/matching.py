@@ -15,7 +15,7 @@ from estatelake.functions.similarity import best_candidates, similarity
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import checkpoint
-from estatelake.scaling.sizing import shuffle_width
+from estatelake.scaling.sizing import task_count
 from estatelake.scaling.tiles import TILE, assign_tiles
 
 MATCH_TILE_SIZE = 1_000
@@ -116,7 +116,7 @@ def match_registry_offline(
     )
     per_tile = (
         probes.unionByName(members, allowMissingColumns=True)
-        .repartition(shuffle_width(listings.sparkSession), TILE)
+        .repartition(task_count(probes), TILE)
         .groupBy(TILE)
         .agg(
             F.expr("collect_list(address) AS addresses"),

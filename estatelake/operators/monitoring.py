@@ -114,11 +114,6 @@ def enrichment_coverage(
     listings: DataFrame, lookups: Lookups, far_km: float = 100.0, weak_score: float = 0.6
 ) -> DataFrame:
     """Per borough, how many adverts get a believable location and a registry building."""
-    adverts = (
-        listings.groupBy(full_address().alias("address"))
-        .agg(F.expr("count(*) AS adverts"))
-        .select("address.*", "adverts")
-    )
     conditions = {
         "listings": "true",
         "geocoded": "lat IS NOT NULL",
@@ -129,7 +124,7 @@ def enrichment_coverage(
     }
     matched = "FILTER (WHERE home_url IS NOT NULL)"
     return (
-        describe_addresses(adverts, lookups)
+        describe_addresses(_adverts_per_address(listings), lookups)
         .groupBy("okrug")
         .agg(
             *(
@@ -141,6 +136,33 @@ def enrichment_coverage(
     )
 
 
+def pending_building_pages(listings: DataFrame, lookups: Lookups) -> DataFrame:
+    """Matched buildings without a usable page, with the `addresses` and `listings` that wait."""
+    return (
+        describe_addresses(_adverts_per_address(listings), lookups)
+        .where("home_url IS NOT NULL AND advanced_home_info IS NULL")
+        .groupBy("home_url")
+        .agg(F.expr("count(*) AS addresses"), F.expr("sum(adverts) AS listings"))
+    )
+
+
+def attribute_coverage(buildings: DataFrame) -> DataFrame:
+    """Per attribute: the `buildings` that name it, how many give a value, and the usual value."""
+    given = "FILTER (WHERE setting IS NOT NULL)"
+    return (
+        buildings.selectExpr("explode(attributes) AS (attribute, setting)")
+        .groupBy("attribute", "setting")
+        .count()
+        .groupBy("attribute")
+        .agg(
+            F.expr("sum(count) AS buildings"),
+            F.expr(f"coalesce(sum(count) {given}, 0) AS with_value"),
+            F.expr("count(setting) AS distinct_values"),
+            F.expr(f"min_by(setting, struct(-count, setting)) {given} AS top_value"),
+        )
+    )
+
+
 def feature_drift(
     history: DataFrame, features: Sequence[str] = ("price", "m2", "rubm2")
 ) -> DataFrame:
@@ -201,3 +223,11 @@ def approx_distinct_listings(sketches: DataFrame) -> DataFrame:
         F.expr("sum(stored_rows) AS stored_rows"),
         F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_urls"),
     )
+
+
+def _adverts_per_address(listings: DataFrame) -> DataFrame:
+    return (
+        listings.groupBy(full_address().alias("address"))
+        .agg(F.expr("count(*) AS adverts"))
+        .select("address.*", "adverts")
+    )

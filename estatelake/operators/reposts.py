@@ -17,7 +17,7 @@ from estatelake.functions.vectors import from_matrix
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import checkpoint, scratch_table
-from estatelake.scaling.sizing import spread
+from estatelake.scaling.sizing import spread, task_count
 from estatelake.scaling.tiles import TILE, assign_tiles
 
 SHINGLE_TOKENS = 3
@@ -46,11 +46,16 @@ def near_duplicate_descriptions(
     )
 
     originals = first_per_key(texts, ["fingerprint"], "row_id")
+    tasks = task_count(texts)
     followers = checkpoint(_bucket_followers(originals, threshold))
     own = texts.select("row_id", "shingles")
     earlier = texts.selectExpr("row_id AS earlier_row_id", "shingles AS earlier_shingles")
 
-    with_leader = followers.selectExpr("row_id", "leader AS earlier_row_id").distinct()
+    with_leader = (
+        followers.selectExpr("row_id", "leader AS earlier_row_id")
+        .repartition(tasks, "row_id")
+        .distinct()
+    )
     compared = salted_join(with_leader.join(own, "row_id"), earlier, ["earlier_row_id"], "inner")
     like_leader = checkpoint(_confirmed(compared, threshold))
 
@@ -63,8 +68,10 @@ def near_duplicate_descriptions(
         member_id="earlier_row_id",
         size=tile_size,
     )
-    in_tiles = probes.join(own, "row_id").join(
-        members.join(earlier, "earlier_row_id"), TILE
+    in_tiles = (
+        probes.join(own, "row_id")
+        .repartition(tasks, TILE)
+        .join(members.join(earlier, "earlier_row_id"), TILE)
     )
     like_follower = _confirmed(in_tiles.where("earlier_row_id < row_id"), threshold)
     return exact.union(like_leader).union(like_follower)

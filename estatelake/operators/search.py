@@ -12,13 +12,14 @@ from estatelake.scaling.joins import salted_join
 from estatelake.scaling.ordered import OrderedGroups, number_rows
 from estatelake.scaling.picks import top_per_key
 from estatelake.scaling.scratch import checkpoint
+from estatelake.scaling.sizing import spread
 
 
 def nearest_listings(
     listings: DataFrame, text: Column, wish: str, embedding: Embedding, k: int = 1
 ) -> DataFrame:
     """The `k` listings whose `text` is nearest to `wish`, with their `distance`."""
-    scored = embedding.text_distance(listings, text, F.lit(wish))
+    scored = embedding.text_distance(spread(listings), text, F.lit(wish))
     return scored.where("distance IS NOT NULL").orderBy(F.expr(DISTANCE_ORDER), "row_id").limit(k)
 
 
@@ -29,7 +30,9 @@ def rank_by_distance(
 
     With `round_ties`, distances equal at nine decimals are ordered by `row_id`.
     """
-    scored = embedding.text_distance(listings, text, F.lit(wish)).select("row_id", "distance")
+    scored = embedding.text_distance(spread(listings), text, F.lit(wish)).select(
+        "row_id", "distance"
+    )
     order = DISTANCE_ORDER if round_ties else "distance"
     ordered = checkpoint(scored).selectExpr("*", f"coalesce(double({order}), 1e300) AS remoteness")
     return number_rows(ordered, ["remoteness", "row_id"], "place").drop("remoteness")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.operators import monitoring
+from estatelake.operators.registry import attributes_to_map
 from estatelake.plans.inputs import current_adverts, lookups
 from estatelake.scaling.scratch import scratch_path
 from estatelake.sources.batches import replace_table
@@ -31,6 +32,20 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pending_building_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry pages still to be fetched, with the number of adverts that wait for each."""
+    return monitoring.pending_building_pages(
+        current_adverts(spark, data_dir), lookups(spark, data_dir)
+    )
+
+
+def attribute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How widely and how variously each registry attribute is filled, to choose features by."""
+    return monitoring.attribute_coverage(
+        attributes_to_map(scan_table(spark, data_dir, "house_pages"))
+    )
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's prices and areas have drifted from the first month's."""
     return monitoring.feature_drift(scan_table(spark, data_dir, "listing_history"))

@@ -38,6 +38,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), core_count(spark))
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to shuffle `rows` into for costly work: one per core at least.
+
+    Left to itself, Spark sizes tasks by bytes and gives a small but slow input to a single one.
+    """
+    spark = rows.sparkSession
+    return max(
+        core_count(spark), min(estimated_bytes(rows) // MIN_SPLIT_BYTES, shuffle_width(spark))
+    )
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Use more cores for costly per-row work on an input too small to split when read."""
     size, cores = estimated_bytes(rows), core_count(rows.sparkSession)

@@ -1,6 +1,6 @@
 """Live tables over the stream of raw cards. None depends on how cards fall into batches."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions.cards import clean_price
@@ -9,7 +9,7 @@ from estatelake.operators.cards import check_cards, clean_cards
 from estatelake.operators.features import title_features
 from estatelake.operators.search import fitting_requests
 from estatelake.operators.versions import VERSION, new_versions
-from estatelake.scaling.scratch import scratch_table
+from estatelake.scaling.scratch import cached
 from estatelake.sources.batches import BATCH, BatchTable, KeyedTable
 from estatelake.streaming.job import StreamJob
 
@@ -133,24 +133,17 @@ class ListingSpells(StreamJob):
         self._spells = KeyedTable(spark, f"{path}/spells", SPELLS, ["url"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return clean_cards(arrivals).select("url", "seen_at")
+        return clean_cards(arrivals).selectExpr(
+            "url", "seen_at AS first_seen", "seen_at AS last_seen", "1L AS sightings"
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
         # Sightings within one gap-long stretch of time always share a spell. Merging them first
-        # leaves even the busiest advert one row per stretch for the window below.
-        stretch = F.expr(f"floor(unix_micros(seen_at) / {self._max_gap_micros}) AS stretch")
-        pieces = scratch_table(_merged(batch.selectExpr(
-            "*", "seen_at AS first_seen", "seen_at AS last_seen", "1L AS sightings"
-        ), stretch), "spell-pieces")
-        spans = pieces.unionByName(self._spells.read(keys_of=pieces.select("url").distinct()))
-
-        so_far = "PARTITION BY url ORDER BY first_seen, last_seen"
-        reached = f"max(last_seen) OVER ({so_far} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        gap = f"unix_micros(first_seen) - unix_micros({reached})"
-        numbered = spans.selectExpr("*", f"{gap} > {self._max_gap_micros} AS is_break").selectExpr(
-            "*", f"count_if(is_break) OVER ({so_far}) AS spell"
-        )
-        self._spells.upsert(number, _merged(numbered, F.expr("spell AS stretch")))
+        # leaves even the busiest advert one row per stretch for the window that follows.
+        stretch = f"floor(unix_micros(first_seen) / {self._max_gap_micros})"
+        with cached(_merge_spans(batch, stretch)) as pieces:
+            stored = self._spells.read(keys_of=pieces)
+            self._spells.upsert(number, _as_spells(pieces.union(stored), self._max_gap_micros))
 
     def stored_batches(self) -> list[int]:
         return self._spells.batches()
@@ -174,11 +167,11 @@ class RequestAlerts(StreamJob):
         return title_features(clean_cards(arrivals)).select(*VERSION, "okrug", "rooms", "m2")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        offers = scratch_table(batch.distinct(), "offers")
-        fresh = offers.join(new_versions(offers, self._history), VERSION)
-        due = fitting_requests(fresh, self._requests).select(*ALERT_KEY, "kind").distinct()
-        sent = self.read().join(offers.select(*VERSION).distinct(), VERSION, "left_semi")
-        self._alerts.commit(number, due.join(sent, ALERT_KEY, "left_anti"))
+        with cached(batch.distinct()) as offers:
+            fresh = offers.join(new_versions(offers, self._history), VERSION)
+            due = fitting_requests(fresh, self._requests).select(*ALERT_KEY, "kind").distinct()
+            sent = self.read().join(offers, VERSION, "left_semi")
+            self._alerts.commit(number, due.join(sent, ALERT_KEY, "left_anti"))
 
     def stored_batches(self) -> list[int]:
         return self._alerts.batches()
@@ -188,13 +181,26 @@ class RequestAlerts(StreamJob):
         return self._alerts.read().drop(BATCH)
 
 
-def _merged(spans: DataFrame, stretch: Column) -> DataFrame:
+def _as_spells(spans: DataFrame, max_gap_micros: int) -> DataFrame:
+    """Merge each advert's spans of time wherever no longer gap separates them."""
+    in_order = "PARTITION BY url ORDER BY first_seen, last_seen"
+    reached = f"max(last_seen) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    is_break = f"unix_micros(first_seen) - unix_micros({reached}) > {max_gap_micros}"
+    return (
+        spans.selectExpr("*", f"{is_break} AS is_break")
+        .selectExpr("*", f"count_if(is_break) OVER ({in_order}) AS spell")
+        .transform(_merge_spans, "spell")
+    )
+
+
+def _merge_spans(spans: DataFrame, part: str) -> DataFrame:
+    """One span per advert and value of the SQL expression `part`."""
     return (
-        spans.groupBy("url", stretch)
+        spans.groupBy("url", F.expr(f"{part} AS part"))
         .agg(
             F.expr("min(first_seen) AS first_seen"),
             F.expr("max(last_seen) AS last_seen"),
             F.expr("sum(sightings) AS sightings"),
         )
-        .drop("stretch")
+        .drop("part")
     )

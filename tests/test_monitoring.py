@@ -53,6 +53,31 @@ def test_enrichment_coverage(spark, data_dir):
     assert_same_rows(rows_of(monitoring.enrichment_coverage(spark, data_dir)), expected)
 
 
+def test_pending_building_pages(spark, data_dir):
+    waiting = [
+        advert
+        for advert in brute_force.current_adverts(data_dir)
+        if advert["home_url"] is not None and advert["advanced_home_info"] is None
+    ]
+    expected = [
+        (home_url, len(set(map(brute_force.address_of, adverts))), len(adverts))
+        for home_url, adverts in grouped(waiting, lambda advert: advert["home_url"]).items()
+    ]
+    assert expected
+    assert tuples_of(monitoring.pending_building_pages(spark, data_dir)) == sorted(expected)
+
+
+def test_attribute_coverage(spark, data_dir):
+    pages = brute_force.attribute_pairs(data_dir).values()
+    final_pairs = [pair for pairs in pages for pair in dict(pairs).items()]
+    expected = []
+    for attribute, pairs in grouped(final_pairs, lambda pair: pair[0]).items():
+        values = sorted(value for _, value in pairs if value is not None)
+        usual = statistics.mode(values) if values else None
+        expected.append((attribute, len(pairs), len(values), len(set(values)), usual))
+    assert tuples_of(monitoring.attribute_coverage(spark, data_dir)) == sorted(expected)
+
+
 def test_distinct_adverts_are_estimated_within_five_percent(spark, large_data_dir):
     urls = {}
     for row in table_rows(large_data_dir, "listing_history"):
