@@ -1,4 +1,4 @@
-"""The Ratcliff/Obershelp similarity of two strings, which Spark has no function for."""
+"""Similarities that Spark has no function for: Ratcliff/Obershelp of texts, Jaccard of sets."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 WORD_BITS = 64
 CANDIDATES_IN_CACHE = 32
+ELEMENTS_PER_PRODUCT = 4096
 
 
 def similarity(candidate: str, target: str) -> Column:
@@ -67,6 +68,30 @@ def best_candidates(candidates: Sequence[str], targets: Sequence[str]) -> list[t
     return results
 
 
+def jaccard_matrix(first: pa.ListArray, second: pa.ListArray) -> np.ndarray:
+    """The Jaccard index of each set in `first` with each in `second`; sets are non-empty lists.
+
+    Shared elements are counted by multiplying 0/1 matrices over the elements both sides have.
+    """
+    sizes = [np.diff(sets.offsets.to_numpy()) for sets in (first, second)]
+    elements = [sets.flatten().to_numpy() for sets in (first, second)]
+    owners = np.repeat(np.arange(len(first) + len(second)), np.concatenate(sizes))
+    distinct, codes = np.unique(np.concatenate(elements), return_inverse=True)
+    on_side = np.zeros((2, len(distinct)), bool)
+    on_side[(owners >= len(first)).astype(int), codes] = True
+    is_common = on_side.all(axis=0)
+    owners, columns = owners[is_common[codes]], (np.cumsum(is_common) - 1)[codes[is_common[codes]]]
+
+    shared = np.zeros((len(first), len(second)))
+    for start in range(0, is_common.sum(), ELEMENTS_PER_PRODUCT):
+        width = min(ELEMENTS_PER_PRODUCT, is_common.sum() - start)
+        chosen = (columns >= start) & (columns < start + width)
+        holds = np.zeros((len(first) + len(second), width), np.float32)
+        holds[owners[chosen], columns[chosen] - start] = 1
+        shared += holds[: len(first)] @ holds[len(first) :].T
+    return shared / (sizes[0][:, None] + sizes[1] - shared)
+
+
 def _upper_bounds(candidates: Sequence[str], targets: Sequence[str]) -> np.ndarray:
     """A matrix, targets by candidates, that `ratio` never exceeds.
 

@@ -10,18 +10,20 @@ from pyspark.sql import functions as F
 
 from estatelake.functions.vectors import to_matrix, unit_rows
 from estatelake.operators.nearest import HAS_DIRECTION
+from estatelake.scaling.scratch import cached
 from estatelake.scaling.sizing import local_table
 
 CENTRES = "theme int, centre array<double>"
+CONVERGED_SHIFT = 0.01
 
 
 def learn_themes(vectors: DataFrame, themes: int = 8, seed: int = 0) -> DataFrame:
     """`(theme, centre)`; fewer than `themes` rows only if there are fewer distinct vectors."""
     usable = vectors.where(HAS_DIRECTION).select(array_to_vector("vector").alias("raw"))
-    centres = []
-    if not usable.isEmpty():
-        scaled = Normalizer(inputCol="raw", outputCol="features").transform(usable)
-        centres = KMeans(k=themes, tol=0.01, seed=seed).fit(scaled).clusterCenters()
+    scaled = Normalizer(inputCol="raw", outputCol="features").transform(usable)
+    with cached(scaled.select("features")) as points:
+        learner = KMeans(k=themes, tol=CONVERGED_SHIFT, seed=seed)
+        centres = learner.fit(points).clusterCenters() if points.count() else []
     records = [{"theme": theme, "centre": centre.tolist()} for theme, centre in enumerate(centres)]
     return local_table(vectors.sparkSession, records, CENTRES)
 

@@ -3,6 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from estatelake.functions.addresses import (
     ADDRESS_FIELDS,
@@ -15,20 +16,16 @@ from estatelake.functions.similarity import best_candidates, similarity
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import checkpoint
-from estatelake.scaling.sizing import task_count
-from estatelake.scaling.tiles import TILE, assign_tiles
+from estatelake.scaling.tiles import assign_tiles, gather_tiles
 
 MATCH_TILE_SIZE = 1_000
-TILE_MATCH = pa.struct(
-    [("counted", pa.int64()), ("building", pa.int32()), ("score", pa.float64())]
-)
+TILE_MATCH = pa.struct([("counted", pa.int64()), ("best", pa.int32()), ("score", pa.float64())])
 
 
 def distinct_addresses(listings: DataFrame) -> DataFrame:
     """The distinct `ADDRESS_FIELDS`, null read as '', so that each is looked up only once."""
-    return listings.selectExpr(
-        *(f"coalesce({name}, '') AS {name}" for name in ADDRESS_FIELDS)
-    ).distinct()
+    fields = [f"coalesce({name}, '') AS {name}" for name in ADDRESS_FIELDS]
+    return listings.selectExpr(*fields).distinct()
 
 
 def pending_lookups(
@@ -103,49 +100,31 @@ def match_registry_offline(
         .distinct()
         .withColumn("words", name_words("text"))
     )
-    probes, members = assign_tiles(
-        _by_word(addresses, "street, house", "address"),
-        _by_word(buildings, "home_url", "building"),
+    tiles = assign_tiles(
+        _by_word(addresses, "street, house", "probe"),
+        _by_word(buildings, "home_url", "member"),
         "word",
-        probe_id="address",
-        member_id="building",
+        probe_id="probe",
+        member_id="member",
         size=tile_size,
     )
-    match_tiles = F.arrow_udf(
-        _match_tiles, "array<struct<counted long, building int, score double>>"
-    )
-    per_tile = (
-        probes.unionByName(members, allowMissingColumns=True)
-        .repartition(task_count(probes), TILE)
-        .groupBy(TILE)
-        .agg(
-            F.expr("collect_list(address) AS addresses"),
-            F.expr("sort_array(collect_list(building)) AS buildings"),
-        )
-        .where("size(addresses) > 0 AND size(buildings) > 0")
-        .withColumn("matches", match_tiles.asNondeterministic()("addresses", "buildings"))
-        .selectExpr(
-            """inline(zip_with(addresses, matches, (a, m) -> struct(
-                a.street, a.house, m.counted, m.score, buildings[m.building] AS building
-            )))"""
-        )
-    )
+    match_tiles = F.arrow_udf(_match_tiles, from_arrow_type(pa.list_(TILE_MATCH)))
+    per_address = """zip_with(probes, matches, (address, match) -> struct(
+        address.street, address.house, match.counted, match.score, members[match.best] AS building
+    ))"""
+    best = "min_by(building, struct(-score, building)) FILTER (WHERE score IS NOT NULL)"
     return (
-        per_tile.unionByName(addresses.select("street", "house"), allowMissingColumns=True)
+        gather_tiles(*tiles)
+        .withColumn("matches", match_tiles("probes", "members"))
+        .selectExpr(f"inline({per_address})")
+        .unionByName(addresses.select("street", "house"), allowMissingColumns=True)
         .groupBy("street", "house")
         .agg(
             F.expr("coalesce(sum(counted), 0) AS candidates"),
-            F.expr("min_by(building, struct(-score, building)) FILTER (WHERE score >= 0) AS best"),
+            F.expr(f"({best}).home_url AS home_url"),
+            F.expr(f"({best}).text AS matched_address"),
             F.expr("max(score) AS score"),
         )
-        .selectExpr(
-            "street",
-            "house",
-            "candidates",
-            "best.home_url",
-            "best.text AS matched_address",
-            "score",
-        )
     )
 
 

@@ -109,13 +109,12 @@ def _with_tables(pages: DataFrame) -> DataFrame:
 
 def _with_rows(house_pages: DataFrame) -> DataFrame:
     """The pages that have table `rows`, each row being the texts of its cells."""
-    rows = "transform(flatten(tables.rows), cells -> cells.text) AS rows"
-    return _with_tables(house_pages).where("exists(tables, t -> size(t.rows) > 0)").selectExpr(
-        "*", rows
-    )
+    filled = _with_tables(house_pages).where("exists(tables, t -> size(t.rows) > 0)")
+    return filled.selectExpr("*", "transform(flatten(tables.rows), cells -> cells.text) AS rows")
 
 
 def _with_pairs(pages: DataFrame) -> DataFrame:
+    """Add the `pairs` that `house_attributes` describes, as one array per page."""
     found = """transform(rows, cells -> struct(
         get(cells, 0) AS attribute, coalesce(get(cells, 2), get(cells, 1)) AS setting
     ))"""

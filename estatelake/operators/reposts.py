@@ -2,7 +2,8 @@
 
 Equal texts are settled by a fingerprint. The others are bucketed by MinHash bands (Broder,
 1997) and compared first with their bucket's earliest text, which settles a crowd of near
-copies in linear time. Only what is left is compared with the rest of its buckets.
+copies in linear time. Only the texts still unsettled search the rest of their buckets, in bounded
+tiles that return one row per text.
 """
 
 import math
@@ -12,19 +13,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelake.functions.similarity import jaccard_matrix
 from estatelake.functions.text import tokens
 from estatelake.functions.vectors import from_matrix
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import checkpoint, scratch_table
 from estatelake.scaling.sizing import spread, task_count
-from estatelake.scaling.tiles import TILE, assign_tiles
+from estatelake.scaling.tiles import TILE, assign_tiles, gather_tiles
 
 SHINGLE_TOKENS = 3
 HASHES_PER_BAND = 8
 # The chance that a pair exactly at the threshold shares a band; it is higher for all others.
 WORST_CASE_RECALL = 0.98
-BUCKET_TILE_SIZE = 500
+BUCKET_TILE_SIZE = 2_000
 
 
 def near_duplicate_descriptions(
@@ -36,51 +38,19 @@ def near_duplicate_descriptions(
     least `threshold`. Equal texts are always found, and the others nearly always.
     """
     texts = scratch_table(_shingled(listings), "shingles")
-    firsts = texts.groupBy("fingerprint").agg(
-        F.expr("min(row_id) AS earlier_row_id"), F.expr("count(*) AS copies")
-    )
-    exact = (
-        salted_join(texts.drop("shingles"), firsts.where("copies > 1"), ["fingerprint"], "inner")
-        .where("earlier_row_id < row_id")
-        .selectExpr("row_id", "earlier_row_id", "1D AS similarity")
-    )
-
     originals = first_per_key(texts, ["fingerprint"], "row_id")
-    tasks = task_count(texts)
     followers = checkpoint(_bucket_followers(originals, threshold))
-    own = texts.select("row_id", "shingles")
-    earlier = texts.selectExpr("row_id AS earlier_row_id", "shingles AS earlier_shingles")
-
-    with_leader = (
-        followers.selectExpr("row_id", "leader AS earlier_row_id")
-        .repartition(tasks, "row_id")
-        .distinct()
-    )
-    compared = salted_join(with_leader.join(own, "row_id"), earlier, ["earlier_row_id"], "inner")
-    like_leader = checkpoint(_confirmed(compared, threshold))
-
-    crowded = followers.where("bucket_size > 2").select("row_id", "bucket")
-    probes, members = assign_tiles(
-        crowded.join(like_leader, "row_id", "left_anti"),
-        crowded.withColumnRenamed("row_id", "earlier_row_id"),
-        "bucket",
-        probe_id="row_id",
-        member_id="earlier_row_id",
-        size=tile_size,
-    )
-    in_tiles = (
-        probes.join(own, "row_id")
-        .repartition(tasks, TILE)
-        .join(members.join(earlier, "earlier_row_id"), TILE)
-    )
-    like_follower = _confirmed(in_tiles.where("earlier_row_id < row_id"), threshold)
-    return exact.union(like_leader).union(like_follower)
+    shingles = texts.select("row_id", "shingles")
+    like_leader = checkpoint(_like_a_leader(followers, shingles, threshold))
+    like_follower = _like_a_follower(followers, like_leader, shingles, threshold, tile_size)
+    return _exact_copies(texts).unionByName(like_leader).unionByName(like_follower)
 
 
 def _shingled(listings: DataFrame) -> DataFrame:
     """Each text as its sorted, hashed `shingles`, with a 128-bit `fingerprint` of them."""
     window = ", ".join(f"words[i + {offset}]" for offset in range(SHINGLE_TOKENS))
     hashes = f"transform(sequence(0, size(words) - {SHINGLE_TOKENS}), i -> xxhash64({window}))"
+    # Exploding a one-element array keeps the filter below from tokenizing each text again.
     return (
         spread(listings)
         .select("row_id", F.explode(F.array(tokens("text"))).alias("words"))
@@ -90,13 +60,23 @@ def _shingled(listings: DataFrame) -> DataFrame:
     )
 
 
+def _exact_copies(texts: DataFrame) -> DataFrame:
+    repeated = (
+        texts.groupBy("fingerprint")
+        .agg(F.expr("min(row_id) AS earlier_row_id"), F.expr("count(*) AS copies"))
+        .where("copies > 1")
+    )
+    return (
+        salted_join(texts.drop("shingles"), repeated, ["fingerprint"], "inner")
+        .where("earlier_row_id < row_id")
+        .selectExpr("row_id", "earlier_row_id", "1D AS similarity")
+    )
+
+
 def _bucket_followers(texts: DataFrame, threshold: float) -> DataFrame:
     """One row per text and band `bucket` in which an earlier text, the `leader`, comes first."""
-    entries = checkpoint(
-        texts.withColumn("buckets", _band_buckets("shingles", threshold)).select(
-            "row_id", "buckets"
-        )
-    ).selectExpr("row_id", "explode(buckets) AS bucket")
+    banded = checkpoint(texts.select("row_id", _band_buckets("shingles", threshold).alias("bands")))
+    entries = banded.selectExpr("row_id", "explode(bands) AS bucket")
     shared = (
         entries.groupBy("bucket")
         .agg(F.expr("min(row_id) AS leader"), F.expr("count(*) AS bucket_size"))
@@ -126,16 +106,59 @@ def _band_buckets(shingles: str, threshold: float) -> Column:
     return F.arrow_udf(buckets, "array<bigint>")(shingles)
 
 
-def _confirmed(pairs: DataFrame, threshold: float) -> DataFrame:
-    """For each `row_id`, the earliest of its paired rows that is similar enough."""
-    shared = "size(array_intersect(shingles, earlier_shingles))"
-    jaccard = "n / (size(shingles) + size(earlier_shingles) - n)"
+def _like_a_leader(followers: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
+    """The followers that are similar enough to the leader of one of their buckets."""
+    pairs = (
+        followers.selectExpr("row_id", "leader AS earlier_row_id")
+        .repartition(task_count(shingles), "row_id")
+        .distinct()
+        .join(shingles, "row_id")
+    )
+    leaders = shingles.selectExpr("row_id AS earlier_row_id", "shingles AS earlier_shingles")
+    either = "size(shingles) + size(earlier_shingles) - shared"
     return (
-        pairs.selectExpr("*", f"transform(array({shared}), n -> {jaccard})[0] AS jaccard")
-        .where(f"jaccard >= {threshold}D")
-        .groupBy("row_id")
-        .agg(
-            F.expr("min(earlier_row_id) AS earlier_row_id"),
-            F.expr("min_by(jaccard, earlier_row_id) AS similarity"),
-        )
+        salted_join(pairs, leaders, ["earlier_row_id"], "inner")
+        .selectExpr("*", "size(array_intersect(shingles, earlier_shingles)) AS shared")
+        .selectExpr("row_id", "earlier_row_id", f"shared / ({either}) AS similarity")
+        .transform(_most_similar, threshold)
+    )
+
+
+def _like_a_follower(
+    followers: DataFrame, settled: DataFrame, shingles: DataFrame, threshold: float, tile_size: int
+) -> DataFrame:
+    """The followers not yet `settled` that are similar enough to an earlier one in a bucket."""
+    crowded = followers.where("bucket_size > 2").select("row_id", "bucket")
+    unsettled = crowded.join(settled, "row_id", "left_anti")
+    sides = assign_tiles(
+        unsettled, crowded, "bucket", probe_id="row_id", member_id="row_id", size=tile_size
+    )
+    probes, members = (
+        side.join(shingles, "row_id").selectExpr(TILE, f"struct(row_id, shingles) AS {name}")
+        for side, name in zip(sides, ("probe", "member"))
     )
+
+    @F.arrow_udf("array<struct<row_id long, earlier_row_id long, similarity double>>")
+    def search_tiles(later: pa.Array, earlier: pa.Array) -> pa.Array:
+        found = [_search_tile(a.values, b.values) for a, b in zip(later, earlier)]
+        offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+        return pa.ListArray.from_arrays(offsets, pa.concat_arrays(found))
+
+    found = gather_tiles(probes, members).select(F.inline_outer(search_tiles("probes", "members")))
+    return _most_similar(found, threshold)
+
+
+def _search_tile(probes: pa.StructArray, members: pa.StructArray) -> pa.StructArray:
+    """For each probe, its most similar earlier member; the similarity is 0 if it has none."""
+    ids, other_ids = (side.field("row_id").to_numpy() for side in (probes, members))
+    shingles, others = probes.field("shingles"), members.field("shingles")
+    similarity = jaccard_matrix(shingles, others) * (other_ids < ids[:, None])
+    return pa.StructArray.from_arrays(
+        [ids, other_ids[similarity.argmax(axis=1)], similarity.max(axis=1)],
+        ["row_id", "earlier_row_id", "similarity"],
+    )
+
+
+def _most_similar(pairs: DataFrame, threshold: float) -> DataFrame:
+    best = first_per_key(pairs, ["row_id"], "similarity DESC, earlier_row_id")
+    return best.where(f"similarity >= {threshold}D")

@@ -1,6 +1,7 @@
 """Fetching a few rows of a large table for inspection."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,20 +22,18 @@ def rows_by_position(rows: DataFrame, start: int, count: int = 1, key: str = "ro
     if start + count <= MAX_GATHERED_ROWS:
         return rows.orderBy(key).offset(start).limit(count)
     numbered = number_rows(rows.select(key), [key], "_place")
-    return rows.join(
-        numbered.where(f"_place - 1 BETWEEN {start} AND {start + count - 1}"), key, "left_semi"
-    )
+    wanted = numbered.where(f"_place > {start} AND _place <= {start + count}")
+    return rows.join(wanted, key, "left_semi")
 
 
 def select_rows(
     rows: DataFrame, keys: Sequence, position: int, head: int, key: str = "row_id"
 ) -> DataFrame:
     """Three selections in one table, told apart by `selection`: 'key', 'position' and 'head'."""
-    return (
-        rows_by_key(rows, keys, key)
-        .selectExpr("'key' AS selection", "*")
-        .unionByName(
-            rows_by_position(rows, position, 1, key).selectExpr("'position' AS selection", "*")
-        )
-        .unionByName(rows_by_position(rows, 0, head, key).selectExpr("'head' AS selection", "*"))
-    )
+    selections = {
+        "key": rows_by_key(rows, keys, key),
+        "position": rows_by_position(rows, position, 1, key),
+        "head": rows_by_position(rows, 0, head, key),
+    }
+    named = [found.selectExpr(f"'{name}' AS selection", "*") for name, found in selections.items()]
+    return reduce(DataFrame.unionByName, named)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.scaling.joins import salted_join
-from estatelake.scaling.sizing import settle
+from estatelake.scaling.sizing import settle, task_count
 
 TILE = "tile"
 
@@ -44,3 +44,22 @@ def assign_tiles(
         place(probes, probe_id, "tile_row", "tile_column"),
         place(members, member_id, "tile_column", "tile_row"),
     )
+
+
+def gather_tiles(probes: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per tile that has both sides: its `probes`, and its `members` in ascending order.
+
+    The sides come from `assign_tiles` and have a struct column `probe` and `member` respectively.
+    """
+    sides = probes.select(TILE, "probe").unionByName(
+        members.select(TILE, "member"), allowMissingColumns=True
+    )
+    return (
+        sides.repartition(task_count(sides), TILE)
+        .groupBy(TILE)
+        .agg(
+            F.expr("collect_list(probe) AS probes"),
+            F.expr("sort_array(collect_list(member)) AS members"),
+        )
+        .where("size(probes) > 0 AND size(members) > 0")
+    )

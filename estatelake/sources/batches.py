@@ -58,15 +58,14 @@ class BatchTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """All batches stored now, or the given ones, with their number in column `batch`."""
-        batches = self.batches() if batches is None else batches
         schema = self._stored_schema()
         if schema is None:
             raise FileNotFoundError(f"No table has been stored at {self._folder.path}")
         schema = StructType(list(schema)).add(BATCH, "long")
-        if not batches:
+        if not (self.batches() if batches is None else batches):
             return empty_table(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*map(self._batch_path, batches))
+        paths = [self._folder.path] if batches is None else map(self._batch_path, batches)
+        return self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
 
     def read_batch(self, number: int) -> DataFrame:
         """One batch, as it was stored."""
@@ -102,17 +101,11 @@ class KeyedTable:
     Every `rewrite_every`-th batch stores the whole table, which bounds what readers merge.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        rewrite_every: int = 16,
-    ):
+    rewrite_every = 16
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self._log = BatchTable(spark, path, schema)
         self._keys = list(keys)
-        self._rewrite_every = rewrite_every
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
@@ -120,22 +113,28 @@ class KeyedTable:
 
     def upsert(self, number: int, rows: DataFrame) -> bool:
         """Store `rows` as batch `number` unless it is stored already; tell whether it wrote."""
-        if number > 0 and number % self._rewrite_every == 0:
-            rows = rows.unionByName(self.read().join(rows, self._keys, "left_anti"))
+        if number > 0 and number % self.rewrite_every == 0:
+            incoming = rows.selectExpr("*", f"{number}L AS {BATCH}")
+            rows = self._newest(self._log.read(self._live_batches()).unionByName(incoming))
         return self._log.commit(number, rows)
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys_of`, only those of the keys that occur in it."""
-        batches = self.batches()
-        start = max((n for n in batches if n % self._rewrite_every == 0), default=0)
-        live = [number for number in batches if number >= start]
+        live = self._live_batches()
         rows = self._log.read(live)
         if keys_of is not None:
             rows = rows.join(keys_of, self._keys, "left_semi")
-        if len(live) > 1:
-            newest = f"max({BATCH}) OVER (PARTITION BY {', '.join(self._keys)})"
-            rows = rows.selectExpr("*", f"{newest} AS _newest").where(f"{BATCH} = _newest")
-        return rows.drop(BATCH, "_newest")
+        return self._newest(rows) if len(live) > 1 else rows.drop(BATCH)
+
+    def _live_batches(self) -> list[int]:
+        """The last batch that holds the whole table, and those after it."""
+        batches = self.batches()
+        start = max((number for number in batches if number % self.rewrite_every == 0), default=0)
+        return [number for number in batches if number >= start]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = f"max({BATCH}) OVER (PARTITION BY {', '.join(self._keys)}) AS _newest"
+        return rows.selectExpr("*", newest).where(f"{BATCH} = _newest").drop(BATCH, "_newest")
 
 
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:

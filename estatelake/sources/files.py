@@ -8,6 +8,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -29,7 +30,11 @@ class Folder:
         """The names directly inside the folder; none if it is missing."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._root)]
+        entries = self._file_system.listStatus(self._root)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Joined in the JVM, because asking for each name costs two round trips.
+        sequence = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [path.rpartition("/")[2] for path in sequence.mkString("\n").splitlines()]
 
     def adopt(self, source: str, name: str) -> None:
         """Rename the finished folder `source` to `name` inside this one, in one step."""

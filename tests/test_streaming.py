@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from estatelake.plans import streams_sql
-from estatelake.sources.batches import BatchTable
+from estatelake.sources.batches import BatchTable, KeyedTable
 from estatelake.streaming.cards import HourlyActivity, ListingSpells, PriceTracker, RequestAlerts
 from tests.support import assert_same_rows, card, duckdb_rows, frame, hours, rows_of, tuples_of
 
@@ -43,7 +43,10 @@ def deliver(spark, inbox, cards):
         pytest.param(request_alerts, streams_sql.REQUEST_ALERTS, id="alerts"),
     ],
 )
-def test_a_stop_after_storing_neither_loses_nor_doubles(spark, tmp_path, new_job, statement):
+def test_a_stop_after_storing_neither_loses_nor_doubles(
+    spark, tmp_path, monkeypatch, new_job, statement
+):
+    monkeypatch.setattr(KeyedTable, "rewrite_every", 2)
     inbox, path = f"{tmp_path}/inbox", f"{tmp_path}/job"
     stopping = new_job(spark, path)
     store = stopping.store
