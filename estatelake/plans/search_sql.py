@@ -34,20 +34,20 @@ _DISTANCE = """
 def _embedded(source: str, word_vectors: str = "word_vectors") -> str:
     """`source` with the `n_known` tokens of its `text` and their mean `vector`."""
     return f"""(
-        SELECT * FROM {source} LEFT JOIN (
-            SELECT text, any_value(n) AS n_known, list(mean ORDER BY dimension) AS vector,
-                bool_or(mean != 0) AS has_direction
+        SELECT * EXCLUDE (text_id) FROM {source} LEFT JOIN (
+            SELECT text_id, any_value(n) AS n_known, bool_or(mean != 0) AS has_direction,
+                list_transform(list_sort(list((dimension, mean))), lambda pair: pair[2]) AS vector
             FROM (
-                SELECT text, dimension, count(*) AS n, avg(x::DOUBLE) AS mean
+                SELECT text_id, dimension, count(*) AS n, avg(x::DOUBLE) AS mean
                 FROM (
-                    SELECT text, unnest(vector) AS x, generate_subscripts(vector, 1) AS dimension
+                    SELECT text_id, unnest(vector) AS x, generate_subscripts(vector, 1) AS dimension
                     FROM (
-                        SELECT text, unnest({_TOKENS}) AS word
+                        SELECT md5_number(text) AS text_id, unnest({_TOKENS}) AS word
                         FROM (SELECT DISTINCT text FROM {source})
                     ) JOIN {word_vectors} USING (word)
-                ) GROUP BY text, dimension
-            ) GROUP BY text
-        ) USING (text)
+                ) GROUP BY text_id, dimension
+            ) GROUP BY text_id
+        ) ON text_id = md5_number(text)
     )"""
 
 
