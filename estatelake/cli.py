@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from estatelake.jobs import features, ingest, pricing, registry
 from estatelake.jobs.current_listings import CurrentListings
 from estatelake.operators.cards import clean_cards
+from estatelake.operators.features import Lookups
 from estatelake.plans.catalog import named_queries
 from estatelake.plans.inputs import known_history, lookups
 from estatelake.session import build_session
@@ -53,10 +54,15 @@ def land(spark: SparkSession, args: Namespace) -> None:
     land_raw_pages(downloads, args.path, args.segment)
 
 
+def prepare_lookups(spark: SparkSession, args: Namespace) -> None:
+    """Store the geocoder's and the registry's answers in the form that --lookups reads."""
+    features.save_lookups(lookups(spark, args.data), args.path)
+
+
 def featurize(spark: SparkSession, args: Namespace) -> None:
     """Append the new listings of all waiting pages to history."""
     earlier = known_history(spark, args.data)
-    ingestion = ingest.Ingestion(spark, args.path, lookups(spark, args.data), earlier)
+    ingestion = ingest.Ingestion(spark, args.path, _lookups(spark, args), earlier)
     appended = ingest.featurize_new_listings(page_store(spark, args.pages), ingestion)
     print(f"Appended {appended.count()} listings")
 
@@ -73,7 +79,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Store the whole history with all features."""
     history = scan_table(spark, args.data, "listing_history")
-    features.backfill_history_features(history, lookups(spark, args.data), args.path)
+    features.backfill_history_features(history, _lookups(spark, args), args.path)
 
 
 def merge_snapshots(spark: SparkSession, args: Namespace) -> None:
@@ -97,7 +103,7 @@ def registry_details(spark: SparkSession, args: Namespace) -> None:
 
 def price_model(spark: SparkSession, args: Namespace) -> None:
     """Update, tune or backtest the price model, or score new adverts with the saved one."""
-    inputs = (scan_table(spark, args.data, "listing_history"), lookups(spark, args.data), args.path)
+    inputs = (scan_table(spark, args.data, "listing_history"), _lookups(spark, args), args.path)
     if args.action == "score":
         listings = clean_cards(scan_table(spark, args.data, "raw_cards"))
         pricing.score_new_listings(listings, *inputs).show(truncate=60)
@@ -115,6 +121,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.run(build_session(args.master), args)
 
 
+def _lookups(spark: SparkSession, args: Namespace) -> Lookups:
+    return features.load_lookups(spark, args.lookups) if args.lookups else lookups(spark, args.data)
+
+
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if args.job in CARD_STREAMS:
         return CARD_STREAMS[args.job](spark, args.path)
@@ -122,7 +132,7 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if args.job == "alerts":
         requests = scan_table(spark, args.data, "buyer_requests")
         return RequestAlerts(spark, args.path, requests, history)
-    ingestion = ingest.Ingestion(spark, args.path, lookups(spark, args.data).stored(), history)
+    ingestion = ingest.Ingestion(spark, args.path, _lookups(spark, args).stored(), history)
     return IngestStream(ingestion, args.retire_pages)
 
 
@@ -131,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def add(run: Callable, stores: bool = True) -> argparse.ArgumentParser:
+    def add(run: Callable, stores: bool = True, enriches: bool = False) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -139,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data", default=".", help="the folder of input tables")
         if stores:
             command.add_argument("--path", required=True, help="where the job keeps its output")
+        if enriches:
+            command.add_argument("--lookups", help="prepared lookups to use, not the raw tables")
         return command
 
     command = add(query, stores=False)
@@ -150,10 +162,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--segment", help="land only this segment")
     command.add_argument("--html-folder", help="read saved HTML files, not the download log")
 
-    command = add(featurize)
+    command = add(featurize, enriches=True)
     command.add_argument("--pages", required=True, help="the page store")
 
-    command = add(stream)
+    command = add(stream, enriches=True)
     command.add_argument("job", choices=["ingest", "alerts", *CARD_STREAMS])
     command.add_argument("--inbox", required=True, help="the folder that Parquet files arrive in")
     command.add_argument("--drain", action="store_true", help="stop after what has arrived")
@@ -164,9 +176,10 @@ def _parser() -> argparse.ArgumentParser:
     command = add(merge_snapshots)
     command.add_argument("--with-history", action="store_true", help="merge the history in first")
 
-    command = add(price_model)
+    command = add(price_model, enriches=True)
     command.add_argument("action", choices=[*MODEL_JOBS, "score"])
 
-    for run in (backfill, export_registry, registry_details):
+    add(backfill, enriches=True)
+    for run in (prepare_lookups, export_registry, registry_details):
         add(run)
     return parser

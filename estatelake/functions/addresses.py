@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The labels that identify an address, in the order of the registry's search, and its link.
 ADDRESS_FIELDS = ("city", "okrug", "street", "house")
 REGISTRY_SEARCH = "https://registry.example/search?searchtype=house&address="
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The order in which a card shows its address labels.
+# The order in which a card shows its address labels, and what follows its price.
 ADDRESS_LABELS = ("city", "okrug", "metro", "district", "street", "house")
 CURRENCY_SUFFIX = "\N{NO-BREAK SPACE}₽"
 

@@ -81,7 +81,7 @@ def z_order(lat: str, lon: str) -> Column:
 
 
 def _vincenty_km(origin: Point, lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    """The inverse method of Vincenty (Survey Review 23(176), 1975), in the paper's notation."""
+    """The inverse method of Vincenty (1975), in the paper's notation."""
     f = FLATTENING
     u1, u2 = (np.arctan((1 - f) * np.tan(np.radians(degrees))) for degrees in (origin.lat, lat))
     sin_u1, cos_u1, sin_u2, cos_u2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How a title states the area and the floors.
 WHOLE_AREA = r"([0-9]+)[^\n]*м²"
 FRACTIONAL_AREA = r"([0-9]+(?:\.[0-9]+)?)[^\n]*м²"
 FLOORS = r"([0-9]+)/([0-9]+)[^\n]*эт"

@@ -1,11 +1,11 @@
-"""Stored tables derived from cards and from the history."""
+"""Stored tables derived from the cards, the history and the lookups."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.operators.cards import quarantine_cards
-from estatelake.operators.features import Lookups, featurize_listings
+from estatelake.operators.features import LOOKUP_TABLES, Lookups, featurize_listings
 from estatelake.scaling.sizing import run_together
-from estatelake.sources.batches import replace_table
+from estatelake.sources.batches import replace_table, scan_replaced_table
 
 
 def sort_out_cards(cards: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -21,6 +21,17 @@ def sort_out_cards(cards: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     return stored_accepted, stored_rejected
 
 
+def save_lookups(lookups: Lookups, path: str) -> None:
+    """Store the lookups' tables, so that later jobs need not parse the registry's pages again."""
+    for name in LOOKUP_TABLES:
+        replace_table(getattr(lookups, name), f"{path}/{name}")
+
+
+def load_lookups(spark: SparkSession, path: str) -> Lookups:
+    """The lookups most recently saved under `path`."""
+    return Lookups(**{name: scan_replaced_table(spark, f"{path}/{name}") for name in LOOKUP_TABLES})
+
+
 def backfill_history_features(history: DataFrame, lookups: Lookups, path: str) -> DataFrame:
     """Store the whole history with all features, in place of an earlier backfill."""
     return replace_table(featurize_listings(history, lookups), path)

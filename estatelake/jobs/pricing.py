@@ -1,6 +1,6 @@
 """Training, checking and applying the price model.
 
-Under its path a job keeps the `model`, the `predictions` it was judged by, and the `errors`.
+Under its path a job keeps the `model`, the `predictions` it was evaluated on, and the `errors`.
 """
 
 from collections.abc import Sequence

@@ -1,5 +1,7 @@
 """Themes of listings: k-means over their text vectors, each scaled to length 1."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
@@ -14,16 +16,23 @@ from estatelake.scaling.scratch import cached
 from estatelake.scaling.sizing import local_table
 
 CENTRES = "theme int, centre array<double>"
-CONVERGED_SHIFT = 0.01
+CLUSTERS_PER_THEME = 3
+ITERATIONS = 5
 
 
 def learn_themes(vectors: DataFrame, themes: int = 8, seed: int = 0) -> DataFrame:
-    """`(theme, centre)`; fewer than `themes` rows only if there are fewer distinct vectors."""
+    """`(theme, centre)`; fewer than `themes` rows only if there are fewer distinct vectors.
+
+    A single k-means run often leaves two themes in one cluster. So more clusters than themes are
+    learned, and then merged.
+    """
     usable = vectors.where(HAS_DIRECTION).select(array_to_vector("vector").alias("raw"))
     scaled = Normalizer(inputCol="raw", outputCol="features").transform(usable)
+    centres = []
     with cached(scaled.select("features")) as points:
-        learner = KMeans(k=themes, tol=CONVERGED_SHIFT, seed=seed)
-        centres = learner.fit(points).clusterCenters() if points.count() else []
+        if points.count():
+            model = KMeans(k=themes * CLUSTERS_PER_THEME, maxIter=ITERATIONS, seed=seed).fit(points)
+            centres = _merge_clusters(model.clusterCenters(), model.summary.clusterSizes, themes)
     records = [{"theme": theme, "centre": centre.tolist()} for theme, centre in enumerate(centres)]
     return local_table(vectors.sparkSession, records, CENTRES)
 
@@ -42,3 +51,18 @@ def assign_themes(vectors: DataFrame, centres: DataFrame) -> DataFrame:
 
     assigned = vectors.where(HAS_DIRECTION).withColumn("vector", nearest_theme("vector"))
     return assigned.selectExpr("* EXCEPT (vector)", "vector.*")
+
+
+def _merge_clusters(centres: list[np.ndarray], sizes: list[int], count: int) -> list[np.ndarray]:
+    """Merge the two clusters whose union adds least squared distance (Ward), down to `count`."""
+    clusters = [(size, centre) for size, centre in zip(sizes, centres) if size]
+
+    def added_distance(pair: tuple[int, int]) -> float:
+        (m, a), (n, b) = clusters[pair[0]], clusters[pair[1]]
+        return m * n / (m + n) * np.square(a - b).sum()
+
+    while len(clusters) > count:
+        first, second = min(combinations(range(len(clusters)), 2), key=added_distance)
+        (m, a), (n, b) = clusters[first], clusters.pop(second)
+        clusters[first] = (m + n, (m * a + n * b) / (m + n))
+    return [centre for _, centre in clusters]

@@ -18,7 +18,7 @@ from estatelake.functions.text import bathroom_type, text_flags
 from estatelake.functions.titles import title_fields, title_pieces
 from estatelake.operators.matching import best_address_match, distinct_addresses, search_candidates
 from estatelake.operators.registry import attributes_to_map
-from estatelake.scaling.joins import salted_join
+from estatelake.scaling.joins import can_prefilter, salted_join
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import scratch_table
 from estatelake.scaling.sizing import is_broadcast_size, run_together
@@ -27,6 +27,7 @@ TITLE_FEATURES = ("rooms", "m2", "floor", "max_floor", "is_max_floor", "rubm2")
 TEXT_FEATURES = ("is_lot", "is_jk", "wc_type", "has_park")
 GEO_FEATURES = ("postcode", "lat", "long", "dist_to_center")
 BUILDING_FEATURES = ("home_url", "advanced_home_info")
+LOOKUP_TABLES = ("buildings", "candidates", "places")
 
 
 @dataclass(frozen=True)
@@ -55,10 +56,10 @@ class Lookups:
         return cls(places, search_candidates(search_hits), attributes_to_map(house_pages))
 
     def stored(self) -> "Lookups":
-        """The same lookups computed once, for jobs that enrich batch after batch."""
-        tables = {"buildings": self.buildings, "candidates": self.candidates, "places": self.places}
-        writes = [partial(scratch_table, table, name) for name, table in tables.items()]
-        return replace(self, **dict(zip(tables, run_together(self.places.sparkSession, writes))))
+        """The same lookups computed once, for a job that enriches batch after batch."""
+        writes = [partial(scratch_table, getattr(self, name), name) for name in LOOKUP_TABLES]
+        tables = run_together(self.places.sparkSession, writes)
+        return replace(self, **dict(zip(LOOKUP_TABLES, tables)))
 
 
 def title_features(listings: DataFrame, fractional_area: bool = False) -> DataFrame:
@@ -113,11 +114,14 @@ def describe_addresses(addresses: DataFrame, lookups: Lookups) -> DataFrame:
     """Add to distinct addresses their `GEO_FEATURES`, `BUILDING_FEATURES` and match `score`."""
     matches = best_address_match(addresses, lookups.candidates, lookups.search_prefix)
     trusted = matches.where(f"score >= {lookups.min_score}D")
-    return (
-        addresses.join(_with_attributes(trusted, lookups.buildings), list(ADDRESS_FIELDS), "left")
-        .withColumn("address_key", address_key())
-        .join(lookups.places, "address_key", "left")
-    )
+    keyed = addresses.withColumn("address_key", address_key())
+    places, buildings = lookups.places, lookups.buildings
+    if can_prefilter(addresses, places):
+        # Neither set of keys has more rows than the addresses, whose size was just checked.
+        places = places.join(F.broadcast(keyed), "address_key", "left_semi")
+        buildings = buildings.join(F.broadcast(trusted), "home_url", "left_semi")
+    located = keyed.join(places, "address_key", "left")
+    return located.join(_with_attributes(trusted, buildings), list(ADDRESS_FIELDS), "left")
 
 
 def enrich_buildings(

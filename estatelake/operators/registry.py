@@ -9,6 +9,7 @@ from estatelake.functions.extraction import tables_of
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.sizing import fetch_if_small, spread
 
+# The registry's heading of the address column, and the attribute that holds a page's own link.
 ADDRESS_LABEL = "Адрес"
 PAGE_ATTRIBUTE = "jkh_url"
 BUILDING_ID = "substring_index(home_url, '/', -1) AS building_id"

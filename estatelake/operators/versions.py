@@ -5,14 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.scaling.joins import salted_join
+from estatelake.scaling.joins import can_prefilter, salted_join
 from estatelake.scaling.ordered import OrderedGroups
 from estatelake.scaling.picks import first_per_key
-from estatelake.scaling.sizing import estimated_bytes, is_broadcast_size
 
 VERSION = ["url", "price"]
 TIME_ORDER = ("datetime", "row_id")
-PREFILTER_RATIO = 10
 
 
 def current_listings(history: DataFrame) -> DataFrame:
@@ -118,13 +116,10 @@ def price_periods(history: DataFrame) -> DataFrame:
 def _mark_known(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct `keys` of the batch's adverts, and maybe others, with whether each `is_known`.
 
-    This is one aggregation, so repeats of a key are merged before the shuffle. A batch that is
-    small, and tiny next to the history, also filters the history while that is scanned.
+    This is one aggregation, so repeats of a key are merged before the shuffle.
     """
     wanted, known = batch.selectExpr(*keys), history.selectExpr(*keys)
-    if is_broadcast_size(wanted) and estimated_bytes(known) > PREFILTER_RATIO * estimated_bytes(
-        wanted
-    ):
+    if can_prefilter(wanted, known):
         known = known.join(wanted, "url", "left_semi")
     return (
         wanted.selectExpr("*", "false AS is_known")

@@ -1,4 +1,4 @@
-"""Equi-joins in which one key may hold much of the left side."""
+"""Equi-joins in which one key holds much of a side, or one side dwarfs the other."""
 
 import math
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from estatelake.scaling.sizing import estimated_bytes, is_broadcast_size, shuffl
 SMALL_FACTS_BYTES = 4 * 1024 * 1024
 PROBE_FRACTION = 0.01
 MIN_ROWS_PER_SALT = 20_000
+DWARFING_RATIO = 10
 
 
 def salted_join(
@@ -45,6 +46,17 @@ def salted_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def can_prefilter(batch: DataFrame, table: DataFrame) -> bool:
+    """Whether `batch` is small enough to broadcast, and tiny next to `table`.
+
+    If so, a semi join with its keys filters `table` while it is scanned, and an outer or anti
+    join that follows no longer shuffles all of `table` for each small batch.
+    """
+    return is_broadcast_size(batch) and (
+        estimated_bytes(table) > max(DWARFING_RATIO * estimated_bytes(batch), SMALL_FACTS_BYTES)
+    )
+
+
 def _salts_per_hot_key(facts: DataFrame, key_hash: str) -> dict[int, int]:
     """The hashes of the commonest keys, each with the number of pieces to cut it into."""
     pieces = 4 * shuffle_width(facts.sparkSession)

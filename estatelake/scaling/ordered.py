@@ -7,9 +7,8 @@ across the cuts. Small groups are not cut and cost what a plain window costs.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -57,7 +56,8 @@ class OrderedGroups:
         return self._stitch(
             summaries=[f"min_by({row}, {place}) AS head", f"max_by({row}, {place}) AS tail"],
             carried=[
-                f"lag(tail) OVER ({ACROSS}) AS before", f"lead(head) OVER ({ACROSS}) AS after"
+                f"lag(tail) OVER ({ACROSS}) AS before",
+                f"lead(head) OVER ({ACROSS}) AS after",
             ],
             within_slice={
                 "previous": f"lag({row}) OVER ({self._inside})",
@@ -121,24 +121,28 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return whole.with_running_sum(name, "1").to_frame()
 
 
-def _slice_of(rows: DataFrame, position: str, min_slice_rows: int) -> Column:
-    """How many cuts lie at or before a row; null if none falls in the row's group."""
-    total = rows.count()
-    slices = min(4 * shuffle_width(rows.sparkSession), MAX_CUTS // 2, total // min_slice_rows)
+def _choose_cuts(positions: DataFrame, min_slice_rows: int) -> list[Row]:
+    """At most `MAX_CUTS` positions, ascending, as `json`: every so many sampled ones of a group."""
+    total = positions.count()
+    slices = min(4 * shuffle_width(positions.sparkSession), MAX_CUTS // 2, total // min_slice_rows)
     sample_size = slices * SAMPLES_PER_SLICE
-    positions = rows.selectExpr(f"{position} AS position")
-    sample = (
+    numbering = "row_number() OVER (PARTITION BY position._group ORDER BY position)"
+    return (
         positions.sample(min(1.0, sample_size / max(total, 1)), seed=0)
         .orderBy("position")
         .limit(2 * sample_size)
+        .selectExpr("position", f"{numbering} % {SAMPLES_PER_SLICE} = 0 AS is_cut")
+        .where("is_cut")
+        .orderBy("position")
         .selectExpr("position._group AS group", "to_json(position) AS json")
         .collect()
     )
-    cuts = [
-        cut
-        for _, sampled in groupby(sample, key=lambda row: row.group)
-        for cut in list(sampled)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-    ]
+
+
+def _slice_of(rows: DataFrame, position: str, min_slice_rows: int) -> Column:
+    """How many cuts lie at or before a row; null if none falls in the row's group."""
+    positions = rows.selectExpr(f"{position} AS position")
+    cuts = _choose_cuts(positions, min_slice_rows)
     if not cuts:
         return F.lit(None).cast("int")
 

@@ -16,7 +16,8 @@ from estatelake.scaling.sizing import settle
 MAX_GATHERED_VALUES = 100_000
 FINE_BUCKETS = 50_000
 # The first histogram knows no range, so its buckets are logarithmic, each about 0.4% wide.
-COARSE_BUCKET = "floor(256 * ln(abs(value))) * 2 + int(value > 0)"
+# The offset keeps positive and negative values apart.
+COARSE_BUCKET = "signum(value) * (1e6 + floor(256 * ln(abs(value))))"
 
 
 def aggregate_with_medians(
@@ -58,9 +59,8 @@ def values_at_ranks(values: DataFrame, ranks: str) -> DataFrame:
     )
     ranges = _bucket_holding_rank(coarse)
     while (settled := settle(ranges)) is not None:
-        inside = salted_join(values, settled, ["group_key"], "inner").where(
-            "value BETWEEN low AND high"
-        )
+        with_ranges = salted_join(values, settled, ["group_key"], "inner")
+        inside = with_ranges.where("value BETWEEN low AND high")
         is_narrow = f"size <= {FINE_BUCKETS} OR low = high"
         bucket = f"if({is_narrow}, value, floor((value - low) / (high - low) * {FINE_BUCKETS}))"
         ranges = _bucket_holding_rank(_histogram(inside, ["group_key", "slot", "rank"], bucket))

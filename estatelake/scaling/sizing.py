@@ -6,6 +6,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.util import inheritable_thread_target
 
 from estatelake.scaling.scratch import scratch_table
@@ -13,6 +14,7 @@ from estatelake.scaling.scratch import scratch_table
 Result = TypeVar("Result")
 
 SMALL_TABLE_ROWS = 20_000
+# The least stored bytes worth a task of their own, and the least that Spark splits a file into.
 MIN_TASK_BYTES = 64 * 1024
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -44,18 +46,16 @@ def task_count(rows: DataFrame) -> int:
     Left to itself, Spark sizes tasks by bytes and gives a small but slow input to a single one.
     """
     spark = rows.sparkSession
-    return max(
-        core_count(spark), min(estimated_bytes(rows) // MIN_SPLIT_BYTES, shuffle_width(spark))
-    )
+    by_size = min(estimated_bytes(rows) // MIN_SPLIT_BYTES, shuffle_width(spark))
+    return max(core_count(spark), by_size)
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Use more cores for costly per-row work on an input too small to split when read."""
     size, cores = estimated_bytes(rows), core_count(rows.sparkSession)
     tasks = min(cores, size // MIN_TASK_BYTES)
-    if tasks < 2 or size >= cores * MIN_SPLIT_BYTES:
-        return rows
-    return rows.repartition(tasks)
+    splits = size // MIN_SPLIT_BYTES + 1
+    return rows.repartition(tasks) if tasks >= 2 * splits else rows
 
 
 def fetch_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> pa.Table | None:
@@ -71,7 +71,7 @@ def local_table(spark: SparkSession, records: list[dict], schema: str) -> DataFr
     return spark.createDataFrame(pa.Table.from_pylist(records), schema)
 
 
-def empty_table(spark: SparkSession, schema) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions it is part of."""
     return spark.createDataFrame([], schema).limit(0)
 

@@ -170,6 +170,8 @@ def scan_replaced_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered(folder: Folder, column: str) -> list[int]:
-    """The values, ascending, of the `<column>=<number>` folders inside `folder`."""
-    names = (name.partition("=") for name in folder.names())
-    return sorted(int(number) for prefix, _, number in names if prefix == column)
+    """The values, ascending, of the `<column>=<number>` folders that make up `folder`."""
+    names = folder.names()
+    if foreign := [name for name in names if not name.startswith(f"{column}=")]:
+        raise ValueError(f"{folder.path} is not a table of batches: it holds {foreign[0]}")
+    return sorted(int(name.partition("=")[2]) for name in names)

@@ -27,14 +27,15 @@ class Folder:
         return uri.replace("s3a://", "s3://", 1)
 
     def names(self) -> list[str]:
-        """The names directly inside the folder; none if it is missing."""
+        """The names directly inside the folder, but for those that Spark's readers skip."""
         if not self.exists():
             return []
         entries = self._file_system.listStatus(self._root)
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        # Joined in the JVM, because asking for each name costs two round trips.
+        # Joined in the JVM, because asking for each name costs two calls into it.
         sequence = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
-        return [path.rpartition("/")[2] for path in sequence.mkString("\n").splitlines()]
+        names = (path.rpartition("/")[2] for path in sequence.mkString("\n").splitlines())
+        return [name for name in names if not name.startswith(("_", "."))]
 
     def adopt(self, source: str, name: str) -> None:
         """Rename the finished folder `source` to `name` inside this one, in one step."""

@@ -94,9 +94,10 @@ def write_page_files(pages: DataFrame, path: str) -> None:
 def scan_raw_pages(spark: SparkSession, path: str) -> DataFrame:
     """A flat folder of saved pages, one whole file per row, shaped like the page store.
 
-    A file's modification time stands in for the time of its download.
+    A file's modification time stands in for the time of its download. Spark skips empty files.
     """
-    return spark.read.format("binaryFile").load(path).selectExpr(
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr(
         "substring_index(path, '/', -1) AS page_key",
         r"regexp_extract(page_key, r'_(.*)\.html$') AS segment",
         "modificationTime AS fetched_at",

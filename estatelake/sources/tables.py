@@ -23,7 +23,7 @@ def scan_history(spark: SparkSession, path: str) -> DataFrame:
     The schema is taken from the files, so a damaged or foreign table fails the job instead
     of making every advert look new.
     """
-    if all(name.startswith(("_", ".")) for name in Folder(spark, path).names()):
+    if not Folder(spark, path).names():
         return empty_table(spark, INPUT_TABLES["listing_history"])
     return spark.read.parquet(path)
 

@@ -42,7 +42,7 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def large_data_dir():
-    """Tables large enough to judge a model by."""
+    """Tables large enough to evaluate a model on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

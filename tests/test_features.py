@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from estatelake.functions.geo import CITY_CENTER, Point, geodesic_km
+from estatelake.jobs.features import load_lookups, save_lookups
 from estatelake.operators.features import (
     describe_addresses,
     sanitize_columns,
@@ -82,6 +83,20 @@ def test_a_weak_match_can_be_refused(spark, data_dir):
     assert {row[:4]: row[4] for row in found} == expected
 
 
+def test_a_small_batch_filters_saved_lookups_and_loses_nothing(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("estatelake.scaling.joins.SMALL_FACTS_BYTES", 0)
+    save_lookups(lookups(spark, data_dir), str(tmp_path))
+    rows = brute_force.featurized_history(data_dir)
+    expected = {(*brute_force.address_of(row), row["lat"], row["home_url"]) for row in rows[::400]}
+    addresses = frame(spark, "city string, okrug string, street string, house string", expected)
+    described = describe_addresses(addresses, load_lookups(spark, str(tmp_path)))
+
+    assert plan_of(described).count("LeftSemi") == 2
+    assert set(tuples_of(described, *brute_force.ADDRESS, "lat", "home_url")) == expected
+
+
 def test_spaces_in_column_names_become_underscores(spark):
     assert sanitize_columns(frame(spark, "`a b c` int, d int", [])).columns == ["a_b_c", "d"]
 

@@ -16,7 +16,8 @@ BATCH = [("a", 100), ("b", 90), ("c", 50), ("c", 50), ("d", 100), ("d", 110), ("
 
 
 @pytest.mark.parametrize("copies", [1, 100], ids=["short history", "long history"])
-def test_an_advert_with_one_unknown_price_is_kept_whole(spark, copies):
+def test_an_advert_with_one_unknown_price_is_kept_whole(spark, monkeypatch, copies):
+    monkeypatch.setattr("estatelake.scaling.joins.SMALL_FACTS_BYTES", 0)
     batch, history = frame(spark, VERSIONS, BATCH), frame(spark, VERSIONS, HISTORY * copies)
 
     assert tuples_of(new_listings(batch, history)) == BATCH[1:-1]
