@@ -1,11 +1,15 @@
 """Keys under which an address is looked up or compared."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The labels that identify an address, in the order of the registry's search, and its link.
 ADDRESS_FIELDS = ("city", "okrug", "street", "house")
 REGISTRY_SEARCH = "https://registry.example/search?searchtype=house&address="
+# The labels that the geocoder is asked about.
+KEY_FIELDS = ("street", "house")
 
 # Words that tell the kind of street or building, not its name.
 GENERIC_WORDS = (
@@ -28,9 +32,9 @@ def full_address() -> Column:
     return F.expr(f"struct({fields})")
 
 
-def address_key() -> Column:
+def address_key(fields: Sequence[str] = KEY_FIELDS) -> Column:
     """`street, house`: what the geocoder is asked and registry addresses are compared with."""
-    return F.expr("concat(coalesce(street, ''), ', ', coalesce(house, ''))")
+    return F.expr(f"array_join(array({', '.join(fields)}), ', ', '')")
 
 
 def search_url(prefix: str = REGISTRY_SEARCH) -> Column:

@@ -6,7 +6,6 @@ Under its path a job keeps the `model`, the `predictions` it was evaluated on, a
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from estatelake.models.price import (
     DEFAULT_SETTINGS,
@@ -105,9 +104,7 @@ def tune_price_model(
     examples = _stored_examples(current_listings(history).where(f"NOT {IS_HELD_OUT}"), lookups)
     predicted = cross_validate(examples, trials).select("trial", "settings", *PREDICTION)
     errors = median_errors(replace_table(predicted, f"{path}/predictions"), ["trial", "settings"])
-    results = errors.select(
-        "trial", "settings", "examples", F.expr("model_error AS cv_error")
-    ).collect()
+    results = errors.drop("baseline_error").withColumnRenamed("model_error", "cv_error").collect()
     best = min(results, key=lambda result: (result.cv_error, result.trial))
     save_model(spark, TrainingSet.of(examples).fit(trials[best.trial - 1]), path)
     records = [{**result.asDict(), "chosen": result is best} for result in results]

@@ -35,10 +35,10 @@ def address_price_levels(
     mixes = fetch_if_small(
         cells.groupBy("month", "rooms").agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
     )
-    if mixes and len(mixes["month"].unique()) + len(mixes["rooms"].unique()) <= max_shared_effects:
-        adjusted = _sweep_on_sums(cells, mixes, sweeps - 1)
+    if mixes is None or sum(len(mixes[name].unique()) for name in FACTORS[1:]) > max_shared_effects:
+        adjusted = _sweep_by_joins(cells, sweeps - 1)
     else:
-        adjusted = _sweep_by_joins(cells, sweeps - 1 if mixes is None or len(mixes) else 0)
+        adjusted = _sweep_on_sums(cells, mixes, sweeps - 1)
     # Addresses come first in a sweep, so the last sweep ends for them here.
     return adjusted.groupBy("address_key").agg(
         F.expr("sum(n) AS listings"), F.expr("exp(sum(total - n * shared) / sum(n)) AS level_rubm2")
@@ -63,29 +63,30 @@ def _sweep_on_sums(cells: DataFrame, mixes: pa.Table, sweeps: int) -> DataFrame:
     An address's effect is linear in the month and rooms effects, so its influence on them can be
     summed over all addresses once, and the sweeps run on those sums.
     """
-    month_no = mixes["month"].combine_chunks().dictionary_encode().indices.to_numpy()
-    rooms_no = mixes["rooms"].combine_chunks().dictionary_encode().indices.to_numpy()
-    rooms_no = rooms_no + month_no.max() + 1
-    size = rooms_no.max() + 1
+    months, rooms = (mixes[name].combine_chunks().dictionary_encode() for name in FACTORS[1:])
+    # One vector holds the effects of all months and, after them, those of all rooms labels.
+    size = len(months.dictionary) + len(rooms.dictionary)
+    month_no, rooms_no = months.indices.to_numpy(), rooms.indices.to_numpy() + len(
+        months.dictionary
+    )
     counts, totals = np.zeros((2, size, size))
     counts[month_no, rooms_no] = counts[rooms_no, month_no] = mixes["n"].to_numpy()
     totals[month_no, rooms_no] = totals[rooms_no, month_no] = mixes["total"].to_numpy()
 
-    def with_mix_columns(**columns: np.ndarray) -> DataFrame:
-        table = pa.table({"month": mixes["month"], "rooms": mixes["rooms"], **columns})
-        return cells.join(
-            F.broadcast(cells.sparkSession.createDataFrame(table)), ["month", "rooms"]
-        )
-
-    coupling, address_totals = _address_sums(
-        with_mix_columns(month_no=month_no, rooms_no=rooms_no), size
-    )
+    numbered = _with_mix_columns(cells, mixes, month_no=month_no, rooms_no=rooms_no)
+    coupling, address_totals = _address_sums(numbered, size)
     effects = np.zeros(size)
     for _ in range(sweeps):
-        left_by_addresses = totals.sum(axis=1) - address_totals + coupling @ effects
+        left_by_addresses = totals.sum(axis=1) - (address_totals - coupling @ effects)
         for factor in (month_no, rooms_no):
             effects[factor] = ((left_by_addresses - counts @ effects) / counts.sum(axis=1))[factor]
-    return with_mix_columns(shared=effects[month_no] + effects[rooms_no])
+    return _with_mix_columns(cells, mixes, shared=effects[month_no] + effects[rooms_no])
+
+
+def _with_mix_columns(cells: DataFrame, mixes: pa.Table, **columns: np.ndarray) -> DataFrame:
+    """Give each cell the values of its row in `mixes`, a table whose size has been checked."""
+    table = pa.table({"month": mixes["month"], "rooms": mixes["rooms"], **columns})
+    return cells.join(F.broadcast(cells.sparkSession.createDataFrame(table)), ["month", "rooms"])
 
 
 def _address_sums(cells: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -97,7 +98,6 @@ def _address_sums(cells: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
         cells.selectExpr(
             "address_key", "n", "total", "explode(array(month_no, rooms_no)) AS effect"
         )
-        .repartition("address_key")
         .groupBy("address_key", "effect")
         .agg(F.expr("double(sum(n)) AS n"), F.expr("sum(total) AS total"))
         .groupBy("address_key")

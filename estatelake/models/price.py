@@ -48,7 +48,7 @@ LABEL_FIELDS = {
 }
 MAX_LABELS = 256
 MIN_LABEL_EXAMPLES = 10
-# An example further than this factor from the median is not learned from, and no prediction is.
+# Only examples within this factor of the median are learned from, and predictions stay within it.
 OUTLIER_FACTOR = 4.0
 
 
@@ -83,10 +83,8 @@ class PriceModel:
             weights = {value: w for (name, value), w in self.label_weights.items() if name == field}
             lookup = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
             effect += F.zeroifnull(F.try_element_at(lookup, field))
-        factor = F.least(
-            F.greatest(F.exp(effect), F.lit(1 / OUTLIER_FACTOR)), F.lit(OUTLIER_FACTOR)
-        )
-        return self.baseline_price() * factor
+        least, most = F.lit(1 / OUTLIER_FACTOR), F.lit(OUTLIER_FACTOR)
+        return self.baseline_price() * F.least(F.greatest(F.exp(effect), least), most)
 
     def baseline_price(self) -> Column:
         """The yardstick for the model: the area times the median price per square metre."""
@@ -145,9 +143,8 @@ class TrainingSet:
         labels = [(row.field, row.value) for row in commonest]
         target = f"ln(rubm2 / {typical}D)"
         plausible = examples.where(f"abs({target}) <= ln({OUTLIER_FACTOR}D)")
-        return cls(
-            size, typical, labels, Moments.of(plausible, target, list(NUMERIC_TERMS), labels)
-        )
+        moments = Moments.of(plausible, target, list(NUMERIC_TERMS), labels)
+        return cls(size, typical, labels, moments)
 
     def fit(self, settings: Settings = DEFAULT_SETTINGS) -> PriceModel:
         """The model with the given settings. This reads no data."""
@@ -206,7 +203,8 @@ def cross_validate(
 
     def attempt(fold: int) -> DataFrame:
         in_fold = f"pmod(row_id, {folds}) = {fold}"
-        models = list(map(TrainingSet.of(examples.where(f"NOT {in_fold}")).fit, trials))
+        other_folds = TrainingSet.of(examples.where(f"NOT {in_fold}"))
+        models = [other_folds.fit(settings) for settings in trials]
         prices = F.array(*(model.predicted_price() for model in models))
         return (
             examples.where(in_fold)

@@ -1,5 +1,6 @@
 """Title, text, place and building features of listings. None of them adds or drops a row."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 
 from estatelake.functions.addresses import (
     ADDRESS_FIELDS,
+    KEY_FIELDS,
     REGISTRY_SEARCH,
     address_key,
     full_address,
     postcodes,
 )
+from estatelake.functions.evaluation import once
 from estatelake.functions.geo import CITY_CENTER, Point, geodesic_km
 from estatelake.functions.text import bathroom_type, text_flags
 from estatelake.functions.titles import title_fields, title_pieces
@@ -69,7 +72,7 @@ def title_features(listings: DataFrame, fractional_area: bool = False) -> DataFr
     """
     return (
         listings.withColumn("title", F.lower("title"))
-        .withColumn("_pieces", title_pieces("title"))
+        .withColumn("_pieces", once(title_pieces("title")))
         .withColumns(title_fields("_pieces", fractional_area))
         .selectExpr("* EXCEPT (_pieces)", "coalesce(floor = max_floor, false) AS is_max_floor")
     )
@@ -105,9 +108,15 @@ def geocoded_places(gazetteer: DataFrame, center: Point = CITY_CENTER) -> DataFr
     )
 
 
-def geocode_join(listings: DataFrame, places: DataFrame) -> DataFrame:
-    """Add `address_key` and the columns of `geocoded_places`, null without an answer."""
-    return salted_join(listings.withColumn("address_key", address_key()), places, ["address_key"])
+def geocode_join(
+    listings: DataFrame, places: DataFrame, key_fields: Sequence[str] = KEY_FIELDS
+) -> DataFrame:
+    """Add `address_key` and the columns of `geocoded_places`, null without an answer.
+
+    For a gazetteer of several cities, add `city` to the `key_fields` that its keys are made of.
+    """
+    keyed = listings.withColumn("address_key", address_key(key_fields))
+    return salted_join(keyed, places, ["address_key"])
 
 
 def describe_addresses(addresses: DataFrame, lookups: Lookups) -> DataFrame:

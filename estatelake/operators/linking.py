@@ -10,29 +10,24 @@ from estatelake.scaling.components import connected_components
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.picks import top_per_key
 
-FLAT = ["signature", "m2", "floor", "max_floor"]
-
 
 def cross_site_matches(board_listings: DataFrame, main_listings: DataFrame) -> DataFrame:
     """The board rows whose address signature, area and floors equal those of a main advert.
 
     `matches` counts these adverts; `main_url` and `main_price` are the most recent one's.
     """
-
-    def as_flats(listings: DataFrame, address: str) -> DataFrame:
-        signed = title_features(listings).withColumn("signature", address_signature(address))
-        return signed.where("signature != ''")
-
+    is_complete = "flat.signature != '' AND flat.m2 + flat.floor + flat.max_floor IS NOT NULL"
     main = (
-        as_flats(main_listings.withColumn("address_key", address_key()), "address_key")
-        .groupBy(*FLAT)
+        _with_flat(main_listings.withColumn("address_key", address_key()), "address_key")
+        .groupBy("flat")
         .agg(
-            F.expr("count(*) AS matches"),
+            F.expr(f"count_if({is_complete}) AS matches"),
             F.expr("max(struct(datetime, row_id, url, price)) AS latest"),
         )
+        .where("matches > 0")
     )
-    board = as_flats(board_listings, "adress").select("row_id", *FLAT)
-    return salted_join(board, main, FLAT, "inner").selectExpr(
+    board = _with_flat(board_listings, "adress").select("row_id", "flat")
+    return salted_join(board, main, ["flat"], "inner").selectExpr(
         "row_id", "matches", "latest.url AS main_url", "latest.price AS main_price"
     )
 
@@ -63,3 +58,9 @@ def relisted_flat_groups(history: DataFrame, max_photo_adverts: int = 20) -> Dat
             "url", "coalesce(group_url, url) AS group_url", "coalesce(group_size, 1) AS group_size"
         )
     )
+
+
+def _with_flat(listings: DataFrame, address: str) -> DataFrame:
+    """Add struct `flat`: what identifies a flat on either site."""
+    signed = title_features(listings).withColumn("signature", address_signature(address))
+    return signed.selectExpr("*", "struct(signature, m2, floor, max_floor) AS flat")

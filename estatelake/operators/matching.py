@@ -1,7 +1,7 @@
 """Matching listing addresses to registry buildings, which are spelled differently."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -53,7 +53,8 @@ def search_candidates(search_hits: DataFrame) -> DataFrame:
     """The usable search results without repeats, under a short `search_id` for their long link."""
     return (
         search_hits.where("address IS NOT NULL AND home_url IS NOT NULL")
-        .selectExpr("md5(search_url) AS search_id", "home_url", "address AS matched_address", "pos")
+        .withColumn("search_id", _search_id(F.col("search_url")))
+        .withColumnRenamed("address", "matched_address")
         .groupBy("search_id", "home_url", "matched_address")
         .agg(F.expr("min(pos) AS pos"))
     )
@@ -68,7 +69,7 @@ def best_address_match(
     then the earlier result.
     """
     wanted = addresses.withColumns(
-        {"search_id": F.md5(search_url(search_prefix)), "target": address_key()}
+        {"search_id": _search_id(search_url(search_prefix)), "target": address_key()}
     )
     scored = salted_join(candidates, wanted, ["search_id"], "inner").withColumn(
         "score", similarity("matched_address", "target")
@@ -128,6 +129,12 @@ def match_registry_offline(
     )
 
 
+def _search_id(link: Column) -> Column:
+    # Declared never null: Spark would otherwise compute it a second time to filter out nulls, and
+    # do so ahead of the steps that merge repeats.
+    return F.coalesce(F.md5(link), F.lit(""))
+
+
 def _by_word(rows: DataFrame, identity: str, name: str) -> DataFrame:
     """One row per name word, with struct `name` that also lists the row's earlier words."""
     return rows.selectExpr("*", "posexplode(words) AS (word_no, word)").selectExpr(

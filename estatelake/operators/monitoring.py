@@ -15,7 +15,7 @@ from estatelake.operators.features import (
     title_features,
 )
 from estatelake.scaling.quantiles import values_at_ranks
-from estatelake.scaling.scratch import scratch_table
+from estatelake.scaling.scratch import checkpoint, scratch_table
 
 # Each rule with the condition under which a history row breaks it.
 QUALITY_RULES = {
@@ -226,8 +226,5 @@ def approx_distinct_listings(sketches: DataFrame) -> DataFrame:
 
 
 def _adverts_per_address(listings: DataFrame) -> DataFrame:
-    return (
-        listings.groupBy(full_address().alias("address"))
-        .agg(F.expr("count(*) AS adverts"))
-        .select("address.*", "adverts")
-    )
+    counts = listings.groupBy(full_address().alias("address")).agg(F.expr("count(*) AS adverts"))
+    return checkpoint(counts.select("address.*", "adverts"))

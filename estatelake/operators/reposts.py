@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelake.functions.evaluation import once
 from estatelake.functions.similarity import jaccard_matrix
 from estatelake.functions.text import tokens
 from estatelake.functions.vectors import from_matrix
@@ -50,10 +51,9 @@ def _shingled(listings: DataFrame) -> DataFrame:
     """Each text as its sorted, hashed `shingles`, with a 128-bit `fingerprint` of them."""
     window = ", ".join(f"words[i + {offset}]" for offset in range(SHINGLE_TOKENS))
     hashes = f"transform(sequence(0, size(words) - {SHINGLE_TOKENS}), i -> xxhash64({window}))"
-    # Exploding a one-element array keeps the filter below from tokenizing each text again.
     return (
         spread(listings)
-        .select("row_id", F.explode(F.array(tokens("text"))).alias("words"))
+        .select("row_id", once(tokens("text")).alias("words"))
         .where(f"size(words) >= {SHINGLE_TOKENS}")
         .selectExpr("row_id", f"sort_array(array_distinct({hashes})) AS shingles")
         .selectExpr("*", "struct(xxhash64(shingles), xxhash64(1, shingles)) AS fingerprint")

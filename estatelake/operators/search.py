@@ -83,7 +83,8 @@ def fitting_requests(listings: DataFrame, requests: DataFrame) -> DataFrame:
 
 def search_by_parameters(requests: DataFrame, listings: DataFrame, k: int = 20) -> DataFrame:
     """For each request, its `k` newest fitting listings and the number of all its `matches`."""
-    fitting = fitting_requests(title_features(listings), requests)
+    offers = title_features(listings).select("url", "price", "m2", "rooms", "okrug", *TIME_ORDER)
+    fitting = fitting_requests(checkpoint(offers), requests)
     totals = fitting.groupBy("request_id").agg(F.expr("count(*) AS matches"))
     newest = top_per_key(fitting, ["request_id"], "datetime DESC, row_id DESC", k)
     return newest.join(totals, "request_id").select(

@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit these jobs. The library works with any session."""
+"""A Spark session with settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Mapping
 

@@ -1,8 +1,9 @@
-"""Stored Parquet tables: reading them, and running SQL on them."""
+"""Input tables, catalog tables, and SQL on either."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.scaling.sizing import empty_table
+from estatelake.sources.batches import align_by_name
 from estatelake.sources.files import Folder
 from estatelake.sources.schemas import INPUT_TABLES
 
@@ -28,6 +29,17 @@ def scan_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def append_catalog_table(rows: DataFrame, name: str) -> None:
+    """Append `rows` by column name to a catalog table, creating it and its database if absent."""
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name):
+        align_by_name(rows, spark.table(name).schema).write.insertInto(name)
+        return
+    if database := name.rpartition(".")[0]:
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
+    rows.write.saveAsTable(name)
+
+
 def run_sql(spark: SparkSession, statement: str, **tables: DataFrame) -> DataFrame:
     """Run a caller's SQL statement, in which each keyword argument is a table of that name."""
     for name, table in tables.items():

@@ -8,6 +8,8 @@ from estatelake.functions.geo import CITY_CENTER, Point, geodesic_km
 from estatelake.jobs.features import load_lookups, save_lookups
 from estatelake.operators.features import (
     describe_addresses,
+    geocode_join,
+    geocoded_places,
     sanitize_columns,
     text_features,
     title_features,
@@ -63,6 +65,13 @@ def test_distances_follow_the_ellipsoid(spark, origin, distances):
     assert {(lat, lon): km for lat, lon, km in found} == pytest.approx(distances, abs=1e-6)
 
 
+def test_the_city_can_be_part_of_the_geocoder_key(spark):
+    answers = [("А, Лесная, ", 1, "", 1.0, 1.0), ("Б, Лесная, ", 1, "", 2.0, 2.0)]
+    listings = frame(spark, "city string, street string, house string", [("Б", "Лесная", None)])
+    places = geocoded_places(frame(spark, "gazetteer", answers))
+    assert tuples_of(geocode_join(listings, places, listings.columns), "lat") == [(2,)]
+
+
 def test_backfill_keeps_every_row_when_lookups_are_shuffled(spark, data_dir, without_broadcast):
     result = features.backfill_history_features(spark, data_dir)
     columns = result.columns
