@@ -61,6 +61,17 @@ class Ingestion:
             earlier_history = empty_table(spark, FEATURIZED_LISTINGS)
         self._earlier_versions = earlier_history.select(*VERSION)
 
+    def begin_run(self, proposed: int) -> int:
+        """The number of the run to do now: an unfinished one, or else `proposed`, now recorded."""
+        markers = Folder(self.spark, f"{self.path}/started")
+        started = set(map(int, markers.names()))
+        if not started.issuperset(self.cards.batches()):
+            raise RuntimeError(f"{self.path} belongs to a stream, which numbers its runs itself")
+        finished = max(self.retired.batches(), default=-1)
+        run = min((number for number in started if number > finished), default=proposed)
+        markers.mark(str(run))
+        return run
+
     def store_listings(self, run: int, pages: DataFrame) -> None:
         """Parse `pages`, set the unusable cards aside, and append the new listings."""
         self.cards.commit(run, check_cards(explode_cards(pages)))
@@ -136,10 +147,7 @@ def featurize_new_listings(
     if not waiting:
         return ingestion.history.read([]).drop(BATCH)
 
-    started = Folder(ingestion.spark, f"{ingestion.path}/started")
-    run = min((int(name) for name in started.names() if int(name) > finished), default=waiting[-1])
-    Folder(ingestion.spark, f"{started.path}/{run}").create()
-
+    run = ingestion.begin_run(waiting[-1])
     consumed = pages.read([n for n in pages.batches() if finished < n <= run]).drop(BATCH)
     ingestion.store_listings(run, consumed)
     ingestion.retire_consumed_pages(run, consumed)

@@ -34,9 +34,7 @@ class BatchTable:
 
     def append(self, rows: DataFrame) -> int:
         """Store `rows` as the next batch and return its number."""
-        number = max(self.batches(), default=-1) + 1
-        self._write(number, rows)
-        return number
+        return self._adopt_as_next(self._stage(rows))
 
     def append_parts(self, rows: DataFrame, part: Column) -> Iterator[int]:
         """Store one batch per value of the integer `part`, ascending, and yield their numbers.
@@ -45,15 +43,13 @@ class BatchTable:
         """
         staged = Folder(self._spark, self._stage(rows, part))
         for value in _numbered(staged, PART):
-            number = max(self.batches(), default=-1) + 1
-            self._folder.adopt(f"{staged.path}/{PART}={value}", f"{BATCH}={number}")
-            yield number
+            yield self._adopt_as_next(f"{staged.path}/{PART}={value}")
 
     def commit(self, number: int, rows: DataFrame) -> bool:
         """Store `rows` as batch `number` unless it is stored already; tell whether it wrote."""
         if number in self.batches():
             return False
-        self._write(number, rows)
+        self._folder.adopt(self._stage(rows), f"{BATCH}={number}")
         return True
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
@@ -71,8 +67,13 @@ class BatchTable:
         """One batch, as it was stored."""
         return self.read([number]).drop(BATCH)
 
-    def _write(self, number: int, rows: DataFrame) -> None:
-        self._folder.adopt(self._stage(rows), f"{BATCH}={number}")
+    def _adopt_as_next(self, staged: str) -> int:
+        """Add a staged batch under a number never used before, even by a batch since expired."""
+        used = Folder(self._spark, f"{self._folder.path}/_numbers")
+        number = max([*self.batches(), *map(int, used.names())], default=-1) + 1
+        self._folder.adopt(staged, f"{BATCH}={number}")
+        used.mark(str(number))
+        return number
 
     def _stage(self, rows: DataFrame, part: Column | None = None) -> str:
         """Write `rows` to a folder that readers ignore, and return its path."""

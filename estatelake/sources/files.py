@@ -21,6 +21,10 @@ class Folder:
         """Make the folder, with its parents, unless it exists."""
         self._file_system.mkdirs(self._root)
 
+    def mark(self, name: str) -> None:
+        """Leave an empty file called `name` in the folder, unless there is one."""
+        self._file_system.createNewFile(self._to_path(self._root, name))
+
     def uri(self) -> str:
         """The folder's absolute URI, with the scheme that Arrow knows its file system by."""
         uri = self._file_system.makeQualified(self._root).toUri().toASCIIString()

@@ -150,3 +150,5 @@ def test_a_replayed_micro_batch_adds_nothing(spark, tmp_path):
 
     assert tuples_of(resumed.history.read(), "batch", "url") == [(0, "/a/"), (0, "/a/"), (1, "/c/")]
     assert (resumed.quarantine.read().count(), resumed.retired.read().count()) == (1, 2)
+    with pytest.raises(RuntimeError, match="belongs to a stream"):
+        resumed.begin_run(5)

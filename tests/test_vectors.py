@@ -7,20 +7,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatelake.functions.text import spell_out, tokens
-from estatelake.jobs.texts import cluster_descriptions
+from estatelake.jobs.texts import cluster_descriptions, listing_vectors
 from estatelake.models.themes import assign_themes, learn_themes
 from estatelake.operators.embedding import MAX_BROADCAST_BYTES, Embedding
 from estatelake.operators.nearest import nearest_vectors, similar_listings
 from estatelake.plans import search
 from estatelake.plans.inputs import ready_made_vectors
+from estatelake.plans.search_sql import TEXT_VECTORS
 from estatelake.sources.batches import scan_replaced_table
-from estatelake.sources.tables import scan_table
+from estatelake.sources.tables import scan_table, scan_tables
 from tests import brute_force
-from tests.support import frame, grouped, plan_of, table_rows, tuples_of
+from tests.support import (
+    assert_same_rows,
+    duckdb_rows,
+    frame,
+    grouped,
+    plan_of,
+    rows_of,
+    table_rows,
+    tuples_of,
+)
 
 WORDS = [("дом", [2.0, 0.0]), ("парк", [0.0, 1.0]), ("<pad>", [0.0, 0.0])]
 VECTORS = "row_id long, vector array<double>"
-EITHER_WAY = pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+# Thirty bytes hold one of the words above.
+EVERY_WAY = pytest.mark.parametrize(
+    "limit", [MAX_BROADCAST_BYTES, 30, 0], ids=["broadcast", "split", "joined"]
+)
 
 
 def embedding_of(spark, limit=MAX_BROADCAST_BYTES, equal_weights=False):
@@ -46,7 +59,7 @@ def recall_of(found, directions, k):
     return np.mean(hits)
 
 
-@EITHER_WAY
+@EVERY_WAY
 def test_a_text_is_the_mean_of_its_known_words(spark, limit):
     cases = {
         "Дом": (1, 1, [2, 0]),
@@ -62,10 +75,10 @@ def test_a_text_is_the_mean_of_its_known_words(spark, limit):
     assert [row[2:] for row in tuples_of(embedded)] == [
         (*counts, pytest.approx(vector)) for *counts, vector in cases.values()
     ]
-    assert ("Exchange" in plan_of(embedded)) == (limit == 0)
+    assert ("Exchange" in plan_of(embedded)) == (limit < MAX_BROADCAST_BYTES)
 
 
-@EITHER_WAY
+@EVERY_WAY
 def test_distances_between_texts_with_equal_weights(spark, limit):
     cases = {"ДОМ xyz": 0, "парк дом": 0.292893, "дом дом парк": 0.105573, "парк": 1}
     cases |= {"<pad>": None, "xyz": None, None: None}
@@ -75,6 +88,13 @@ def test_distances_between_texts_with_equal_weights(spark, limit):
     assert found == pytest.approx(cases, abs=1e-6)
 
 
+def test_a_table_too_large_to_broadcast_gives_the_same_vectors(spark, data_dir):
+    listings, word_vectors = scan_tables(spark, data_dir, "board_listings", "word_vectors")
+    split = Embedding.of(word_vectors, max_broadcast_bytes=200_000)
+    expected = duckdb_rows(TEXT_VECTORS, data_dir)
+    assert_same_rows(rows_of(listing_vectors(listings, split)), expected)
+
+
 def test_spark_and_arrow_split_at_the_same_characters(spark):
     characters = (chr(code) for code in range(sys.maxunicode) if not 0xD800 <= code <= 0xDFFF)
     text = "x".join(characters)
