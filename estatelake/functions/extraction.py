@@ -46,12 +46,9 @@ def tables_of(html: str) -> Column:
 def _per_page(html: str, result_type: pa.DataType, read: Callable[[str], object]) -> Column:
     def read_batch(pages: pa.Array) -> pa.Array:
         # Converting a few pages at a time keeps the short-lived Python objects few.
-        return pa.concat_arrays(
-            pa.array([read(page or "") for page in chunk.to_pylist()], result_type)
-            for chunk in (
-                pages.slice(i, PAGES_AT_ONCE) for i in range(0, len(pages), PAGES_AT_ONCE)
-            )
-        )
+        starts = range(0, len(pages), PAGES_AT_ONCE)
+        chunks = (pages.slice(start, PAGES_AT_ONCE).fill_null("").to_pylist() for start in starts)
+        return pa.concat_arrays([pa.array(map(read, chunk), result_type) for chunk in chunks])
 
     # Declared nondeterministic only so that a filter on the result cannot parse pages twice.
     return F.arrow_udf(read_batch, from_arrow_type(result_type)).asNondeterministic()(html)

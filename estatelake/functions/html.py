@@ -9,6 +9,7 @@ from collections import defaultdict
 from html import unescape
 from typing import NamedTuple
 
+# Everything that is not text. Only a real tag fills the two groups: its name and its attributes.
 MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -30,7 +31,7 @@ ROOT = -1
 
 
 class Tag(NamedTuple):
-    """Selects the elements called `name`, if given only those whose `attribute` is `value`.
+    """Selects the elements called `name`, or only those of them whose `attribute` is `value`.
 
     A class matches if it is one of the element's classes, and the name `*` matches any element.
     """
@@ -124,7 +125,7 @@ def split_markup(html: str) -> tuple[list[str], list[str | None], list[str]]:
     End tags start with a slash. A comment, script or declaration is the tag None.
     """
     parts = MARKUP.split(html)
-    texts = [unescape(text) if "&" in text else text for text in parts[::3]]
+    texts = [_decode(text) if "&" in text else text for text in parts[::3]]
     return texts, [tag and tag.lower() for tag in parts[1::3]], parts[2::3]
 
 
@@ -133,10 +134,18 @@ def attribute_value(raw: str, name: str) -> str | None:
     for found, double_quoted, single_quoted, bare in ATTRIBUTE.findall(raw):
         if found.lower() == name:
             value = double_quoted or single_quoted or bare
-            return ATTRIBUTE_ENTITY.sub(lambda m: unescape(m[0]), value) if "&" in value else value
+            return ATTRIBUTE_ENTITY.sub(lambda m: _decode(m[0]), value) if "&" in value else value
     return None
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A numeric entity of thousands of digits, which must not fail the page's whole batch.
+        return text
+
+
 def _has_value(raw: str, tag: Tag) -> bool:
     if tag.value not in raw and "&" not in raw:
         return False

@@ -1,6 +1,7 @@
 """Training, checking and applying the price model.
 
 Under its path a job keeps the `model`, the `predictions` it was evaluated on, and the `errors`.
+A job that finds no flat with a price and an area returns no rows and stores nothing.
 """
 
 from collections.abc import Sequence
@@ -23,11 +24,13 @@ from estatelake.operators.features import Lookups
 from estatelake.operators.versions import current_listings, earliest_listings, unseen
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import scratch_table
-from estatelake.scaling.sizing import local_table
+from estatelake.scaling.sizing import empty_table, local_table
 from estatelake.sources.batches import replace_table, scan_replaced_table
 
 IS_HELD_OUT = "pmod(row_id, 5) = 0"
 PREDICTION = ("url", "price", "predicted_price", "baseline_price")
+HELD_OUT_PRICES = "url string, price double, predicted_price double, baseline_price double"
+SCORES = "url string, card_id bigint, price double, predicted_price double, is_anomaly boolean"
 TRIAL_RESULTS = "trial int, settings string, examples bigint, cv_error double, chosen boolean"
 
 
@@ -46,7 +49,8 @@ def train_price_model(
 ) -> None:
     """Fit a model to all current adverts and save it."""
     examples = _stored_examples(current_listings(history), lookups)
-    save_model(history.sparkSession, TrainingSet.of(examples).fit(settings), path)
+    if not examples.isEmpty():
+        save_model(history.sparkSession, TrainingSet.of(examples).fit(settings), path)
 
 
 def update_price_model(
@@ -54,6 +58,8 @@ def update_price_model(
 ) -> DataFrame:
     """Fit and save a model without a fifth of the adverts, and return its predictions for those."""
     examples = _stored_examples(current_listings(history), lookups)
+    if examples.isEmpty():
+        return empty_table(history.sparkSession, HELD_OUT_PRICES)
     model = TrainingSet.of(examples.where(f"NOT {IS_HELD_OUT}")).fit(settings)
     save_model(history.sparkSession, model, path)
     held_out = predict(examples.where(IS_HELD_OUT), model).select(*PREDICTION)
@@ -77,9 +83,12 @@ def score_new_listings(
     """
     latest = first_per_key(listings, ["url"], "seen_at DESC, card_id DESC")
     fresh = latest.join(unseen(listings, history, ["url"]), "url", "left_semi")
+    examples = _stored_examples(fresh, lookups, "card_id")
+    if examples.isEmpty():
+        return empty_table(listings.sparkSession, SCORES)
     model = load_model(listings.sparkSession, path)
     usual = f"predicted_price / {anomaly_factor}D AND predicted_price * {anomaly_factor}D"
-    scores = predict(price_examples(fresh, lookups, "card_id"), model).selectExpr(
+    scores = predict(examples, model).selectExpr(
         "url", "card_id", "price", "predicted_price", f"price NOT BETWEEN {usual} AS is_anomaly"
     )
     return replace_table(scores, f"{path}/scores")
@@ -102,6 +111,8 @@ def tune_price_model(
     """Cross-validate `trials` on the training adverts, then refit and save the `chosen` one."""
     spark = history.sparkSession
     examples = _stored_examples(current_listings(history).where(f"NOT {IS_HELD_OUT}"), lookups)
+    if examples.isEmpty():
+        return empty_table(spark, TRIAL_RESULTS)
     predicted = cross_validate(examples, trials).select("trial", "settings", *PREDICTION)
     errors = median_errors(replace_table(predicted, f"{path}/predictions"), ["trial", "settings"])
     results = errors.drop("baseline_error").withColumnRenamed("model_error", "cv_error").collect()
@@ -111,5 +122,5 @@ def tune_price_model(
     return local_table(spark, records, TRIAL_RESULTS)
 
 
-def _stored_examples(listings: DataFrame, lookups: Lookups) -> DataFrame:
-    return scratch_table(price_examples(listings, lookups), "price-examples")
+def _stored_examples(listings: DataFrame, lookups: Lookups, row_id: str = "row_id") -> DataFrame:
+    return scratch_table(price_examples(listings, lookups, row_id), "price-examples")

@@ -48,9 +48,8 @@ class Moments:
             yield pa.record_batch({"cell": cells, "part": sums.ravel()[cells]})
 
         columns = [f"coalesce(double({value}), 0) AS x{place}" for place, value in numeric.items()]
-        parts = rows.selectExpr(*columns, *labelled).mapInArrow(
-            sum_products, "cell long, part double"
-        )
+        variables = rows.selectExpr(*columns, *labelled)
+        parts = variables.mapInArrow(sum_products, "cell long, part double")
         cells, totals = parts.groupBy("cell").sum("part").toArrow().columns
         sums = np.zeros(size * size)
         sums[cells.to_numpy()] = totals.to_numpy()

@@ -64,6 +64,8 @@ class StreamJob(ABC):
             raise RuntimeError(f"{self.path} has stored batches but no checkpoint")
         Folder(self.spark, inbox).create()
         reader = self.spark.readStream.schema(INPUT_TABLES[self.input_table])
+        # By default Spark skips a file that is moved in with a modification time over a week old.
+        reader = reader.option("maxFileAge", "36500d")
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return (

@@ -51,6 +51,11 @@ def test_attribute_values(html, href):
     assert Page(html).read(Field((Tag("a"),), "href")) == href
 
 
+def test_an_absurd_entity_stays_as_it_is():
+    entity = f"&#{'1' * 5000};"
+    assert Page(f"<p>{entity}").read(Field((Tag("p"),))) == entity
+
+
 def test_an_absent_element_differs_from_an_empty_one():
     images = Field((Tag("p"), Tag("img")), "src", every=True)
     assert Page("<img src=x>").read(images) is None

@@ -1,5 +1,7 @@
 """The card streams under late cards, stops and replays."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -62,6 +64,8 @@ def test_a_stop_after_storing_neither_loses_nor_doubles(
     with pytest.raises(StreamingQueryException):
         stopping.drain(inbox, max_files=1)
     deliver(spark, inbox, DELIVERIES[2])
+    for late_file in (tmp_path / "inbox" / "batch=2").iterdir():
+        os.utime(late_file, (hours(0).timestamp(),) * 2)
     resumed = new_job(spark, path)
     resumed.drain(inbox)
 
