@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.operators.cards import quarantine_cards
 from estatelake.operators.features import LOOKUP_TABLES, Lookups, featurize_listings
-from estatelake.scaling.sizing import run_together
+from estatelake.scaling.concurrency import run_together
 from estatelake.sources.batches import replace_table, scan_replaced_table
 
 

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions.dates import utc_date
-from estatelake.operators.board import union_batches
 from estatelake.operators.cards import card_fields, card_locations, check_cards, explode_cards
 from estatelake.operators.features import Lookups, featurize_listings
+from estatelake.operators.unions import union_batches
 from estatelake.operators.versions import VERSION, new_listings, unseen
+from estatelake.scaling.concurrency import run_together
 from estatelake.scaling.ordered import OrderedGroups
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import cached, checkpoint
-from estatelake.scaling.sizing import empty_table, run_together
+from estatelake.scaling.small_tables import empty_table
 from estatelake.sources.batches import BATCH, BatchTable
 from estatelake.sources.files import Folder
 from estatelake.sources.schemas import CARD_FIELDS

@@ -24,7 +24,7 @@ from estatelake.operators.features import Lookups
 from estatelake.operators.versions import current_listings, earliest_listings, unseen
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import scratch_table
-from estatelake.scaling.sizing import empty_table, local_table
+from estatelake.scaling.small_tables import empty_table, local_table
 from estatelake.sources.batches import replace_table, scan_replaced_table
 
 IS_HELD_OUT = "pmod(row_id, 5) = 0"

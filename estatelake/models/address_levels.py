@@ -13,7 +13,7 @@ from estatelake.functions.addresses import address_key
 from estatelake.functions.dates import utc_month
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.scratch import checkpoint
-from estatelake.scaling.sizing import fetch_if_small
+from estatelake.scaling.small_tables import fetch_if_small
 
 FACTORS = ("address_key", "month", "rooms")
 MAX_SHARED_EFFECTS = 300

@@ -19,9 +19,10 @@ from estatelake.functions.buildings import WALLS, year_built
 from estatelake.functions.dates import utc_month
 from estatelake.models.least_squares import Label, Moments
 from estatelake.operators.features import Lookups, address_features, priced_flats, text_features
+from estatelake.scaling.concurrency import run_together
 from estatelake.scaling.quantiles import aggregate_with_medians
 from estatelake.scaling.scratch import scratch_table
-from estatelake.scaling.sizing import local_table, run_together
+from estatelake.scaling.small_tables import local_table
 
 # Each numeric term of the model. A null counts as 0, and a location more than 100 km away is a
 # wrong answer of the geocoder, not a remote flat.

@@ -14,7 +14,7 @@ from estatelake.functions.dates import utc_month
 from estatelake.models.least_squares import Moments
 from estatelake.operators.features import geocode_join, text_features
 from estatelake.scaling.picks import first_per_key
-from estatelake.scaling.sizing import local_table
+from estatelake.scaling.small_tables import local_table
 
 # Each term of the linear model of ln(price per m²); a null flag counts as 0.
 FACTOR_TERMS = {

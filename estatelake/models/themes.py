@@ -10,10 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.functions.vectors import to_matrix, unit_rows
-from estatelake.operators.nearest import HAS_DIRECTION
+from estatelake.functions.vectors import HAS_DIRECTION, to_matrix, unit_rows
 from estatelake.scaling.scratch import cached
-from estatelake.scaling.sizing import local_table
+from estatelake.scaling.small_tables import local_table
 
 CENTRES = "theme int, centre array<double>"
 CLUSTERS_PER_THEME = 3

@@ -21,10 +21,11 @@ from estatelake.functions.text import bathroom_type, text_flags
 from estatelake.functions.titles import title_fields, title_pieces
 from estatelake.operators.matching import best_address_match, distinct_addresses, search_candidates
 from estatelake.operators.registry import attributes_to_map
+from estatelake.scaling.concurrency import run_together
 from estatelake.scaling.joins import can_prefilter, salted_join
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import scratch_table
-from estatelake.scaling.sizing import is_broadcast_size, run_together
+from estatelake.scaling.sizing import is_broadcast_size
 
 TITLE_FEATURES = ("rooms", "m2", "floor", "max_floor", "is_max_floor", "rubm2")
 TEXT_FEATURES = ("is_lot", "is_jk", "wc_type", "has_park")

@@ -8,7 +8,7 @@ from estatelake.functions.pictures import picture_vector
 from estatelake.functions.vectors import DISTANCE_ORDER, row_distances, to_matrix, unit_rows
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.picks import first_per_key
-from estatelake.scaling.sizing import fetch_if_small
+from estatelake.scaling.small_tables import fetch_if_small
 
 
 def listing_photos(history: DataFrame) -> DataFrame:

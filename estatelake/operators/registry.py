@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from estatelake.functions.extraction import tables_of
 from estatelake.scaling.picks import first_per_key
-from estatelake.scaling.sizing import fetch_if_small, spread
+from estatelake.scaling.sizing import spread
+from estatelake.scaling.small_tables import fetch_if_small
 
 # The registry's heading of the address column, and the attribute that holds a page's own link.
 ADDRESS_LABEL = "Адрес"

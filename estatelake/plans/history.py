@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.jobs.current_listings import CurrentListings
-from estatelake.operators import board, selection, versions
+from estatelake.operators import selection, unions, versions
 from estatelake.operators.cards import clean_cards
 from estatelake.scaling.scratch import scratch_path
 from estatelake.sources.tables import run_sql, scan_table, scan_tables
@@ -62,7 +62,7 @@ def select_rows(
 
 def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of both sites in one table."""
-    return board.union_sources(*scan_tables(spark, data_dir, "listing_history", "board_listings"))
+    return unions.union_sources(*scan_tables(spark, data_dir, "listing_history", "board_listings"))
 
 
 def distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.scaling.joins import salted_join
-from estatelake.scaling.sizing import settle
+from estatelake.scaling.small_tables import settle
 
 MAX_GATHERED_VALUES = 100_000
 FINE_BUCKETS = 50_000

@@ -1,19 +1,7 @@
-"""Size checks that decide between a cheap plan and one that scales."""
+"""Size estimates, and the numbers of tasks that follow from them."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-from pyspark.util import inheritable_thread_target
-
-from estatelake.scaling.scratch import scratch_table
 
-Result = TypeVar("Result")
-
-SMALL_TABLE_ROWS = 20_000
 # The least stored bytes worth a task of their own, and the least that Spark splits a file into.
 MIN_TASK_BYTES = 64 * 1024
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
@@ -56,42 +44,3 @@ def spread(rows: DataFrame) -> DataFrame:
     tasks = min(cores, size // MIN_TASK_BYTES)
     splits = size // MIN_SPLIT_BYTES + 1
     return rows.repartition(tasks) if tasks >= 2 * splits else rows
-
-
-def fetch_if_small(rows: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> pa.Table | None:
-    """All of `rows` as an Arrow table, or None if there are more than `max_rows`."""
-    table = rows.limit(max_rows + 1).toArrow()
-    return table if table.num_rows <= max_rows else None
-
-
-def local_table(spark: SparkSession, records: list[dict], schema: str) -> DataFrame:
-    """A few records as a relation that Spark plans with, and scans without Python workers."""
-    if not records:
-        return empty_table(spark, schema)
-    return spark.createDataFrame(pa.Table.from_pylist(records), schema)
-
-
-def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows, in a form that lets the optimizer drop the joins and unions it is part of."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def settle(rows: DataFrame) -> DataFrame | None:
-    """Compute a usually tiny table once; None if it is empty.
-
-    A small result is kept in the plan, where Spark broadcasts it in joins. A large one is
-    written to the shared folder.
-    """
-    table = fetch_if_small(rows)
-    if table is None:
-        return scratch_table(rows, "summary")
-    return rows.sparkSession.createDataFrame(table, rows.schema) if table.num_rows else None
-
-
-def run_together(
-    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4
-) -> list[Result]:
-    """Submit independent Spark actions side by side, so that short ones leave no core idle."""
-    with ThreadPoolExecutor(at_once) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [result.result() for result in pending]

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.scaling.joins import salted_join
-from estatelake.scaling.sizing import settle, task_count
+from estatelake.scaling.sizing import task_count
+from estatelake.scaling.small_tables import settle
 
 TILE = "tile"
 

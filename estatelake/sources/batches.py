@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from estatelake.scaling.sizing import empty_table
+from estatelake.scaling.small_tables import empty_table
 from estatelake.sources.files import Folder
 
 BATCH = "batch"

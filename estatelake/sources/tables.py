@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.scaling.sizing import empty_table
+from estatelake.scaling.small_tables import empty_table
 from estatelake.sources.batches import align_by_name
 from estatelake.sources.files import Folder
 from estatelake.sources.schemas import INPUT_TABLES

@@ -12,7 +12,7 @@ from estatelake.scaling.joins import salted_join
 from estatelake.scaling.ordered import SLICE, OrderedGroups
 from estatelake.scaling.picks import first_per_key, top_per_key
 from estatelake.scaling.scratch import checkpoint, shared_folder
-from estatelake.scaling.sizing import SMALL_TABLE_ROWS, settle
+from estatelake.scaling.small_tables import SMALL_TABLE_ROWS, settle
 from estatelake.scaling.tiles import assign_tiles
 from tests.support import frame, plan_of, tuples_of
 
