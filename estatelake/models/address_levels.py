@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from estatelake.functions.addresses import address_key
 from estatelake.functions.dates import utc_month
 from estatelake.scaling.joins import salted_join
-from estatelake.scaling.scratch import checkpoint
+from estatelake.scaling.scratch import checkpoint, scratch_table
 from estatelake.scaling.small_tables import fetch_if_small
 
 FACTORS = ("address_key", "month", "rooms")
@@ -53,7 +53,8 @@ def _sweep_by_joins(cells: DataFrame, sweeps: int) -> DataFrame:
         effects = cells.groupBy(factor).agg(
             F.expr(f"sum(total - n * ({others})) / sum(n) AS {factor}_effect")
         )
-        cells = checkpoint(salted_join(cells.drop(f"{factor}_effect"), effects, [factor]))
+        updated = salted_join(cells.drop(f"{factor}_effect"), effects, [factor])
+        cells = scratch_table(updated, "effects")
     return cells.selectExpr("*", "month_effect + rooms_effect AS shared")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.scaling.joins import salted_join
-from estatelake.scaling.scratch import checkpoint
+from estatelake.scaling.scratch import scratch_table
 
 MAX_NODES_PER_TASK = 500_000
 
@@ -24,17 +24,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is labelled by one of its nodes; which one is arbitrary.
     """
-    edges = checkpoint(edges.select("a", "b"))
+    edges = scratch_table(edges.select("a", "b"), "edges")
     mappings = []
     for step in itertools.count():
-        mapping = checkpoint(_representatives(edges, seed=step))
+        mapping = scratch_table(_representatives(edges, seed=step), "representatives")
         mappings.append(mapping)
-        contracted = _relabel(_relabel(edges, "a", mapping), "b", mapping)
-        edges = checkpoint(
-            contracted.where("a != b")
+        contracted = (
+            _relabel(_relabel(edges, "a", mapping), "b", mapping)
+            .where("a != b")
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .distinct()
         )
+        edges = scratch_table(contracted.distinct(), "edges")
         if edges.isEmpty():
             break
     labels = mappings.pop()

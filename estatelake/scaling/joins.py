@@ -12,7 +12,7 @@ from estatelake.scaling.sizing import estimated_bytes, is_broadcast_size, shuffl
 # One task gets through a left side of this size faster than it could be probed for skew.
 SMALL_FACTS_BYTES = 4 * 1024 * 1024
 PROBE_FRACTION = 0.01
-MIN_ROWS_PER_SALT = 20_000
+MIN_ROWS_PER_SALT = 5_000
 DWARFING_RATIO = 10
 
 

@@ -81,8 +81,8 @@ def test_address_levels_from_sums(spark, data_dir):
 
 
 def test_address_levels_by_joins(spark, data_dir):
-    found = address_price_levels(current_flats(spark, data_dir), sweeps=3, max_shared_effects=0)
-    assert_same_rows(rows_of(found), swept_levels(brute_force.current_flats(data_dir), 3))
+    found = address_price_levels(current_flats(spark, data_dir), max_shared_effects=0)
+    assert_same_rows(rows_of(found), swept_levels(brute_force.current_flats(data_dir), 10))
 
 
 def test_price_factors_are_the_least_squares_fit(spark, data_dir):

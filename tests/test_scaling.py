@@ -118,8 +118,8 @@ def test_each_pair_of_a_key_meets_in_exactly_one_bounded_tile(skewed):
 
 
 def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch):
-    monkeypatch.setattr(components, "MAX_NODES_PER_TASK", 60)
-    edges = [(n, n + 1) for n in range(199)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -2)]
+    monkeypatch.setattr(components, "MAX_NODES_PER_TASK", 10)
+    edges = [(n, n + 1) for n in range(899)] + [(1000, n) for n in range(1001, 1100)] + [(-1, -2)]
     random.Random(3).shuffle(edges)
     groups = {}
     for node, label in tuples_of(
@@ -127,4 +127,4 @@ def test_components_of_a_long_chain_and_a_hub(spark, monkeypatch):
     ):
         groups.setdefault(label, []).append(node)
 
-    assert sorted(groups.values()) == [[-2, -1], list(range(200)), list(range(1000, 1100))]
+    assert sorted(groups.values()) == [[-2, -1], list(range(900)), list(range(1000, 1100))]
