@@ -223,6 +223,7 @@ def cross_validate(
 def backtest(examples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Predict each quarter's examples, but the first's, by a model of the quarters before it."""
     dated = examples.withColumn("quarter_start", F.trunc(utc_month("datetime"), "quarter"))
+    # The calendar bounds the number of quarters.
     quarters = sorted(start for (start,) in dated.select("quarter_start").distinct().collect())
 
     def attempt(quarter: date) -> DataFrame:

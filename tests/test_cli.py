@@ -3,8 +3,8 @@
 import pytest
 
 from estatelake import cli
-from estatelake.sources.batches import BatchTable
-from tests.support import card, card_html, frame, tuples_of
+from estatelake.sources.batches import BatchTable, scan_replaced_table
+from tests.support import card, card_html, frame, table_rows, tuples_of
 
 
 @pytest.fixture
@@ -41,3 +41,22 @@ def test_a_stream_is_drained(spark, run, tmp_path):
     BatchTable(spark, tmp_path / "inbox").append(frame(spark, "raw_cards", [card(), card()]))
     run("stream", "spells", "--inbox", tmp_path / "inbox", "--path", tmp_path, "--drain")
     assert tuples_of(spark.read.parquet(f"{tmp_path}/spells"), "sightings") == [(2,)]
+
+
+def test_a_backfill_uses_prepared_lookups(spark, run, data_dir, tmp_path):
+    run("prepare-lookups", "--path", tmp_path / "lookups")
+    run("backfill", "--lookups", tmp_path / "lookups", "--path", tmp_path / "features")
+    stored = scan_replaced_table(spark, tmp_path / "features")
+
+    assert stored.count() == len(table_rows(data_dir, "listing_history"))
+    assert dict(stored.dtypes)["advanced_home_info"] == "map<string,string>"
+
+
+@pytest.mark.parametrize(
+    ("command", "pattern"), [
+        ("export-registry", "*.csv"), ("registry-details", "batch=0/*.parquet")
+    ]
+)
+def test_registry_commands_write_to_their_path(run, tmp_path, command, pattern):
+    run(command, "--path", tmp_path)
+    assert list(tmp_path.glob(pattern))
