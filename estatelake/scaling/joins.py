@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType
 
+from estatelake.functions.names import quoted, unused_name
 from estatelake.scaling.sizing import estimated_bytes, is_broadcast_size, shuffle_width
 
 # One task gets through a left side of this size faster than it could be probed for skew.
@@ -39,11 +40,12 @@ def salted_join(
     is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
     salts = f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[{key_hash}]"
     row_hash = f"hash({', '.join(_distinguishing_columns(facts, keys))})"
-    salted = facts.selectExpr("*", f"if({is_hot}, pmod({row_hash}, {salts}), 0) AS _salt")
+    salt = unused_name("salt", [*facts.columns, *lookup.columns])
+    salted = facts.selectExpr("*", f"if({is_hot}, pmod({row_hash}, {salts}), 0) AS {salt}")
     repeated = lookup.selectExpr(
-        "*", f"explode(sequence(0, if({is_hot}, {salts} - 1, 0))) AS _salt"
+        "*", f"explode(sequence(0, if({is_hot}, {salts} - 1, 0))) AS {salt}"
     )
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def can_prefilter(batch: DataFrame, table: DataFrame) -> bool:
@@ -82,6 +84,6 @@ def _distinguishing_columns(facts: DataFrame, keys: list[str]) -> list[str]:
     """
     others = [field for field in facts.schema if field.name not in keys]
     for kind in (NumericType, AtomicType):
-        if names := [f"`{field.name}`" for field in others if isinstance(field.dataType, kind)]:
+        if names := [quoted(field.name) for field in others if isinstance(field.dataType, kind)]:
             return names
     return keys
