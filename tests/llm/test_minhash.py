@@ -16,7 +16,7 @@ def jaccard(a, b):
 @pytest.mark.parametrize("minhash", [MinHash(), MinHash(1024, 1), MinHash(192, 8, seed=5)])
 def test_estimates_are_unbiased_for_sparse_and_full_sketches(spark, minhash):
     pairs = [
-        (words, f"{prose(n, words)} {prose(f'a{n}', own)}", f"{prose(n, words)} {prose(f'b{n}', own)}")
+        (words, *(f"{prose(n, words)} {prose(f'{side}{n}', own)}" for side in "ab"))
         for words, own in [(8, 2), (60, 50), (2000, 200), (0, 5)]
         for n in range(30)
     ]

@@ -50,9 +50,12 @@ def test_suffixes_are_sorted(data):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(byte_strings, min_size=1, max_size=4), st.lists(byte_strings, max_size=3), st.data())
-def test_matching_statistics_are_the_longest_matches(texts, patterns, data):
-    cap = data.draw(st.sampled_from([1, 2, 7, 120]))
+@given(
+    st.lists(byte_strings, min_size=1, max_size=4),
+    st.lists(byte_strings, max_size=3),
+    st.sampled_from([1, 2, 7, 120]),
+)
+def test_matching_statistics_are_the_longest_matches(texts, patterns, cap):
     index = RunLengthIndex(*concatenated(pa.array(texts)))
     found = index.matching_statistics(*concatenated(pa.array(patterns, pa.binary())), cap)
 
@@ -68,17 +71,19 @@ def test_copies_add_no_runs_to_the_index():
     assert often.run_count == once.run_count < len(text)
 
 
-@pytest.mark.parametrize("anchoring", [Anchoring(50, 25, 0), Anchoring(50, 50, 1), Anchoring(5, 3, 0)])
-def test_an_anchor_depends_only_on_its_window(anchoring):
-    data, size = prose(2, 40).encode(), anchoring.window_bytes
-    alone = [window_anchors(data[at : at + size], anchoring)[0] for at in range(len(data) - size + 1)]
+@pytest.mark.parametrize("size, anchor_bytes", [(50, 25), (50, 50), (5, 3)])
+def test_an_anchor_depends_only_on_its_window(size, anchor_bytes):
+    data, anchoring = prose(2, 40).encode(), Anchoring(size, anchor_bytes, seed=1)
+    windows = [data[at : at + size] for at in range(len(data) - size + 1)]
+    alone = [window_anchors(window, anchoring)[0] for window in windows]
     assert window_anchors(data, anchoring).tolist() == alone
 
 
 def test_removal_equals_brute_force_on_copies_passages_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr("estatelake.llm.repeats.MIN_PART_BYTES", 500)
     rng, passage, long_text = random.Random(0), prose("passage", 60), prose("long", 25_000)
-    rows = [(n, f"{prose(n, 9)} {passage[rng.randrange(99) :]} {prose(-n, 9)}") for n in range(1, 60)]
+    quotes = [passage[rng.randrange(99) :] for _ in range(60)]
+    rows = [(n, f"{prose(n, 9)} {quote} {prose(n + 60, 9)}") for n, quote in enumerate(quotes)]
     rows += [(100 + n, prose("copy", 50)) for n in range(60)]
     rows += [(200, long_text), (201, "x" * 49), (202, "x" * 50), (203, "x" * 51)]
     across_regions = long_text.encode()[REGION_BYTES - 30 : REGION_BYTES + 30]

@@ -1,5 +1,6 @@
 import random
 import re
+from operator import itemgetter
 
 from estatelake.llm.secret_scan import Ownership, scan_secrets
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order
@@ -10,8 +11,9 @@ PIECES = [
     *("token", "PassWd", "API_key", "apikey", "ſecret", "=", ":", " = ", '"', "'", " ", "\n", "😀"),
     *("AKIA", "Q7ZP2M", "secret", "0f9e8d7c6b5a4f3e", "short", "x+/_.-"),
 ]
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", "AKIA[A-Z0-9]+", 0, 16),
     ("hex", "[0-9a-f]+", 0, 32),
 ]
@@ -52,8 +54,9 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     rows += [(100, "password: aaaaaaaa sk-your_key_goes_right_here", "a", "r")]
     rows += [(101 + n, "secret=u4Tg7Yh2Np", owner, "r") for n, owner in enumerate("ab")]
     docs = frame(spark, "doc_id bigint, text string, org string, project string", rows)
+    summary = itemgetter("kind", "owners", "repositories", "verdict")
     found = {
-        row["doc_id"]: [(f["kind"], f["owners"], f["repositories"], f["verdict"]) for f in row["findings"]]
+        row["doc_id"]: list(map(summary, row["findings"]))
         for row in rows_of(scan_secrets(docs, Ownership("org", "project")))
     }
     assert found[0] == [("assign", 3, 3, "example")]

@@ -46,7 +46,8 @@ def model(spark, docs):
 
 
 def test_unlabelled_documents_are_told_apart(docs, model):
-    scored = tuples_of(score_toxicity(docs, model).where("doc_id BETWEEN 420 AND 699"), "doc_id", "score")
+    unlabelled = docs.where("doc_id BETWEEN 420 AND 699")
+    scored = tuples_of(score_toxicity(unlabelled, model), "doc_id", "score")
     assert [score >= 0.5 for _, score in scored] == [is_toxic(doc_id) for doc_id, _ in scored]
 
 
@@ -70,7 +71,8 @@ def test_both_models_are_distributions_after_any_word(model):
 
 def test_without_evidence_both_models_are_plain_kneser_ney_on_shared_counts(spark):
     texts = ["a b c", "a b d", "b a b c", "c c a", "d", "a c"]
-    examples = frame(spark, "label int, data binary", [(n % 2, t.encode()) for n, t in enumerate(texts)])
+    labelled = [(n % 2, text.encode()) for n, text in enumerate(texts)]
+    examples = frame(spark, "label int, data binary", labelled)
     models = fit_class_models(examples, Smoothing(distinctive_share=1e-30))
 
     counts = Counter(pair for text in texts for pair in set(zip(["", *text.split()], text.split())))

@@ -69,7 +69,8 @@ def test_damage_is_reported_and_its_neighbours_are_read(frame, error):
 
 def test_folded_headers_and_base_32_digests():
     digest = base64.b32encode(hashlib.sha1(b"abc").digest())
-    assert outcomes(compress(record(b"abc", b"WARC-Block-Digest:\r\n sha1:%b\r\n" % digest))) == [b"abc"]
+    folded = b"WARC-Block-Digest:\r\n sha1:%b\r\n" % digest
+    assert outcomes(compress(record(b"abc", folded))) == [b"abc"]
 
 
 @settings(deadline=None)
