@@ -42,11 +42,14 @@ def read_tables(html: str) -> list[tuple[list, list[list]]]:
     texts, tags, attributes = split_markup(html)
     grids = []
     for table in _find_tables(tags, attributes):
-        head, body = table.head, table.body
-        if head is None:
-            head = list(takewhile(lambda row: {cell.tag for cell in row} == {"th"}, body))
-            body = body[len(head) :]
-        grids.append((_lay_out(head, texts)[-1] if head else [], _lay_out(body, texts)))
+        if table.head is None:
+            # Laid out as one grid, because a header cell may span down into the body.
+            grid = _lay_out(table.body, texts)
+            headings = list(takewhile(lambda row: {cell.tag for cell in row} == {"th"}, table.body))
+            head, body = grid[: len(headings)], grid[len(headings) :]
+        else:
+            head, body = _lay_out(table.head, texts), _lay_out(table.body, texts)
+        grids.append((head[-1] if head else [], body))
     return grids
 
 

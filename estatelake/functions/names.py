@@ -1,6 +1,6 @@
 """Column names that are safe next to a caller's own."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 
 def quoted(name: str) -> str:
@@ -8,9 +8,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def distinct_names(wanted: Iterable[str], taken: Iterable[str]) -> Iterator[str]:
+    """The `wanted` names, with `_` added until each differs from all others. Spark ignores case."""
+    used = {name.lower() for name in taken}
+    for name in wanted:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        yield name
+
+
 def unused_name(purpose: str, taken: Iterable[str]) -> str:
-    """A name for a working column that differs from all `taken` ones, ignoring case like Spark."""
-    name, lowered = f"_{purpose}", {other.lower() for other in taken}
-    while name.lower() in lowered:
-        name += "_"
-    return name
+    """A name for a working column that differs from all `taken` ones."""
+    return next(distinct_names([f"_{purpose}"], taken))

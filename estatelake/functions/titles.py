@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How a title states the area and the floors.
-WHOLE_AREA = r"([0-9]+)[^\n]*м²"
-FRACTIONAL_AREA = r"([0-9]+(?:\.[0-9]+)?)[^\n]*м²"
-FLOORS = r"([0-9]+)/([0-9]+)[^\n]*эт"
+# How a title states the area and the floors. Only the first candidate of a line is tried, since a
+# unit that does not follow it follows no later one either; that keeps matching linear.
+WHOLE_AREA = r"(?md)^[^0-9\n]*+([0-9]++)[^\n]*м²"
+FRACTIONAL_AREA = r"(?md)^[^0-9\n]*+([0-9]++(?:\.[0-9]++)?+)[^\n]*м²"
+FLOORS = r"(?md)^(?>[^\n]*?(?<![0-9])([0-9]++)/([0-9]++))[^\n]*эт"
 
 
 def title_pieces(title: str) -> Column:

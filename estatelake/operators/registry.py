@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.functions.extraction import tables_of
+from estatelake.functions.names import distinct_names
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.sizing import spread
 from estatelake.scaling.small_tables import fetch_if_small
@@ -14,7 +15,6 @@ from estatelake.scaling.small_tables import fetch_if_small
 ADDRESS_LABEL = "Адрес"
 PAGE_ATTRIBUTE = "jkh_url"
 BUILDING_ID = "substring_index(home_url, '/', -1) AS building_id"
-MAX_ATTRIBUTE_COLUMNS = 10_000
 
 
 def explode_html_tables(pages: DataFrame) -> DataFrame:
@@ -81,18 +81,23 @@ def house_attributes_first(house_pages: DataFrame) -> DataFrame:
 
 
 def attributes_wide(
-    rows: DataFrame, columns: Mapping[str, str] | None = None, source: str = "attributes"
+    rows: DataFrame,
+    columns: Mapping[str, str] | None = None,
+    source: str = "attributes",
+    max_columns: int = 10_000,
 ) -> DataFrame:
     """Replace the map `source` by columns; `columns` maps each one's name to its attribute.
 
-    Without `columns`, every attribute found gets a column of its own name.
+    Without `columns`, every attribute found gets a column of its own name, with `_` added where
+    that is taken. Finding more than `max_columns` is an error, as the plan has to list them all.
     """
     if columns is None:
         names = rows.selectExpr(f"explode(map_keys({source})) AS name").distinct()
-        found = fetch_if_small(names, MAX_ATTRIBUTE_COLUMNS)
+        found = fetch_if_small(names, max_columns)
         if found is None:
-            raise ValueError(f"Over {MAX_ATTRIBUTE_COLUMNS} attributes: name the wanted ones")
-        columns = {name: name for name in sorted(found["name"].to_pylist())}
+            raise ValueError(f"Over {max_columns} attributes: name the wanted ones or allow more")
+        attributes = sorted(found["name"].to_pylist())
+        columns = dict(zip(distinct_names(attributes, rows.columns), attributes))
     values = [F.col(source)[attribute].alias(name) for name, attribute in columns.items()]
     return rows.select("*", *values).drop(rows[source])
 

@@ -18,11 +18,15 @@ def rows_by_key(rows: DataFrame, keys: Sequence, key: str = "row_id") -> DataFra
 
 
 def rows_by_position(rows: DataFrame, start: int, count: int = 1, key: str = "row_id") -> DataFrame:
-    """`count` rows from position `start`, counted from 0 in the order of the unique `key`."""
-    if start + count <= MAX_GATHERED_ROWS:
-        return rows.orderBy(key).offset(start).limit(count)
+    """`count` rows from position `start`, counted from 0 in the order of the unique `key`.
+
+    Positions that do not exist, negative ones included, give no row.
+    """
+    start, end = max(start, 0), max(start + count, start, 0)
+    if end <= MAX_GATHERED_ROWS:
+        return rows.orderBy(key).offset(start).limit(end - start)
     numbered = number_rows(rows.select(key), [key], "_place")
-    wanted = numbered.where(f"_place > {start} AND _place <= {start + count}")
+    wanted = numbered.where(f"_place > {start} AND _place <= {end}")
     return rows.join(wanted, key, "left_semi")
 
 

@@ -39,7 +39,7 @@ def salted_join(
 
     is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
     salts = f"map({', '.join(f'{key}L, {count}' for key, count in hot.items())})[{key_hash}]"
-    row_hash = f"hash({', '.join(_distinguishing_columns(facts, keys))})"
+    row_hash = f"hash({', '.join(distinguishing_columns(facts, keys))})"
     salt = unused_name("salt", [*facts.columns, *lookup.columns])
     salted = facts.selectExpr("*", f"if({is_hot}, pmod({row_hash}, {salts}), 0) AS {salt}")
     repeated = lookup.selectExpr(
@@ -77,7 +77,7 @@ def _salts_per_hot_key(facts: DataFrame, key_hash: str) -> dict[int, int]:
     }
 
 
-def _distinguishing_columns(facts: DataFrame, keys: list[str]) -> list[str]:
+def distinguishing_columns(facts: DataFrame, keys: Sequence[str]) -> list[str]:
     """Columns that tell a key's rows apart, so that a retried task draws the same salts.
 
     Numbers (ids, times, prices) are preferred because they are cheap to read and to hash.

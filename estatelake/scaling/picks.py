@@ -8,6 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from estatelake.functions.names import unused_name
+from estatelake.scaling.joins import distinguishing_columns
+from estatelake.scaling.sizing import shuffle_width
+
 LIMIT_PUSHDOWN_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -16,11 +20,21 @@ def top_per_key(
 ) -> DataFrame:
     """The first `limit` rows of each key by the SQL `order`, numbered from 1 in `place`."""
     if limit > int(rows.sparkSession.conf.get(LIMIT_PUSHDOWN_SETTING)):
-        raise ValueError(f"Raise {LIMIT_PUSHDOWN_SETTING} to keep {limit} rows per key")
-    numbering = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{numbering} AS {place}").where(f"{place} <= {limit}")
+        # Spark no longer limits ahead of the shuffle, so each key is first limited in parts.
+        row_hash = f"hash({', '.join(distinguishing_columns(rows, keys))})"
+        part = f"pmod({row_hash}, {shuffle_width(rows.sparkSession)})"
+        rows = _first_rows(rows, [*keys, part], order, limit, place).drop(place)
+    return _first_rows(rows, keys, order, limit, place)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first row of each key by the SQL `order`, with all its columns."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    place = unused_name("place", rows.columns)
+    return _first_rows(rows, keys, order, 1, place).drop(place)
+
+
+def _first_rows(
+    rows: DataFrame, keys: Sequence[str], order: str, limit: int, place: str
+) -> DataFrame:
+    numbering = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    return rows.selectExpr("*", f"{numbering} AS {place}").where(f"{place} <= {limit}")

@@ -88,3 +88,8 @@ def test_an_inner_table_keeps_its_own_rows():
 def test_a_cell_has_collapsed_text_and_the_href_of_its_first_link():
     html = "<table><td> a&nbsp;\n<b>b</b> </td>lost<td>&nbsp;<td><a>c</a><a href=x></a></table>"
     assert read_tables(html) == [([], [[("a b", None), (None, None), ("c", None)]])]
+
+
+def test_a_header_cell_spans_down_into_the_body():
+    html = "<table><tr><th rowspan=2>N</th><th>Адрес</th></tr><tr><td>x</td></tr></table>"
+    assert texts(html) == [[["N", "Адрес"], ["N", "x"]]]

@@ -118,3 +118,10 @@ def test_without_a_list_every_attribute_becomes_a_column(spark):
         {"id": 2, "Площадь, кв.м": None, "Тип": "a"},
         {"id": 3, "Площадь, кв.м": None, "Тип": None},
     ]
+
+
+def test_attributes_whose_names_clash_get_distinct_columns(spark, tmp_path):
+    maps = [("/a/", {"Лифты": "1", "лифты": "2", "URL": "3"})]
+    wide = attributes_wide(frame(spark, "url string, attributes map<string, string>", maps))
+    wide.write.parquet(f"{tmp_path}/wide")
+    assert rows_of(wide) == [{"url": "/a/", "URL_": "3", "Лифты": "1", "лифты_": "2"}]

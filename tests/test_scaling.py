@@ -50,8 +50,14 @@ def test_a_summary_is_kept_in_the_plan_only_while_it_is_small(spark):
 def test_picking_rows_limits_each_key_before_the_shuffle(skewed):
     before_shuffle = plan_of(first_per_key(skewed, ["key"], "time, id")).split("Exchange")[1]
     assert "WindowGroupLimit" in before_shuffle
-    with pytest.raises(ValueError, match="rows per key"):
-        top_per_key(skewed, ["key"], "id", 1_000_000)
+
+
+def test_more_rows_per_key_than_spark_limits_early(spark):
+    rows = spark.range(30_000).selectExpr("id", "int(id < 10) AS key")
+    assert tuples_of(top_per_key(rows, ["key"], "id DESC", 1001), "key", "place", "id") == [
+        *((0, place, 30_000 - place) for place in range(1, 1002)),
+        *((1, place, 10 - place) for place in range(1, 11)),
+    ]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -72,3 +72,9 @@ def test_a_far_position_is_found_by_numbering(spark, monkeypatch):
 
     assert tuples_of(selection.rows_by_position(rows, 998, 5)) == [(1996,), (1998,)]
     assert selection.rows_by_position(rows, 1000).isEmpty()
+
+
+def test_negative_positions_do_not_exist(spark):
+    rows = spark.range(5).toDF("row_id")
+    assert selection.select_rows(rows, [], position=-1, head=-2).isEmpty()
+    assert tuples_of(selection.rows_by_position(rows, -1, 2)) == [(0,)]
