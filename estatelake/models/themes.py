@@ -1,5 +1,7 @@
 """Themes of listings: k-means over their text vectors, each scaled to length 1."""
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -16,22 +18,26 @@ from estatelake.scaling.small_tables import local_table
 
 CENTRES = "theme int, centre array<double>"
 CLUSTERS_PER_THEME = 3
-ITERATIONS = 5
 
 
-def learn_themes(vectors: DataFrame, themes: int = 8, seed: int = 0) -> DataFrame:
+def learn_themes(
+    vectors: DataFrame, themes: int = 8, seed: int = 0, tolerance: float = 0.001
+) -> DataFrame:
     """`(theme, centre)`; fewer than `themes` rows only if there are fewer distinct vectors.
 
     A single k-means run often leaves two themes in one cluster. So more clusters than themes are
-    learned, and then merged.
+    learned, merged, and refined again. Each run goes on until a step lowers the squared distances
+    by less than the share `tolerance`. `vectors` is read at every step, so pass a stored table.
     """
-    usable = vectors.where(HAS_DIRECTION).select(array_to_vector("vector").alias("raw"))
-    scaled = Normalizer(inputCol="raw", outputCol="features").transform(usable)
+    usable = vectors.where(HAS_DIRECTION).select("vector")
+    normalizer = Normalizer(inputCol="raw", outputCol="features")
+    scaled = normalizer.transform(usable.select(array_to_vector("vector").alias("raw")))
     centres = []
     with cached(scaled.select("features")) as points:
         if points.count():
-            model = KMeans(k=themes * CLUSTERS_PER_THEME, maxIter=ITERATIONS, seed=seed).fit(points)
-            centres = _merge_clusters(model.clusterCenters(), model.summary.clusterSizes, themes)
+            seeds = KMeans(k=themes * CLUSTERS_PER_THEME, maxIter=1, seed=seed).fit(points)
+            merged = _merge_clusters(*_refine(usable, seeds.clusterCenters(), tolerance), themes)
+            centres, _ = _refine(usable, merged, tolerance)
     records = [{"theme": theme, "centre": centre.tolist()} for theme, centre in enumerate(centres)]
     return local_table(vectors.sparkSession, records, CENTRES)
 
@@ -44,7 +50,7 @@ def assign_themes(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     @F.arrow_udf("theme int, squared_distance double")
     def nearest_theme(batch: pa.Array) -> pa.Array:
         rows = unit_rows(to_matrix(batch))
-        nearest = (np.square(points).sum(axis=1) - 2 * rows @ points.T).argmin(axis=1)
+        nearest = _nearest_centres(rows, points)
         gaps = np.square(rows - points[nearest]).sum(axis=1)
         return pa.StructArray.from_arrays([numbers[nearest], gaps], ["theme", "squared_distance"])
 
@@ -52,7 +58,46 @@ def assign_themes(vectors: DataFrame, centres: DataFrame) -> DataFrame:
     return assigned.selectExpr("* EXCEPT (vector)", "vector.*")
 
 
-def _merge_clusters(centres: list[np.ndarray], sizes: list[int], count: int) -> list[np.ndarray]:
+def _nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (np.square(centres).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
+
+
+def _refine(
+    vectors: DataFrame, centres: list[np.ndarray], tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's steps from given centres, which MLlib does not offer: the centres and their sizes."""
+    cost = np.inf
+    while True:
+        sums = (
+            vectors.mapInArrow(partial(_sum_members, np.array(centres)), "cell long, part double")
+            .groupBy("cell")
+            .agg(F.expr("sum(part) AS total"))
+            .toArrow()
+            .sort_by("cell")["total"]
+            .to_numpy()
+            .reshape(len(centres), -1)
+        )
+        sums = sums[sums[:, -1] > 0]
+        centres, sizes = sums[:, :-1] / sums[:, -1:], sums[:, -1]
+        # The vectors have length 1, so their squared distances follow from their means.
+        cost, before = max(sizes @ (1 - np.square(centres).sum(axis=1)), 0), cost
+        if cost >= (1 - tolerance) * before:
+            return centres, sizes
+
+
+def _sum_members(
+    centres: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per centre, the sum of the unit vectors nearest to it and then their number, cell by cell."""
+    sums = np.zeros((len(centres), centres.shape[1] + 1))
+    for batch in batches:
+        rows = unit_rows(to_matrix(batch["vector"]))
+        is_member = _nearest_centres(rows, centres) == np.arange(len(centres))[:, None]
+        sums += is_member @ np.pad(rows, ((0, 0), (0, 1)), constant_values=1)
+    yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
+
+
+def _merge_clusters(centres: np.ndarray, sizes: np.ndarray, count: int) -> list[np.ndarray]:
     """Merge the two clusters whose union adds least squared distance (Ward), down to `count`."""
     clusters = [(size, centre) for size, centre in zip(sizes, centres) if size]
 
