@@ -3,7 +3,7 @@
 Equal texts are settled by a fingerprint. The others are bucketed by MinHash bands (Broder,
 1997) and compared first with their bucket's earliest text, which settles a crowd of near
 copies in linear time. Only the texts still unsettled search the rest of their buckets, in bounded
-tiles that return one row per text.
+tiles that return one row per text, and only where their rarest shingles allow a match.
 """
 
 import math
@@ -128,10 +128,12 @@ def _like_a_follower(
     followers: DataFrame, settled: DataFrame, shingles: DataFrame, threshold: float, tile_size: int
 ) -> DataFrame:
     """The followers not yet `settled` that are similar enough to an earlier one in a bucket."""
-    crowded = followers.where("bucket_size > 2").select("row_id", "bucket")
-    unsettled = crowded.join(settled, "row_id", "left_anti")
     sides = assign_tiles(
-        unsettled, crowded, "bucket", probe_id="row_id", member_id="row_id", size=tile_size
+        *_possible_meetings(followers, settled, shingles, threshold),
+        "bucket",
+        probe_id="row_id",
+        member_id="row_id",
+        size=tile_size,
     )
     probes, members = (
         side.join(shingles, "row_id").selectExpr(TILE, f"struct(row_id, shingles) AS {name}")
@@ -148,6 +150,43 @@ def _like_a_follower(
     return _most_similar(found, threshold)
 
 
+def _possible_meetings(
+    followers: DataFrame, settled: DataFrame, shingles: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The unsettled followers and those they have to be compared with, by a common `bucket`.
+
+    With shingles ordered by rarity, two similar texts share one that is among the very first of
+    the shorter text and among the first of the other (Xiao et al., 2008). Texts with no such
+    shingle are left out, and two that have none among their very first need not meet. So a crowd
+    that is alike only in a common template costs no comparisons.
+    """
+    crowded = followers.where("bucket_size > 2").select("row_id", "bucket")
+    held = shingles.join(crowded, "row_id", "left_semi").selectExpr(
+        "row_id", "size(shingles) AS size", "explode(shingles) AS shingle"
+    )
+    held = scratch_table(held, "held-shingles")
+    skipped = "row_number() OVER (PARTITION BY row_id ORDER BY count, shingle) - 1"
+    prefixes = scratch_table(
+        salted_join(held, held.groupBy("shingle").count(), ["shingle"], "inner")
+        .selectExpr("row_id", "shingle", "count", f"1 - ({skipped}) / size + 1e-9 AS share_left")
+        .where(f"share_left >= {threshold}D AND count > 1")
+        .selectExpr("row_id", "shingle", f"share_left >= {2 * threshold / (1 + threshold)}D leads"),
+        "rare-shingles",
+    )
+    shared = prefixes.groupBy("shingle").agg(F.expr("count(*) > 1 AND bool_or(leads) AS links"))
+    linked = (
+        salted_join(prefixes, shared.where("links"), ["shingle"], "left_semi")
+        .groupBy("row_id")
+        .agg(F.expr("bool_or(leads) AS leads"))
+    )
+    members = checkpoint(crowded.join(linked, "row_id"))
+    probes = members.join(settled, "row_id", "left_anti").withColumn(
+        "leads", F.expr("explode(if(leads, array(true, false), array(true)))")
+    )
+    bucket = "struct(bucket, leads) AS bucket"
+    return probes.selectExpr("row_id", bucket), members.selectExpr("row_id", bucket)
+
+
 def _search_tile(probes: pa.StructArray, members: pa.StructArray) -> pa.StructArray:
     """For each probe, its most similar earlier member; the similarity is 0 if it has none."""
     ids, other_ids = (side.field("row_id").to_numpy() for side in (probes, members))

@@ -2,6 +2,7 @@
 
 import random
 
+from estatelake.operators import reposts
 from estatelake.operators.reposts import near_duplicate_descriptions
 from estatelake.plans import linking
 from tests.support import frame, table_rows, tuples_of
@@ -42,3 +43,19 @@ def test_a_crowd_of_drifting_copies(spark):
         frame(spark, "row_id long, text string", texts), tile_size=5
     )
     assert_reposts_found(tuples_of(found), texts)
+
+
+def test_a_crowd_that_shares_only_a_template_is_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, assign_tiles = [], reposts.assign_tiles
+
+    def counting(probes, members, key, **options):
+        compared.append(probes.select(key).join(members.select(key), key).count())
+        return assign_tiles(probes, members, key, **options)
+
+    monkeypatch.setattr(reposts, "assign_tiles", counting)
+    template = " ".join(f"w{n}" for n in range(40))
+    texts = [f"{template} " + " ".join(f"own{n}-{i}" for i in range(5)) for n in range(400)]
+    texts = list(enumerate([*texts, texts[300] + " again"]))
+    found = near_duplicate_descriptions(frame(spark, "row_id long, text string", texts))
+    assert_reposts_found(tuples_of(found), texts)
+    assert compared and sum(compared) < len(texts)
