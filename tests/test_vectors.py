@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from estatelake.functions.text import spell_out, tokens
 from estatelake.jobs.texts import cluster_descriptions, listing_vectors
 from estatelake.models.themes import assign_themes, learn_themes
+from estatelake.operators import nearest
 from estatelake.operators.embedding import MAX_BROADCAST_BYTES, Embedding
-from estatelake.operators.nearest import nearest_vectors, similar_listings
+from estatelake.operators.nearest import CellSearch, nearest_vectors, similar_listings
 from estatelake.plans import search
 from estatelake.plans.inputs import ready_made_vectors
 from estatelake.plans.search_sql import TEXT_VECTORS
@@ -134,11 +135,29 @@ def test_every_row_gets_its_neighbours_among_copies_and_among_few(spark, copies,
     points = np.random.default_rng(7).normal(size=(others + 1, 8)).repeat(
         [copies] + [1] * others, 0
     )
-    found = similar_listings(frame(spark, VECTORS, enumerate(points.tolist())), tile_size=50)
+    rows = frame(spark, VECTORS, enumerate(points.tolist()))
+    found = similar_listings(rows, search=CellSearch(cell_rows=4, tile_size=50))
     directions = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
     assert recall_of(tuples_of(found), directions, k) >= 0.8
 
 
+def test_the_work_per_row_stays_level_when_centres_need_cells_of_their_own(spark, monkeypatch):
+    compared, search_cells = [], nearest._search_cells
+
+    def counting(probes, members, *options):
+        compared.append(probes.select("cell").join(members.select("cell"), "cell").count())
+        return search_cells(probes, members, *options)
+
+    monkeypatch.setattr(nearest, "_search_cells", counting)
+    points = np.random.default_rng(8).normal(size=(4000, 3))
+    settings = CellSearch(cell_rows=16, centre_steps=0, broadcast_centres=20, calibration_rows=50)
+    found = similar_listings(frame(spark, VECTORS, enumerate(points.tolist())), search=settings)
+
+    directions = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
+    assert recall_of(tuples_of(found), directions, k=5) >= 0.8
+    assert len(compared) >= 3 and sum(compared) < len(points) * 20 * settings.cell_rows
+
+
 def test_listings_get_their_nearest_saved_theme(spark, data_dir, tmp_path):
     listings, embedding = scan_table(spark, data_dir, "board_listings"), ready_made_vectors(
         spark, data_dir
@@ -152,6 +171,8 @@ def test_listings_get_their_nearest_saved_theme(spark, data_dir, tmp_path):
     assert len(centres) == 8 and list(ids) == sorted(directions)
     assert list(themes) == gaps.argmin(axis=1).tolist()
     assert distances == pytest.approx(gaps.min(axis=1))
+    means = np.array([points[np.array(themes) == theme].mean(axis=0) for theme in range(8)])
+    assert sum(distances) <= 1.002 * np.square(points - means[list(themes)]).sum()
     assert sum(distances) <= 0.65 * np.square(points - points.mean(axis=0)).sum()
 
 
