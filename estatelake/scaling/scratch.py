@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatelake.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A property of the thread, which threads that it starts through Spark inherit.
+SUBFOLDER_PROPERTY = "estatelake.scratch.subfolder"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -29,7 +33,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    subfolder = spark.sparkContext.getLocalProperty(SUBFOLDER_PROPERTY) or ""
+    return f"{shared_folder(spark)}/{subfolder}{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put a block's scratch tables in a new folder, and remove that folder when the block ends.
+
+    For jobs that repeat a block endlessly and keep nothing from it but what they store elsewhere.
+    """
+    context, name = spark.sparkContext, f"passing-{uuid.uuid4().hex}"
+    outer = context.getLocalProperty(SUBFOLDER_PROPERTY)
+    with Folder(spark, shared_folder(spark)).temporary_subfolder(name):
+        context.setLocalProperty(SUBFOLDER_PROPERTY, f"{name}/")
+        try:
+            yield
+        finally:
+            context.setLocalProperty(SUBFOLDER_PROPERTY, outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

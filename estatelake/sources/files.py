@@ -1,10 +1,13 @@
 """The few folder operations that the stores need, on any file system Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that may not exist yet. Nothing here deletes anything."""
+    """A folder that may not exist yet. Nothing here deletes what it has not just made."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -21,10 +24,26 @@ class Folder:
         """Make the folder, with its parents, unless it exists."""
         self._file_system.mkdirs(self._root)
 
+    @contextmanager
+    def temporary_subfolder(self, name: str) -> Iterator[None]:
+        """Make the new folder `name` inside this one for the length of a block."""
+        made = self._to_path(self._root, name)
+        if self._file_system.exists(made):
+            raise FileExistsError(f"{self.path}/{name} is not new")
+        self._file_system.mkdirs(made)
+        try:
+            yield
+        finally:
+            self._file_system.delete(made, True)
+
     def mark(self, name: str) -> None:
         """Leave an empty file called `name` in the folder, unless there is one."""
         self._file_system.createNewFile(self._to_path(self._root, name))
 
+    def qualified(self) -> str:
+        """The folder's absolute path, with its scheme."""
+        return self._file_system.makeQualified(self._root).toString()
+
     def uri(self) -> str:
         """The folder's absolute URI, with the scheme that Arrow knows its file system by."""
         uri = self._file_system.makeQualified(self._root).toUri().toASCIIString()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from estatelake.scaling.scratch import passing_scratch
 from estatelake.sources.batches import BatchTable
 from estatelake.sources.files import Folder
 from estatelake.sources.schemas import INPUT_TABLES
@@ -57,6 +58,10 @@ class StreamJob(ABC):
     def stored_batches(self) -> list[int]:
         """The numbers of the micro-batches stored so far."""
 
+    def _store_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with passing_scratch(self.spark):
+            self.store(batch, number)
+
     def _start(self, inbox: str, max_files: int | None, **trigger) -> StreamingQuery:
         checkpoint = Folder(self.spark, f"{self.path}/checkpoint")
         if self.stored_batches() and not checkpoint.exists():
@@ -72,7 +77,7 @@ class StreamJob(ABC):
             self.prepare(reader.parquet(inbox, recursiveFileLookup=True))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint.path)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
             .start()
         )

@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatelake.scaling import components, quantiles
+from estatelake.scaling.concurrency import run_together
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.ordered import SLICE, OrderedGroups
 from estatelake.scaling.picks import first_per_key, top_per_key
-from estatelake.scaling.scratch import checkpoint, shared_folder
+from estatelake.scaling.scratch import checkpoint, passing_scratch, scratch_table, shared_folder
 from estatelake.scaling.small_tables import SMALL_TABLE_ROWS, settle
 from estatelake.scaling.tiles import assign_tiles
+from estatelake.sources.files import Folder
 from tests.support import frame, plan_of, tuples_of
 
 
@@ -39,6 +41,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session_with("yarn", None))
 
 
+def test_passing_scratch_tables_go_with_their_block_and_others_stay(spark):
+    def written():
+        return scratch_table(spark.range(1), "numbers").inputFiles()[0]
+
+    before = written()
+    with passing_scratch(spark):
+        inside = [written(), *run_together(spark, [written])]
+    files = [before, *inside, written()]
+    assert [Folder(spark, name).exists() for name in files] == [True, False, False, True]
+
+
 def test_a_summary_is_kept_in_the_plan_only_while_it_is_small(spark):
     large = settle(spark.range(SMALL_TABLE_ROWS + 1))
 
