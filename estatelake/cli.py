@@ -5,18 +5,25 @@ import ast
 import inspect
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.jobs import features, ingest, pricing, registry
+from estatelake.jobs.board import BoardStore
 from estatelake.jobs.current_listings import CurrentListings
+from estatelake.jobs.lookups import LookupQueues, load_lookups, refresh_listings, save_lookups
+from estatelake.models.word_vectors import Training
 from estatelake.operators.cards import clean_cards
 from estatelake.operators.features import Lookups
 from estatelake.plans.catalog import named_queries
-from estatelake.plans.inputs import known_history, lookups
+from estatelake.plans.inputs import earlier_history, known_history, lookups
+from estatelake.scaling.small_tables import local_table
 from estatelake.session import build_session
+from estatelake.sources.history import History
 from estatelake.sources.pages import land_raw_pages, page_store, scan_raw_pages
-from estatelake.sources.tables import scan_table, scan_tables
+from estatelake.sources.tables import INGESTED_SETTING, scan_table, scan_tables
 from estatelake.streaming.cards import HourlyActivity, ListingSpells, PriceTracker, RequestAlerts
 from estatelake.streaming.ingest import IngestStream
 from estatelake.streaming.job import POLL_SECONDS, StreamJob
@@ -24,9 +31,18 @@ from estatelake.streaming.job import POLL_SECONDS, StreamJob
 CARD_STREAMS = {"prices": PriceTracker, "activity": HourlyActivity, "spells": ListingSpells}
 MODEL_JOBS = {
     "update": pricing.update_price_model,
+    "retrain": pricing.retrain_price_model,
     "tune": pricing.tune_price_model,
     "backtest": pricing.backtest_price_model,
 }
+COMMON_OPTIONS = {
+    "master": {"help": "the Spark master, unless spark-submit gives it"},
+    "data": {"default": ".", "help": "the folder of input tables"},
+    "path": {"required": True, "help": "where the job keeps its tables"},
+    "lookups": {"help": "saved answers to use, not the raw tables"},
+    "ingested": {"help": "an ingestion's path, whose listings then count as history"},
+    "output": {"help": "a new folder to write the result to as Parquet"},
+}
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -38,11 +54,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
         if name not in parameters:
             raise SystemExit(f"{args.name} has no parameter {name}")
         options[name] = text if parameters[name].annotation is str else ast.literal_eval(text)
-    result = function(spark, args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _emit(function(spark, args.data, **options), args)
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
@@ -55,13 +67,26 @@ def land(spark: SparkSession, args: Namespace) -> None:
 
 
 def prepare_lookups(spark: SparkSession, args: Namespace) -> None:
-    """Store the geocoder's and the registry's answers in the form that --lookups reads."""
-    features.save_lookups(lookups(spark, args.data), args.path)
+    """Add the geocoder's and the registry's answers to those that --lookups reads."""
+    save_lookups(lookups(spark, args.data), args.path)
+
+
+def queue_lookups(spark: SparkSession, args: Namespace) -> None:
+    """Queue the lookups that ingested listings lack, and list all that are still unanswered."""
+    queues, saved = LookupQueues(spark, args.lookups), load_lookups(spark, args.lookups)
+    queues.add_missing(History(spark, args.path), saved)
+    _emit(queues.pending(saved), args)
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Fill in the place and building features whose answers have been saved since ingestion."""
+    count = refresh_listings(History(spark, args.path), load_lookups(spark, args.lookups))
+    print(f"Refreshed {count} listings")
 
 
 def featurize(spark: SparkSession, args: Namespace) -> None:
     """Append the new listings of all waiting pages to history."""
-    earlier = known_history(spark, args.data)
+    earlier = earlier_history(spark, args.data)
     ingestion = ingest.Ingestion(spark, args.path, _lookups(spark, args), earlier)
     appended = ingest.featurize_new_listings(page_store(spark, args.pages), ingestion)
     print(f"Appended {appended.count()} listings")
@@ -87,7 +112,7 @@ def merge_snapshots(spark: SparkSession, args: Namespace) -> None:
     table = CurrentListings(spark, args.path)
     if args.with_history:
         table.merge_history(scan_table(spark, args.data, "listing_history"))
-    table.merge_daily_snapshots(clean_cards(scan_table(spark, args.data, "raw_cards")))
+    table.merge_daily_snapshots(clean_cards(scan_table(spark, args.data, "raw_cards")), args.date)
 
 
 def export_registry(spark: SparkSession, args: Namespace) -> None:
@@ -102,7 +127,7 @@ def registry_details(spark: SparkSession, args: Namespace) -> None:
 
 
 def price_model(spark: SparkSession, args: Namespace) -> None:
-    """Update, tune or backtest the price model, or score new adverts with the saved one."""
+    """Update, retrain, tune or backtest the price model, or score adverts with the served one."""
     inputs = (scan_table(spark, args.data, "listing_history"), _lookups(spark, args), args.path)
     if args.action == "score":
         listings = clean_cards(scan_table(spark, args.data, "raw_cards"))
@@ -111,6 +136,25 @@ def price_model(spark: SparkSession, args: Namespace) -> None:
         MODEL_JOBS[args.action](*inputs).show(truncate=60)
 
 
+def store_board(spark: SparkSession, args: Namespace) -> None:
+    """Learn word vectors from the board's listings, and store both for searching."""
+    ready_made = scan_table(spark, args.data, "word_vectors") if args.ready_made else None
+    listings = scan_table(spark, args.data, "board_listings")
+    BoardStore(spark, args.path).create(listings, ready_made, Training(passes=args.passes))
+
+
+def ingest_board(spark: SparkSession, args: Namespace) -> None:
+    """Add the board's new or repriced cards to its stored listings."""
+    BoardStore(spark, args.path).ingest(scan_table(spark, args.data, "board_cards"))
+
+
+def search_board(spark: SparkSession, args: Namespace) -> None:
+    """Answer free-text wishes from the board's stored listings."""
+    records = [{"request_id": n, "request_text": wish} for n, wish in enumerate(args.wish, start=1)]
+    wishes = local_table(spark, records, "request_id bigint, request_text string")
+    _emit(BoardStore(spark, args.path).search(wishes, args.k).orderBy("request_id", "place"), args)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse `argv` and run the command that it names."""
     args = _parser().parse_args(argv)
@@ -118,21 +162,34 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, function in named_queries().items():
             print(f"{name:32}{function.__doc__.splitlines()[0]}")
     else:
-        args.run(build_session(args.master), args)
+        spark = build_session(args.master)
+        if getattr(args, "ingested", None):
+            spark.conf.set(INGESTED_SETTING, args.ingested)
+        args.run(spark, args)
+
+
+def _emit(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
 
 
 def _lookups(spark: SparkSession, args: Namespace) -> Lookups:
-    return features.load_lookups(spark, args.lookups) if args.lookups else lookups(spark, args.data)
+    return load_lookups(spark, args.lookups) if args.lookups else lookups(spark, args.data)
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if args.job in CARD_STREAMS:
         return CARD_STREAMS[args.job](spark, args.path)
-    history = known_history(spark, args.data)
     if args.job == "alerts":
         requests = scan_table(spark, args.data, "buyer_requests")
-        return RequestAlerts(spark, args.path, requests, history)
-    ingestion = ingest.Ingestion(spark, args.path, _lookups(spark, args).stored(), history)
+        return RequestAlerts(spark, args.path, requests, known_history(spark, args.data))
+    if args.lookups:
+        answers = partial(load_lookups, spark, args.lookups)
+    else:
+        answers = lookups(spark, args.data).stored()
+    ingestion = ingest.Ingestion(spark, args.path, answers, earlier_history(spark, args.data))
     return IngestStream(ingestion, args.retire_pages)
 
 
@@ -141,31 +198,26 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def add(run: Callable, stores: bool = True, enriches: bool = False) -> argparse.ArgumentParser:
+    def add(run: Callable, *options: str) -> argparse.ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--master", help="the Spark master, unless spark-submit gives it")
-        command.add_argument("--data", default=".", help="the folder of input tables")
-        if stores:
-            command.add_argument("--path", required=True, help="where the job keeps its output")
-        if enriches:
-            command.add_argument("--lookups", help="prepared lookups to use, not the raw tables")
+        for option in ("master", "data", *options):
+            command.add_argument(f"--{option}", **COMMON_OPTIONS[option])
         return command
 
-    command = add(query, stores=False)
+    command = add(query, "ingested", "output")
     command.add_argument("name", choices=named_queries(), metavar="NAME")
     command.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    command.add_argument("--output", help="a new folder to write the result to as Parquet")
 
-    command = add(land)
+    command = add(land, "path")
     command.add_argument("--segment", help="land only this segment")
     command.add_argument("--html-folder", help="read saved HTML files, not the download log")
 
-    command = add(featurize, enriches=True)
+    command = add(featurize, "path", "lookups")
     command.add_argument("--pages", required=True, help="the page store")
 
-    command = add(stream, enriches=True)
+    command = add(stream, "path", "lookups", "ingested")
     command.add_argument("job", choices=["ingest", "alerts", *CARD_STREAMS])
     command.add_argument("--inbox", required=True, help="the folder that Parquet files arrive in")
     command.add_argument("--drain", action="store_true", help="stop after what has arrived")
@@ -173,13 +225,27 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--max-files", type=int, help="the most files to read in one batch")
     command.add_argument("--retire-pages", action="store_true", help="record pages as done")
 
-    command = add(merge_snapshots)
+    command = add(merge_snapshots, "path", "ingested")
     command.add_argument("--with-history", action="store_true", help="merge the history in first")
+    command.add_argument(
+        "--date", action="append", type=date.fromisoformat, help="merge only these snapshots"
+    )
 
-    command = add(price_model, enriches=True)
+    command = add(price_model, "path", "lookups", "ingested")
     command.add_argument("action", choices=[*MODEL_JOBS, "score"])
 
-    add(backfill, enriches=True)
-    for run in (prepare_lookups, export_registry, registry_details):
-        add(run)
+    for command in (add(queue_lookups, "path", "output"), add(refresh, "path")):
+        command.add_argument("--lookups", required=True, help="the saved answers and their queues")
+
+    command = add(store_board, "path")
+    command.add_argument("--ready-made", action="store_true", help="use the table word_vectors")
+    command.add_argument("--passes", type=int, default=Training.passes)
+
+    command = add(search_board, "path", "output")
+    command.add_argument("wish", nargs="+")
+    command.add_argument("-k", type=int, default=10, help="how many listings to find per wish")
+
+    add(backfill, "path", "lookups", "ingested")
+    for run in (prepare_lookups, ingest_board, export_registry, registry_details):
+        add(run, "path")
     return parser

@@ -1,9 +1,12 @@
 """A stored table with the current state of every advert."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.sources.batches import KeyedTable
+from estatelake.sources.keyed import DEFAULT_BUCKETS, KeyedTable, hashed
 
 STATE = (
     "url string, price double, title string, first_seen double, last_seen double,"
@@ -19,8 +22,8 @@ class CurrentListings:
     and until it is complete readers see the state before it.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, STATE, ["url"])
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        self._table = KeyedTable(spark, path, STATE, ["url"], hashed(["url"], buckets))
 
     def merge_history(self, history: DataFrame) -> None:
         """Merge rows of the listing history, as when the table is first filled."""
@@ -30,9 +33,10 @@ class CurrentListings:
         """Merge cleaned cards. At equal times a card beats a history row."""
         self._merge(listings, "true AS from_card", "card_id AS source_id")
 
-    def merge_daily_snapshots(self, listings: DataFrame) -> None:
-        """Merge cleaned cards one `update_date` after another."""
-        for (day,) in sorted(listings.select("update_date").distinct().collect()):
+    def merge_daily_snapshots(self, listings: DataFrame, days: Sequence[date] = ()) -> None:
+        """Merge cleaned cards one `update_date` after another: those of `days`, or else all."""
+        days = days or [day for (day,) in listings.select("update_date").distinct().collect()]
+        for day in sorted(days):
             self.merge_snapshot(listings.where(f"update_date = '{day}'"))
 
     def read(self) -> DataFrame:
@@ -52,4 +56,4 @@ class CurrentListings:
             )
             .selectExpr("url", "first_seen", "latest.*")
         )
-        self._table.upsert(len(self._table.batches()), merged)
+        self._table.upsert_next(merged)

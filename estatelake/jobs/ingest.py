@@ -4,6 +4,8 @@ Every step of a run stores one batch under the run's number, and skips itself if
 exists. A run that is stopped anywhere is therefore completed, not repeated, by the next one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,56 +13,50 @@ from estatelake.functions.dates import utc_date
 from estatelake.operators.cards import card_fields, card_locations, check_cards, explode_cards
 from estatelake.operators.features import Lookups, featurize_listings
 from estatelake.operators.unions import union_batches
-from estatelake.operators.versions import VERSION, new_listings, unseen
+from estatelake.operators.versions import VERSION
 from estatelake.scaling.concurrency import run_together
+from estatelake.scaling.joins import salted_join
 from estatelake.scaling.ordered import OrderedGroups
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import cached, checkpoint
-from estatelake.scaling.small_tables import empty_table
 from estatelake.sources.batches import BATCH, BatchTable
 from estatelake.sources.files import Folder
+from estatelake.sources.history import History
+from estatelake.sources.key_sets import KeySet, keys_of
 from estatelake.sources.schemas import CARD_FIELDS
 
 CHECKED_CARDS = (
     f"page_key string, segment string, fetched_at timestamp, card_pos int, {CARD_FIELDS},"
     " error string"
 )
-FEATURIZED_LISTINGS = """
-    page_key string, card_pos int, datetime double, price double, publish_delta string,
-    url string, id string, text string,
-    city string, okrug string, metro string, district string, street string, house string,
-    metro_branch string, metro_name string, metro_dist string, img_list array<string>,
-    title string, rooms string, m2 double, floor double, max_floor double, is_max_floor boolean,
-    postcode array<string>, lat double, long double, dist_to_center double,
-    is_lot boolean, is_jk boolean, wc_type string, has_park boolean,
-    advanced_home_info map<string, string>, rubm2 double
-"""
 RETIRED_PAGES = "page_key string, segment string, fetched_at timestamp"
 
 
 class Ingestion:
     """The tables that ingestion keeps under `path`, with one batch per run in each.
 
-    `cards` holds every card found, `quarantine` the rejected ones, `history` the featurized new
-    listings, and `retired` the pages that are done with and may be removed from their store.
-    Versions in `earlier_history` count as known, like those in `history`.
+    `cards` holds every card found, `quarantine` the rejected ones, `versions` the url and price
+    pairs first seen, `history` the featurized new listings, and `retired` the pages that are done
+    with and may be removed from their store. Versions in `earlier_history` count as known; it is
+    read by the first run only. If `lookups` is a function, each run calls it for the newest ones.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        lookups: Lookups,
+        lookups: Lookups | Callable[[], Lookups],
         earlier_history: DataFrame | None = None,
     ):
-        self.spark, self.path, self.lookups = spark, path, lookups
+        self.spark, self.path = spark, path
+        self._lookups = lookups if callable(lookups) else lambda: lookups
+        self.whole_history = History(spark, path, earlier_history)
         self.cards = BatchTable(spark, f"{path}/cards", CHECKED_CARDS)
         self.quarantine = BatchTable(spark, f"{path}/quarantine", CHECKED_CARDS)
-        self.history = BatchTable(spark, f"{path}/history", FEATURIZED_LISTINGS)
+        self.versions = BatchTable(spark, f"{path}/versions", "url string, price double")
+        self.history = self.whole_history.batches
         self.retired = BatchTable(spark, f"{path}/retired", RETIRED_PAGES)
-        if earlier_history is None:
-            earlier_history = empty_table(spark, FEATURIZED_LISTINGS)
-        self._earlier_versions = earlier_history.select(*VERSION)
+        self._known = KeySet(spark, f"{path}/known")
 
     def begin_run(self, proposed: int) -> int:
         """The number of the run to do now: an unfinished one, or else `proposed`, now recorded."""
@@ -93,16 +89,15 @@ class Ingestion:
 
     def first_appearances(self) -> DataFrame:
         """For each version that ingestion has added to the earlier history, its first row."""
-        appended = self.history.read()
-        firsts = first_per_key(appended, VERSION, f"{BATCH}, page_key, card_pos")
-        return firsts.join(unseen(appended, self._earlier_versions, VERSION), VERSION, "left_semi")
+        firsts = first_per_key(self.history.read(), VERSION, "row_id")
+        return firsts.join(self.versions.read(), VERSION, "left_semi")
 
     def run_report(self) -> DataFrame:
         """Per finished run: what it read, rejected and appended, and the new size of history."""
         counted = [
             self.retired.read().select(BATCH, utc_date("fetched_at").alias("fetch_date")),
             self.cards.read().select(BATCH, "card_pos", "error"),
-            self.first_appearances().selectExpr(BATCH, "true AS is_new"),
+            self.versions.read().selectExpr(BATCH, "true AS is_new"),
             self.history.read().selectExpr(BATCH, "true AS is_appended"),
         ]
         per_run = (
@@ -123,16 +118,22 @@ class Ingestion:
         )
         return totals.to_frame().selectExpr(
             f"* EXCEPT ({BATCH}, added)",
-            f"{self._earlier_versions.count()}L + added AS history_rows",
+            f"{self.whole_history.earlier.count()}L + added AS history_rows",
         )
 
     def _append_new(self, run: int, accepted: DataFrame) -> None:
         if run in self.history.batches():
             return
         listings = card_locations(card_fields(accepted, seen_at="fetched_at"))
-        known = self._earlier_versions.union(self.history.read().select(*VERSION))
-        with cached(new_listings(listings.drop("segment", "fetched_at", "error"), known)) as fresh:
-            self.history.commit(run, featurize_listings(fresh, self.lookups).drop("home_url"))
+        self._known.start_with(keys_of(self.whole_history.earlier, VERSION))
+        self._known.follow("versions", self.versions, VERSION)
+        self.versions.commit(run, self._known.missing(listings, VERSION))
+
+        changed = self.versions.read_batch(run).select("url").distinct()
+        kept = salted_join(listings, changed, ["url"], "left_semi")
+        with cached(kept.drop("segment", "fetched_at", "error")) as fresh:
+            featurized = featurize_listings(fresh, self._lookups())
+            self.whole_history.append(run, featurized.drop("home_url"))
 
 
 def featurize_new_listings(

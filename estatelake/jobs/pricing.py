@@ -1,7 +1,8 @@
 """Training, checking and applying the price model.
 
-Under its path a job keeps the `model`, the `predictions` it was evaluated on, and the `errors`.
-A job that finds no flat with a price and an area returns no rows and stores nothing.
+Under its path a job keeps every version of the `model`, which of them is `served`, the
+`predictions` it was evaluated on, and the `errors`. A job that has no flat with a price and an
+area to learn from returns no rows and stores nothing.
 """
 
 from collections.abc import Sequence
@@ -9,59 +10,82 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.models.price import (
-    DEFAULT_SETTINGS,
+    DEFAULT_LOSS,
     DEFAULT_TRIALS,
     PriceModel,
-    Settings,
-    TrainingSet,
     backtest,
     cross_validate,
+    fit_model,
     median_errors,
     predict,
     price_examples,
 )
+from estatelake.models.robust_regression import Loss
 from estatelake.operators.features import Lookups
 from estatelake.operators.versions import current_listings, earliest_listings, unseen
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import scratch_table
 from estatelake.scaling.small_tables import empty_table, local_table
-from estatelake.sources.batches import replace_table, scan_replaced_table
+from estatelake.sources.batches import BatchTable, replace_table
 
 IS_HELD_OUT = "pmod(row_id, 5) = 0"
+# Versions are compared on adverts chosen by url, which stay held out when their row changes.
+IS_ALWAYS_HELD_OUT = "left(md5(url), 1) IN ('0', '1', '2')"
 PREDICTION = ("url", "price", "predicted_price", "baseline_price")
 HELD_OUT_PRICES = "url string, price double, predicted_price double, baseline_price double"
+COMPARED_PRICES = (
+    "row_id bigint, url string, price double, old_prediction double, new_prediction double,"
+    " train_rows bigint, served_version int"
+)
 SCORES = "url string, card_id bigint, price double, predicted_price double, is_anomaly boolean"
 TRIAL_RESULTS = "trial int, settings string, examples bigint, cv_error double, chosen boolean"
 
 
-def save_model(spark: SparkSession, model: PriceModel, path: str) -> None:
-    """Store `model` as the newest one under `path`."""
-    replace_table(model.to_table(spark).coalesce(1), f"{path}/model")
+class ModelStore:
+    """The versions of the model under `path`, numbered from 1, and the one that is served."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._versions = BatchTable(spark, f"{path}/model", "term string, weight double")
+        self._choices = BatchTable(spark, f"{path}/served", "version int")
+
+    def save(self, model: PriceModel, serve: bool = True) -> int:
+        """Store `model` as the next version, and return that."""
+        version = self._versions.append(model.to_table(self._spark).coalesce(1)) + 1
+        if serve:
+            self.serve(version)
+        return version
+
+    def load(self, version: int) -> PriceModel:
+        """A stored version."""
+        return PriceModel.from_table(self._versions.read_batch(version - 1))
 
+    def serve(self, version: int) -> None:
+        """Make later scoring use `version`."""
+        self._choices.append(local_table(self._spark, [{"version": version}], "version int"))
 
-def load_model(spark: SparkSession, path: str) -> PriceModel:
-    """The newest model stored under `path`."""
-    return PriceModel.from_table(scan_replaced_table(spark, f"{path}/model"))
+    def served_version(self) -> int | None:
+        """The version that scoring uses, if there is one."""
+        choice = self._choices.read(self._choices.batches()[-1:]).first()
+        return choice.version if choice else None
 
 
 def train_price_model(
-    history: DataFrame, lookups: Lookups, path: str, settings: Settings = DEFAULT_SETTINGS
-) -> None:
-    """Fit a model to all current adverts and save it."""
-    examples = _stored_examples(current_listings(history), lookups)
-    if not examples.isEmpty():
-        save_model(history.sparkSession, TrainingSet.of(examples).fit(settings), path)
+    history: DataFrame, lookups: Lookups, path: str, loss: Loss = DEFAULT_LOSS
+) -> int | None:
+    """Fit a model to all current adverts, save and serve it, and return its version."""
+    model = fit_model(_stored_examples(current_listings(history), lookups), loss)
+    return model and ModelStore(history.sparkSession, path).save(model)
 
 
 def update_price_model(
-    history: DataFrame, lookups: Lookups, path: str, settings: Settings = DEFAULT_SETTINGS
+    history: DataFrame, lookups: Lookups, path: str, loss: Loss = DEFAULT_LOSS
 ) -> DataFrame:
     """Fit and save a model without a fifth of the adverts, and return its predictions for those."""
     examples = _stored_examples(current_listings(history), lookups)
-    if examples.isEmpty():
+    if (model := fit_model(examples.where(f"NOT {IS_HELD_OUT}"), loss)) is None:
         return empty_table(history.sparkSession, HELD_OUT_PRICES)
-    model = TrainingSet.of(examples.where(f"NOT {IS_HELD_OUT}")).fit(settings)
-    save_model(history.sparkSession, model, path)
+    ModelStore(history.sparkSession, path).save(model)
     held_out = predict(examples.where(IS_HELD_OUT), model).select(*PREDICTION)
     predictions = replace_table(held_out, f"{path}/predictions")
     errors = median_errors(predictions.selectExpr("'held_out' AS part", "*"), ["part"])
@@ -69,6 +93,38 @@ def update_price_model(
     return predictions
 
 
+def retrain_price_model(
+    history: DataFrame, lookups: Lookups, path: str, loss: Loss = DEFAULT_LOSS
+) -> DataFrame:
+    """Fit and save a new version, and serve it unless the served one has the smaller error.
+
+    Versions made here never learn from the adverts that they are compared on. The result has both
+    predictions for those; it is empty for a first version, which is served at once.
+    """
+    store = ModelStore(history.sparkSession, path)
+    examples = _stored_examples(current_listings(history), lookups)
+    model = fit_model(examples.where(f"NOT {IS_ALWAYS_HELD_OUT}"), loss)
+    old = store.served_version()
+    new = model and store.save(model, serve=old is None)
+    if old is None or new is None:
+        return empty_table(history.sparkSession, COMPARED_PRICES)
+
+    compared = predict(examples.where(IS_ALWAYS_HELD_OUT), store.load(new)).select(
+        "row_id", *PREDICTION, store.load(old).predicted_price().alias("old_prediction")
+    )
+    predictions = replace_table(
+        compared.withColumnRenamed("predicted_price", "new_prediction"), f"{path}/predictions"
+    )
+    both = f"stack(2, {old}, old_prediction, {new}, new_prediction) AS (version, predicted_price)"
+    errors = median_errors(predictions.selectExpr("*", both), ["version"])
+    error = dict(replace_table(errors, f"{path}/errors").select("version", "model_error").collect())
+    served = old if error and error[old] < error[new] else new
+    store.serve(served)
+    return predictions.drop("baseline_price").selectExpr(
+        "*", f"{model.train_rows}L AS train_rows", f"{served} AS served_version"
+    )
+
+
 def score_new_listings(
     listings: DataFrame,
     history: DataFrame,
@@ -76,48 +132,46 @@ def score_new_listings(
     path: str,
     anomaly_factor: float = 2.0,
 ) -> DataFrame:
-    """Price the latest card of each advert that history lacks, by the model saved under `path`.
+    """Price the latest card of each advert that history lacks, by the model served at `path`.
 
     The result is stored as `scores`. `is_anomaly` marks an asking price that is off by more than
     `anomaly_factor` either way.
     """
+    store = ModelStore(listings.sparkSession, path)
+    if (version := store.served_version()) is None:
+        raise FileNotFoundError(f"No price model has been stored at {path}")
     latest = first_per_key(listings, ["url"], "seen_at DESC, card_id DESC")
     fresh = latest.join(unseen(listings, history, ["url"]), "url", "left_semi")
     examples = _stored_examples(fresh, lookups, "card_id")
-    if examples.isEmpty():
-        return empty_table(listings.sparkSession, SCORES)
-    model = load_model(listings.sparkSession, path)
     usual = f"predicted_price / {anomaly_factor}D AND predicted_price * {anomaly_factor}D"
-    scores = predict(examples, model).selectExpr(
+    scores = predict(examples, store.load(version)).selectExpr(
         "url", "card_id", "price", "predicted_price", f"price NOT BETWEEN {usual} AS is_anomaly"
     )
     return replace_table(scores, f"{path}/scores")
 
 
 def backtest_price_model(
-    history: DataFrame, lookups: Lookups, path: str, settings: Settings = DEFAULT_SETTINGS
+    history: DataFrame, lookups: Lookups, path: str, loss: Loss = DEFAULT_LOSS
 ) -> DataFrame:
     """Per quarter, the errors on its new adverts of a model trained on all earlier ones."""
     examples = _stored_examples(earliest_listings(history), lookups)
     quarters = ["quarter_start", "train_rows"]
-    predicted = backtest(examples, settings).select(*quarters, *PREDICTION)
+    predicted = backtest(examples, loss).select(*quarters, *PREDICTION)
     errors = median_errors(replace_table(predicted, f"{path}/predictions"), quarters)
     return errors.withColumnRenamed("examples", "test_rows")
 
 
 def tune_price_model(
-    history: DataFrame, lookups: Lookups, path: str, trials: Sequence[Settings] = DEFAULT_TRIALS
+    history: DataFrame, lookups: Lookups, path: str, trials: Sequence[Loss] = DEFAULT_TRIALS
 ) -> DataFrame:
     """Cross-validate `trials` on the training adverts, then refit and save the `chosen` one."""
     spark = history.sparkSession
     examples = _stored_examples(current_listings(history).where(f"NOT {IS_HELD_OUT}"), lookups)
-    if examples.isEmpty():
-        return empty_table(spark, TRIAL_RESULTS)
     predicted = cross_validate(examples, trials).select("trial", "settings", *PREDICTION)
     errors = median_errors(replace_table(predicted, f"{path}/predictions"), ["trial", "settings"])
     results = errors.drop("baseline_error").withColumnRenamed("model_error", "cv_error").collect()
-    best = min(results, key=lambda result: (result.cv_error, result.trial))
-    save_model(spark, TrainingSet.of(examples).fit(trials[best.trial - 1]), path)
+    if best := min(results, key=lambda result: (result.cv_error, result.trial), default=None):
+        ModelStore(spark, path).save(fit_model(examples, trials[best.trial - 1]))
     records = [{**result.asDict(), "chosen": result is best} for result in results]
     return local_table(spark, records, TRIAL_RESULTS)
 

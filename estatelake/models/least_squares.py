@@ -5,11 +5,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-Label = tuple[str, str]
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -21,34 +18,20 @@ class Moments:
     sums: np.ndarray
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, target: str, numbers: Sequence[str], labels: Sequence[Label] = ()
-    ) -> "Moments":
-        """Sum over `rows`. `target` and `numbers` are SQL expressions, in which null counts as 0.
-
-        Each `(column, value)` of `labels` is one more feature: 1 where the column has that value.
-        """
-        size = len(numbers) + len(labels) + 2
-        numeric = dict(zip([*range(len(numbers) + 1), size - 1], ["1", *numbers, target]))
-        labelled: dict[str, dict[str, int]] = {}
-        for place, (column, value) in enumerate(labels, start=len(numbers) + 1):
-            labelled.setdefault(column, {})[value] = place
+    def of(cls, rows: DataFrame, target: str, numbers: Sequence[str]) -> "Moments":
+        """Sum over `rows`. `target` and `numbers` are SQL, in which null counts as 0."""
+        size = len(numbers) + 2
 
         def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((size, size))
             for batch in batches:
-                design = np.zeros((size, len(batch)))
-                design[list(numeric)] = [batch[f"x{place}"].to_numpy() for place in numeric]
-                for column, places in labelled.items():
-                    found = pc.index_in(batch[column], pa.array(places.keys(), pa.string()))
-                    features = np.array(list(places.values()))[found.drop_null().to_numpy()]
-                    design[features, np.flatnonzero(found.is_valid())] = 1
+                design = np.array([column.to_numpy() for column in batch.columns])
                 sums += design @ design.T
             cells = np.flatnonzero(sums)
             yield pa.record_batch({"cell": cells, "part": sums.ravel()[cells]})
 
-        columns = [f"coalesce(double({value}), 0) AS x{place}" for place, value in numeric.items()]
-        variables = rows.selectExpr(*columns, *labelled)
+        values = enumerate(["1", *numbers, target])
+        variables = rows.selectExpr(*(f"nvl(double({value}), 0) AS x{n}" for n, value in values))
         parts = variables.mapInArrow(sum_products, "cell long, part double")
         cells, totals = parts.groupBy("cell").sum("part").toArrow().columns
         sums = np.zeros(size * size)
@@ -60,19 +43,13 @@ class Moments:
         """The number of rows."""
         return round(self.sums[0, 0])
 
-    def solve(self, features: int | None = None, penalty: float = 0.0) -> list[float]:
-        """The intercept, then the weights of the first `features` features, or of all.
-
-        `penalty` is that of ridge regression on standardized features. If several fits are
-        equally good, the one with the smallest weights is returned.
-        """
+    def solve(self) -> list[float]:
+        """The intercept, then the features' weights: the smallest, if several fit equally well."""
         means = self.sums[0, 1:] / max(self.count, 1)
         covariance = self.sums[1:, 1:] / max(self.count, 1) - np.outer(means, means)
-        used = slice(len(means) - 1 if features is None else features)
-        system = covariance[used, used] + penalty * np.diag(covariance.diagonal()[used])
         # Centring leaves rounding noise where a feature is constant; it must not be inverted.
-        spread, directions = np.linalg.eigh(system)
-        real = spread > 1e-12 * (1 + np.square(means[used]).sum() + spread.sum())
+        spread, directions = np.linalg.eigh(covariance[:-1, :-1])
+        real = spread > 1e-12 * (1 + np.square(means[:-1]).sum() + spread.sum())
         basis = directions[:, real]
-        weights = basis @ (basis.T @ covariance[used, -1] / spread[real])
-        return [float(means[-1] - means[used] @ weights), *weights.tolist()]
+        weights = basis @ (basis.T @ covariance[:-1, -1] / spread[real])
+        return [float(means[-1] - means[:-1] @ weights), *weights.tolist()]

@@ -1,15 +1,14 @@
-"""A model of flat prices: ridge regression on the logarithm of the price per square metre.
+"""A model of flat prices: robust ridge regression on the logarithm of the price per square metre.
 
-Asking prices are often wrong by a factor of ten or more, so examples far from the median are
-left out of the fit. All fits on the same examples share one pass over them, and a fitted model is
-a short table of weights that scores listings as a plain Spark expression.
+Asking prices are often wrong by a factor of ten or more. Such a price weighs little because it is
+far from what the flat's own features predict, so a district that really is dear is still learned.
 """
 
-import json
+import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +16,18 @@ from pyspark.sql import functions as F
 from estatelake.functions.addresses import ADDRESS_FIELDS
 from estatelake.functions.buildings import WALLS, year_built
 from estatelake.functions.dates import utc_month
-from estatelake.models.least_squares import Label, Moments
+from estatelake.models.robust_regression import INTERCEPT, Fit, LinearModel, Loss, fit_together
 from estatelake.operators.features import Lookups, address_features, priced_flats, text_features
-from estatelake.scaling.concurrency import run_together
 from estatelake.scaling.quantiles import aggregate_with_medians
 from estatelake.scaling.scratch import scratch_table
 from estatelake.scaling.small_tables import local_table
 
+LEAST, GREATEST = sys.float_info.min, sys.float_info.max
+TARGET = f"ln(least(price, {GREATEST}D)) - ln_m2"
 # Each numeric term of the model. A null counts as 0, and a location more than 100 km away is a
 # wrong answer of the geocoder, not a remote flat.
 NUMERIC_TERMS = {
-    "ln_m2": "ln(m2)",
+    "ln_m2": f"ln(least(m2, {GREATEST}D))",
     "km": "if(dist_to_center <= 100, dist_to_center, 0)",
     "ln_km": "if(dist_to_center <= 100, log1p(dist_to_center), 0)",
     "is_located": "dist_to_center <= 100",
@@ -40,123 +40,74 @@ NUMERIC_TERMS = {
     "has_year": "year_built IS NOT NULL",
     "years_since_2020": "datetime / 31557600 - 50",
 }
-# The fields whose commonest values each get a term of their own.
+# The fields whose values each get a term of their own.
 LABEL_FIELDS = {
     "okrug": "okrug",
     "district": "district",
     "rooms": "trim(rooms)",
     "walls": f"advanced_home_info['{WALLS}']",
 }
-MAX_LABELS = 256
-MIN_LABEL_EXAMPLES = 10
-# Only examples within this factor of the median are learned from, and predictions stay within it.
-OUTLIER_FACTOR = 4.0
 
-
-@dataclass(frozen=True)
-class Settings:
-    """The ridge `penalty`, and how many of the commonest `labels` are used."""
-
-    penalty: float = 0.001
-    labels: int = MAX_LABELS
-
-
-DEFAULT_SETTINGS = Settings()
-DEFAULT_TRIALS = tuple(
-    Settings(penalty, labels) for labels in (MAX_LABELS, 16) for penalty in (0.001, 0.03)
-)
+DEFAULT_LOSS = Loss()
+DEFAULT_TRIALS = tuple(Loss(penalty, limit) for limit in (0.15, 0.5) for penalty in (1.0, 10.0))
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Weights that scale the training examples' median `typical_rubm2` to one flat's."""
+    """The weights learned from `train_rows` examples, whose median was `typical_rubm2`."""
 
+    train_rows: int
     typical_rubm2: float
-    intercept: float
-    numeric_weights: Mapping[str, float]
-    label_weights: Mapping[Label, float]
+    weights: Mapping[str, float]
 
     def predicted_price(self) -> Column:
-        """The price of a row of `price_examples`. A label that has no weight counts as 0."""
-        numeric = " + ".join(f"{weight}D * {term}" for term, weight in self.numeric_weights.items())
-        effect = F.expr(f"{self.intercept}D + {numeric}")
-        for field in LABEL_FIELDS:
-            weights = {value: w for (name, value), w in self.label_weights.items() if name == field}
-            lookup = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
-            effect += F.zeroifnull(F.try_element_at(lookup, field))
-        least, most = F.lit(1 / OUTLIER_FACTOR), F.lit(OUTLIER_FACTOR)
-        return self.baseline_price() * F.least(F.greatest(F.exp(effect), least), most)
+        """The price of a row of `price_examples`, which is finite and above 0 for any row."""
+        price = F.exp(_linear(self.weights).prediction() + F.col("ln_m2"))
+        return F.least(F.greatest(price, F.lit(LEAST)), F.lit(GREATEST))
 
     def baseline_price(self) -> Column:
         """The yardstick for the model: the area times the median price per square metre."""
         return F.expr(f"m2 * {self.typical_rubm2}D")
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The model as `(term, label, weight)` rows; `label` is null for a numeric term."""
-        numbers = {"typical_rubm2": self.typical_rubm2, "intercept": self.intercept}
-        weights = {(term, None): w for term, w in {**numbers, **self.numeric_weights}.items()}
-        records = [
-            {"term": term, "label": label, "weight": weight}
-            for (term, label), weight in {**weights, **self.label_weights}.items()
-        ]
-        return local_table(spark, records, "term string, label string, weight double")
+        """The model as `(term, weight)` rows; a label's term reads `field=value`."""
+        facts = {"train_rows": float(self.train_rows), "typical_rubm2": self.typical_rubm2}
+        records = [{"term": term, "weight": w} for term, w in {**facts, **self.weights}.items()]
+        return local_table(spark, records, "term string, weight double")
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "PriceModel":
         """The inverse of `to_table`."""
-        rows = table.collect()
-        numbers = {row.term: row.weight for row in rows if row.label is None}
-        return cls(
-            numbers["typical_rubm2"],
-            numbers["intercept"],
-            {term: numbers[term] for term in NUMERIC_TERMS},
-            {(row.term, row.label): row.weight for row in rows if row.label is not None},
-        )
-
-
-@dataclass(frozen=True)
-class TrainingSet:
-    """All that is learned from some examples: their median price, commonest labels and moments."""
-
-    size: int
-    typical_rubm2: float
-    labels: Sequence[Label]
-    moments: Moments
-
-    @classmethod
-    def of(cls, examples: DataFrame) -> "TrainingSet":
-        """Summarize stored or checkpointed `price_examples`."""
-        whole = examples.selectExpr("true AS everything", "rubm2")
-        summary = aggregate_with_medians(
-            whole, ["everything"], {"typical": "rubm2"}, "count(*) AS size"
-        ).collect()
-        if not summary:
-            raise ValueError("There are no examples to learn prices from")
-        [(_, size, typical)] = summary
-        commonest = (
-            examples.unpivot([], list(LABEL_FIELDS), "field", "value")
-            .groupBy("field", "value")
-            .count()
-            .where(f"count >= {MIN_LABEL_EXAMPLES}")
-            .orderBy(F.desc("count"), "field", "value")
-            .take(MAX_LABELS)
-        )
-        labels = [(row.field, row.value) for row in commonest]
-        target = f"ln(rubm2 / {typical}D)"
-        plausible = examples.where(f"abs({target}) <= ln({OUTLIER_FACTOR}D)")
-        moments = Moments.of(plausible, target, list(NUMERIC_TERMS), labels)
-        return cls(size, typical, labels, moments)
-
-    def fit(self, settings: Settings = DEFAULT_SETTINGS) -> PriceModel:
-        """The model with the given settings. This reads no data."""
-        labels = self.labels[: settings.labels]
-        intercept, *weights = self.moments.solve(len(NUMERIC_TERMS) + len(labels), settings.penalty)
-        return PriceModel(
-            self.typical_rubm2,
-            intercept,
-            dict(zip(NUMERIC_TERMS, weights)),
-            dict(zip(labels, weights[len(NUMERIC_TERMS) :])),
-        )
+        weights = dict(table.select("term", "weight").collect())
+        return cls(int(weights.pop("train_rows")), weights.pop("typical_rubm2"), weights)
+
+
+def fit_models(
+    examples: DataFrame, conditions: Sequence[str], losses: Sequence[Loss]
+) -> dict[str, list[PriceModel]]:
+    """For each SQL condition that some stored `price_examples` meet, a model of those per loss."""
+    if not conditions:
+        return {}
+    listed = f"array({', '.join(conditions)})"
+    parts = examples.selectExpr("rubm2", f"posexplode({listed}) AS (n, meets)")
+    summaries = aggregate_with_medians(
+        parts.where("meets"), ["n"], {"typical": "rubm2"}, "count(*) AS size"
+    ).collect()
+    fits = [
+        Fit(conditions[n], _linear({INTERCEPT: math.log(min(max(typical, LEAST), GREATEST))}), loss)
+        for n, _, typical in summaries
+        for loss in losses
+    ]
+    fitted = iter(fit_together(examples, TARGET, fits))
+    return {
+        conditions[n]: [PriceModel(size, typical, next(fitted).weights) for _ in losses]
+        for n, size, typical in summaries
+    }
+
+
+def fit_model(examples: DataFrame, loss: Loss = DEFAULT_LOSS) -> PriceModel | None:
+    """A model of all these stored `price_examples`; None if there are none."""
+    return fit_models(examples, ["true"], [loss]).get("true", [None])[0]
 
 
 def price_examples(listings: DataFrame, lookups: Lookups, row_id: str = "row_id") -> DataFrame:
@@ -197,42 +148,46 @@ def median_errors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def cross_validate(
-    examples: DataFrame, trials: Sequence[Settings] = DEFAULT_TRIALS, folds: int = 3
+    examples: DataFrame, trials: Sequence[Loss] = DEFAULT_TRIALS, folds: int = 3
 ) -> DataFrame:
-    """Predict every example once per `trial`, by a model that has not seen its fold."""
-    names = F.lit([f"penalty={trial.penalty}, labels={trial.labels}" for trial in trials])
-
-    def attempt(fold: int) -> DataFrame:
-        in_fold = f"pmod(row_id, {folds}) = {fold}"
-        other_folds = TrainingSet.of(examples.where(f"NOT {in_fold}"))
-        models = [other_folds.fit(settings) for settings in trials]
-        prices = F.array(*(model.predicted_price() for model in models))
-        return (
-            examples.where(in_fold)
-            .withColumns(
-                {"prices": prices, "names": names, "baseline_price": models[0].baseline_price()}
-            )
-            .selectExpr("*", "posexplode_outer(prices) AS (i, predicted_price)")
-            .selectExpr("i + 1 AS trial", "names[i] AS settings", "* EXCEPT (i, prices, names)")
-        )
+    """Predict every example once per `trial`, by a model that has not seen its fold.
 
-    attempts = [partial(attempt, fold) for fold in range(folds)]
-    return reduce(DataFrame.union, run_together(examples.sparkSession, attempts))
+    If all examples are in one fold, none can be predicted.
+    """
+    outside = [f"pmod(row_id, {folds}) != {fold}" for fold in range(folds)]
+    names = F.lit([f"penalty={loss.penalty}, threshold={loss.threshold}" for loss in trials])
+    predicted = [
+        examples.where(f"NOT {condition}").select(
+            "*",
+            F.array(*(model.predicted_price() for model in models)).alias("prices"),
+            models[0].baseline_price().alias("baseline_price"),
+        )
+        for condition, models in fit_models(examples, outside, trials).items()
+    ]
+    nothing = examples.limit(0).selectExpr("*", "array(0D) AS prices", "0D AS baseline_price")
+    return (
+        reduce(DataFrame.union, predicted, nothing)
+        .selectExpr("* EXCEPT (prices)", "posexplode_outer(prices) AS (trial, predicted_price)")
+        .withColumns({"settings": names[F.col("trial")], "trial": F.expr("trial + 1")})
+    )
 
 
-def backtest(examples: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def backtest(examples: DataFrame, loss: Loss = DEFAULT_LOSS) -> DataFrame:
     """Predict each quarter's examples, but the first's, by a model of the quarters before it."""
     dated = examples.withColumn("quarter_start", F.trunc(utc_month("datetime"), "quarter"))
     # The calendar bounds the number of quarters.
-    quarters = sorted(start for (start,) in dated.select("quarter_start").distinct().collect())
-
-    def attempt(quarter: date) -> DataFrame:
-        past = TrainingSet.of(dated.where(f"quarter_start < '{quarter}'"))
-        present = predict(dated.where(f"quarter_start = '{quarter}'"), past.fit(settings))
-        return present.selectExpr("*", f"{past.size}L AS train_rows")
-
+    starts = dated.select("quarter_start").distinct().collect()
+    quarters = {f"quarter_start < '{start}'": start for (start,) in starts}
+    predicted = [
+        predict(dated.where(f"quarter_start = '{quarters[before]}'"), model)
+        .selectExpr("*", f"{model.train_rows}L AS train_rows")
+        for before, [model] in fit_models(dated, list(quarters), [loss]).items()
+    ]
     nothing = dated.limit(0).selectExpr(
         "*", "0D AS predicted_price", "0D AS baseline_price", "0L AS train_rows"
     )
-    attempts = [partial(attempt, quarter) for quarter in quarters[1:]]
-    return reduce(DataFrame.union, run_together(examples.sparkSession, attempts), nothing)
+    return reduce(DataFrame.union, predicted, nothing)
+
+
+def _linear(weights: Mapping[str, float]) -> LinearModel:
+    return LinearModel(tuple(NUMERIC_TERMS), tuple(LABEL_FIELDS), weights)

@@ -1,4 +1,7 @@
-"""Title, text, place and building features of listings. None of them adds or drops a row."""
+"""Title, text, place and building features of listings. None of them adds or drops a row.
+
+A feature that a listing already has is computed anew.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -75,13 +78,14 @@ def title_features(listings: DataFrame, fractional_area: bool = False) -> DataFr
         listings.withColumn("title", F.lower("title"))
         .withColumn("_pieces", once(title_pieces("title")))
         .withColumns(title_fields("_pieces", fractional_area))
-        .selectExpr("* EXCEPT (_pieces)", "coalesce(floor = max_floor, false) AS is_max_floor")
+        .withColumn("is_max_floor", F.expr("coalesce(floor = max_floor, false)"))
+        .drop("_pieces")
     )
 
 
 def price_per_m2(listings: DataFrame) -> DataFrame:
     """Add `rubm2`, which is null where the area is missing or zero."""
-    return listings.selectExpr("*", "try_divide(price, m2) AS rubm2")
+    return listings.withColumn("rubm2", F.expr("try_divide(price, m2)"))
 
 
 def priced_flats(listings: DataFrame) -> DataFrame:
@@ -127,11 +131,13 @@ def describe_addresses(addresses: DataFrame, lookups: Lookups) -> DataFrame:
     keyed = addresses.withColumn("address_key", address_key())
     places, buildings = lookups.places, lookups.buildings
     if can_prefilter(addresses, places):
-        # Neither set of keys has more rows than the addresses, whose size was just checked.
-        places = places.join(F.broadcast(keyed), "address_key", "left_semi")
-        buildings = buildings.join(F.broadcast(trusted), "home_url", "left_semi")
+        # Stored, the matches have a known size, by which Spark decides whether to broadcast keys.
+        places = places.join(keyed.select("address_key"), "address_key", "left_semi")
+        trusted = scratch_table(trusted, "matches")
+        buildings = buildings.join(trusted.select("home_url"), "home_url", "left_semi")
     located = keyed.join(places, "address_key", "left")
-    return located.join(_with_attributes(trusted, buildings), list(ADDRESS_FIELDS), "left")
+    described = _with_attributes(trusted, buildings, are_few=is_broadcast_size(addresses))
+    return located.join(described, list(ADDRESS_FIELDS), "left")
 
 
 def enrich_buildings(
@@ -142,7 +148,8 @@ def enrich_buildings(
     `listings` is read twice, so pass a stored table.
     """
     matches = best_address_match(distinct_addresses(listings), search_candidates(search_hits))
-    return _join_by_address(listings, _with_attributes(matches, buildings), *BUILDING_FEATURES)
+    described = _with_attributes(matches, buildings, are_few=is_broadcast_size(listings))
+    return _join_by_address(listings, described, *BUILDING_FEATURES)
 
 
 def address_features(listings: DataFrame, lookups: Lookups) -> DataFrame:
@@ -172,9 +179,12 @@ def sanitize_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(renamed)
 
 
-def _with_attributes(matches: DataFrame, buildings: DataFrame) -> DataFrame:
+def _with_attributes(matches: DataFrame, buildings: DataFrame, are_few: bool) -> DataFrame:
     attributes = buildings.selectExpr("home_url", "attributes AS advanced_home_info")
-    return matches.join(attributes, "home_url", "left")
+    if are_few:
+        return matches.join(attributes, "home_url", "left")
+    # One building can be the best match of very many addresses.
+    return salted_join(scratch_table(matches, "matches"), attributes, ["home_url"])
 
 
 def _join_by_address(listings: DataFrame, per_address: DataFrame, *columns: str) -> DataFrame:
@@ -182,5 +192,5 @@ def _join_by_address(listings: DataFrame, per_address: DataFrame, *columns: str)
     if not is_broadcast_size(listings):
         # Once stored, the lookup has a known size; if that is small, no listing is shuffled.
         lookup = scratch_table(lookup, "addresses")
-    keyed = listings.withColumn("_address", full_address())
+    keyed = listings.drop(*columns).withColumn("_address", full_address())
     return salted_join(keyed, lookup, ["_address"]).drop("_address")

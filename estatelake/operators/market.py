@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from estatelake.functions.addresses import ADDRESS_FIELDS
 from estatelake.functions.buildings import WALLS, year_built
-from estatelake.operators.features import enrich_buildings, geocode_join, text_features
+from estatelake.operators.features import (
+    enrich_buildings,
+    geocode_join,
+    priced_flats,
+    text_features,
+)
+from estatelake.operators.versions import current_listings
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.quantiles import aggregate_with_medians
 from estatelake.scaling.scratch import checkpoint, scratch_table
@@ -18,13 +24,16 @@ MAD_TO_SIGMA = 0.6745
 QUANTILE_ACCURACY = 2_000
 
 
-def price_rollup(flats: DataFrame, levels: Sequence[str] = ROLLUP_LEVELS) -> DataFrame:
+def price_rollup(
+    flats: DataFrame, levels: Sequence[str] = ROLLUP_LEVELS, flags: Sequence[str] = ()
+) -> DataFrame:
     """Counts, exact medians and means at every `depth` of `levels`, from the grand total down.
 
-    A null label counts as '', so that null always marks a level that is not grouped by.
+    A null label counts as '', so that null always marks a level that is not grouped by. Each
+    boolean column of `flags` gives a count of the flats that have it set.
     """
     labelled = [f"coalesce({level}, '') AS {level}" for level in levels]
-    values = checkpoint(flats.selectExpr(*labelled, "price", "rubm2"))
+    values = checkpoint(flats.selectExpr(*labelled, "price", "rubm2", *flags))
     at_depths = values.selectExpr("*", f"explode(sequence(0, {len(levels)})) AS depth").withColumns(
         {level: F.expr(f"if(depth > {index}, {level}, NULL)") for index, level in enumerate(levels)}
     )
@@ -34,7 +43,20 @@ def price_rollup(flats: DataFrame, levels: Sequence[str] = ROLLUP_LEVELS) -> Dat
         {"median_price": "price", "median_rubm2": "rubm2"},
         "count(*) AS listings",
         "avg(rubm2) AS mean_rubm2",
-    ).select("depth", *levels, "listings", "median_price", "median_rubm2", "mean_rubm2")
+        *(f"count_if({flag}) AS {flag}" for flag in flags),
+    ).select("depth", *levels, "listings", "median_price", "median_rubm2", "mean_rubm2", *flags)
+
+
+def ingested_price_rollup(history: DataFrame) -> DataFrame:
+    """`price_rollup` of the current adverts of a history that marks its `ingested` rows.
+
+    `new_adverts` have only such rows; `updated_adverts` are the others whose current row is one.
+    """
+    known = history.where("NOT ingested").selectExpr("url", "true AS was_known").distinct()
+    flats = priced_flats(current_listings(history)).join(known, "url", "left").selectExpr(
+        "*", "was_known IS NULL AS new_adverts", "ingested AND was_known AS updated_adverts"
+    )
+    return price_rollup(flats, flags=("new_adverts", "updated_adverts"))
 
 
 def price_by_distance(

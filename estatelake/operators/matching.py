@@ -49,11 +49,17 @@ def pending_lookups(
     )
 
 
+def search_id(link: Column | str) -> Column:
+    """A short id for the long link of a search."""
+    # Declared never null: Spark would otherwise compute it a second time to filter out nulls, and
+    # do so ahead of the steps that merge repeats.
+    return F.coalesce(F.md5(link), F.lit(""))
+
+
 def search_candidates(search_hits: DataFrame) -> DataFrame:
-    """The usable search results without repeats, under a short `search_id` for their long link."""
+    """The search results without repeats. Unusable ones stay, to show that a search was made."""
     return (
-        search_hits.where("address IS NOT NULL AND home_url IS NOT NULL")
-        .withColumn("search_id", _search_id(F.col("search_url")))
+        search_hits.withColumn("search_id", search_id("search_url"))
         .withColumnRenamed("address", "matched_address")
         .groupBy("search_id", "home_url", "matched_address")
         .agg(F.expr("min(pos) AS pos"))
@@ -69,9 +75,10 @@ def best_address_match(
     then the earlier result.
     """
     wanted = addresses.withColumns(
-        {"search_id": _search_id(search_url(search_prefix)), "target": address_key()}
+        {"search_id": search_id(search_url(search_prefix)), "target": address_key()}
     )
-    scored = salted_join(candidates, wanted, ["search_id"], "inner").withColumn(
+    usable = candidates.where("matched_address IS NOT NULL AND home_url IS NOT NULL")
+    scored = salted_join(usable, wanted, ["search_id"], "inner").withColumn(
         "score", similarity("matched_address", "target")
     )
     # The id follows from the address; naming it lets this step reuse the join's partitioning.
@@ -129,12 +136,6 @@ def match_registry_offline(
     )
 
 
-def _search_id(link: Column) -> Column:
-    # Declared never null: Spark would otherwise compute it a second time to filter out nulls, and
-    # do so ahead of the steps that merge repeats.
-    return F.coalesce(F.md5(link), F.lit(""))
-
-
 def _by_word(rows: DataFrame, identity: str, name: str) -> DataFrame:
     """One row per name word, with struct `name` that also lists the row's earlier words."""
     return rows.selectExpr("*", "posexplode(words) AS (word_no, word)").selectExpr(

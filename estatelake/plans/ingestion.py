@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.functions.cards import ADDRESS_LABELS
+from estatelake.functions.text import BOARD_TEXT_FIELDS
 from estatelake.jobs import ingest
+from estatelake.jobs.board import BoardStore
 from estatelake.jobs.features import sort_out_cards
 from estatelake.operators import board, cards, versions
 from estatelake.operators.features import price_per_m2, title_features
+from estatelake.operators.market import ingested_price_rollup
 from estatelake.operators.registry import map_entries
-from estatelake.plans.inputs import known_history, lookups, new_ingestion
+from estatelake.plans.inputs import ingested_pages, known_history, lookups, new_ingestion
 from estatelake.scaling.scratch import scratch_path
 from estatelake.sources import pages
-from estatelake.sources.batches import replace_table
-from estatelake.sources.tables import scan_table
+from estatelake.sources.batches import BATCH, replace_table
+from estatelake.sources.tables import scan_table, scan_tables
 
 
 def page_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +103,8 @@ def new_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def featurize_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all pages, ingest them in one run, and return the rows appended to history."""
-    downloads = scan_table(spark, data_dir, "result_pages")
-    store = pages.land_raw_pages(downloads, scratch_path(spark, "pages"))
-    ingestion = new_ingestion(spark, data_dir, lookups(spark, data_dir))
-    appended = ingest.featurize_new_listings(store, ingestion)
+    history = ingested_pages(spark, data_dir, lookups(spark, data_dir))
+    appended = history.appended().drop("row_id", BATCH)
     return appended.withColumn("advanced_home_info", map_entries("advanced_home_info"))
 
 
@@ -114,3 +115,22 @@ def ingest_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     ingestion = new_ingestion(spark, data_dir, lookups(spark, data_dir).stored())
     ingest.ingest_each_landing(store, ingestion)
     return ingestion.run_report()
+
+
+def ingest_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all pages, then report current prices from earlier and new adverts together."""
+    return ingested_price_rollup(ingested_pages(spark, data_dir, lookups(spark, data_dir)).read())
+
+
+def ingest_board_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the board's new or repriced cards, the older half first, to its searchable listings."""
+    fragments = scan_table(spark, data_dir, "board_cards")
+    store = BoardStore(spark, scratch_path(spark, "board"))
+    store.create(*scan_tables(spark, data_dir, "board_listings", "word_vectors"))
+    middle = fragments.selectExpr("percentile_approx(unix_micros(fetched_at), 0.5)").first()[0]
+    for side in ("<=", ">"):
+        store.ingest(fragments.where(f"unix_micros(fetched_at) {side} {middle or 0}"))
+    appended = store.read().where("card_id IS NOT NULL")
+    return appended.select(
+        "card_id", "datetime", "url", "price", "title", *BOARD_TEXT_FIELDS, "vector"
+    )

@@ -2,19 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.jobs.ingest import Ingestion
+from estatelake.jobs.ingest import Ingestion, featurize_new_listings
 from estatelake.operators.embedding import Embedding
 from estatelake.operators.features import Lookups, geocoded_places, priced_flats
 from estatelake.operators.versions import current_listings
 from estatelake.scaling.scratch import scratch_path
-from estatelake.sources.tables import scan_history, scan_table, scan_tables
+from estatelake.sources.history import History
+from estatelake.sources.pages import land_raw_pages
+from estatelake.sources.tables import scan_history, scan_table, scan_tables, with_ingested
 
 
-def known_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listing history, which may not have been started yet."""
+def earlier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's own listing history, which may not have been started yet."""
     return scan_history(spark, f"{data_dir}/listing_history.parquet")
 
 
+def known_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `earlier_history`, with the rows of the ingestion that the session names."""
+    return with_ingested(earlier_history(spark, data_dir))
+
+
 def current_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's most recent history row."""
     return current_listings(scan_table(spark, data_dir, "listing_history"))
@@ -47,3 +54,11 @@ def new_ingestion(spark: SparkSession, data_dir: str, prepared: Lookups) -> Inge
     return Ingestion(
         spark, scratch_path(spark, "ingestion"), prepared, known_history(spark, data_dir)
     )
+
+
+def ingested_pages(spark: SparkSession, data_dir: str, prepared: Lookups) -> History:
+    """The history after all downloaded pages have been landed and ingested in one run."""
+    downloads = scan_table(spark, data_dir, "result_pages")
+    ingestion = new_ingestion(spark, data_dir, prepared)
+    featurize_new_listings(land_raw_pages(downloads, scratch_path(spark, "pages")), ingestion)
+    return ingestion.whole_history

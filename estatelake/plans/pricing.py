@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.jobs import pricing
 from estatelake.operators.cards import clean_cards
-from estatelake.plans.inputs import lookups
+from estatelake.plans.inputs import ingested_pages, known_history, lookups
 from estatelake.scaling.scratch import scratch_path
+from estatelake.scaling.small_tables import empty_table
 from estatelake.sources.tables import scan_table, scan_tables
 
 
@@ -22,7 +23,8 @@ def score_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the adverts that history has never seen, and flag suspiciously cheap or dear ones."""
     history, raw_cards = scan_tables(spark, data_dir, "listing_history", "raw_cards")
     prepared, path = lookups(spark, data_dir).stored(), scratch_path(spark, "price-model")
-    pricing.train_price_model(history, prepared, path)
+    if pricing.train_price_model(history, prepared, path) is None:
+        return empty_table(spark, pricing.SCORES)
     return pricing.score_new_listings(clean_cards(raw_cards), history, prepared, path)
 
 
@@ -38,3 +40,14 @@ def tune_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     history = scan_table(spark, data_dir, "listing_history")
     path = scratch_path(spark, "price-tuning")
     return pricing.tune_price_model(history, lookups(spark, data_dir), path)
+
+
+def retrain_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a model, ingest the new pages, fit another, and compare the two on held-out adverts."""
+    prepared, path = lookups(spark, data_dir).stored(), scratch_path(spark, "price-model")
+    pricing.retrain_price_model(known_history(spark, data_dir), prepared, path)
+    history = ingested_pages(spark, data_dir, prepared).read()
+    compared = pricing.retrain_price_model(history, prepared, path)
+    return compared.join(history.select("row_id", "ingested"), "row_id").selectExpr(
+        "url", "price", "ingested", "* EXCEPT (row_id, url, price, ingested)"
+    )

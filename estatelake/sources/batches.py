@@ -1,12 +1,13 @@
 """Parquet tables that change one numbered batch at a time.
 
-A batch is written under a hidden name and then renamed to `batch=<number>`, so readers see
+A batch is written under a hidden name and then renamed to `lake_batch=<number>`, so readers see
 all of it or none, and a job that was stopped can tell which batches it has stored. Stored
 files are never changed or removed. One writer at a time is assumed, on a file system that
 renames folders atomically.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,9 @@ from pyspark.sql.types import StructType
 from estatelake.scaling.small_tables import empty_table
 from estatelake.sources.files import Folder
 
-BATCH = "batch"
-PART = "part"
+# Partition columns, which stored rows may therefore not have.
+BATCH = "lake_batch"
+PART = "lake_part"
 
 
 class BatchTable:
@@ -27,6 +29,7 @@ class BatchTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._parts: dict[int, list[int]] = {}
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
@@ -36,6 +39,10 @@ class BatchTable:
         """Store `rows` as the next batch and return its number."""
         return self._adopt_as_next(self._stage(rows))
 
+    def append_if_any(self, rows: DataFrame) -> int | None:
+        """Like `append`, but no rows make no batch."""
+        return next(self.append_parts(rows, F.lit(0)), None)
+
     def append_parts(self, rows: DataFrame, part: Column) -> Iterator[int]:
         """Store one batch per value of the integer `part`, ascending, and yield their numbers.
 
@@ -45,28 +52,48 @@ class BatchTable:
         for value in _numbered(staged, PART):
             yield self._adopt_as_next(f"{staged.path}/{PART}={value}")
 
-    def commit(self, number: int, rows: DataFrame) -> bool:
-        """Store `rows` as batch `number` unless it is stored already; tell whether it wrote."""
+    def commit(self, number: int, rows: DataFrame, part: Column | None = None) -> bool:
+        """Store `rows` as batch `number` unless it is stored already; tell whether it wrote.
+
+        With the integer `part`, the batch gets a folder per value.
+        """
         if number in self.batches():
             return False
-        self._folder.adopt(self._stage(rows), f"{BATCH}={number}")
+        self._folder.adopt(self._stage(rows, part), f"{BATCH}={number}")
         return True
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """All batches stored now, or the given ones, with their number in column `batch`."""
+        if batches is None and self.batches():
+            return self._scan([self._folder.path])
+        return self._scan([self._batch_path(number) for number in batches or []])
+
+    def read_batch(self, number: int) -> DataFrame:
+        """One batch, as it was stored."""
+        return self.read([number]).drop(BATCH)
+
+    def parts(self, number: int) -> list[int]:
+        """The parts of a batch that was committed in parts, ascending."""
+        if number not in self._parts:
+            self._parts[number] = _numbered(Folder(self._spark, self._batch_path(number)), PART)
+        return self._parts[number]
+
+    def read_parts(self, parts: Sequence[tuple[int, int]]) -> DataFrame:
+        """Like `read`, but only these `(batch, part)` folders are opened."""
+        counts = Counter(number for number, _ in parts)
+        whole = {number for number, count in counts.items() if count == len(self.parts(number))}
+        some = [f"{self._batch_path(n)}/{PART}={part}" for n, part in parts if n not in whole]
+        return self._scan([*map(self._batch_path, whole), *some]).drop(PART)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         schema = self._stored_schema()
         if schema is None:
             raise FileNotFoundError(f"No table has been stored at {self._folder.path}")
         schema = StructType(list(schema)).add(BATCH, "long")
-        if not (self.batches() if batches is None else batches):
+        if not paths:
             return empty_table(self._spark, schema)
-        paths = [self._folder.path] if batches is None else map(self._batch_path, batches)
         return self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
 
-    def read_batch(self, number: int) -> DataFrame:
-        """One batch, as it was stored."""
-        return self.read([number]).drop(BATCH)
-
     def _adopt_as_next(self, staged: str) -> int:
         """Add a staged batch under a number never used before, even by a batch since expired."""
         used = Folder(self._spark, f"{self._folder.path}/_numbers")
@@ -77,6 +104,8 @@ class BatchTable:
 
     def _stage(self, rows: DataFrame, part: Column | None = None) -> str:
         """Write `rows` to a folder that readers ignore, and return its path."""
+        if reserved := {BATCH, PART}.intersection(map(str.lower, rows.columns)):
+            raise ValueError(f"The column name {min(reserved)} is reserved")
         schema = self._stored_schema()
         if schema is not None and schema.simpleString() != rows.schema.simpleString():
             rows = align_by_name(rows, schema)
@@ -95,49 +124,6 @@ class BatchTable:
         return f"{self._folder.path}/{BATCH}={number}"
 
 
-class KeyedTable:
-    """A table in which a batch replaces all rows of the keys that it brings.
-
-    Most batches store only those keys, and readers take each key from its newest batch.
-    Every `rewrite_every`-th batch stores the whole table, which bounds what readers merge.
-    """
-
-    rewrite_every = 16
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        self._log = BatchTable(spark, path, schema)
-        self._keys = list(keys)
-
-    def batches(self) -> list[int]:
-        """The numbers of the stored batches, ascending."""
-        return self._log.batches()
-
-    def upsert(self, number: int, rows: DataFrame) -> bool:
-        """Store `rows` as batch `number` unless it is stored already; tell whether it wrote."""
-        if number > 0 and number % self.rewrite_every == 0:
-            incoming = rows.selectExpr("*", f"{number}L AS {BATCH}")
-            rows = self._newest(self._log.read(self._live_batches()).unionByName(incoming))
-        return self._log.commit(number, rows)
-
-    def read(self, keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `keys_of`, only those of the keys that occur in it."""
-        live = self._live_batches()
-        rows = self._log.read(live)
-        if keys_of is not None:
-            rows = rows.join(keys_of, self._keys, "left_semi")
-        return self._newest(rows) if len(live) > 1 else rows.drop(BATCH)
-
-    def _live_batches(self) -> list[int]:
-        """The last batch that holds the whole table, and those after it."""
-        batches = self.batches()
-        start = max((number for number in batches if number % self.rewrite_every == 0), default=0)
-        return [number for number in batches if number >= start]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = f"max({BATCH}) OVER (PARTITION BY {', '.join(self._keys)}) AS _newest"
-        return rows.selectExpr("*", newest).where(f"{BATCH} = _newest").drop(BATCH, "_newest")
-
-
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` the columns of `schema`. Omitted ones become null; unknown ones are refused."""
     if unknown := [name for name in rows.columns if name not in schema.names]:

@@ -54,11 +54,15 @@ def page_store(spark: SparkSession, path: str) -> BatchTable:
 
 
 def land_raw_pages(downloads: DataFrame, path: str, segment: str | None = None) -> BatchTable:
-    """Add the pages that the store at `path` lacks, of one segment or of all, and return it."""
+    """Add the pages that the store at `path` lacks, of one segment or of all, and return it.
+
+    Without such pages nothing is stored. A page keeps the fetch time that it was landed with even
+    if an earlier fetch of it arrives later, because its listings may already carry that time.
+    """
     if segment is not None:
         downloads = downloads.where(F.col("segment") == segment)
     store = page_store(downloads.sparkSession, path)
-    store.append(_missing_pages(downloads, store))
+    store.append_if_any(_missing_pages(downloads, store))
     return store
 
 

@@ -7,6 +7,21 @@ CARD_FIELDS = (
 
 LANDED_PAGES = "page_key string, segment string, fetched_at timestamp, html string"
 
+FEATURIZED_LISTINGS = """
+    page_key string, card_pos int, datetime double, price double, publish_delta string,
+    url string, id string, text string,
+    city string, okrug string, metro string, district string, street string, house string,
+    metro_branch string, metro_name string, metro_dist string, img_list array<string>,
+    title string, rooms string, m2 double, floor double, max_floor double, is_max_floor boolean,
+    postcode array<string>, lat double, long double, dist_to_center double,
+    is_lot boolean, is_jk boolean, wc_type string, has_park boolean,
+    advanced_home_info map<string, string>, rubm2 double
+"""
+LOOKED_UP_FEATURES = (
+    "postcode array<string>, lat double, long double, dist_to_center double,"
+    " advanced_home_info map<string, string>"
+)
+
 INPUT_TABLES = {
     "listing_history": (
         "row_id bigint, datetime double, price double, publish_delta string, url string,"

@@ -5,12 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from estatelake.scaling.small_tables import empty_table
 from estatelake.sources.batches import align_by_name
 from estatelake.sources.files import Folder
+from estatelake.sources.history import History
 from estatelake.sources.schemas import INPUT_TABLES
 
+# Set to an ingestion's path, this makes its appended rows part of `listing_history`.
+INGESTED_SETTING = "spark.estatelake.ingested"
+
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `name`, stored as `<name>.parquet` in `data_dir`."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    if name == "listing_history" and spark.conf.get(INGESTED_SETTING, None):
+        return with_ingested(scan_history(spark, path))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def scan_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -29,6 +36,16 @@ def scan_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def with_ingested(earlier: DataFrame) -> DataFrame:
+    """The `earlier` history, and the rows of the ingestion that the session names, if any."""
+    path = earlier.sparkSession.conf.get(INGESTED_SETTING, None)
+    if not path:
+        return earlier
+    if not Folder(earlier.sparkSession, path).exists():
+        raise FileNotFoundError(f"Nothing has been ingested at {path}")
+    return History(earlier.sparkSession, path, earlier).read().drop("ingested")
+
+
 def append_catalog_table(rows: DataFrame, name: str) -> None:
     """Append `rows` by column name to a catalog table, creating it and its database if absent."""
     spark = rows.sparkSession
@@ -41,7 +58,12 @@ def append_catalog_table(rows: DataFrame, name: str) -> None:
 
 
 def run_sql(spark: SparkSession, statement: str, **tables: DataFrame) -> DataFrame:
-    """Run a caller's SQL statement, in which each keyword argument is a table of that name."""
+    """Run a caller's SQL query, in which each keyword argument is a table of that name.
+
+    A statement that would change anything is refused with a `ParseException`.
+    """
     for name, table in tables.items():
         table.createOrReplaceTempView(name)
+    # Spark's grammar lets only reading statements be described.
+    spark.sql(f"DESCRIBE QUERY ({statement.strip().rstrip(';')}\n)")
     return spark.sql(statement)

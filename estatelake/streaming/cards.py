@@ -8,16 +8,21 @@ from estatelake.functions.dates import utc_hour
 from estatelake.operators.cards import check_cards, clean_cards
 from estatelake.operators.features import title_features
 from estatelake.operators.search import fitting_requests
-from estatelake.operators.versions import VERSION, new_versions
+from estatelake.operators.versions import VERSION
+from estatelake.scaling.joins import salted_join
 from estatelake.scaling.scratch import cached
-from estatelake.sources.batches import BATCH, BatchTable, KeyedTable
+from estatelake.sources.batches import BATCH, BatchTable
+from estatelake.sources.key_sets import KeySet, keys_of
+from estatelake.sources.keyed import DEFAULT_BUCKETS, KeyedTable, hashed
 from estatelake.streaming.job import StreamJob
 
+URL = ["url"]
 PRICES = (
     "url string, first_price double, last_price double, lowest_price double,"
     " last_seen timestamp, sightings bigint"
 )
 HOUR = ["hour_start", "segment"]
+DAY = "floor(unix_seconds(hour_start) / 86400)"
 HOURLY_URLS = "hour_start timestamp, segment string, url string, cards bigint, price_total double"
 HOURLY_COUNTS = (
     "hour_start timestamp, segment string, cards bigint, rejected bigint, urls bigint,"
@@ -37,9 +42,9 @@ class PriceTracker(StreamJob):
     input_table = "raw_cards"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, path)
-        self._prices = KeyedTable(spark, f"{path}/prices", PRICES, ["url"])
+        self._prices = KeyedTable(spark, f"{path}/prices", PRICES, URL, hashed(URL, buckets))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -70,49 +75,41 @@ class PriceTracker(StreamJob):
 class HourlyActivity(StreamJob):
     """Cards, rejects, distinct adverts and mean price per hour and segment.
 
-    Each micro-batch is logged as counts per hour and advert. The hours it touches are then
-    counted again from that log, which corrects them for late cards and keeps `urls` exact.
+    Counts are kept per hour and advert, partitioned by day. A micro-batch adds to those of the
+    hours it touches and sums them again, which corrects them for late cards and keeps `urls` exact.
     """
 
     input_table = "raw_cards"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._log = BatchTable(spark, f"{path}/hourly_urls", HOURLY_URLS)
-        self._counts = KeyedTable(spark, f"{path}/hourly_counts", HOURLY_COUNTS, HOUR)
+        self._per_url = KeyedTable(spark, f"{path}/hourly_urls", HOURLY_URLS, HOUR, DAY)
+        self._counts = KeyedTable(spark, f"{path}/hourly_counts", HOURLY_COUNTS, HOUR, DAY)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return (
             check_cards(arrivals)
             .withColumns({"hour_start": utc_hour("seen_at"), "price": clean_price("price")})
-            .selectExpr(*HOUR, "if(error IS NULL, url, NULL) AS url", "price")
+            .selectExpr(*HOUR, "if(error IS NULL, url, NULL) AS url", "price AS price_total")
+            .withColumn("cards", F.lit(1))
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        per_url = batch.groupBy(*HOUR, "url").agg(
-            F.expr("count(*) AS cards"), F.expr("sum(price) AS price_total")
-        )
-        self._log.commit(number, per_url.sortWithinPartitions("hour_start"))
-
-        touched = self._log.read_batch(number).select(*HOUR).distinct()
-        # The range lets Parquet skip the older part of the log without reading it.
-        since = F.col("hour_start") >= touched.select(F.min("hour_start")).scalar()
         accepted = "FILTER (WHERE url IS NOT NULL)"
-        counts = (
-            self._log.read()
-            .where(since)
-            .groupBy(*HOUR)
-            .agg(
+        with cached(_summed_per_url(batch)) as arrived:
+            touched = arrived.select(*HOUR).distinct()
+            merged = _summed_per_url(arrived.unionByName(self._per_url.read(keys_of=touched)))
+            self._per_url.upsert(number, merged)
+            counts = self._per_url.read(keys_of=touched).groupBy(*HOUR).agg(
                 F.expr("sum(cards) AS cards"),
                 F.expr("sum(if(url IS NULL, cards, 0)) AS rejected"),
-                F.expr("count(DISTINCT url) AS urls"),
+                F.expr("count(url) AS urls"),
                 F.expr(f"sum(price_total) {accepted} / sum(cards) {accepted} AS mean_price"),
             )
-        )
-        self._counts.upsert(number, counts.join(touched, HOUR, "left_semi"))
+            self._counts.upsert(number, counts)
 
     def stored_batches(self) -> list[int]:
-        return self._log.batches()
+        return self._per_url.batches()
 
     def read(self) -> DataFrame:
         """One row per hour and segment."""
@@ -127,10 +124,16 @@ class ListingSpells(StreamJob):
 
     input_table = "raw_cards"
 
-    def __init__(self, spark: SparkSession, path: str, max_gap_hours: int = 36):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        max_gap_hours: int = 36,
+        buckets: int = DEFAULT_BUCKETS,
+    ):
         super().__init__(spark, path)
         self._max_gap_micros = max_gap_hours * 3_600_000_000
-        self._spells = KeyedTable(spark, f"{path}/spells", SPELLS, ["url"])
+        self._spells = KeyedTable(spark, f"{path}/spells", SPELLS, URL, hashed(URL, buckets))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return clean_cards(arrivals).selectExpr(
@@ -154,7 +157,10 @@ class ListingSpells(StreamJob):
 
 
 class RequestAlerts(StreamJob):
-    """One alert per saved request and fitting version that `history` lacks."""
+    """One alert per saved request and fitting version that `history` lacks.
+
+    `history` is read once, into a set that also gathers the alerts sent.
+    """
 
     input_table = "raw_cards"
 
@@ -162,16 +168,20 @@ class RequestAlerts(StreamJob):
         super().__init__(spark, path)
         self._requests, self._history = requests, history
         self._alerts = BatchTable(spark, f"{path}/alerts", ALERTS)
+        self._known = KeySet(spark, f"{path}/known")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return title_features(clean_cards(arrivals)).select(*VERSION, "okrug", "rooms", "m2")
 
     def store(self, batch: DataFrame, number: int) -> None:
+        versions, urls = (keys_of(self._history, key).select("key") for key in (VERSION, URL))
+        self._known.start_with(versions.union(urls))
+        self._known.follow("alerts", self._alerts, ALERT_KEY)
         with cached(batch.distinct()) as offers:
-            fresh = offers.join(new_versions(offers, self._history), VERSION)
-            due = fitting_requests(fresh, self._requests).select(*ALERT_KEY, "kind").distinct()
-            sent = self.read().join(offers, VERSION, "left_semi")
-            self._alerts.commit(number, due.join(sent, ALERT_KEY, "left_anti"))
+            fresh = salted_join(offers, self._known.missing(offers, VERSION), VERSION, "inner")
+            due = self._known.missing(fitting_requests(fresh, self._requests), ALERT_KEY)
+            new_urls = self._known.missing(offers, URL).withColumn("kind", F.lit("new"))
+            self._alerts.commit(number, due.join(new_urls, URL, "left").fillna("repriced", "kind"))
 
     def stored_batches(self) -> list[int]:
         return self._alerts.batches()
@@ -181,6 +191,12 @@ class RequestAlerts(StreamJob):
         return self._alerts.read().drop(BATCH)
 
 
+def _summed_per_url(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*HOUR, "url").agg(
+        F.expr("sum(cards) AS cards"), F.expr("sum(price_total) AS price_total")
+    )
+
+
 def _as_spells(spans: DataFrame, max_gap_micros: int) -> DataFrame:
     """Merge each advert's spans of time wherever no longer gap separates them."""
     in_order = "PARTITION BY url ORDER BY first_seen, last_seen"

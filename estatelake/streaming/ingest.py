@@ -10,7 +10,7 @@ from estatelake.streaming.job import StreamJob
 class IngestStream(StreamJob):
     """Treats each micro-batch of downloads as one run of `ingestion`.
 
-    Known prices never expire, so the history table is the only state. With `retire_pages`, a
+    Known prices never expire, so the stored tables are the only state. With `retire_pages`, a
     batch's pages are recorded as done once it is stored, and are not parsed if they come again.
     """
 

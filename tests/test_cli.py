@@ -3,14 +3,18 @@
 import pytest
 
 from estatelake import cli
+from estatelake.jobs.pricing import ModelStore
 from estatelake.sources.batches import BatchTable, scan_replaced_table
+from estatelake.sources.tables import INGESTED_SETTING
+from tests import brute_force
 from tests.support import card, card_html, frame, table_rows, tuples_of
 
 
 @pytest.fixture
 def run(spark, data_dir, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    return lambda *words: cli.main([*map(str, words), "--data", data_dir])
+    yield lambda *words: cli.main([*map(str, words), "--data", data_dir])
+    spark.conf.unset(INGESTED_SETTING)
 
 
 def test_list_describes_every_query(capsys):
@@ -28,7 +32,9 @@ def test_a_query_takes_parameters_and_writes_its_result(spark, run, tmp_path):
         run("query", "nearest_listing", "--set", "colour=1")
 
 
-def test_saved_files_are_landed_and_featurized_once(run, tmp_path, capsys):
+def test_saved_files_are_featurized_once_and_reach_reports_and_models(
+    spark, run, data_dir, tmp_path, capsys
+):
     (tmp_path / "saved").mkdir()
     (tmp_path / "saved" / "page_room2.html").write_text(card_html(), encoding="utf-8")
     run("land", "--html-folder", tmp_path / "saved", "--path", tmp_path / "pages")
@@ -36,6 +42,29 @@ def test_saved_files_are_landed_and_featurized_once(run, tmp_path, capsys):
         run("featurize", "--pages", tmp_path / "pages", "--path", tmp_path / "listings")
     assert capsys.readouterr().out == "Appended 1 listings\nAppended 0 listings\n"
 
+    ingested = ("--ingested", tmp_path / "listings")
+    run("query", "price_rollup", *ingested, "--output", tmp_path / "report")
+    run("price-model", "update", *ingested, "--path", tmp_path / "model")
+    reported = spark.read.parquet(f"{tmp_path}/report").where("depth = 0").first().listings
+    trained = ModelStore(spark, f"{tmp_path}/model").load(1).train_rows
+    held_out = scan_replaced_table(spark, f"{tmp_path}/model/predictions").count()
+    assert reported == trained + held_out == len(brute_force.current_flats(data_dir)) + 1
+
+    run("prepare-lookups", "--path", tmp_path / "lookups")
+    stores = ("--path", tmp_path / "listings", "--lookups", tmp_path / "lookups")
+    run("queue-lookups", *stores)
+    run("refresh", *stores)
+    printed = capsys.readouterr().out
+    assert "|search|https://" in printed and printed.endswith("Refreshed 0 listings\n")
+
+
+def test_wishes_are_answered_from_the_stored_board(spark, run, tmp_path):
+    run("store-board", "--ready-made", "--path", tmp_path)
+    run("ingest-board", "--path", tmp_path)
+    run("search-board", "парк", "школа", "-k", 2, "--path", tmp_path, "--output", tmp_path / "out")
+    found = spark.read.parquet(f"{tmp_path}/out")
+    assert tuples_of(found, "request_id", "place") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
 
 def test_a_stream_is_drained(spark, run, tmp_path):
     BatchTable(spark, tmp_path / "inbox").append(frame(spark, "raw_cards", [card(), card()]))
@@ -54,7 +83,7 @@ def test_a_backfill_uses_prepared_lookups(spark, run, data_dir, tmp_path):
 
 @pytest.mark.parametrize(
     ("command", "pattern"), [
-        ("export-registry", "*.csv"), ("registry-details", "batch=0/*.parquet")
+        ("export-registry", "*.csv"), ("registry-details", "lake_batch=0/*.parquet")
     ]
 )
 def test_registry_commands_write_to_their_path(run, tmp_path, command, pattern):

@@ -1,15 +1,17 @@
 """Title, text, place and building features."""
 
+import time
 from dataclasses import replace
 
 import pytest
 
 from estatelake.functions.geo import CITY_CENTER, Point, geodesic_km
-from estatelake.jobs.features import load_lookups, save_lookups
+from estatelake.jobs.lookups import load_lookups, save_lookups
 from estatelake.operators.features import (
     describe_addresses,
     geocode_join,
     geocoded_places,
+    priced_flats,
     sanitize_columns,
     text_features,
     title_features,
@@ -35,6 +37,22 @@ def test_titles(spark):
     assert tuples_of(title_features(titles, fractional_area=True), "n", "m2")[0] == (0, 54.3)
 
 
+def test_titles_with_endless_numbers_take_no_longer_than_their_length(spark):
+    numbers = ["1" * 100_000, "1 " * 50_000, "1/1 " * 25_000]
+    titles = frame(spark, "title string", [(f"к, {n}\n7.5 м², {n}\n2/3 эт",) for n in numbers])
+    started = time.monotonic()
+    for is_fractional, area in ((False, 7), (True, 7.5)):
+        found = tuples_of(title_features(titles, is_fractional), "m2", "floor", "max_floor")
+        assert found == [(area, 2, 3)] * 3
+    assert time.monotonic() - started < 10
+
+
+def test_features_that_a_listing_has_are_replaced(spark):
+    flats = priced_flats(frame(spark, "title string, price double", [("Студия, 25 м²", 50.0)]))
+    assert rows_of(priced_flats(flats)) == rows_of(flats)
+    assert priced_flats(flats).columns == flats.columns
+
+
 def test_descriptions(spark):
     cases = {
         "ЖК Заря, рядом парк. Лот 123456. Санузел раздельный": (True, True, True, "раздельный"),

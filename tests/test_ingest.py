@@ -2,19 +2,31 @@
 
 import hashlib
 import itertools
+import statistics
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from estatelake.jobs.ingest import Ingestion, featurize_new_listings
+from estatelake.jobs.lookups import LookupQueues, load_lookups, refresh_listings, save_lookups
 from estatelake.operators.features import Lookups
 from estatelake.plans import ingestion as ingestion_queries
 from estatelake.plans import streams
-from estatelake.sources.batches import BatchTable
+from estatelake.sources.batches import BATCH, BatchTable
 from estatelake.sources.pages import land_raw_pages, page_store
 from estatelake.streaming.ingest import IngestStream
 from tests import brute_force
-from tests.support import assert_same_rows, card_html, frame, hours, rows_of, table_rows, tuples_of
+from tests.support import (
+    assert_same_rows,
+    card_html,
+    frame,
+    grouped,
+    hours,
+    rows_of,
+    table_rows,
+    tuples_of,
+)
 
 FIRST_PAGE = card_html("/a/", "1") + card_html("/a/", "1") + card_html("/b/", "договорная")
 SECOND_PAGE = card_html("/a/", "1") + card_html("/c/", "3")
@@ -34,9 +46,13 @@ def downloads(spark, html):
     return frame(spark, "result_pages", [(1, "room1", 1, hours(0), html)])
 
 
-def new_ingestion(spark, path):
-    empty = [frame(spark, name, []) for name in ("gazetteer", "search_hits", "house_pages")]
-    return Ingestion(spark, f"{path}/ingestion", Lookups.prepare(*empty))
+def answers(spark, **records):
+    names = ("gazetteer", "search_hits", "house_pages")
+    return Lookups.prepare(*(frame(spark, name, records.get(name, [])) for name in names))
+
+
+def new_ingestion(spark, path, earlier=None):
+    return Ingestion(spark, f"{path}/ingestion", answers(spark), earlier)
 
 
 def stop(*_):
@@ -93,6 +109,76 @@ def test_each_daily_run_knows_what_earlier_runs_appended(spark, data_dir, pages,
     assert_same_rows(rows_of(ingestion_queries.ingest_daily_runs(spark, data_dir)), expected)
 
 
+def test_the_report_covers_earlier_and_ingested_adverts(spark, data_dir, cards, known):
+    earlier = brute_force.featurized_history(data_dir)
+    appended = brute_force.featurize(data_dir, kept_cards(cards, known))
+    ranked = [((row["datetime"], False, "", row["row_id"]), row) for row in earlier]
+    ranked += [((row["datetime"], True, row["page_key"], row["card_pos"]), row) for row in appended]
+    current = {row["url"]: row for _, row in sorted(ranked, key=lambda pair: pair[0])}
+    flats = [row for row in current.values() if row["price"] > 0 and (row["m2"] or 0) > 0]
+    old_urls, levels, expected = {url for url, _ in known}, ("okrug", "district", "rooms"), []
+    for depth in range(4):
+        groups = grouped(flats, lambda flat: tuple(flat[name] or "" for name in levels[:depth]))
+        for labels, rows in groups.items():
+            new = sum(row["url"] not in old_urls for row in rows)
+            expected.append(
+                {
+                    **dict(itertools.zip_longest(levels, labels), depth=depth, listings=len(rows)),
+                    "median_price": statistics.median(row["price"] for row in rows),
+                    "median_rubm2": statistics.median(row["rubm2"] for row in rows),
+                    "mean_rubm2": statistics.fmean(row["rubm2"] for row in rows),
+                    "new_adverts": new,
+                    "updated_adverts": sum("page_key" in row for row in rows) - new,
+                }
+            )
+    assert expected[0]["new_adverts"] and expected[0]["updated_adverts"]
+    assert_same_rows(rows_of(ingestion_queries.ingest_and_report(spark, data_dir)), expected)
+
+
+def test_later_runs_leave_the_earlier_history_alone_and_use_new_row_ids(spark, tmp_path):
+    earlier = frame(spark, "listing_history", [{"row_id": 41, "url": "/c/", "price": 3.0}])
+    unreadable = spark.range(1).selectExpr("bigint(raise_error('read')) AS row_id").selectExpr(
+        "row_id", "string(row_id) AS url", "double(row_id) AS price"
+    )
+    for html, history in ((FIRST_PAGE, earlier), (SECOND_PAGE + card_html("/d/"), unreadable)):
+        store = land_raw_pages(downloads(spark, html), f"{tmp_path}/pages")
+        featurize_new_listings(store, new_ingestion(spark, tmp_path, history))
+
+    whole = new_ingestion(spark, tmp_path, earlier).whole_history.read()
+    ids, urls = zip(*tuples_of(whole, "row_id", "url"))
+    assert urls == ("/c/", "/a/", "/a/", "/d/") and len(set(ids)) == 4
+
+
+def test_a_new_address_is_queued_and_gains_its_features_once_answered(spark, tmp_path):
+    path = f"{tmp_path}/lookups"
+    saved, queues = partial(load_lookups, spark, path), LookupQueues(spark, path)
+    save_lookups(answers(spark), path)
+    stream = IngestStream(Ingestion(spark, f"{tmp_path}/ingestion", saved))
+    history = stream.ingestion.whole_history
+
+    def pending():
+        queues.add_missing(history, saved())
+        return dict(tuples_of(queues.pending(saved())))
+
+    def features():
+        return tuples_of(history.appended(), "url", "lat", "advanced_home_info.Лифты")
+
+    stream.store(downloads(spark, card_html("/a/")), 0)
+    asked = pending()
+    assert asked.keys() == {"geocode", "search"}
+    save_lookups(answers(spark, search_hits=[(asked["search"], 0, "Лесная, 12", "/h/1")]), path)
+    assert pending() == {"geocode": asked["geocode"], "page": "/h/1"}
+
+    place = (asked["geocode"], 1, "101000", 55.0, 37.0)
+    page = (1, "/h/1", hours(0), "<table><tr><td>Лифты<td>2</table>")
+    save_lookups(answers(spark, gazetteer=[place], house_pages=[page]), path)
+    stream.store(downloads(spark, card_html("/b/")), 1)
+    assert features() == [("/a/", None, None), ("/b/", 55, "2")]
+    assert [refresh_listings(history, saved()) for _ in range(2)] == [1, 0]
+    assert features() == [("/a/", 55, "2"), ("/b/", 55, "2")]
+    assert pending() == {} and queues.read().count() == 3
+
+
 def test_the_stream_adds_every_unknown_version(spark, data_dir, cards, known):
     allowed = {}
     for row in brute_force.featurize(data_dir, kept_cards(cards, known)):
@@ -105,7 +191,7 @@ def test_the_stream_adds_every_unknown_version(spark, data_dir, cards, known):
     assert all(row[2:] in allowed[row[:2]] for row in found)
 
 
-@pytest.mark.parametrize("stopped_at", ["cards", "quarantine", "history", "retired"])
+@pytest.mark.parametrize("stopped_at", ["cards", "quarantine", "versions", "history", "retired"])
 def test_a_stopped_run_is_completed_with_its_own_pages(spark, tmp_path, stopped_at):
     store = land_raw_pages(downloads(spark, FIRST_PAGE), f"{tmp_path}/pages")
     stopped = new_ingestion(spark, tmp_path)
@@ -148,7 +234,7 @@ def test_a_replayed_micro_batch_adds_nothing(spark, tmp_path):
     resumed = new_ingestion(spark, tmp_path)
     IngestStream(resumed, retire_pages=True).drain(f"{tmp_path}/inbox")
 
-    assert tuples_of(resumed.history.read(), "batch", "url") == [(0, "/a/"), (0, "/a/"), (1, "/c/")]
+    assert tuples_of(resumed.history.read(), BATCH, "url") == [(0, "/a/"), (0, "/a/"), (1, "/c/")]
     assert (resumed.quarantine.read().count(), resumed.retired.read().count()) == (1, 2)
     with pytest.raises(RuntimeError, match="belongs to a stream"):
         resumed.begin_run(5)

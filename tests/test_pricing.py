@@ -1,12 +1,15 @@
 """The price model: held-out accuracy, and that nothing leaks into a prediction."""
 
+import hashlib
+import math
 import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from estatelake.jobs import pricing
-from estatelake.models.price import TrainingSet, backtest, cross_validate, predict, price_examples
+from estatelake.models.price import backtest, cross_validate, fit_model, predict, price_examples
+from estatelake.models.robust_regression import Fit, LinearModel, Loss, fit_together
 from estatelake.operators.versions import current_listings
 from estatelake.plans import pricing as pricing_queries
 from estatelake.plans.inputs import lookups
@@ -62,14 +65,59 @@ def test_the_model_beats_the_baseline_without_seeing_held_out_prices(
 
 
 def test_a_saved_model_predicts_the_same_even_for_unseen_labels(spark, examples, tmp_path):
-    model = TrainingSet.of(examples).fit()
-    pricing.save_model(spark, model, str(tmp_path))
-    strange = examples.withColumns({"district": F.lit("нигде"), "ln_m2": F.lit(1e9)})
+    model, store = fit_model(examples), pricing.ModelStore(spark, str(tmp_path))
+    strange = examples.withColumns({"district": F.lit("нигде"), "ln_m2": F.expr("1e9 * (km - 9)")})
 
-    assert pricing.load_model(spark, str(tmp_path)) == model
-    assert predict(strange, model).where("predicted_price NOT BETWEEN 1 AND 1e12").isEmpty()
-    with pytest.raises(ValueError, match="no examples"):
-        TrainingSet.of(examples.limit(0))
+    assert store.load(store.save(model)) == model and store.served_version() == 1
+    assert all(0 < p < math.inf for (p,) in tuples_of(predict(strange, model), "predicted_price"))
+    assert fit_model(examples.limit(0)) is None
+    assert cross_validate(examples.where("row_id % 3 = 0")).isEmpty()
+
+
+def test_a_district_ten_times_as_dear_is_learned_and_not_flagged(examples):
+    district, _ = examples.groupBy("district").count().orderBy(F.desc("count")).first()
+    is_dear = F.col("district") == district
+    dear = examples.withColumns(
+        {name: F.col(name) * F.when(is_dear, 10).otherwise(1) for name in ("price", "rubm2")}
+    )
+    model = fit_model(dear)
+    rows = rows_of(predict(dear.where(is_dear), model))
+    flagged = [row for row in rows if not 0.5 <= row["price"] / row["predicted_price"] <= 2]
+    assert len(flagged) < 0.1 * len(rows) and model.train_rows == examples.count()
+
+
+def test_a_thousand_labels_all_get_their_weight_despite_wild_values(spark):
+    rows = spark.range(20_000).selectExpr(
+        "sin(id) AS x",
+        "string(id % 1000) AS district",
+        "3 + 2 * x + cos(id % 1000) + if(id % 97 = 0, 7, 0) AS y",
+    )
+    fit = Fit("true", LinearModel(("x",), ("district",), {}), Loss(penalty=0.01, tolerance=1e-3))
+    [model] = fit_together(rows, "y", [fit])
+    expected = {f"district={n}": math.cos(n) for n in range(1000)} | {"intercept": 3, "x": 2}
+    assert model.weights == pytest.approx(expected, abs=0.02)
+
+
+def test_retraining_compares_versions_on_adverts_that_neither_has_seen(spark, data_dir):
+    rows = rows_of(pricing_queries.retrain_after_ingest(spark, data_dir))
+    earlier = {flat["url"]: flat["price"] for flat in brute_force.current_flats(data_dir)}
+    old, new = (median_error(rows, name) for name in ("old_prediction", "new_prediction"))
+
+    assert all(hashlib.md5(row["url"].encode()).hexdigest()[0] in "012" for row in rows)
+    assert all(row["ingested"] or earlier[row["url"]] == row["price"] for row in rows)
+    assert rows[0]["train_rows"] + len({row["url"] for row in rows}) > len(earlier)
+    assert {row["served_version"] for row in rows} == {2 if new <= old else 1}
+
+
+def test_a_worse_version_is_saved_but_not_served(spark, inputs, tmp_path):
+    history, prepared = inputs
+    assert pricing.retrain_price_model(history, prepared, str(tmp_path)).isEmpty()
+    spoiled = repriced(history, f"NOT {pricing.IS_ALWAYS_HELD_OUT}")
+    pricing.retrain_price_model(spoiled, prepared, str(tmp_path))
+
+    errors = scan_replaced_table(spark, f"{tmp_path}/errors")
+    [(_, first), (_, second)] = tuples_of(errors, "version", "model_error")
+    assert first < second and pricing.ModelStore(spark, str(tmp_path)).served_version() == 1
 
 
 def test_new_adverts_are_scored_and_flagged(spark, data_dir):
@@ -118,4 +166,4 @@ def test_tuning_chooses_and_saves_the_best_settings(spark, data_dir, inputs, tmp
         assert sorted(row["url"] for row in predictions[trial["trial"]]) == training
         assert trial["cv_error"] == pytest.approx(median_error(predictions[trial["trial"]]))
         assert trial["chosen"] == (trial is min(trials, key=lambda t: (t["cv_error"], t["trial"])))
-    assert pricing.load_model(spark, str(tmp_path)).typical_rubm2 > 0
+    assert pricing.ModelStore(spark, str(tmp_path)).load(1).train_rows == len(training)
