@@ -12,16 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.llm.arrays import GOLDEN_RATIO, mix, row_ranges
+from estatelake.llm.arrays import GOLDEN_RATIO, concatenated, mix, row_ranges
 from estatelake.llm.words import WHITESPACE, Words
 from estatelake.scaling.sizing import spread
 
 EMPTY = np.uint64(2**64 - 1)
-# Fingerprints are compared in blocks of this size, which a long holds without its sign.
-BLOCK_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -34,8 +33,8 @@ class MinHash:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.bits not in (1, 2, 4, 8) or self.bins < 1 or self.bins * self.bits % BLOCK_BITS:
-            raise ValueError(f"bins of 1, 2, 4 or 8 bits must add up to a multiple of {BLOCK_BITS}")
+        if not 1 <= self.bits <= 8 or self.bins < 1 or self.bins * self.bits % 8:
+            raise ValueError("bins must have 1 to 8 bits each, and add up to whole bytes")
 
     def fingerprint(self, text: Column | str) -> Column:
         """A text's fingerprint: `bins * bits / 8` bytes.
@@ -51,24 +50,23 @@ class MinHash:
         return F.arrow_udf(fingerprints, "binary")(F.coalesce(text, F.lit("")).cast("binary"))
 
     def similarity(self, a: Column | str, b: Column | str) -> Column:
-        """The estimated Jaccard similarity, 0 to 1, of the shingles behind two fingerprints."""
-        block_bytes = BLOCK_BITS // 8
-        lowest_bits = sum(1 << at for at in range(0, BLOCK_BITS, self.bits))
-
-        def add_differing_bins(count: Column, at: Column) -> Column:
-            first, second = (
-                F.conv(F.hex(F.substring(packed, at, block_bytes)), 16, 10).cast("long")
-                for packed in (a, b)
-            )
-            differing = first.bitwiseXOR(second)
-            for halving in range(self.bits.bit_length() - 1):
-                differing = differing.bitwiseOR(F.shiftright(differing, 1 << halving))
-            return count + F.bit_count(differing.bitwiseAND(lowest_bits))
-
-        starts = F.sequence(F.lit(1), F.lit(self.bins * self.bits // 8), F.lit(block_bytes))
-        agreement = 1 - F.aggregate(starts, F.lit(0), add_differing_bins) / self.bins
-        by_chance = 0.5**self.bits
-        return F.greatest((agreement - by_chance) / (1 - by_chance), F.lit(0.0))
+        """The estimated Jaccard similarity, 0 to 1, behind two fingerprints; null if one is."""
+
+        def estimates(first: pa.Array, second: pa.Array) -> pa.Array:
+            differing = np.unpackbits(self._as_bytes(first) ^ self._as_bytes(second))
+            agreement = 1 - differing.reshape(-1, self.bins, self.bits).any(axis=2).mean(axis=1)
+            by_chance = 0.5**self.bits
+            is_null = pc.or_(first.is_null(), second.is_null()).to_numpy(zero_copy_only=False)
+            return pa.array(np.maximum((agreement - by_chance) / (1 - by_chance), 0), mask=is_null)
+
+        return F.arrow_udf(estimates, "double")(a, b)
+
+    def _as_bytes(self, fingerprints: pa.Array) -> np.ndarray:
+        size = self.bins * self.bits // 8
+        data, bounds = concatenated(fingerprints.fill_null(bytes(size)))
+        if (np.diff(bounds) != size).any():
+            raise ValueError(f"A fingerprint with these settings has {size} bytes")
+        return np.frombuffer(data, np.uint8)
 
     def _packed(self, texts: pa.Array) -> np.ndarray:
         row, hashes = self._shingles(Words(texts, WHITESPACE))

@@ -2,6 +2,7 @@ from statistics import mean
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from estatelake.llm.minhash import EMPTY, MinHash, fingerprint_documents
 from tests.llm.corpus import ODD_DOCUMENTS, assert_other_columns_kept, documents, prose
@@ -40,6 +41,14 @@ def test_fingerprints_depend_on_the_words_alone(spark):
     assert_other_columns_kept(result, "fingerprint")
 
 
+def test_similarity_reads_the_stored_columns_and_passes_nulls_on(spark):
+    rows = [(bytes(128), bytes(64) + b"\x11" * 64), (bytes(128), None)]
+    shown = frame(spark, "a binary, b binary", rows).select(
+        F.hex("a").alias("a"), F.hex("b").alias("b"), MinHash().similarity("a", "b").alias("near")
+    )
+    assert tuples_of(shown, "near") == [(None,), (pytest.approx(7 / 15),)]
+
+
 def test_empty_bins_borrow_evenly_and_only_from_filled_ones():
     least = np.full(256, EMPTY)
     least[:4] = range(4)
@@ -51,4 +60,4 @@ def test_empty_bins_borrow_evenly_and_only_from_filled_ones():
 def test_no_documents_and_bad_settings(spark):
     assert fingerprint_documents(documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
-        MinHash(bits=3)
+        MinHash(bins=5, bits=3)
