@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source that has to give 1.4 times its words gives every document once, for certain, and a sample
-holding the other 0.4. Documents are ranked by random odds divided by their inclusion odds, and
-the sample is the head of that ranking (Rosén, "On sampling with probability proportional to size",
-1997). Its size is fixed in words, as the target is, so it misses by half a document at most.
+for the other 0.4. Inclusion probabilities are set so that the sample is expected to hold just
+those words, and their sum fixes its number of documents. Documents are ranked by random odds
+divided by their inclusion odds, and the sample is that many from the head of the ranking (Rosén,
+"On sampling with probability proportional to size", 1997).
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from estatelake.functions.names import unused_name
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.ordered import OrderedGroups, number_rows
+from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import scratch_table
 
 WORD_COUNT = r"coalesce(bigint(regexp_count(text, r'\S+')), 0)"
@@ -32,6 +34,8 @@ class Recipe(NamedTuple):
     max_epochs: float = 2.0
     # A document's chance of being sampled grows with its size to this power; 0 makes all equal.
     size_exponent: float = 0.5
+    # A sample's words vary by chance, so this many are drawn and the nearest to the target is kept.
+    draws: int = 16
     seed: int = 0
 
 
@@ -54,8 +58,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     Sources share the mix by `weights(source, weight)`. What a source cannot give within
     `max_epochs` is shared again among the others. Null is a source like any other, and one
     without a positive weight gives nothing. Words lie between ASCII white space; a text with none
-    gets only its source's whole copies. Repeated rows draw the same number, so they are all
-    sampled or none is.
+    gets only its source's whole copies. Repeated rows tie in the ranking, so they are all sampled
+    or none is. The result depends only on the rows and the seed; no documents give no rows.
     """
     planned, name = _with_plan(docs, weights, recipe)
     fields = planned.schema[name].dataType.names
@@ -74,36 +78,34 @@ def _with_plan(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[Dat
     Ranking needs only sizes. A text then learns its fate from one row per source, so that texts
     are not shuffled while those rows are few enough to broadcast.
     """
-    draw = f"((xxhash64({recipe.seed}, bigint(doc_id), text) >>> 12) + 0.5D) / {2**52}"
+    identity = f"xxhash64({recipe.seed}, bigint(doc_id), text)"
     sized = scratch_table(
-        docs.selectExpr(f"{SOURCE_KEY} AS key", f"{WORD_COUNT} AS size", f"{draw} AS draw"), "sizes"
+        docs.selectExpr(f"{SOURCE_KEY} AS key", f"{WORD_COUNT} AS size", f"{identity} AS identity"),
+        "sizes",
     )
-    quotas = scratch_table(_quotas(sized, weights, recipe), "quotas")
-    plans = scratch_table(quotas.join(_last_ranks(sized, quotas, recipe), "key", "left"), "plans")
+    histogram = scratch_table(sized.groupBy("key", "size").count(), "histogram")
+    quotas = _quotas(histogram, weights, recipe)
+    designs = scratch_table(_with_sample_sizes(quotas, histogram, recipe), "designs")
+    plans = scratch_table(designs.join(_best_draws(sized, designs, recipe), "key", "left"), "plans")
 
-    key, size, drawn, plan = (unused_name(n, docs.columns) for n in ("key", "size", "draw", "plan"))
+    key, size, plan = (unused_name(name, docs.columns) for name in ("key", "size", "plan"))
     joined = salted_join(
-        docs.withColumns({key: F.expr(SOURCE_KEY), size: F.expr(WORD_COUNT), drawn: F.expr(draw)}),
+        docs.withColumns({key: F.expr(SOURCE_KEY), size: F.expr(WORD_COUNT)}),
         plans.selectExpr(f"key AS {key}", f"struct(*) AS {plan}"),
         [key],
     )
-    rank = _rank(size, drawn, f"{plan}.chance", recipe)
+    rank = _rank(identity, f"{plan}.draw", _inclusion(size, f"{plan}.chance", recipe))
     copies = f"{plan}.whole_copies + if({size} > 0 AND {rank} <= {plan}.last_rank, 1, 0)"
     result = f"struct({size} AS size, {plan}.source_size, {plan}.target, {copies} AS copies)"
-    return joined.withColumn(plan, F.expr(result)).drop(key, size, drawn), plan
+    return joined.withColumn(plan, F.expr(result)).drop(key, size), plan
 
 
-def _quotas(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source: its target, its whole copies, the words left to sample and the `chance` factor.
-
-    The factor makes the sample's expected words equal to those left.
-    """
-    # Summed as decimals, so that the order of the rows cannot change the last digit.
-    mass = f"double(sum(cast(pow(size, {1 + recipe.size_exponent}) AS decimal(28, 4)))) AS mass"
+def _quotas(histogram: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source: its target, its whole copies, and the `remainder` of words left to sample."""
     weighed = weights.groupBy(F.expr(f"{SOURCE_KEY} AS key")).agg(F.expr("max(weight) AS weight"))
     sources = scratch_table(
-        sized.groupBy("key")
-        .agg(F.expr("sum(size) AS source_size"), F.expr(mass))
+        histogram.groupBy("key")
+        .agg(F.expr("sum(size * count) AS source_size"))
         .join(weighed, "key", "left")
         .withColumn("weight", F.expr("greatest(double(weight), 0D)"))
         .withColumn("ceiling", F.expr(f"source_size * {recipe.max_epochs}D")),
@@ -115,7 +117,6 @@ def _quotas(sized: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:
         f"least(ceiling, weight * {_words_per_weight(sources, recipe.total)!r}D) AS target",
         "coalesce(int(try_divide(target, source_size)), 0) AS whole_copies",
         "target - whole_copies * source_size AS remainder",
-        "try_divide(remainder, mass) AS chance",
     )
 
 
@@ -131,26 +132,57 @@ def _words_per_weight(sources: DataFrame, total: float) -> float:
         level = raised
 
 
-def _rank(size: str, draw: str, chance: str, recipe: Recipe) -> str:
+def _with_sample_sizes(quotas: DataFrame, histogram: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add the factor `chance` of a source's inclusion probabilities, and their sum `sample_size`.
+
+    Probabilities stop at 1. If the documents above some size are certain, the others have to make
+    up the rest of the remainder; the right factor is the greatest that any such size asks for.
+    Tasks see one row per distinct size, and sum decimals so that row order cannot matter.
+    """
+    importance = f"pow(size, {recipe.size_exponent})"
+    so_far = f"OVER (PARTITION BY key ORDER BY {importance})"
+    certain_words = f"source_size - sum(count * size) {so_far}"
+    mass = f"sum(cast(count * size * {importance} AS decimal(28, 6))) {so_far}"
+    expected = f"cast(count * least({_inclusion('size', 'chance', recipe)}, 1) AS decimal(28, 9))"
+    sizes = (
+        histogram.where("size > 0")
+        .join(quotas, "key")
+        .selectExpr("key", "size", "count", f"(remainder - ({certain_words})) / {mass} AS asked")
+        .selectExpr("*", "max(asked) OVER (PARTITION BY key) AS chance")
+        .groupBy("key", "chance")
+        .agg(F.expr(f"bigint(round(sum({expected}))) AS sample_size"))
+    )
+    return quotas.join(sizes, "key", "left")
+
+
+def _inclusion(size: str, chance: str, recipe: Recipe) -> str:
+    return f"({chance} * pow({size}, {recipe.size_exponent}))"
+
+
+def _rank(identity: str, draw: str, inclusion: str) -> str:
     """Random odds over inclusion odds. Documents that are certain to be included come first."""
-    inclusion = f"({chance} * pow({size}, {recipe.size_exponent}))"
-    odds_ratio = f"try_divide({draw} * (1 - {inclusion}), (1 - {draw}) * {inclusion})"
-    return f"if({inclusion} >= 1, -{draw}, {odds_ratio})"
+    uniform = f"(((xxhash64({draw}, {identity}) >>> 12) + 0.5D) / {2**52})"
+    odds_ratio = f"try_divide({uniform} * (1 - {inclusion}), (1 - {uniform}) * {inclusion})"
+    return f"if({inclusion} >= 1, -{uniform}, {odds_ratio})"
 
 
-def _last_ranks(sized: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source, the rank at which the words sampled so far come nearest to its remainder."""
-    rank = _rank("size", "draw", "chance", recipe)
+def _best_draws(sized: DataFrame, designs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source, the `draw` whose sample is nearest to the remainder, and its `last_rank`."""
+    sampled = designs.where("sample_size > 0")
+    eligible = salted_join(sized.where("size > 0"), sampled, ["key"], "inner")
+    rank = _rank("identity", "draw", _inclusion("size", "chance", recipe))
     ranked = scratch_table(
-        salted_join(sized.where("size > 0"), quotas.where("remainder > 0"), ["key"], "inner")
-        .selectExpr("key", "size", "remainder", f"{rank} AS rank"),
+        eligible.selectExpr("*", f"explode(sequence(1, {recipe.draws})) AS draw")
+        .selectExpr("key", "draw", "size", "sample_size", "remainder", f"{rank} AS rank"),
         "ranks",
     )
-    return (
-        OrderedGroups.of(ranked, ["key"], ["rank"], SLICE_ROWS)
-        .with_running_sum("words", "size")
+    samples = (
+        OrderedGroups.of(ranked, ["key", "draw"], ["rank"], SLICE_ROWS)
+        .with_running_sum("place", "1")
         .to_frame()
-        .where("words - size / 2 <= remainder")
-        .groupBy("key")
-        .agg(F.expr("max(rank) AS last_rank"))
+        .where("place <= sample_size")
+        .groupBy("key", "draw", "remainder")
+        .agg(F.expr("sum(size) AS words"), F.expr("max(rank) AS last_rank"))
     )
+    best = first_per_key(samples, ["key"], "abs(words - remainder), draw")
+    return best.select("key", "draw", "last_rank")
