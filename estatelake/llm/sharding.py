@@ -16,6 +16,7 @@ from estatelake.sources.batches import BatchTable
 
 RECORD_OVERHEAD_BYTES = 8
 SIZE = f"coalesce(bigint(octet_length(text)), 0) + {RECORD_OVERHEAD_BYTES}"
+IDENTITY = "coalesce(bigint(doc_id), xxhash64(text))"
 SLOT_MAP = "virtual_slot int, shard int, rows long, bytes long"
 
 
@@ -33,14 +34,15 @@ def shard_documents(
 
     The newest map at `map_path` is followed as far as it keeps the shards' bytes within
     `tolerance` of their mean from each other; otherwise an edited one is stored as the next
-    version. A size is the text's UTF-8 bytes (none if null) plus 8. Rows with the same id, or
-    with none, share a slot and get positions of their own.
+    version. A size is the text's UTF-8 bytes (none if null) plus 8. A row without an id is placed
+    by its text. Rows with the same id share a slot, in which repeats follow all first copies. No
+    documents give no rows, and a map that deals the slots out in turn.
     """
     spark = docs.sparkSession
     sized = docs.withColumns(
         {
             "size": F.expr(SIZE),
-            "virtual_slot": F.expr(f"int(pmod(xxhash64(bigint(doc_id)), {slots}))"),
+            "virtual_slot": F.expr(f"int(pmod(xxhash64({IDENTITY}), {slots}))"),
         }
     )
     loads, current = _slot_loads(sized, slots), load_slot_map(spark, map_path)
@@ -134,14 +136,16 @@ def _place(sized: DataFrame, layout: DataFrame) -> DataFrame:
 
     No task has to sort a whole shard, and the broadcast is one row per slot.
     """
-    entry, text_hash = unused_name("entry", sized.columns), unused_name("hash", sized.columns)
+    entry, text_hash, copy = (unused_name(n, sized.columns) for n in ("entry", "hash", "copy"))
     earlier = "sum(rows) OVER (PARTITION BY shard ORDER BY virtual_slot) - rows AS earlier"
     entries = layout.selectExpr(f"struct(virtual_slot, shard, {earlier}) AS {entry}")
-    in_slot = f"row_number() OVER (PARTITION BY virtual_slot ORDER BY doc_id, {text_hash}) - 1"
+    by_id = f"OVER (PARTITION BY virtual_slot ORDER BY doc_id, {text_hash})"
+    by_copy = f"OVER (PARTITION BY virtual_slot ORDER BY {copy}, doc_id, {text_hash})"
     return (
         sized.withColumn(text_hash, F.xxhash64("text"))
         .join(F.broadcast(entries), F.expr(f"virtual_slot = {entry}.virtual_slot"))
+        .withColumn(copy, F.expr(f"row_number() {by_id} - rank() {by_id}"))
         .withColumn("shard", F.col(f"{entry}.shard"))
-        .withColumn("position", F.expr(f"{entry}.earlier + {in_slot}"))
-        .drop(entry, text_hash)
+        .withColumn("position", F.expr(f"{entry}.earlier + row_number() {by_copy} - 1"))
+        .drop(entry, text_hash, copy)
     )
