@@ -131,7 +131,7 @@ def _windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _census(texts: DataFrame, shingles: DataFrame, shingle_sizes: list[int]) -> DataFrame:
     """One pass for two kinds of rows: a document's `n_words`, and a shingle's partial `count`."""
-    wanted = texts.sparkSession.sparkContext.broadcast(HashFilter.of(shingles, "token"))
+    wanted = HashFilter.of(shingles, "token")
     schema = pa.schema(dict.fromkeys(["doc_id", *KEY, "n_words", "token", "count"], pa.int64()))
 
     def padded(columns: dict) -> pa.RecordBatch:
@@ -141,7 +141,7 @@ def _census(texts: DataFrame, shingles: DataFrame, shingle_sizes: list[int]) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "data"):
             words = Words(batch["data"], NOT_ALPHANUMERIC)
-            _, tokens = _passing_shingles(words, shingle_sizes, wanted.value)
+            _, tokens = _passing_shingles(words, shingle_sizes, wanted)
             tokens, counts = np.unique(tokens, return_counts=True)
             yield padded({"n_words": words.counts, **{n: batch[n] for n in ("doc_id", *KEY)}})
             yield padded({"token": tokens, "count": counts})
@@ -165,12 +165,12 @@ def _probes(
     texts: DataFrame, prefixes: DataFrame, shingle_sizes: list[int], matching: Matching
 ) -> DataFrame:
     """Each `position` where a prefix token may stand, with the words that a window could reach."""
-    wanted = texts.sparkSession.sparkContext.broadcast(HashFilter.of(prefixes, "token"))
+    wanted = HashFilter.of(prefixes, "token")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "data"):
             words = Words(batch["data"], NOT_ALPHANUMERIC)
-            places, tokens = _passing_shingles(words, shingle_sizes, wanted.value)
+            places, tokens = _passing_shingles(words, shingle_sizes, wanted)
             row = words.rows[places]
             first, n_words = words.firsts[row], words.counts[row]
             begins = np.maximum(places - matching.window_words + 1, first)

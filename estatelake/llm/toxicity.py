@@ -92,10 +92,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _with_scores(docs: DataFrame, model: ToxicityModel) -> tuple[DataFrame, str]:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
+    # The model travels inside the function, which Spark broadcasts; `Smoothing` bounds its size.
     def scores(texts: pa.Array) -> pa.Array:
-        return shared.value.score(texts)
+        return model.score(texts)
 
     name = unused_name("scores", docs.columns)
     scorer = F.arrow_udf(scores, ", ".join(f"{score} double" for score in SCORES))
