@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from estatelake.llm.arrays import run_starts, small_batches
 from estatelake.llm.words import NOT_ALPHANUMERIC, Words
-from estatelake.scaling.scratch import scratch_table
+from estatelake.scaling.scratch import releasing_shuffles, scratch_table
 
 CLASSES = (0, 1)
 TEXT_START = 0
@@ -101,7 +101,8 @@ class ClassModels:
 
 def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
     """Fit both models to `examples(label, data)`, with labels 0 and 1 and texts as UTF-8."""
-    return ClassModels(*count_ngrams(examples, smoothing), smoothing)
+    with releasing_shuffles(examples.sparkSession):
+        return ClassModels(*count_ngrams(examples, smoothing), smoothing)
 
 
 def count_ngrams(examples: DataFrame, smoothing: Smoothing) -> tuple[pa.Table, pa.Table, dict]:
