@@ -2,7 +2,8 @@
 
 Documents are rows with an integer `doc_id` and a `text`. Unless an operator says otherwise:
 
-- A null text counts as empty, and a null `doc_id` as larger than any other.
+- A text is read whole, however long. A null one counts as empty.
+- A null `doc_id` counts as larger than any other.
 - A repeated row gets the same result each time. Rows with one id but different texts are
   judged each by its own text.
 - Other columns are ignored. Where documents are returned these columns are kept, and one that

@@ -44,7 +44,8 @@ def find_contamination(
     lower-cased. `spans` are the maximal half-open ranges of words inside an occurrence of a window
     of `benchmark(item_id, text)`, and `n_hit` counts those words. `item_ids` are the distinct ids
     of the windows' items, ascending. An item without words matches nothing; one without an id
-    hits words but is not listed.
+    hits words but is not listed, and a repeated one counts once. A null text has no words.
+    Repeated documents each get a row, other columns are ignored, and either table may be empty.
     """
     sizes, windows, hits = _occurrences(docs, benchmark, matching)
     items = (

@@ -108,5 +108,8 @@ class MinHash:
 
 
 def fingerprint_documents(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """`docs` with the `fingerprint` of their whole text."""
+    """`docs` with the `fingerprint` of their whole text, in place of any column of that name.
+
+    Every row comes back once. Equal texts get equal fingerprints, and null counts as empty.
+    """
     return spread(docs).withColumn("fingerprint", minhash.fingerprint("text"))

@@ -35,7 +35,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """`docs` with their `repeated_spans` as `spans`, and the remaining bytes as `kept`.
 
     `kept` is binary, because a span may begin or end inside a character. A null or empty text
-    has no spans and keeps no bytes.
+    has no spans and keeps no bytes. Every row comes back once, a repeated one with the same
+    result, and with all its columns but those two.
     """
     cut_out = F.arrow_udf(_without_spans, "binary")
     marked = join_results(docs, repeated_spans(docs, min_bytes), "left")
@@ -48,7 +49,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
     Those are the strings of `min_bytes` UTF-8 bytes that also occur under a smaller `doc_id`.
     Spans are maximal, ascending and half-open, in bytes. Repeats within one document, or among
-    rows with the same id, do not count.
+    rows with the same id, do not count; a null id is the greatest.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be 1 or more")

@@ -77,7 +77,8 @@ def scan_secrets(
     A finding has `kind`, `start` and `end` (half-open, in code points), the secret's `sha256`,
     its distinct `owners` and `repositories` in all of `docs`, and a `verdict`: `example` if it is
     widely copied, else `placeholder` if it does not look random, else `shared` if it has several
-    owners, else `live`. Null is an owner and a repository like any other.
+    owners, else `live`. Null is an owner and a repository like any other, and a null text has no
+    findings. Repeated rows each get a row but add no repository; other columns are ignored.
     """
     candidates = scratch_table(_candidates(docs, ownership, kinds), "candidates")
     position = "sum(advance) OVER (PARTITION BY row, kind ORDER BY place)"

@@ -41,6 +41,7 @@ def near_duplicate_groups(
 
     Fingerprints link at `max_distance` differing bits or fewer, that of texts without words like
     any other. `component_id` is the least id that links lead to; null only if there is none.
+    Repeated rows each get a row, other columns are ignored, and no documents give no rows.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance)
     return grouped.selectExpr("doc_id", "fingerprint", "first.doc_id AS component_id")

@@ -79,7 +79,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`docs` with the `SCORES` of their whole text; no other column has a say.
 
     Log-likelihoods are per word. `score` is from 0 to 1, and from one half up means toxic. A text
-    without words has likelihoods of 0 and scores below one half.
+    that is null or has no words has likelihoods of 0 and scores below one half. Every row comes
+    back once, and a column named like a score is replaced.
     """
     scored, name = _with_scores(docs, model)
     return scored.withColumns({score: F.col(name)[score] for score in SCORES}).drop(name)

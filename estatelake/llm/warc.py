@@ -54,8 +54,9 @@ def write_archives(
 
     Among pages with the same payload of `min_revisit_bytes` or more, those with the least id are
     responses and the others revisit them; a null id is the greatest. A null `html` is an empty
-    payload and a null `url` is `about:blank`. Each task writes one archive, which appears only
-    when it is complete and which a retry replaces.
+    payload and a null `url` is `about:blank`. A repeated row gives a repeated record, other columns
+    are ignored, and no pages leave the folder without archives. Each task writes one archive,
+    which appears only when it is complete and which a retry replaces.
     """
     folder = Folder(pages.sparkSession, path)
     if folder.names():

@@ -10,6 +10,8 @@ import pytest
 import corpus_pipeline
 from estatelake.llm import queries, queries_sql
 from estatelake.llm.tables import CORPUS_TABLES, scan_corpus
+from estatelake.scaling.scratch import scratch_table
+from tests.llm.corpus import ODD_DOCUMENTS, assert_other_columns_kept, documents
 from tests.llm.test_simhash import brute_fingerprint, close_pairs, least_linked
 from tests.support import arrow_table, assert_same_rows, grouped, rows_of, table_rows, tuples_of
 
@@ -70,6 +72,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
     assert set(mixed) <= set(clean) and set(mixed.values()) == {1, 2} and sharded == mixed
 
 
+def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, corpus_dir):
+    docs = given = documents(spark, ODD_DOCUMENTS)
+    for name, stage in corpus_pipeline.STAGES:
+        assert docs.columns == given.columns
+        docs = scratch_table(stage(spark, docs, corpus_dir), name)
+        if name == "decontamination":
+            kept = [doc_id for (doc_id,) in tuples_of(docs, "doc_id")]
+    assert kept == [-3, 9001, 9004, 9005, 9006, 9007, 9007, 9008]
+    assert {doc_id for (doc_id,) in tuples_of(docs, "doc_id")} == set(kept) - {9001}
+    assert_other_columns_kept(docs, "size", "shard", "position", "virtual_slot")
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     for name, schema in CORPUS_TABLES.items():
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
