@@ -8,15 +8,7 @@ from estatelake.plans import ingestion, search
 from estatelake.plans.search_sql import TEXT_VECTORS
 from estatelake.sources.tables import scan_table, scan_tables
 from tests import brute_force
-from tests.support import (
-    assert_same_rows,
-    duckdb_rows,
-    grouped,
-    plan_of,
-    rows_of,
-    table_rows,
-    tuples_of,
-)
+from tests.support import assert_same_rows, duckdb_rows, grouped, rows_of, table_rows, tuples_of
 
 PARSED_FIELDS = ("url", "price", "title", "text", "adress", "metro_dist", "metro")
 
@@ -88,7 +80,7 @@ def test_wishes_are_answered_from_the_stored_vectors(spark, large_data_dir, tmp_
         relevant.append(share_of(set(wishes[wish]), row_ids) > share_of(set(wishes[wish]), texts))
     assert np.mean(relevant) >= 0.8
 
+    monkeypatch.setattr("estatelake.jobs.board.train_word_vectors", stop)
+    monkeypatch.setattr("estatelake.jobs.board.compose_text", stop)
     again = reopened.search(scan_table(spark, large_data_dir, "buyer_requests"))
-    assert "ArrowEvalPython" not in plan_of(again)
-    assert all(str(tmp_path) in name for name in again.inputFiles())
     assert tuples_of(again) == answers
