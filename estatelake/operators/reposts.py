@@ -28,6 +28,8 @@ HASHES_PER_BAND = 8
 # The chance that a pair exactly at the threshold shares a band; it is higher for all others.
 WORST_CASE_RECALL = 0.98
 BUCKET_TILE_SIZE = 2_000
+# A longer text takes the room of several in a tile.
+USUAL_SHINGLES = 250
 
 
 def near_duplicate_descriptions(
@@ -134,6 +136,7 @@ def _like_a_follower(
         probe_id="row_id",
         member_id="row_id",
         size=tile_size,
+        weight=f"ceil(size / {USUAL_SHINGLES})",
     )
     probes, members = (
         side.join(shingles, "row_id").selectExpr(TILE, f"struct(row_id, shingles) AS {name}")
@@ -165,26 +168,27 @@ def _possible_meetings(
         "row_id", "size(shingles) AS size", "explode(shingles) AS shingle"
     )
     held = scratch_table(held, "held-shingles")
+    least_overlap = 2 * threshold / (1 + threshold)
     skipped = "row_number() OVER (PARTITION BY row_id ORDER BY count, shingle) - 1"
     prefixes = scratch_table(
         salted_join(held, held.groupBy("shingle").count(), ["shingle"], "inner")
-        .selectExpr("row_id", "shingle", "count", f"1 - ({skipped}) / size + 1e-9 AS share_left")
+        .selectExpr("*", f"1 - ({skipped}) / size + 1e-9 AS share_left")
         .where(f"share_left >= {threshold}D AND count > 1")
-        .selectExpr("row_id", "shingle", f"share_left >= {2 * threshold / (1 + threshold)}D leads"),
+        .selectExpr("row_id", "size", "shingle", f"share_left >= {least_overlap}D AS leads"),
         "rare-shingles",
     )
     shared = prefixes.groupBy("shingle").agg(F.expr("count(*) > 1 AND bool_or(leads) AS links"))
     linked = (
         salted_join(prefixes, shared.where("links"), ["shingle"], "left_semi")
-        .groupBy("row_id")
+        .groupBy("row_id", "size")
         .agg(F.expr("bool_or(leads) AS leads"))
     )
     members = checkpoint(crowded.join(linked, "row_id"))
     probes = members.join(settled, "row_id", "left_anti").withColumn(
         "leads", F.expr("explode(if(leads, array(true, false), array(true)))")
     )
-    bucket = "struct(bucket, leads) AS bucket"
-    return probes.selectExpr("row_id", bucket), members.selectExpr("row_id", bucket)
+    columns = "row_id", "size", "struct(bucket, leads) AS bucket"
+    return probes.selectExpr(*columns), members.selectExpr(*columns)
 
 
 def _search_tile(probes: pa.StructArray, members: pa.StructArray) -> pa.StructArray:

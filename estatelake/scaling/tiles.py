@@ -11,21 +11,31 @@ TILE = "tile"
 
 
 def assign_tiles(
-    probes: DataFrame, members: DataFrame, key: str, *, probe_id: str, member_id: str, size: int
+    probes: DataFrame,
+    members: DataFrame,
+    key: str,
+    *,
+    probe_id: str,
+    member_id: str,
+    size: int,
+    weight: str = "1",
 ) -> tuple[DataFrame, DataFrame]:
     """Add the column `tile` to both sides of a search.
 
     A probe and a member with the same `key` meet in exactly one tile, and a tile holds about
     `size` rows of each side at most. An ordinary key is a single tile; a crowded one becomes
     a grid of tiles that run in different tasks. The ids are SQL lists of the columns that
-    identify a row. Both sides are read twice, so pass stored or checkpointed tables.
+    identify a row, and a row counts as many times as the SQL `weight` says. Both sides are read
+    twice, so pass stored or checkpointed tables.
     """
-    sides = probes.selectExpr(key, "true AS is_probe").union(members.selectExpr(key, "false"))
+    sides = probes.selectExpr(key, f"{weight} AS probes", "0 AS members").union(
+        members.selectExpr(key, "0", weight)
+    )
     grids = settle(
         sides.groupBy(key)
         .agg(
-            F.expr(f"int(ceil(count_if(is_probe) / {size})) AS tile_rows"),
-            F.expr(f"int(ceil(count_if(NOT is_probe) / {size})) AS tile_columns"),
+            F.expr(f"int(ceil(sum(probes) / {size})) AS tile_rows"),
+            F.expr(f"int(ceil(sum(members) / {size})) AS tile_columns"),
         )
         .where("tile_rows > 1 OR tile_columns > 1")
     )
