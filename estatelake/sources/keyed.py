@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ class KeyedTable:
     Batches are partitioned by `bucket`, integer SQL over the keys that must stay the same for a
     table's life. Readers open only the buckets they need and take each key from its newest batch.
     A bucket that lies in `rewrite_every` batches is stored whole again, a few buckets per batch.
+    Part 2b of a batch holds changes to bucket b, and part 2b + 1 all of that bucket.
     """
 
     rewrite_every = 16
@@ -37,8 +37,6 @@ class KeyedTable:
     ):
         self._log = BatchTable(spark, path, schema)
         self._keys, self._bucket = list(keys), f"bigint({bucket or hashed(keys)})"
-        # Part 2b of a batch holds changes to bucket b, and part 2b + 1 all of that bucket.
-        self._parts_of = cache(self._log.parts)
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
@@ -77,7 +75,7 @@ class KeyedTable:
         """Per bucket, its `(batch, part)` folders from the last one that holds all of it."""
         live = {}
         for number in self.batches():
-            for part in self._parts_of(number):
+            for part in self._log.parts(number):
                 bucket, is_whole = divmod(part, 2)
                 live[bucket] = ([] if is_whole else live.get(bucket, [])) + [(number, part)]
         return live
