@@ -10,10 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.scaling.joins import salted_join
 from estatelake.scaling.ordered import OrderedGroups
-from estatelake.scaling.picks import first_per_key
-from estatelake.scaling.scratch import scratch_table
+from estatelake.scaling.scratch import releasing_shuffles, scratch_table
 
 TURN_KEY = ["conv_id", "turn", "digest"]
 SLICE_ROWS = 200
@@ -62,17 +60,23 @@ def format_chats(
 
     A null role is `unknown` and a null text is empty. A repeated row counts once. Turns without a
     number come last, and different turns with one number follow the order of their digests. Rows
-    without a `conv_id` belong to no conversation and are left out.
+    without a `conv_id` belong to no conversation and are left out. Other columns are ignored, and
+    no turns give no rows.
     """
     turns = _normalized(turns)
-    kept = _maximal_turns(_with_prefix_hashes(turns))
-    spoken = first_per_key(turns, TURN_KEY, "role").join(kept, TURN_KEY)
+    part = f"int((place - 1) DIV {turns_per_part})"
+    with releasing_shuffles(turns.sparkSession):
+        hashed = _with_prefix_hashes(turns)
+        maximal = scratch_table(_maximal_conversations(hashed), "maximal")
+        # Few turns lie beyond a first part, so texts are usually shuffled just once.
+        overflow = hashed.selectExpr(*TURN_KEY, f"{part} AS part").where("part > 0")
+        overflow = scratch_table(overflow, "overflow")
+    parts = maximal.selectExpr("conv_id", f"explode(sequence(0, {part})) AS part", "n_copies")
     return (
-        spoken.groupBy("conv_id", F.expr(f"int((place - 1) DIV {turns_per_part}) AS part"))
-        .agg(
-            F.max("n_copies").alias("n_copies"),
-            F.sort_array(F.collect_list(_rendered_turn(template))).alias("turns"),
-        )
+        turns.join(overflow, TURN_KEY, "left")
+        .groupBy("conv_id", F.expr("coalesce(part, 0) AS part"))
+        .agg(F.sort_array(F.collect_set(_rendered_turn(template))).alias("turns"))
+        .join(parts, ["conv_id", "part"])
         .selectExpr(
             "conv_id",
             "part",
@@ -92,7 +96,7 @@ def _normalized(turns: DataFrame) -> DataFrame:
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
     )
-    return filled.selectExpr("*", "md5(concat(length(role), ':', role, text)) AS digest")
+    return filled.selectExpr("*", "unhex(md5(concat(length(role), ':', role, text))) AS digest")
 
 
 def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -110,18 +114,17 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
     return with_running_sum(numbered, ["place"], "prefix", TURN_HASH)
 
 
-def _maximal_turns(hashed: DataFrame) -> DataFrame:
-    """The turns of the conversations that stay, with `place` and `n_copies`."""
+def _maximal_conversations(hashed: DataFrame) -> DataFrame:
+    """The conversations that stay, with the `place` of their last turn and `n_copies`."""
     continued = hashed.selectExpr("place - 1 AS place", f"prefix - ({TURN_HASH}) AS prefix")
-    maximal = (
+    return (
         hashed.groupBy("conv_id")
         .agg(F.expr("max(place) AS place"), F.expr("max_by(prefix, place) AS prefix"))
         .groupBy("place", "prefix")
         .agg(F.expr("min(conv_id) AS conv_id"), F.expr("count(*) AS n_copies"))
         .join(continued.distinct(), ["place", "prefix"], "left_anti")
+        .drop("prefix")
     )
-    staying = maximal.select("conv_id", "n_copies")
-    return salted_join(hashed.drop("prefix"), staying, ["conv_id"], "inner")
 
 
 def _rendered_turn(template: Template) -> Column:
@@ -129,7 +132,8 @@ def _rendered_turn(template: Template) -> Column:
     closed = F.concat(header, "text", F.lit(template.end_of_turn))
     marks = F.array_remove(F.lit([template.before_role, template.end_of_turn]), "")
     return F.struct(
-        "place",
+        "turn",
+        "digest",
         F.concat(closed, F.lit(template.after_turn)).alias("rendered"),
         (F.col("role") == template.trained_role).alias("is_trained"),
         F.length(header).alias("start"),
