@@ -18,26 +18,28 @@ from estatelake.scaling.small_tables import local_table
 
 CENTRES = "theme int, centre array<double>"
 CLUSTERS_PER_THEME = 3
+NO_LIMIT = 2**31 - 1
 
 
 def learn_themes(
-    vectors: DataFrame, themes: int = 8, seed: int = 0, tolerance: float = 0.001
+    vectors: DataFrame, themes: int = 8, seed: int = 0, tolerance: float = 0.01
 ) -> DataFrame:
     """`(theme, centre)`; fewer than `themes` rows only if there are fewer distinct vectors.
 
     A single k-means run often leaves two themes in one cluster. So more clusters than themes are
-    learned, merged, and refined again. Each run goes on until a step lowers the squared distances
-    by less than the share `tolerance`. `vectors` is read at every step, so pass a stored table.
+    learned, merged, and refined again. Each run goes on until no centre moves farther than
+    `tolerance` in a step. `vectors` is read at every step, so pass a stored table.
     """
     usable = vectors.where(HAS_DIRECTION).select("vector")
     normalizer = Normalizer(inputCol="raw", outputCol="features")
     scaled = normalizer.transform(usable.select(array_to_vector("vector").alias("raw")))
+    kmeans = KMeans(k=themes * CLUSTERS_PER_THEME, maxIter=NO_LIMIT, tol=tolerance, seed=seed)
     centres = []
     with cached(scaled.select("features")) as points:
         if points.count():
-            seeds = KMeans(k=themes * CLUSTERS_PER_THEME, maxIter=1, seed=seed).fit(points)
-            merged = _merge_clusters(*_refine(usable, seeds.clusterCenters(), tolerance), themes)
-            centres, _ = _refine(usable, merged, tolerance)
+            model = kmeans.fit(points)
+            merged = _merge_clusters(model.clusterCenters(), model.summary.clusterSizes, themes)
+            centres = _refine(usable, np.array(merged), tolerance)
     records = [{"theme": theme, "centre": centre.tolist()} for theme, centre in enumerate(centres)]
     return local_table(vectors.sparkSession, records, CENTRES)
 
@@ -62,14 +64,11 @@ def _nearest_centres(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return (np.square(centres).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
 
 
-def _refine(
-    vectors: DataFrame, centres: list[np.ndarray], tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's steps from given centres, which MLlib does not offer: the centres and their sizes."""
-    cost = np.inf
+def _refine(vectors: DataFrame, centres: np.ndarray, tolerance: float) -> np.ndarray:
+    """Lloyd's steps from given centres, which MLlib does not offer."""
     while True:
         sums = (
-            vectors.mapInArrow(partial(_sum_members, np.array(centres)), "cell long, part double")
+            vectors.mapInArrow(partial(_sum_members, centres), "cell long, part double")
             .groupBy("cell")
             .agg(F.expr("sum(part) AS total"))
             .toArrow()
@@ -77,12 +76,10 @@ def _refine(
             .to_numpy()
             .reshape(len(centres), -1)
         )
-        sums = sums[sums[:, -1] > 0]
-        centres, sizes = sums[:, :-1] / sums[:, -1:], sums[:, -1]
-        # The vectors have length 1, so their squared distances follow from their means.
-        cost, before = max(sizes @ (1 - np.square(centres).sum(axis=1)), 0), cost
-        if cost >= (1 - tolerance) * before:
-            return centres, sizes
+        sizes, before = sums[:, -1:], centres
+        centres = np.where(sizes > 0, sums[:, :-1] / np.maximum(sizes, 1), before)
+        if np.linalg.norm(centres - before, axis=1).max() <= tolerance:
+            return centres
 
 
 def _sum_members(
@@ -97,7 +94,7 @@ def _sum_members(
     yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
 
-def _merge_clusters(centres: np.ndarray, sizes: np.ndarray, count: int) -> list[np.ndarray]:
+def _merge_clusters(centres: list[np.ndarray], sizes: list[int], count: int) -> list[np.ndarray]:
     """Merge the two clusters whose union adds least squared distance (Ward), down to `count`."""
     clusters = [(size, centre) for size, centre in zip(sizes, centres) if size]
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estatelake.scaling.sizing import core_count, is_broadcast_size
 from estatelake.sources.batches import BATCH, BatchTable
 
 DEFAULT_BUCKETS = 8
@@ -51,8 +52,7 @@ class KeyedTable:
             stored = self._log.read_parts([piece for bucket in due for piece in live[bucket]])
             rows = self._newest(stored.unionByName(rows.selectExpr("*", f"{number}L AS {BATCH}")))
             part += f" + int({self._bucket} IN ({', '.join(map(str, due))}))"
-        gathered = rows.selectExpr("*", f"{part} AS _part").hint("rebalance", "_part").drop("_part")
-        return self._log.commit(number, gathered, F.expr(part))
+        return self._log.commit(number, self._by_bucket(rows), F.expr(part))
 
     def upsert_next(self, rows: DataFrame) -> None:
         """Store `rows` as one more batch."""
@@ -71,6 +71,13 @@ class KeyedTable:
         is_scattered = any(len(pieces) > 1 for pieces in live.values())
         return self._newest(rows) if is_scattered else rows.drop(BATCH)
 
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Deal rows so that each bucket gets few files, and small ones are written side by side."""
+        keyed = rows.selectExpr("*", f"int({self._bucket}) AS _bucket")
+        if is_broadcast_size(rows):
+            return keyed.repartitionById(core_count(rows.sparkSession), "_bucket").drop("_bucket")
+        return keyed.hint("rebalance", "_bucket").drop("_bucket")
+
     def _live_parts(self) -> dict[int, list[tuple[int, int]]]:
         """Per bucket, its `(batch, part)` folders from the last one that holds all of it."""
         live = {}
