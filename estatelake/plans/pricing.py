@@ -48,6 +48,12 @@ def retrain_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     pricing.retrain_price_model(known_history(spark, data_dir), prepared, path)
     history = ingested_pages(spark, data_dir, prepared).read()
     compared = pricing.retrain_price_model(history, prepared, path)
-    return compared.join(history.select("row_id", "ingested"), "row_id").selectExpr(
-        "url", "price", "ingested", "* EXCEPT (row_id, url, price, ingested)"
+    return compared.join(history.select("row_id", "ingested"), "row_id").select(
+        "url",
+        "price",
+        "ingested",
+        "old_prediction",
+        "new_prediction",
+        "train_rows",
+        "served_version",
     )
