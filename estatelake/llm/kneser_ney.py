@@ -25,6 +25,8 @@ CLASSES = (0, 1)
 TEXT_START = 0
 # Words that begin alike pool their evidence, which carries over to rare inflections.
 STEM_BYTES = (4, 5, 6)
+HASH_COLUMNS = ("previous", "word", "head")
+BIGRAM_COLUMNS = ("previous", "word", "count0", "count1")
 SIGHTINGS = "label int, previous long, word long, head long, new boolean"
 
 
@@ -54,8 +56,8 @@ class ClassModels:
         bigrams, previous, word = bigrams.filter(is_known), previous[is_known], word[is_known]
         self._bigram_keys = previous << 32 | word
 
-        own = _distinctiveness(words, totals, smoothing)
-        class_share = _shares(totals, "count")
+        own = _distinctiveness(words, totals, smoothing).astype(np.float32)
+        class_share = _shares(totals, "count").astype(np.float32)
 
         def blend(counts: np.ndarray, shared: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
             """Blended counts after the discount, and what blending adds to their total."""
@@ -73,13 +75,15 @@ class ClassModels:
         followers = words["followers"].to_numpy() + _sums(previous, added, len(words))
         direct = kept / np.maximum(followers, 1)[:, previous]
         self._direct = _with_default(direct, 0)
-        self._backoff = _with_default(1 - _sums(previous, direct, len(words)), 1)
+        left_over = np.maximum(1 - _sums(previous, direct, len(words)), np.finfo(np.float32).eps)
+        self._backoff = _with_default(left_over, 1)
 
     def probabilities(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Per class, the probability of each hashed word after the one before it."""
         previous, word = self._word_numbers(previous), self._word_numbers(word)
         bigram = self._bigram_index.get_indexer(previous << 32 | word)
-        return self._direct[:, bigram] + self._backoff[:, previous] * self._unigram[:, word]
+        backed_off = np.multiply(self._backoff[:, previous], self._unigram[:, word], dtype=float)
+        return self._direct[:, bigram] + backed_off
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Per class, each UTF-8 text's mean log-probability of a word; 0 without words."""
@@ -102,7 +106,9 @@ class ClassModels:
 def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
     """Fit both models to `examples(label, data)`, with labels 0 and 1 and texts as UTF-8."""
     with releasing_shuffles(examples.sparkSession):
-        return ClassModels(*count_ngrams(examples, smoothing), smoothing)
+        models = ClassModels(*count_ngrams(examples, smoothing), smoothing)
+    pa.default_memory_pool().release_unused()
+    return models
 
 
 def count_ngrams(examples: DataFrame, smoothing: Smoothing) -> tuple[pa.Table, pa.Table, dict]:
@@ -135,15 +141,12 @@ def count_ngrams(examples: DataFrame, smoothing: Smoothing) -> tuple[pa.Table, p
     followed = bigrams.groupBy(F.expr("previous AS word")).agg(F.expr("sum(count) AS followers"))
     words = scratch_table(seen.join(followed, "word", "full").fillna(0), "words")
     summed = [f"nvl(sum({n}), 0) AS {n}" for n in words.columns if n not in ("word", "head")]
-    commonest_words = words.orderBy(F.expr("greatest(count0 + count1, followers)").desc(), "word")
-    commonest_bigrams = (
-        bigrams.where("count > 1")
-        .orderBy(F.desc("count"), "previous", "word")
-        .select("previous", "word", "count0", "count1")
-    )
+    frequent = bigrams.where("count > 1")
+    top_words = words.orderBy(F.expr("greatest(count0 + count1, followers)").desc(), "word")
+    top_bigrams = frequent.orderBy(F.desc("count"), "previous", "word")
     return (
-        commonest_words.limit(smoothing.max_words).toArrow(),
-        commonest_bigrams.limit(smoothing.max_bigrams).toArrow(),
+        _fetched(top_words.limit(smoothing.max_words).drop("count0", "count1")),
+        _fetched(top_bigrams.limit(smoothing.max_bigrams).select(*BIGRAM_COLUMNS)),
         words.selectExpr("count_if(contexts > 0) AS words", *summed).first().asDict(),
     )
 
@@ -153,6 +156,12 @@ def logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _fetched(rows: DataFrame) -> pa.Table:
+    """`rows` with their counts in single precision, which halves the memory that fitting takes."""
+    counts = [name for name in rows.columns if name not in HASH_COLUMNS]
+    return rows.withColumns({name: F.col(name).cast("float") for name in counts}).toArrow()
+
+
 def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     word = words.hashes.view(np.int64)
     previous = np.roll(word, 1)
@@ -207,4 +216,4 @@ def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _with_default(table: np.ndarray, default: float) -> np.ndarray:
-    return np.pad(table, ((0, 0), (0, 1)), constant_values=default)
+    return np.pad(table, ((0, 0), (0, 1)), constant_values=default).astype(np.float32)
