@@ -54,7 +54,7 @@ def best_candidates(candidates: Sequence[str], targets: Sequence[str]) -> list[t
     Candidates are tried in order of an upper bound, until none left can reach the best.
     """
     results = []
-    for target, bounds in zip(targets, _upper_bounds(candidates, targets)):
+    for target, bounds in zip(targets, ratio_bounds(candidates, targets)):
         best, best_score = 0, -1.0
         while True:
             index = int(bounds.argmax())
@@ -92,7 +92,7 @@ def jaccard_matrix(first: pa.ListArray, second: pa.ListArray) -> np.ndarray:
     return shared / (sizes[0][:, None] + sizes[1] - shared)
 
 
-def _upper_bounds(candidates: Sequence[str], targets: Sequence[str]) -> np.ndarray:
+def ratio_bounds(candidates: Sequence[str], targets: Sequence[str]) -> np.ndarray:
     """A matrix, targets by candidates, that `ratio` never exceeds.
 
     Matched characters form a common subsequence, and the longest one is found for all pairs at

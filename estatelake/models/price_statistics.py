@@ -10,10 +10,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estatelake.functions.addresses import KEY_FIELDS
 from estatelake.functions.dates import utc_month
 from estatelake.models.least_squares import Moments
 from estatelake.operators.features import geocode_join, text_features
 from estatelake.scaling.picks import first_per_key
+from estatelake.scaling.scratch import scratch_table
 from estatelake.scaling.small_tables import local_table
 
 # Each term of the linear model of ln(price per m²); a null flag counts as 0.
@@ -25,6 +27,7 @@ FACTOR_TERMS = {
     "is_jk": "is_jk",
     "has_park": "has_park",
 }
+FACTOR_INPUTS = ("rubm2", "m2", "floor", "is_max_floor", "is_jk", "has_park")
 
 
 def price_factors(flats: DataFrame, places: DataFrame, max_km: float = 100.0) -> DataFrame:
@@ -32,7 +35,8 @@ def price_factors(flats: DataFrame, places: DataFrame, max_km: float = 100.0) ->
 
     Only flats with a description and a location within `max_km` of the centre are `examples`.
     """
-    examples = geocode_join(text_features(flats.where("text IS NOT NULL")), places)
+    described = text_features(flats.where("text IS NOT NULL")).select(*KEY_FIELDS, *FACTOR_INPUTS)
+    examples = geocode_join(scratch_table(described, "flats"), places)
     moments = Moments.of(
         examples.where(f"dist_to_center <= {max_km}D"), "ln(rubm2)", list(FACTOR_TERMS.values())
     )

@@ -119,6 +119,7 @@ def geocode_join(
     """Add `address_key` and the columns of `geocoded_places`, null without an answer.
 
     For a gazetteer of several cities, add `city` to the `key_fields` that its keys are made of.
+    Large `listings` are read twice, so pass a stored table.
     """
     keyed = listings.withColumn("address_key", address_key(key_fields))
     return salted_join(keyed, places, ["address_key"])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.functions.addresses import ADDRESS_FIELDS
+from estatelake.functions.addresses import ADDRESS_FIELDS, KEY_FIELDS
 from estatelake.functions.buildings import WALLS, year_built
 from estatelake.operators.features import (
     enrich_buildings,
@@ -64,7 +64,8 @@ def price_by_distance(
 ) -> DataFrame:
     """Median prices in rings around the centre; ring -1 holds the flats without a distance."""
     ring = f"least(floor(dist_to_center / {ring_width_km}) * {ring_width_km}, {last_ring_km})"
-    located = geocode_join(text_features(flats), places).selectExpr(
+    needed = text_features(flats).select(*KEY_FIELDS, "rubm2", "m2", "has_park")
+    located = geocode_join(scratch_table(needed, "flats"), places).selectExpr(
         f"int(if(dist_to_center IS NULL, -1, {ring})) AS ring_km", "rubm2", "m2", "has_park"
     )
     return aggregate_with_medians(

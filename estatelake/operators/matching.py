@@ -1,25 +1,12 @@
 """Matching listing addresses to registry buildings, which are spelled differently."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from estatelake.functions.addresses import (
-    ADDRESS_FIELDS,
-    REGISTRY_SEARCH,
-    address_key,
-    name_words,
-    search_url,
-)
-from estatelake.functions.similarity import best_candidates, similarity
+from estatelake.functions.addresses import ADDRESS_FIELDS, REGISTRY_SEARCH, address_key, search_url
+from estatelake.functions.similarity import similarity
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.picks import first_per_key
-from estatelake.scaling.scratch import checkpoint
-from estatelake.scaling.tiles import assign_tiles, gather_tiles
-
-MATCH_TILE_SIZE = 1_000
-TILE_MATCH = pa.struct([("counted", pa.int64()), ("best", pa.int32()), ("score", pa.float64())])
 
 
 def distinct_addresses(listings: DataFrame) -> DataFrame:
@@ -86,78 +73,3 @@ def best_address_match(
         scored, ["search_id", *ADDRESS_FIELDS], "score DESC, pos, home_url, matched_address"
     )
     return best.selectExpr(*ADDRESS_FIELDS, "home_url", "matched_address", "score")
-
-
-def match_registry_offline(
-    listings: DataFrame, index: DataFrame, tile_size: int = MATCH_TILE_SIZE
-) -> DataFrame:
-    """For each distinct `(street, house)`, the most similar building of the whole registry.
-
-    `candidates` counts the buildings that share a name word with the street; `home_url`,
-    `matched_address` and `score` describe the best of them. Addresses and buildings meet in
-    bounded tiles per word, and a tile returns one row per address, never the pairs.
-    """
-    addresses = checkpoint(
-        listings.selectExpr("coalesce(street, '') AS street", "coalesce(house, '') AS house")
-        .distinct()
-        .withColumns({"text": address_key(), "words": name_words("street")})
-    )
-    buildings = checkpoint(
-        index.selectExpr("home_url", "address AS text")
-        .dropna()
-        .distinct()
-        .withColumn("words", name_words("text"))
-    )
-    tiles = assign_tiles(
-        _by_word(addresses, "street, house", "probe"),
-        _by_word(buildings, "home_url", "member"),
-        "word",
-        probe_id="probe",
-        member_id="member",
-        size=tile_size,
-    )
-    match_tiles = F.arrow_udf(_match_tiles, from_arrow_type(pa.list_(TILE_MATCH)))
-    per_address = """zip_with(probes, matches, (address, match) -> struct(
-        address.street, address.house, match.counted, match.score, members[match.best] AS building
-    ))"""
-    best = "min_by(building, struct(-score, building)) FILTER (WHERE score IS NOT NULL)"
-    return (
-        gather_tiles(*tiles)
-        .withColumn("matches", match_tiles("probes", "members"))
-        .selectExpr(f"inline({per_address})")
-        .unionByName(addresses.select("street", "house"), allowMissingColumns=True)
-        .groupBy("street", "house")
-        .agg(
-            F.expr("coalesce(sum(counted), 0) AS candidates"),
-            F.expr(f"({best}).home_url AS home_url"),
-            F.expr(f"({best}).text AS matched_address"),
-            F.expr("max(score) AS score"),
-        )
-    )
-
-
-def _by_word(rows: DataFrame, identity: str, name: str) -> DataFrame:
-    """One row per name word, with struct `name` that also lists the row's earlier words."""
-    return rows.selectExpr("*", "posexplode(words) AS (word_no, word)").selectExpr(
-        "word", f"struct({identity}, text, slice(words, 1, word_no) AS earlier_words) AS {name}"
-    )
-
-
-def _match_tiles(addresses: pa.Array, buildings: pa.Array) -> pa.Array:
-    tiles = [_match_tile(a.as_py(), b.as_py()) for a, b in zip(addresses, buildings)]
-    return pa.array(tiles, pa.list_(TILE_MATCH))
-
-
-def _match_tile(addresses: list[dict], buildings: list[dict]) -> list[tuple]:
-    """Per address: the buildings to count here, the best one's index, and its score.
-
-    A building that shares several words with an address is counted only at the first of them.
-    """
-    counts = {}
-    for earlier in {frozenset(address["earlier_words"]) for address in addresses}:
-        counts[earlier] = sum(earlier.isdisjoint(other["earlier_words"]) for other in buildings)
-    best = best_candidates([row["text"] for row in buildings], [row["text"] for row in addresses])
-    return [
-        (counts[frozenset(address["earlier_words"])], *match)
-        for address, match in zip(addresses, best)
-    ]

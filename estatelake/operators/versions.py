@@ -101,8 +101,7 @@ def price_periods(history: DataFrame) -> DataFrame:
     starts = "previous.price IS DISTINCT FROM price"
     rows = (
         OrderedGroups.of(history.select("url", "price", *TIME_ORDER), ["url"], TIME_ORDER)
-        .with_neighbours("price", "datetime")
-        .with_running_sum("period_no", f"int({starts})")
+        .with_runs("period_no", "price", "datetime")
         .to_frame()
     )
     return rows.groupBy("url", F.expr("int(period_no) AS period_no"), "price").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estatelake.functions.buildings import COMMON_ATTRIBUTES
 from estatelake.jobs import registry as jobs
-from estatelake.operators import matching, registry
+from estatelake.operators import matching, offline_matching, registry
 from estatelake.scaling.scratch import scratch_path
 from estatelake.sources.batches import replace_table
 from estatelake.sources.tables import scan_table, scan_tables
@@ -84,4 +84,4 @@ def best_address_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_registry_offline(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each address, the most similar building of the whole registry list."""
     history, list_pages = scan_tables(spark, data_dir, "listing_history", "registry_pages")
-    return matching.match_registry_offline(history, registry.registry_index(list_pages))
+    return offline_matching.match_registry_offline(history, registry.registry_index(list_pages))

@@ -5,7 +5,7 @@ sampled points, windows run per slice, and a table with one row per slice carrie
 across the cuts. Small groups are not cut and cost what a plain window costs.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
@@ -19,6 +19,29 @@ SAMPLES_PER_SLICE = 32
 MIN_SLICE_ROWS = 5_000
 MAX_CUTS = 10_000
 ACROSS = f"PARTITION BY _slice_id.keys ORDER BY _slice_id.{SLICE}"
+UP_TO = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
+
+
+@dataclass(frozen=True)
+class _Stitch:
+    """The SQL for new columns that reach across cuts.
+
+    Each slice is reduced to `summaries`, from which the `carried` values follow one after another.
+    A row's `within_slice` values and its slice's `_carried` ones are then `combined`.
+    """
+
+    summaries: list[str]
+    carried: dict[str, str]
+    within_slice: dict[str, str]
+    combined: dict[str, str]
+
+    def __add__(self, other: "_Stitch") -> "_Stitch":
+        return _Stitch(
+            self.summaries + other.summaries,
+            self.carried | other.carried,
+            self.within_slice | other.within_slice,
+            self.combined | other.combined,
+        )
 
 
 @dataclass(frozen=True)
@@ -52,32 +75,35 @@ class OrderedGroups:
 
     def with_neighbours(self, *columns: str) -> "OrderedGroups":
         """Add structs `previous` and `next`: `columns` of the adjacent rows, null at the ends."""
-        row, place = f"struct({', '.join(columns)})", f"struct({', '.join(self.order)})"
-        return self._stitch(
-            summaries=[f"min_by({row}, {place}) AS head", f"max_by({row}, {place}) AS tail"],
-            carried=[
-                f"lag(tail) OVER ({ACROSS}) AS before",
-                f"lead(head) OVER ({ACROSS}) AS after",
-            ],
-            within_slice={
-                "previous": f"lag({row}) OVER ({self._inside})",
-                "next": f"lead({row}) OVER ({self._inside})",
-            },
-            combined={
-                "previous": "coalesce(previous, _carried.before)",
-                "next": "coalesce(next, _carried.after)",
+        return self._stitch(self._neighbours(columns))
+
+    def with_runs(self, name: str, value: str, *columns: str) -> "OrderedGroups":
+        """Add `name`, which numbers each group's runs of an equal column `value` from 1.
+
+        The neighbours' `value` and `columns` are added too, as by `with_neighbours`.
+        """
+        changes = f"int(lag(struct({value})) OVER ({self._inside}) != struct({value}))"
+        marked = replace(self, rows=self.rows.withColumn(name, F.expr(f"coalesce({changes}, 0)")))
+        numbering = _Stitch(
+            summaries=[f"sum({name}) AS changes"],
+            carried={
+                "opens": f"int(before IS NULL OR before.{value} IS DISTINCT FROM head.{value})",
+                "first_run": f"sum(opens + changes) OVER ({ACROSS} {UP_TO} CURRENT ROW) - changes",
             },
+            within_slice={name: f"sum({name}) OVER ({self._inside} {UP_TO} CURRENT ROW)"},
+            combined={name: f"{name} + coalesce(_carried.first_run, 1)"},
         )
+        return marked._stitch(self._neighbours([value, *columns]) + numbering)
 
     def with_running_sum(self, name: str, amount: str) -> "OrderedGroups":
         """Add `name`: the sum of the SQL `amount` from the group's first row to this one."""
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND"
-        return self._stitch(
+        running_sum = _Stitch(
             summaries=[f"sum({amount}) AS total"],
-            carried=[f"sum(total) OVER ({ACROSS} {frame} 1 PRECEDING) AS earlier"],
-            within_slice={name: f"sum({amount}) OVER ({self._inside} {frame} CURRENT ROW)"},
+            carried={"earlier": f"sum(total) OVER ({ACROSS} {UP_TO} 1 PRECEDING)"},
+            within_slice={name: f"sum({amount}) OVER ({self._inside} {UP_TO} CURRENT ROW)"},
             combined={name: f"{name} + coalesce(_carried.earlier, 0)"},
         )
+        return self._stitch(running_sum)
 
     def to_frame(self) -> DataFrame:
         """The rows with the added columns and without their slice numbers."""
@@ -87,14 +113,25 @@ class OrderedGroups:
     def _inside(self) -> str:
         return f"PARTITION BY {', '.join([*self.keys, SLICE])} ORDER BY {', '.join(self.order)}"
 
-    def _stitch(
-        self,
-        *,
-        summaries: Sequence[str],
-        carried: Sequence[str],
-        within_slice: Mapping[str, str],
-        combined: Mapping[str, str],
-    ) -> "OrderedGroups":
+    def _neighbours(self, columns: Sequence[str]) -> _Stitch:
+        row, place = f"struct({', '.join(columns)})", f"struct({', '.join(self.order)})"
+        return _Stitch(
+            summaries=[f"min_by({row}, {place}) AS head", f"max_by({row}, {place}) AS tail"],
+            carried={
+                "before": f"lag(tail) OVER ({ACROSS})",
+                "after": f"lead(head) OVER ({ACROSS})",
+            },
+            within_slice={
+                "previous": f"lag({row}) OVER ({self._inside})",
+                "next": f"lead({row}) OVER ({self._inside})",
+            },
+            combined={
+                "previous": "coalesce(previous, _carried.before)",
+                "next": "coalesce(next, _carried.after)",
+            },
+        )
+
+    def _stitch(self, stitch: _Stitch) -> "OrderedGroups":
         """Combine windows inside each slice with what is carried over from the group's others."""
         group = f"struct({', '.join(self.keys) or 0})"
         # A struct, because structs with null fields still join.
@@ -102,15 +139,16 @@ class OrderedGroups:
         per_slice = (
             self.rows.where(f"{SLICE} IS NOT NULL")
             .groupBy(F.expr(slice_id))
-            .agg(*map(F.expr, summaries))
-            .selectExpr("_slice_id", f"struct({', '.join(carried)}) AS _carried")
+            .agg(*map(F.expr, stitch.summaries))
         )
-        windows = [f"{window} AS {name}" for name, window in within_slice.items()]
+        for name, value in stitch.carried.items():
+            per_slice = per_slice.selectExpr("*", f"{value} AS {name}")
+        carried = f"struct({', '.join(stitch.carried)}) AS _carried"
         stitched = (
-            self.rows.selectExpr("*", *windows)
+            self.rows.withColumns({name: F.expr(sql) for name, sql in stitch.within_slice.items()})
             .selectExpr("*", slice_id)
-            .join(F.broadcast(per_slice), "_slice_id", "left")
-            .withColumns({name: F.expr(value) for name, value in combined.items()})
+            .join(F.broadcast(per_slice.selectExpr("_slice_id", carried)), "_slice_id", "left")
+            .withColumns({name: F.expr(sql) for name, sql in stitch.combined.items()})
         )
         return replace(self, rows=stitched.drop("_slice_id", "_carried"))
 

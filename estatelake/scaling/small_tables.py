@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from estatelake.scaling.scratch import scratch_table
+from estatelake.scaling.scratch import cached, scratch_table
 
 SMALL_TABLE_ROWS = 20_000
 
@@ -21,9 +21,9 @@ def settle(rows: DataFrame) -> DataFrame | None:
     A small result is kept in the plan, where Spark broadcasts it in joins. A large one is
     written to the shared folder.
     """
-    table = fetch_if_small(rows)
-    if table is None:
-        return scratch_table(rows, "summary")
+    with cached(rows) as kept:
+        if (table := fetch_if_small(kept)) is None:
+            return scratch_table(kept, "summary")
     return rows.sparkSession.createDataFrame(table, rows.schema) if table.num_rows else None
 
 

@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 
 from estatelake.functions.addresses import GENERIC_WORDS
 from estatelake.functions.similarity import best_candidates, ratio
-from estatelake.operators.matching import match_registry_offline
+from estatelake.operators.offline_matching import match_registry_offline
 from estatelake.plans import registry
+from estatelake.scaling.tiles import gather_tiles
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, table_rows
 
@@ -86,3 +87,58 @@ def test_a_word_that_many_streets_share_is_matched_in_tiles_without_loss(spark):
         tile_size=7,
     )
     assert_same_rows(rows_of(matched), list(matches_among_all(listings, index)))
+
+
+def crowded_town(streets, houses):
+    """Made-up streets that all begin with one word, in the spelling of either side."""
+    choose = random.Random(2)
+    names = ["".join(choose.choices("бвгдеиклмнопрстух", k=8)) for _ in range(streets)]
+    places = [(name, str(house)) for name in names for house in range(10, 10 + houses)]
+    listings = [{"street": f"Большая {name} улица", "house": house} for name, house in places]
+    index = [
+        {"home_url": f"/{number}", "address": f"ул. Большая {name}, д. {house}"}
+        for number, (name, house) in enumerate(places)
+    ]
+    return listings, index
+
+
+def matched_in_tiles(spark, listings, index, tile_size):
+    listings = frame(spark, "street string, house string", listings)
+    index = frame(spark, "home_url string, address string", index)
+    return rows_of(match_registry_offline(listings, index, tile_size))
+
+
+def test_a_crowded_word_can_still_hold_the_best_building(spark, without_broadcast):
+    listings, index = crowded_town(streets=8, houses=5)
+    streets = ["Большая Лесная", "Большая Речная", "Большая Новая", "Большая", "Малая", None]
+    listings += [{"street": street, "house": "125"} for street in streets]
+    others = [
+        ("/a", "ул. Лесная, д. 7"),
+        ("/b", "Большая Лесной, 125"),
+        ("/c", "Большая Лесной, 125"),
+        # Equally like the listing's address, so the lesser link wins from within the crowd.
+        ("/d", "Большая Речнаю, 125"),
+        ("/e", "Большаю Речная, 125"),
+    ]
+    index += [dict(zip(("home_url", "address"), building)) for building in others]
+    matched = matched_in_tiles(spark, listings, index, tile_size=6)
+    assert_same_rows(matched, list(matches_among_all(listings, index)))
+    assert {row["home_url"] for row in matched if row["street"] in streets[:2]} == {"/b", "/d"}
+
+
+def test_comparisons_grow_more_slowly_than_the_pairs_of_a_crowded_word(spark, monkeypatch):
+    comparisons = []
+
+    def counting(*sides):
+        tiles = gather_tiles(*sides)
+        comparisons[-1] += tiles.selectExpr("sum(size(probes) * size(members))").first()[0] or 0
+        return tiles
+
+    monkeypatch.setattr("estatelake.operators.offline_matching.gather_tiles", counting)
+    for streets, houses in ((30, 20), (120, 20)):
+        comparisons.append(0)
+        listings, index = crowded_town(streets, houses)
+        matched = matched_in_tiles(spark, listings, index, tile_size=50)
+        assert {row["candidates"] for row in matched} == {len(index)}
+        assert len({row["home_url"] for row in matched}) == len(index)
+    assert comparisons[1] < 6 * comparisons[0] and comparisons[1] < len(index) ** 2 / 50

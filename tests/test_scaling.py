@@ -60,6 +60,30 @@ def test_a_summary_is_kept_in_the_plan_only_while_it_is_small(spark):
     assert large.inputFiles() and large.count() == SMALL_TABLE_ROWS + 1
 
 
+def test_a_large_settled_table_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(3 * SMALL_TABLE_ROWS).mapInArrow(counting, "id long")
+    assert settle(rows).count() == computed.value and not rows.is_cached
+
+
+@pytest.mark.parametrize("min_slice_rows", [20, 10**6])
+def test_runs_are_numbered_across_slices(skewed, min_slice_rows):
+    rows = skewed.selectExpr("key", "id", "nullif(if(id < 1500, time % 3, id DIV 400), 5) AS value")
+    window = "OVER (PARTITION BY key ORDER BY id)"
+    expected = rows.selectExpr("*", f"lag(struct(value)) {window} AS previous").selectExpr(
+        "id", "previous.value", f"count_if(previous IS DISTINCT FROM struct(value)) {window} AS run"
+    )
+    runs = OrderedGroups.of(rows, ["key"], ["id"], min_slice_rows).with_runs("run", "value")
+    assert plan_of(runs.to_frame()).count("Range (") == (2 if min_slice_rows == 20 else 1)
+    assert tuples_of(runs.to_frame(), "id", "previous.value", "run") == tuples_of(expected)
+
+
 def test_picking_rows_limits_each_key_before_the_shuffle(skewed):
     before_shuffle = plan_of(first_per_key(skewed, ["key"], "time, id")).split("Exchange")[1]
     assert "WindowGroupLimit" in before_shuffle
