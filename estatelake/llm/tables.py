@@ -1,6 +1,8 @@
-"""The corpus tables, with declared schemas so that an empty one still has all its columns."""
+"""The corpus tables, read into the same columns and types whichever tool wrote them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -9,8 +11,23 @@ CORPUS_TABLES = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+# Benchmarks may name their items instead of numbering them.
+OTHER_TYPES = {"item_id": "string"}
 
 
-def scan_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The corpus table `name`, stored as `<name>.parquet` in `data_dir`."""
-    return spark.read.schema(CORPUS_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+def scan_corpus(
+    spark: SparkSession, data_dir: str, name: str, keep_other_columns: bool = False
+) -> DataFrame:
+    """The corpus table `name`, stored as `<name>.parquet` in `data_dir`.
+
+    A declared column that is stored with another type is cast, and one that is absent is null.
+    """
+    declared = StructType.fromDDL(CORPUS_TABLES[name])
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    stored = {column.lower(): kind for column, kind in table.dtypes}
+    for field in declared:
+        if field.name not in stored:
+            table = table.withColumn(field.name, F.lit(None).cast(field.dataType))
+        elif stored[field.name] not in (field.dataType.simpleString(), OTHER_TYPES.get(field.name)):
+            table = table.withColumn(field.name, F.col(field.name).cast(field.dataType))
+    return table if keep_other_columns else table.select(declared.names)

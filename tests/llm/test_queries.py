@@ -40,6 +40,23 @@ def test_queries_equal_their_sql(spark, corpus_dir, query, statement):
     assert_same_rows(rows_of(query(spark, corpus_dir)), stated(statement, corpus_dir))
 
 
+def test_tables_may_be_stored_with_other_types_and_columns(spark, tmp_path):
+    tables = {
+        "documents": ("doc_id int, text string, n_hit string", [(1, "a b c", "x"), (2, "d", "y")]),
+        "labels": ("doc_id bigint, quality bigint, toxic boolean", [(1, 0, True)]),
+        "benchmark": ("item_id string, text string", [("quiz/7", "B, c")]),
+    }
+    for name, table in tables.items():
+        pq.write_table(arrow_table(*table), tmp_path / f"{name}.parquet")
+    folder = str(tmp_path)
+
+    docs = scan_corpus(spark, folder, "documents", keep_other_columns=True)
+    assert docs.dtypes[0] == ("doc_id", "bigint")
+    assert tuples_of(docs, "source", "n_hit") == [(None, "x"), (None, "y")]
+    assert tuples_of(scan_corpus(spark, folder, "labels")) == [(1, 0, 1)]
+    assert tuples_of(queries.benchmark_overlap(spark, folder), "n_hit") == [(0,), (2,)]
+
+
 def test_held_out_toxicity(spark, large_data_dir):
     scores = queries.toxicity_scores(spark, large_data_dir).where("held_out")
     labelled = scores.join(scan_corpus(spark, large_data_dir, "labels"), "doc_id")
