@@ -52,8 +52,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all `STAGES`."""
-    docs = scan_corpus(spark, sf_dir, "documents")
+    """Take the folder's `documents`, with all their columns, through all `STAGES`."""
+    docs = scan_corpus(spark, sf_dir, "documents", keep_other_columns=True)
     with releasing_shuffles(spark):
         for name, stage in STAGES:
             docs = scratch_table(stage(spark, docs, sf_dir), name)
