@@ -71,7 +71,8 @@ class Ingestion:
 
     def store_listings(self, run: int, pages: DataFrame) -> None:
         """Parse `pages`, set the unusable cards aside, and append the new listings."""
-        self.cards.commit(run, check_cards(explode_cards(pages)))
+        parsed = check_cards(explode_cards(pages))
+        run_together(self.spark, [lambda: self.cards.commit(run, parsed), self._update_known])
         cards = self.cards.read_batch(run)
         run_together(
             self.spark,
@@ -121,12 +122,14 @@ class Ingestion:
             f"{self.whole_history.earlier.count()}L + added AS history_rows",
         )
 
+    def _update_known(self) -> None:
+        self._known.start_with(keys_of(self.whole_history.earlier, VERSION))
+        self._known.follow("versions", self.versions, VERSION)
+
     def _append_new(self, run: int, accepted: DataFrame) -> None:
         if run in self.history.batches():
             return
         listings = card_locations(card_fields(accepted, seen_at="fetched_at"))
-        self._known.start_with(keys_of(self.whole_history.earlier, VERSION))
-        self._known.follow("versions", self.versions, VERSION)
         self.versions.commit(run, self._known.missing(listings, VERSION))
 
         changed = self.versions.read_batch(run).select("url").distinct()
