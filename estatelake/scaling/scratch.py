@@ -59,14 +59,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+def scratch_table(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet: readers prune columns and know the true size.
 
     Loops must use this one. A checkpoint keeps its plan's size estimate, which every join
     multiplies, until the number alone is too long to compute with.
     """
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
