@@ -1,16 +1,22 @@
 """Each corpus operator over a folder of tables, reported in columns that are easy to compare."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.llm.chats import format_chats
 from estatelake.llm.decontamination import find_contamination
+from estatelake.llm.jaccard_join import similar_groups
 from estatelake.llm.mixing import cycled_weights, plan_mix
+from estatelake.llm.periodic_runs import collapse_runs
+from estatelake.llm.prefix_orders import Similarity
 from estatelake.llm.repeats import remove_repeats
 from estatelake.llm.secret_scan import KINDS, scan_secrets
 from estatelake.llm.sharding import shard_documents
 from estatelake.llm.simhash import near_duplicate_groups
 from estatelake.llm.tables import scan_corpus
+from estatelake.llm.token_alignment import align_tokens, groups_digest, link_counts, score_links
 from estatelake.llm.toxicity import fit_toxicity, score_toxicity
 from estatelake.llm.warc import read_archives, resolve_revisits, write_archives
 from estatelake.scaling.scratch import scratch_path, scratch_table
@@ -18,6 +24,7 @@ from estatelake.scaling.scratch import scratch_path, scratch_table
 SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
 IS_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +131,47 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         counted("verdict", "live"),
         counted("verdict", "example"),
     )
+
+
+def tokenizer_agreement(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers align on each document, and how usual its links are in the corpus.
+
+    `tokenizer_dir` holds the `TOKENIZER_FILES`, and defaults to the variable TOKENIZER_DIR.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    docs = scan_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, *(os.path.join(folder, name) for name in TOKENIZER_FILES))
+    aligned = scratch_table(aligned.drop("text"), "alignments", "zstd")
+    digested = aligned.withColumn("groups_sha256", groups_digest())
+    return score_links(digested, link_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all its runs and of the words kept."""
+    longest = "array_min(transform(runs, r -> struct(-r.length AS rank, r.start, r.period)))"
+    lines = r"transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n')"
+    single_spaced = r"trim(regexp_replace(collapsed, r'[\t-\r ]{2,}|[\t-\r]', ' '))"
+    return (
+        collapse_runs(docs.select("doc_id", "text"))
+        .selectExpr("*", f"{longest} AS longest")
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.start",
+            "-longest.rank AS length",
+            "longest.period",
+            "1000 * -longest.rank DIV longest.period AS exponent_milli",
+            f"sha2(concat_ws('', {lines}), 256) AS runs_sha256",
+            f"sha2({single_spaced}, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first document of each one's group, when texts link by 90% of their word triples."""
+    docs = scan_corpus(spark, data_dir, "documents")
+    return similar_groups(docs, Similarity(shingle_words=3, threshold=0.9))
