@@ -286,3 +286,12 @@ def directions(texts, word_vectors):
     """The mean vector, at length 1, of each list of tokens that has a non-zero one."""
     sums = {key: sum(word_vectors.get(word, 0) for word in words) for key, words in texts.items()}
     return {key: total / np.linalg.norm(total) for key, total in sums.items() if np.any(total)}
+
+
+def cosine_margin(words, unit_vectors, texts):
+    """How much nearer than the others the tenth of pairs is that most tends to share a text."""
+    holds = np.array([[word in text for word in words] for text in map(set, texts)], float)
+    matrix, pairs = np.array([unit_vectors[word] for word in words]), np.triu_indices(len(words), 1)
+    lift = (holds.T @ holds / np.outer(holds.sum(axis=0), holds.sum(axis=0)))[pairs]
+    closest, others = np.split((matrix @ matrix.T)[pairs][np.argsort(-lift)], [len(lift) // 10])
+    return closest.mean() - others.mean()
