@@ -1,128 +1,98 @@
-"""Parquet tables that change one numbered batch at a time.
+"""Parquet tables that grow by one numbered batch at a time.
 
-A batch is written under a hidden name and then renamed to `lake_batch=<number>`, so readers see
-all of it or none, and a job that was stopped can tell which batches it has stored. Stored
-files are never changed or removed. One writer at a time is assumed, on a file system that
-renames folders atomically.
+A batch is one Spark write to the folder `lake_batch=<number>`. It counts once Spark's job commit has
+left its marker there, so readers see all of it or none, also on stores that cannot rename a folder
+in one step. What a stopped write left is never read or removed; the next attempt pads the number
+with a zero to get a folder of its own. One writer at a time is assumed.
 """
 
-import uuid
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from estatelake.scaling.scratch import cached
 from estatelake.scaling.small_tables import empty_table
-from estatelake.sources.files import Folder
+from estatelake.sources.files import MARK_SUCCESS, Folder
 
-# Partition columns, which stored rows may therefore not have.
+# The partition column, which stored rows may therefore not have.
 BATCH = "lake_batch"
-PART = "lake_part"
 
 
 class BatchTable:
-    """An append-only table. Without a declared `schema`, its first batch sets it."""
+    """An append-only table. Without a declared `schema`, its first batch sets it.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
-        self._spark = spark
-        self._folder = Folder(spark, path)
+    `layout` holds arguments for `DataFrameWriter.save`, such as `partitionBy` or Parquet options.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, **layout
+    ):
+        self._spark, self._folder, self._layout = spark, Folder(spark, path), layout
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._parts: dict[int, list[int]] = {}
+        self._paths: dict[int, str] = {}
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
-        return _numbered(self._folder, BATCH)
+        names = self._folder.names()
+        if foreign := [name for name in names if not name.startswith(f"{BATCH}=")]:
+            raise ValueError(f"{self._folder.path} is not a table of batches: it has {foreign[0]}")
+        self._paths = {
+            int(name.partition("=")[2]): f"{self._folder.path}/{name}"
+            for name in filter(self._folder.has_committed, names)
+        }
+        return sorted(self._paths)
+
+    def commit(self, number: int, rows: DataFrame) -> bool:
+        """Store `rows` as batch `number` unless it is stored already; tell whether it wrote."""
+        if number in self.batches():
+            return False
+        if BATCH in map(str.lower, rows.columns):
+            raise ValueError(f"The column name {BATCH} is reserved")
+        schema = self._stored_schema()
+        if schema is not None and schema.simpleString() != rows.schema.simpleString():
+            rows = align_by_name(rows, schema)
+        path = self._folder.unused_path(f"{BATCH}=", str(number))
+        rows.write.save(path, "parquet", **self._layout, **MARK_SUCCESS)
+        self._schema = rows.schema
+        return True
 
     def append(self, rows: DataFrame) -> int:
-        """Store `rows` as the next batch and return its number."""
-        return self._adopt_as_next(self._stage(rows))
+        """Store `rows` under a number never used before, even by a batch since expired."""
+        used = Folder(self._spark, f"{self._folder.path}/_numbers")
+        number = max([*self.batches(), *map(int, used.names())], default=-1) + 1
+        self.commit(number, rows)
+        used.mark(str(number))
+        return number
 
     def append_if_any(self, rows: DataFrame) -> int | None:
         """Like `append`, but no rows make no batch."""
-        return next(self.append_parts(rows, F.lit(0)), None)
-
-    def append_parts(self, rows: DataFrame, part: Column) -> Iterator[int]:
-        """Store one batch per value of the integer `part`, ascending, and yield their numbers.
-
-        The rows are written in a single pass, but a batch appears only when it is yielded.
-        """
-        staged = Folder(self._spark, self._stage(rows, part))
-        for value in _numbered(staged, PART):
-            yield self._adopt_as_next(f"{staged.path}/{PART}={value}")
-
-    def commit(self, number: int, rows: DataFrame, part: Column | None = None) -> bool:
-        """Store `rows` as batch `number` unless it is stored already; tell whether it wrote.
-
-        With the integer `part`, the batch gets a folder per value.
-        """
-        if number in self.batches():
-            return False
-        self._folder.adopt(self._stage(rows, part), f"{BATCH}={number}")
-        return True
+        with cached(rows) as kept:
+            return self.append(kept) if kept.count() else None
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """All batches stored now, or the given ones, with their number in column `batch`."""
-        if batches is None and self.batches():
-            return self._scan([self._folder.path])
-        return self._scan([self._batch_path(number) for number in batches or []])
-
-    def read_batch(self, number: int) -> DataFrame:
-        """One batch, as it was stored."""
-        return self.read([number]).drop(BATCH)
-
-    def parts(self, number: int) -> list[int]:
-        """The parts of a batch that was committed in parts, ascending."""
-        if number not in self._parts:
-            self._parts[number] = _numbered(Folder(self._spark, self._batch_path(number)), PART)
-        return self._parts[number]
-
-    def read_parts(self, parts: Sequence[tuple[int, int]]) -> DataFrame:
-        """Like `read`, but only these `(batch, part)` folders are opened."""
-        counts = Counter(number for number, _ in parts)
-        whole = {number for number, count in counts.items() if count == len(self.parts(number))}
-        some = [f"{self._batch_path(n)}/{PART}={part}" for n, part in parts if n not in whole]
-        return self._scan([*map(self._batch_path, whole), *some]).drop(PART)
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        schema = self._stored_schema()
-        if schema is None:
+        """All batches stored now, or the given ones, with their number in column `lake_batch`."""
+        stored = self.batches()
+        if self._stored_schema() is None:
             raise FileNotFoundError(f"No table has been stored at {self._folder.path}")
-        schema = StructType(list(schema)).add(BATCH, "long")
+        schema = StructType(list(self._schema)).add(BATCH, "long").toNullable()
+        paths = [self._paths[number] for number in (stored if batches is None else batches)]
         if not paths:
             return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
-
-    def _adopt_as_next(self, staged: str) -> int:
-        """Add a staged batch under a number never used before, even by a batch since expired."""
-        used = Folder(self._spark, f"{self._folder.path}/_numbers")
-        number = max([*self.batches(), *map(int, used.names())], default=-1) + 1
-        self._folder.adopt(staged, f"{BATCH}={number}")
-        used.mark(str(number))
-        return number
+        rows = self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
+        # Spark moves partition columns to the end.
+        return rows.to(schema) if self._layout.get("partitionBy") else rows
 
-    def _stage(self, rows: DataFrame, part: Column | None = None) -> str:
-        """Write `rows` to a folder that readers ignore, and return its path."""
-        if reserved := {BATCH, PART}.intersection(map(str.lower, rows.columns)):
-            raise ValueError(f"The column name {min(reserved)} is reserved")
-        schema = self._stored_schema()
-        if schema is not None and schema.simpleString() != rows.schema.simpleString():
-            rows = align_by_name(rows, schema)
-        staged = f"{self._folder.path}/_staged-{uuid.uuid4().hex}"
-        writer = rows.write if part is None else rows.withColumn(PART, part).write.partitionBy(PART)
-        writer.parquet(staged)
-        self._schema = rows.schema
-        return staged
+    def read_batch(self, number: int) -> DataFrame:
+        """One batch, as it was stored."""
+        return self.read([number]).drop(BATCH)
 
     def _stored_schema(self) -> StructType | None:
-        if self._schema is None and (batches := self.batches()):
-            self._schema = self._spark.read.parquet(self._batch_path(batches[0])).schema
+        if self._schema is None and self._paths:
+            self._schema = self._spark.read.parquet(self._paths[max(self._paths)]).schema
         return self._schema
 
-    def _batch_path(self, number: int) -> str:
-        return f"{self._folder.path}/{BATCH}={number}"
-
 
 def align_by_name(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` the columns of `schema`. Omitted ones become null; unknown ones are refused."""
@@ -150,15 +120,5 @@ def replace_table(rows: DataFrame, path: str) -> DataFrame:
 
 def scan_replaced_table(spark: SparkSession, path: str) -> DataFrame:
     """The newest version of a table written by `replace_table`."""
-    versions = BatchTable(spark, path).batches()
-    if not versions:
-        raise FileNotFoundError(f"No table has been stored at {path}")
-    return spark.read.parquet(f"{path}/{BATCH}={versions[-1]}")
-
-
-def _numbered(folder: Folder, column: str) -> list[int]:
-    """The values, ascending, of the `<column>=<number>` folders that make up `folder`."""
-    names = folder.names()
-    if foreign := [name for name in names if not name.startswith(f"{column}=")]:
-        raise ValueError(f"{folder.path} is not a table of batches: it holds {foreign[0]}")
-    return sorted(int(name.partition("=")[2]) for name in names)
+    table = BatchTable(spark, path)
+    return table.read(table.batches()[-1:]).drop(BATCH)

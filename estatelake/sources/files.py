@@ -5,6 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark's job commit ends by writing this file, and this option makes sure of that.
+SUCCESS = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 class Folder:
     """A folder that may not exist yet. Nothing here deletes what it has not just made."""
@@ -15,6 +19,7 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(self.path)
         self._file_system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._committed: set[str] = set()
 
     def exists(self) -> bool:
         """Whether anything, folder or file, is stored at the path."""
@@ -60,11 +65,17 @@ class Folder:
         names = (path.rpartition("/")[2] for path in sequence.mkString("\n").splitlines())
         return [name for name in names if not name.startswith(("_", "."))]
 
-    def adopt(self, source: str, name: str) -> None:
-        """Rename the finished folder `source` to `name` inside this one, in one step."""
-        target = self._to_path(self._root, name)
-        self.create()
-        if self._file_system.exists(target):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
-        if not self._file_system.rename(self._to_path(source), target):
-            raise OSError(f"Could not rename {source} to {self.path}/{name}")
+    def has_committed(self, name: str) -> bool:
+        """Whether a Spark job has finished writing the folder `name` inside this one."""
+        if name not in self._committed and self._has(f"{name}/{SUCCESS}"):
+            self._committed.add(name)
+        return name in self._committed
+
+    def unused_path(self, prefix: str, number: str) -> str:
+        """A path inside this folder that is still free: `number`, padded with zeros as needed."""
+        while self._has(prefix + number):
+            number = f"0{number}"
+        return f"{self.path}/{prefix}{number}"
+
+    def _has(self, name: str) -> bool:
+        return self._file_system.exists(self._to_path(self._root, name))

@@ -1,32 +1,29 @@
 """Stored state that a batch updates without reading more of it than concerns the batch."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from estatelake.scaling.sizing import core_count, is_broadcast_size
+from estatelake.scaling.joins import distinguishing_columns
+from estatelake.scaling.scratch import cached
+from estatelake.scaling.sizing import is_broadcast_size
 from estatelake.sources.batches import BATCH, BatchTable
+from estatelake.sources.skipping import narrowed, small_pages
 
-DEFAULT_BUCKETS = 8
-
-
-def hashed(keys: Sequence[str], buckets: int = DEFAULT_BUCKETS) -> str:
-    """SQL that deals keys evenly into `buckets`."""
-    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
+KEY_HASH = "lake_key"
 
 
 class KeyedTable:
     """A table in which a batch replaces all rows of the keys that it brings.
 
-    Batches are partitioned by `bucket`, integer SQL over the keys that must stay the same for a
-    table's life. Readers open only the buckets they need and take each key from its newest batch.
-    A bucket that lies in `rewrite_every` batches is stored whole again, a few buckets per batch.
-    Part 2b of a batch holds changes to bucket b, and part 2b + 1 all of that bucket.
+    Batches come in ascending order and are sorted by a hash of the keys, so a reader skips to the
+    pages of its own keys and takes each key from its newest batch. Every 8th batch also holds the
+    7 before it, every 64th the 63 before it, and so on. Thus few batches are ever read, and a row
+    is written again only a logarithmic number of times. `partition_by` names keys that get folders.
     """
 
-    rewrite_every = 16
+    # Part of the stored form, since it tells which batches hold which.
+    rewrite_every = 8
 
     def __init__(
         self,
@@ -34,10 +31,13 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
-        bucket: str | None = None,
+        partition_by: Sequence[str] = (),
     ):
-        self._log = BatchTable(spark, path, schema)
-        self._keys, self._bucket = list(keys), f"bigint({bucket or hashed(keys)})"
+        self._keys, self._folders = list(keys), list(partition_by)
+        self._hash = f"xxhash64({', '.join(keys)}) AS {KEY_HASH}"
+        self._log = BatchTable(
+            spark, path, f"{schema}, {KEY_HASH} bigint", partitionBy=self._folders, **small_pages()
+        )
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, ascending."""
@@ -45,14 +45,18 @@ class KeyedTable:
 
     def upsert(self, number: int, rows: DataFrame) -> bool:
         """Store `rows` as batch `number` unless it is stored already; tell whether it wrote."""
-        live, part = self._live_parts(), f"2 * {self._bucket}"
-        due = [bucket for bucket in live if len(live[bucket]) >= self.rewrite_every]
-        due.sort(key=lambda bucket: -len(live[bucket]))
-        if due := due[: math.ceil(len(live) / self.rewrite_every)]:
-            stored = self._log.read_parts([piece for bucket in due for piece in live[bucket]])
-            rows = self._newest(stored.unionByName(rows.selectExpr("*", f"{number}L AS {BATCH}")))
-            part += f" + int({self._bucket} IN ({', '.join(map(str, due))}))"
-        return self._log.commit(number, self._by_bucket(rows), F.expr(part))
+        if number in self.batches():
+            return False
+        if absorbed := [n for n in self._live_batches() if n >= self._first_held_by(number)]:
+            arrived = rows.selectExpr("*", f"{number}L AS {BATCH}")
+            rows = self._newest(self._log.read(absorbed).drop(KEY_HASH).unionByName(arrived))
+        hashed, order = rows.selectExpr("*", self._hash), [*self._folders, KEY_HASH]
+        if is_broadcast_size(hashed):
+            return self._log.commit(number, hashed.repartition(1).sortWithinPartitions(order))
+        # Sorting reads its input twice. The further columns let a hot key span several files.
+        with cached(hashed) as kept:
+            in_order = kept.orderBy(*order, *distinguishing_columns(rows, self._keys))
+            return self._log.commit(number, in_order)
 
     def upsert_next(self, rows: DataFrame) -> None:
         """Store `rows` as one more batch."""
@@ -60,31 +64,27 @@ class KeyedTable:
 
     def read(self, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows; with `keys_of`, which is read twice, only those of its keys."""
-        live = self._live_parts()
-        if keys_of is not None and live:
-            buckets = keys_of.selectExpr(f"{self._bucket} AS bucket").distinct()
-            touched = buckets.where(f"bucket IN ({', '.join(map(str, live))})").collect()
-            live = {bucket: live[bucket] for (bucket,) in touched}
-        rows = self._log.read_parts([piece for pieces in live.values() for piece in pieces])
+        live = self._live_batches()
+        rows = self._log.read(live)
         if keys_of is not None:
-            rows = rows.join(keys_of, self._keys, "left_semi")
-        is_scattered = any(len(pieces) > 1 for pieces in live.values())
-        return self._newest(rows) if is_scattered else rows.drop(BATCH)
-
-    def _by_bucket(self, rows: DataFrame) -> DataFrame:
-        """Deal rows so that each bucket gets few files, and small ones are written side by side."""
-        keyed = rows.selectExpr("*", f"int({self._bucket}) AS _bucket")
-        if is_broadcast_size(rows):
-            return keyed.repartitionById(core_count(rows.sparkSession), "_bucket").drop("_bucket")
-        return keyed.hint("rebalance", "_bucket").drop("_bucket")
-
-    def _live_parts(self) -> dict[int, list[tuple[int, int]]]:
-        """Per bucket, its `(batch, part)` folders from the last one that holds all of it."""
-        live = {}
-        for number in self.batches():
-            for part in self._log.parts(number):
-                bucket, is_whole = divmod(part, 2)
-                live[bucket] = ([] if is_whole else live.get(bucket, [])) + [(number, part)]
+            wanted = keys_of.select(self._keys).to(rows.select(self._keys).schema)
+            rows = narrowed(rows, wanted.selectExpr(self._hash), KEY_HASH)
+            rows = rows.join(wanted, self._keys, "left_semi")
+        return (self._newest(rows) if len(live) > 1 else rows).drop(BATCH, KEY_HASH)
+
+    def _first_held_by(self, number: int) -> int:
+        """The least batch number whose rows batch `number` stands for."""
+        span = 1
+        while (number + 1) % (span * self.rewrite_every) == 0:
+            span *= self.rewrite_every
+        return number + 1 - span
+
+    def _live_batches(self) -> list[int]:
+        """The batches that no later one holds, the newest first."""
+        live = []
+        for number in reversed(self.batches()):
+            if not live or number < self._first_held_by(live[-1]):
+                live.append(number)
         return live
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from estatelake.functions.dates import utc_date
 from estatelake.scaling.picks import first_per_key
+from estatelake.scaling.scratch import scratch_table
 from estatelake.sources.batches import BatchTable
 from estatelake.sources.files import Folder
 from estatelake.sources.schemas import LANDED_PAGES
 
 # A crawl plan's parameters are written for this segment.
 TEMPLATE_SEGMENT = "room1"
+PAGE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def page_manifest(crawl_plan: DataFrame) -> DataFrame:
@@ -37,14 +39,15 @@ def page_manifest(crawl_plan: DataFrame) -> DataFrame:
     )
 
 
-def distinct_pages(downloads: DataFrame) -> DataFrame:
-    """Each successfully downloaded page once per segment, with its earliest fetch time.
+def keyed_pages(downloads: DataFrame) -> DataFrame:
+    """The successful downloads with their `page_key`: `<MD5 of the content>_<segment>.html`."""
+    key = F.expr("concat(md5(html), '_', segment, '.html')")
+    return downloads.where("html IS NOT NULL").withColumn("page_key", key)
 
-    `page_key` is `<MD5 of the content>_<segment>.html`.
-    """
-    keyed = downloads.where("html IS NOT NULL").selectExpr(
-        "concat(md5(html), '_', segment, '.html') AS page_key", "segment", "fetched_at", "html"
-    )
+
+def distinct_pages(downloads: DataFrame) -> DataFrame:
+    """Each of the `keyed_pages` once, with its earliest fetch time."""
+    keyed = keyed_pages(downloads).select("page_key", "segment", "fetched_at", "html")
     return first_per_key(keyed, ["page_key"], "fetched_at")
 
 
@@ -69,7 +72,10 @@ def land_raw_pages(downloads: DataFrame, path: str, segment: str | None = None)
 def land_by_day(downloads: DataFrame, path: str) -> BatchTable:
     """Like `land_raw_pages`, with one landing per UTC date on which pages were first fetched."""
     store = page_store(downloads.sparkSession, path)
-    list(store.append_parts(_missing_pages(downloads, store), F.unix_date(utc_date("fetched_at"))))
+    missing = _missing_pages(downloads, store).withColumn("day", utc_date("fetched_at"))
+    by_day = scratch_table(missing.sortWithinPartitions("day"), "pages")
+    for (day,) in sorted(by_day.select("day").distinct().collect()):
+        store.append(by_day.where(f"day = '{day}'").drop("day"))
     return store
 
 
@@ -100,7 +106,11 @@ def scan_raw_pages(spark: SparkSession, path: str) -> DataFrame:
 
     A file's modification time stands in for the time of its download. Spark skips empty files.
     """
-    files = spark.read.format("binaryFile").load(path)
+    return pages_of_files(spark.read.load(path, "binaryFile"))
+
+
+def pages_of_files(files: DataFrame) -> DataFrame:
+    """`PAGE_FILES`, read at once or as a stream, in the columns of the page store."""
     return files.selectExpr(
         "substring_index(path, '/', -1) AS page_key",
         r"regexp_extract(page_key, r'_(.*)\.html$') AS segment",

@@ -13,7 +13,7 @@ from estatelake.scaling.joins import salted_join
 from estatelake.scaling.scratch import cached
 from estatelake.sources.batches import BATCH, BatchTable
 from estatelake.sources.key_sets import KeySet, keys_of
-from estatelake.sources.keyed import DEFAULT_BUCKETS, KeyedTable, hashed
+from estatelake.sources.keyed import KeyedTable
 from estatelake.streaming.job import StreamJob
 
 URL = ["url"]
@@ -22,7 +22,6 @@ PRICES = (
     " last_seen timestamp, sightings bigint"
 )
 HOUR = ["hour_start", "segment"]
-DAY = "floor(unix_seconds(hour_start) / 86400)"
 HOURLY_URLS = "hour_start timestamp, segment string, url string, cards bigint, price_total double"
 HOURLY_COUNTS = (
     "hour_start timestamp, segment string, cards bigint, rejected bigint, urls bigint,"
@@ -42,9 +41,9 @@ class PriceTracker(StreamJob):
     input_table = "raw_cards"
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._prices = KeyedTable(spark, f"{path}/prices", PRICES, URL, hashed(URL, buckets))
+        self._prices = KeyedTable(spark, f"{path}/prices", PRICES, URL)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -75,16 +74,16 @@ class PriceTracker(StreamJob):
 class HourlyActivity(StreamJob):
     """Cards, rejects, distinct adverts and mean price per hour and segment.
 
-    Counts are kept per hour and advert, partitioned by day. A micro-batch adds to those of the
-    hours it touches and sums them again, which corrects them for late cards and keeps `urls` exact.
+    Counts are kept per hour and advert. A micro-batch adds to those of the hours it touches and
+    sums them again, which corrects them for late cards and keeps `urls` exact.
     """
 
     input_table = "raw_cards"
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._per_url = KeyedTable(spark, f"{path}/hourly_urls", HOURLY_URLS, HOUR, DAY)
-        self._counts = KeyedTable(spark, f"{path}/hourly_counts", HOURLY_COUNTS, HOUR, DAY)
+        self._per_url = KeyedTable(spark, f"{path}/hourly_urls", HOURLY_URLS, HOUR)
+        self._counts = KeyedTable(spark, f"{path}/hourly_counts", HOURLY_COUNTS, HOUR)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return (
@@ -124,16 +123,10 @@ class ListingSpells(StreamJob):
 
     input_table = "raw_cards"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        max_gap_hours: int = 36,
-        buckets: int = DEFAULT_BUCKETS,
-    ):
+    def __init__(self, spark: SparkSession, path: str, max_gap_hours: int = 36):
         super().__init__(spark, path)
         self._max_gap_micros = max_gap_hours * 3_600_000_000
-        self._spells = KeyedTable(spark, f"{path}/spells", SPELLS, URL, hashed(URL, buckets))
+        self._spells = KeyedTable(spark, f"{path}/spells", SPELLS, URL)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return clean_cards(arrivals).selectExpr(

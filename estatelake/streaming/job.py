@@ -3,11 +3,9 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from estatelake.scaling.scratch import passing_scratch
-from estatelake.sources.batches import BatchTable
 from estatelake.sources.files import Folder
 from estatelake.sources.schemas import INPUT_TABLES
 
@@ -15,7 +13,7 @@ POLL_SECONDS = 600
 
 
 class StreamJob(ABC):
-    """Follows a folder of Parquet files and keeps tables under `path` up to date.
+    """Follows a folder of arriving files and keeps tables under `path` up to date.
 
     The checkpoint lives next to the tables because their batch numbers are its own.
     """
@@ -42,10 +40,15 @@ class StreamJob(ABC):
         Rows are dealt out by their first column, and the stream is resumed for each delivery.
         """
         inbox = f"{self.path}/inbox"
-        delivery = F.expr(f"pmod(xxhash64({archive.columns[0]}), {deliveries})")
-        for _ in BatchTable(self.spark, inbox).append_parts(archive, delivery):
+        for number in range(deliveries):
+            delivery = archive.where(f"pmod(xxhash64({archive.columns[0]}), {deliveries}) = {number}")
+            delivery.write.parquet(f"{inbox}/delivery-{number}")
             self.drain(inbox)
 
+    def arrivals(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The stream of what arrives: by default, Parquet files with the `input_table`'s columns."""
+        return reader.schema(INPUT_TABLES[self.input_table]).parquet(inbox, recursiveFileLookup=True)
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the plan, whose output reaches `store`."""
         return arrivals
@@ -68,13 +71,12 @@ class StreamJob(ABC):
             # A new checkpoint counts from 0 again, and its batches would be taken for replays.
             raise RuntimeError(f"{self.path} has stored batches but no checkpoint")
         Folder(self.spark, inbox).create()
-        reader = self.spark.readStream.schema(INPUT_TABLES[self.input_table])
         # By default Spark skips a file that is moved in with a modification time over a week old.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return (
-            self.prepare(reader.parquet(inbox, recursiveFileLookup=True))
+            self.prepare(self.arrivals(reader, inbox))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint.path)
             .foreachBatch(self._store_and_tidy)

@@ -106,6 +106,24 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(result, metric="numOutputRows"):
+    """Run a DataFrame, and add up a metric of its Parquet scans: by default the rows they read."""
+
+    def below(plan):
+        name, children = plan.nodeName(), plan.children()
+        if name.startswith("Scan parquet"):
+            return plan.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan":
+            return below(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(plan.plan())
+        return sum(below(children.apply(index)) for index in range(children.size()))
+
+    fresh = result.select("*")
+    fresh.collect()
+    return below(fresh._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual, expected):
     """Both lists hold the same dicts in any order, floats compared to nine digits."""
     assert len(actual) == len(expected)

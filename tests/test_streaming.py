@@ -76,22 +76,6 @@ def test_a_stop_after_storing_neither_loses_nor_doubles(
     assert_same_rows(rows_of(resumed.read()), duckdb_rows(statement, **tables))
 
 
-@pytest.mark.parametrize("new_job", [HourlyActivity, ListingSpells])
-def test_one_card_reads_only_its_own_part_of_the_state(spark, tmp_path, monkeypatch, new_job):
-    job, opened, read_parts = new_job(spark, str(tmp_path)), set(), BatchTable.read_parts
-
-    def recording(table, parts):
-        opened.update(name.split("/")[-2] for name in read_parts(table, parts).inputFiles())
-        return read_parts(table, parts)
-
-    cards = [card(card_id=n, url=f"/{n}/", seen_at=hours(5 * n)) for n in range(50)]
-    job.store(job.prepare(frame(spark, "raw_cards", cards)), 0)
-    monkeypatch.setattr(BatchTable, "read_parts", recording)
-    job.store(job.prepare(frame(spark, "raw_cards", cards[:1])), 1)
-    assert len(opened) == 1
-    assert job.read().count() == 50 and len(opened) >= 8
-
-
 def test_a_watching_job_is_current_after_each_arrival(spark, tmp_path):
     job, inbox = PriceTracker(spark, f"{tmp_path}/job"), f"{tmp_path}/inbox"
     query = job.watch(inbox, poll_seconds=0)
