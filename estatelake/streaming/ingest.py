@@ -1,33 +1,97 @@
-"""Continuous ingestion of arriving result pages."""
+"""Continuous ingestion of arriving result pages, from a download log or as HTML files."""
+
+import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from estatelake.jobs.ingest import Ingestion
-from estatelake.sources.pages import distinct_pages
+from estatelake.scaling.scratch import cached, scratch_table
+from estatelake.sources.pages import PAGE_FILES, distinct_pages, keyed_pages, pages_of_files
+from estatelake.sources.schemas import INPUT_TABLES
 from estatelake.streaming.job import StreamJob
 
 
 class IngestStream(StreamJob):
     """Treats each micro-batch of downloads as one run of `ingestion`.
 
-    Known prices never expire, so the stored tables are the only state. With `retire_pages`, a
-    batch's pages are recorded as done once it is stored, and are not parsed if they come again.
+    Known prices never expire, so they are kept in the stored tables. With `retire_pages`, a batch's
+    pages are recorded as done once it is stored, and are not parsed if they come again. Spark's
+    streaming state tells which pages are new, by one lookup per arriving `page_key`. That state
+    is part of the checkpoint, so the setting cannot change once the stream has started.
     """
 
     input_table = "result_pages"
+    output_mode = "update"
 
     def __init__(self, ingestion: Ingestion, retire_pages: bool = False):
         super().__init__(ingestion.spark, ingestion.path)
         self.ingestion, self.retire_pages = ingestion, retire_pages
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        return _first_arrivals(arrivals) if self.retire_pages else arrivals
+
     def store(self, batch: DataFrame, number: int) -> None:
-        pages = distinct_pages(batch)
-        if self.retire_pages:
-            retired = self.ingestion.retired.read().select("page_key")
-            pages = pages.join(retired, "page_key", "left_anti")
-        self.ingestion.store_listings(number, pages)
-        if self.retire_pages:
+        if not self.retire_pages:
+            self.ingestion.store_listings(number, distinct_pages(batch))
+            return
+        # Spark saves the state only for a batch that is read to its end, even a replayed one.
+        new = scratch_table(batch, "new-pages")
+        self.ingestion.store_listings(number, self._fetched(new))
+        self.ingestion.retire_consumed_pages(number, new.drop("file"))
+
+    def stored_batches(self) -> list[int]:
+        return self.ingestion.cards.batches()
+
+    def _fetched(self, new: DataFrame) -> DataFrame:
+        """The pages themselves, from those files of the micro-batch that hold new ones."""
+        files = [unquote(file) for (file,) in new.select("file").distinct().collect()]
+        literal = (re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in files)
+        downloads = self.spark.read.schema(INPUT_TABLES[self.input_table]).parquet(*literal)
+        return distinct_pages(downloads).join(new, "page_key", "left_semi")
+
+
+class HtmlFolderStream(StreamJob):
+    """Treats the HTML files that each poll finds in a folder as one run of `ingestion`.
+
+    A file's name is its `page_key`, and its modification time the time of its download. It must
+    appear whole, so write it under a name that starts with a dot and rename it. Spark's checkpoint
+    lists the consumed names, and such a file is never opened again, even if it is dropped anew.
+    Once a poll's listings are stored, its files are listed in the ingestion's `retired` table, and
+    their owner may remove them. An empty file is consumed without being listed.
+    """
+
+    def __init__(self, ingestion: Ingestion):
+        super().__init__(ingestion.spark, ingestion.path)
+        self.ingestion = ingestion
+
+    def arrivals(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        return pages_of_files(reader.load(inbox, "binaryFile", PAGE_FILES, pathGlobFilter="*.html"))
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        with cached(batch) as pages:
+            self.ingestion.store_listings(number, pages)
             self.ingestion.retire_consumed_pages(number, pages)
 
     def stored_batches(self) -> list[int]:
         return self.ingestion.cards.batches()
+
+
+def _first_arrivals(downloads: DataFrame) -> DataFrame:
+    """Each page in the micro-batch that first brings it, with its earliest fetch and that `file`.
+
+    Unlike `dropDuplicates`, an aggregate chooses among a page's rows and reduces them before the
+    shuffle, so a block page that answers a third of all requests costs one row per task. No HTML
+    is shuffled or kept in the state. A micro-batch's time is fixed, also when it is replayed.
+    """
+    arrival = "struct(polled_at, fetched_at, segment, file)"
+    located = downloads.selectExpr("*", "_metadata.file_path file", "current_timestamp() polled_at")
+    return (
+        keyed_pages(located)
+        .groupBy("page_key")
+        .agg(F.expr(f"min({arrival}) AS first"))
+        .where("first.polled_at = current_timestamp()")
+        .select("page_key", "first.segment", "first.fetched_at", "first.file")
+    )

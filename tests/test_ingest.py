@@ -59,8 +59,7 @@ def stop(*_):
     raise InterruptedError
 
 
-@pytest.fixture(scope="module")
-def pages(data_dir):
+def distinct_downloads(data_dir):
     fetched = [page for page in table_rows(data_dir, "result_pages") if page["html"] is not None]
     earliest = {
         f"{hashlib.md5(page['html'].encode()).hexdigest()}_{page['segment']}.html": page
@@ -69,6 +68,11 @@ def pages(data_dir):
     return [{**page, "page_key": key} for key, page in earliest.items()]
 
 
+@pytest.fixture(scope="module")
+def pages(data_dir):
+    return distinct_downloads(data_dir)
+
+
 @pytest.fixture(scope="module")
 def cards(spark, pages):
     return brute_force.checked_cards(pages)
