@@ -14,9 +14,14 @@ def epoch_to_timestamp(seconds: str) -> Column:
     return F.expr(f"timestamp_seconds(floor({seconds}))")
 
 
+def utc_day(seconds: str) -> Column:
+    """The date that epoch seconds fall on."""
+    return F.expr(f"date_from_unix_date(int(floor(floor({seconds}) / 86400)))")
+
+
 def utc_month(seconds: str) -> Column:
     """The first day of the month that epoch seconds fall in."""
-    return F.expr(f"trunc(date_from_unix_date(int(floor(floor({seconds}) / 86400))), 'month')")
+    return F.trunc(utc_day(seconds), "month")
 
 
 def utc_date(timestamp: str) -> Column:

@@ -69,6 +69,12 @@ class Ingestion:
         markers.mark(str(run))
         return run
 
+    def backfill(self) -> None:
+        """Store the earlier history with all features, once, so that SQL can read them."""
+        history = self.whole_history
+        if not history.backfill.batches():
+            history.store_backfill(featurize_listings(history.earlier, self._lookups()))
+
     def store_listings(self, run: int, pages: DataFrame) -> None:
         """Parse `pages`, set the unusable cards aside, and append the new listings."""
         parsed = check_cards(explode_cards(pages))

@@ -15,7 +15,7 @@ from estatelake.operators.unions import union_batches
 from estatelake.scaling.concurrency import run_together
 from estatelake.scaling.scratch import scratch_table
 from estatelake.sources.batches import BATCH, BatchTable
-from estatelake.sources.history import History
+from estatelake.sources.history import ROW, History
 from estatelake.sources.keyed import KeyedTable
 
 # Each saved table's columns; the first is its key.
@@ -26,7 +26,6 @@ SAVED_TABLES = {
     "candidates": "search_id string, home_url string, matched_address string, pos int",
     "buildings": "home_url string, attributes map<string, string>",
 }
-IS_INCOMPLETE = "lat IS NULL OR advanced_home_info IS NULL"
 
 
 def save_lookups(answers: Lookups, path: str) -> None:
@@ -68,7 +67,7 @@ class LookupQueues:
 
     def add_missing(self, history: History, lookups: Lookups) -> None:
         """Queue the `missing_lookups` of the appended rows."""
-        missing = missing_lookups(history.appended().where(IS_INCOMPLETE), lookups)
+        missing = missing_lookups(history.incomplete(), lookups)
         self._log.append_if_any(missing.join(self.read(), missing.columns, "left_anti"))
 
     def read(self) -> DataFrame:
@@ -86,13 +85,12 @@ def refresh_listings(history: History, lookups: Lookups) -> int:
     Features that a row already has never change, and if nothing is gained nothing is stored.
     """
     features = [*GEO_FEATURES, "advanced_home_info"]
-    incomplete = history.appended().where(IS_INCOMPLETE)
-    waiting = incomplete.select("row_id", *ADDRESS_FIELDS, F.struct(*features).alias("had"))
+    waiting = history.incomplete().select(*ROW, *ADDRESS_FIELDS, F.struct(*features).alias("had"))
     gains = " OR ".join(f"had.{name} IS NULL AND {name} IS NOT NULL" for name in features)
     improved = scratch_table(
         address_features(scratch_table(waiting, "incomplete"), lookups)
         .where(gains)
-        .selectExpr("row_id", *(f"coalesce(had.{name}, {name}) AS {name}" for name in features)),
+        .selectExpr(*ROW, *(f"coalesce(had.{name}, {name}) AS {name}" for name in features)),
         "refreshed",
     )
     if count := improved.count():

@@ -4,10 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatelake.jobs import featurized
 from estatelake.jobs.current_listings import CurrentListings
 from estatelake.operators import selection, unions, versions
 from estatelake.operators.cards import clean_cards
+from estatelake.plans.inputs import lookups, new_ingestion
 from estatelake.scaling.scratch import scratch_path
+from estatelake.sources.pages import land_raw_pages
 from estatelake.sources.tables import run_sql, scan_table, scan_tables
 
 BOROUGH_SUMMARY = """
@@ -16,6 +19,15 @@ BOROUGH_SUMMARY = """
     FROM listing_history
     GROUP BY city, okrug
 """
+DAILY_FEATURE_SUMMARY = """
+    SELECT day, okrug, count(*) AS stored_rows, count(page_key) AS ingested_rows,
+        count(DISTINCT url) AS urls, avg(rubm2) AS mean_rubm2,
+        avg(dist_to_center) FILTER (WHERE dist_to_center <= 100) AS mean_dist,
+        count_if(has_park) AS with_park, count_if(array_size(postcode) > 0) AS with_postcode,
+        count(try_element_at(advanced_home_info, 'Год_постройки')) AS with_year
+    FROM featurized_history
+    GROUP BY day, okrug
+"""
 
 
 def query_history_sql(
@@ -25,6 +37,17 @@ def query_history_sql(
     return run_sql(spark, statement, listing_history=scan_table(spark, data_dir, "listing_history"))
 
 
+def query_featurized_history(
+    spark: SparkSession, data_dir: str, statement: str = DAILY_FEATURE_SUMMARY
+) -> DataFrame:
+    """Store earlier and new listings with all features, and run SQL on `featurized_history`."""
+    downloads = scan_table(spark, data_dir, "result_pages")
+    pages = land_raw_pages(downloads, scratch_path(spark, "pages"))
+    ingestion = new_ingestion(spark, data_dir, lookups(spark, data_dir).stored())
+    featurized.store_featurized_history(pages, ingestion)
+    return featurized.query_featurized_history(spark, ingestion.path, statement)
+
+
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each advert's current state from history, then merge in the daily snapshots."""
     history, raw_cards = scan_tables(spark, data_dir, "listing_history", "raw_cards")

@@ -104,7 +104,7 @@ def new_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 def featurize_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all pages, ingest them in one run, and return the rows appended to history."""
     history = ingested_pages(spark, data_dir, lookups(spark, data_dir))
-    appended = history.appended().drop("row_id", BATCH)
+    appended = history.appended().drop("row_id", "day", BATCH)
     return appended.withColumn("advanced_home_info", map_entries("advanced_home_info"))
 
 

@@ -4,44 +4,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from estatelake.functions.dates import utc_day
 from estatelake.scaling.small_tables import empty_table
-from estatelake.sources.batches import BatchTable
+from estatelake.sources.batches import BATCH, BatchTable
 from estatelake.sources.keyed import KeyedTable
 from estatelake.sources.row_ids import RowIds
 from estatelake.sources.schemas import FEATURIZED_LISTINGS, INPUT_TABLES, LOOKED_UP_FEATURES
 
+STORED_ROWS = f"{FEATURIZED_LISTINGS}, row_id bigint, day date"
+LATE_FEATURES = f"day date, row_id bigint, {LOOKED_UP_FEATURES}"
+ROW = ["day", "row_id"]
+IS_INCOMPLETE = "lat IS NULL OR advanced_home_info IS NULL"
+
 
 class History:
     """The rows appended under `path`, after an `earlier` history that no longer changes.
 
-    Stored batches are never rewritten, so features that were looked up late are kept beside them.
+    Featurized rows are stored in a folder per `day`, the UTC date of their `datetime`. Stored
+    batches are never rewritten, so features that were looked up late are kept beside them.
     """
 
     def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
-        self._nothing = empty_table(spark, INPUT_TABLES["listing_history"])
+        self._path, self._nothing = path, empty_table(spark, INPUT_TABLES["listing_history"])
         self.earlier = self._nothing if earlier is None else earlier
-        self.batches = BatchTable(spark, f"{path}/history", f"{FEATURIZED_LISTINGS}, row_id bigint")
-        self.late_features = KeyedTable(
-            spark, f"{path}/late_features", f"row_id bigint, {LOOKED_UP_FEATURES}", ["row_id"]
-        )
+        self.backfill = BatchTable(spark, f"{path}/backfill", STORED_ROWS, partitionBy="day")
+        self.batches = BatchTable(spark, f"{path}/history", STORED_ROWS, partitionBy="day")
+        self.late_features = KeyedTable(spark, f"{path}/late_features", LATE_FEATURES, ROW, ["day"])
         self._row_ids = RowIds(self.batches, self.earlier)
 
     def append(self, run: int, listings: DataFrame) -> None:
         """Store featurized listings as batch `run`, under row ids above all earlier ones."""
-        self.batches.commit(run, self._row_ids.assign(listings, "page_key", "card_pos"))
+        dated = listings.withColumn("day", utc_day("datetime"))
+        self.batches.commit(run, self._row_ids.assign(dated, "day", "page_key", "card_pos"))
+
+    def store_backfill(self, featurized: DataFrame) -> None:
+        """Store the earlier rows with their features, unless that has been done."""
+        dated = featurized.withColumn("day", utc_day("datetime"))
+        stored = dated.select([name for name in self.backfill.read().columns if name in dated.columns])
+        self.backfill.commit(0, stored.hint("rebalance", "day"))
 
     def appended(self) -> DataFrame:
         """The appended rows with all their features, late ones included."""
-        rows = self.batches.read()
-        if not self.late_features.batches():
-            return rows
-        late = self.late_features.read().selectExpr("row_id", "struct(*) AS late")
-        names = StructType.fromDDL(LOOKED_UP_FEATURES).names
-        filled = {name: F.coalesce(name, f"late.{name}") for name in names}
-        return rows.join(late, "row_id", "left").withColumns(filled).select(rows.columns)
+        return self._with_late_features(self.batches.read())
+
+    def incomplete(self) -> DataFrame:
+        """The `appended` rows that still lack their place or their building."""
+        return self._with_late_features(self.batches.read().where(IS_INCOMPLETE)).where(IS_INCOMPLETE)
+
+    def featurized(self) -> DataFrame:
+        """The earlier and the appended rows with their stored features; nothing is computed anew.
+
+        Earlier rows have no `page_key` and `card_pos`. A filter on `day` opens only those days.
+        """
+        if not self.backfill.batches():
+            raise FileNotFoundError(f"The earlier history has not been stored at {self._path}")
+        return self.backfill.read().union(self.appended()).drop(BATCH)
 
     def read(self) -> DataFrame:
         """All rows in the columns of `listing_history`, and whether each was `ingested` here."""
         columns = self._nothing.columns
         earlier = self.earlier.selectExpr(*columns, "false AS ingested")
         return earlier.union(self.batches.read().selectExpr(*columns, "true AS ingested"))
+
+    def _with_late_features(self, rows: DataFrame) -> DataFrame:
+        if not self.late_features.batches():
+            return rows
+        late = self.late_features.read().selectExpr(*ROW, "struct(*) AS late")
+        names = StructType.fromDDL(LOOKED_UP_FEATURES).names
+        filled = {name: F.coalesce(name, f"late.{name}") for name in names}
+        return rows.join(late, ROW, "left").withColumns(filled).select(rows.columns)
