@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 from estatelake.functions.addresses import address_key, address_signature
 from estatelake.operators.features import title_features
 from estatelake.operators.photos import listing_photos
+from estatelake.operators.unions import union_sources
 from estatelake.scaling.components import connected_components
 from estatelake.scaling.joins import salted_join
 from estatelake.scaling.picks import top_per_key
+from estatelake.scaling.scratch import scratch_table
+
+IS_COMPLETE = "flat.signature != '' AND flat.m2 + flat.floor + flat.max_floor IS NOT NULL"
+MAX_PHOTO_ADVERTS = 20
 
 
 def cross_site_matches(board_listings: DataFrame, main_listings: DataFrame) -> DataFrame:
@@ -16,12 +21,11 @@ def cross_site_matches(board_listings: DataFrame, main_listings: DataFrame) -> D
 
     `matches` counts these adverts; `main_url` and `main_price` are the most recent one's.
     """
-    is_complete = "flat.signature != '' AND flat.m2 + flat.floor + flat.max_floor IS NOT NULL"
     main = (
         _with_flat(main_listings.withColumn("address_key", address_key()), "address_key")
         .groupBy("flat")
         .agg(
-            F.expr(f"count_if({is_complete}) AS matches"),
+            F.expr(f"count_if({IS_COMPLETE}) AS matches"),
             F.expr("max(struct(datetime, row_id, url, price)) AS latest"),
         )
         .where("matches > 0")
@@ -32,21 +36,14 @@ def cross_site_matches(board_listings: DataFrame, main_listings: DataFrame) -> D
     )
 
 
-def relisted_flat_groups(history: DataFrame, max_photo_adverts: int = 20) -> DataFrame:
+def relisted_flat_groups(history: DataFrame, max_photo_adverts: int = MAX_PHOTO_ADVERTS) -> DataFrame:
     """Group adverts by chains of shared photos: `(url, group_url, group_size)` for every advert.
 
     A photo in more than `max_photo_adverts` adverts is a stock picture and links nothing. A
     group is named by its least url.
     """
-    # One advert beyond the limit is enough to recognise a stock picture.
-    sharers = (
-        top_per_key(listing_photos(history), ["photo"], "url", max_photo_adverts + 1)
-        .groupBy("photo")
-        .agg(F.expr("sort_array(collect_list(url)) AS urls"))
-        .where(f"size(urls) BETWEEN 2 AND {max_photo_adverts}")
-    )
-    links = sharers.selectExpr("urls[0] AS a", "explode(slice(urls, 2, size(urls))) AS b")
-    members = connected_components(links.distinct()).withColumnRenamed("node", "url")
+    links = _photo_links(history, max_photo_adverts)
+    members = connected_components(links).withColumnRenamed("node", "url")
     groups = members.groupBy("component").agg(
         F.expr("min(url) AS group_url"), F.expr("count(*) AS group_size")
     )
@@ -60,6 +57,54 @@ def relisted_flat_groups(history: DataFrame, max_photo_adverts: int = 20) -> Dat
     )
 
 
+def adverts_by_flat(
+    history: DataFrame, board_listings: DataFrame, max_photo_adverts: int = MAX_PHOTO_ADVERTS
+) -> DataFrame:
+    """`(source, url, flat_id, first_seen, last_seen, price)` for each advert of both sites.
+
+    Adverts are linked if their current rows agree in area, floors and the signature of an address
+    that names a street, or if they share a photo as in `relisted_flat_groups`. A flat is all that
+    chains of links connect, and is named by the least `source:url` in it. The adverts of one
+    signature are linked to its first, never pair by pair. `price` is the current one.
+    """
+    rows = union_sources(history, board_listings, with_order=True).where("url IS NOT NULL")
+    address = F.when(F.expr("source = 'main'"), address_key()).otherwise(F.col("adress"))
+    current = (
+        rows.withColumn("address", address)
+        .groupBy("source", "url")
+        .agg(
+            F.expr("min(seen_at) AS first_seen"),
+            F.expr("max(seen_at) AS last_seen"),
+            F.expr("max_by(struct(price, title, address), time_order) AS latest"),
+        )
+        .selectExpr("* EXCEPT (latest)", "latest.*", "concat(source, ':', url) AS node")
+    )
+    kept = ["source", "url", "first_seen", "last_seen", "price"]
+    adverts = scratch_table(_with_flat(current, "address").select("node", "flat", *kept), "adverts")
+
+    described = adverts.where(rf"{IS_COMPLETE} AND flat.signature RLIKE r'\p{{L}}'")
+    firsts = described.groupBy("flat").agg(F.expr("min(node) AS a"))
+    alike = salted_join(described, firsts, ["flat"], "inner").selectExpr("a", "node AS b")
+    photos = _photo_links(history, max_photo_adverts).selectExpr("'main:' || a", "'main:' || b")
+    members = connected_components(alike.where("a != b").union(photos))
+    names = members.groupBy("component").agg(F.expr("min(node) AS flat_id"))
+    named = adverts.join(salted_join(members, names, ["component"], "inner"), "node", "left")
+    return named.selectExpr(*kept[:2], "coalesce(flat_id, node) AS flat_id", *kept[2:])
+
+
+def _photo_links(history: DataFrame, max_photo_adverts: int) -> DataFrame:
+    """`(a, b)`: each url that shares a photo, with the least url that has this photo."""
+    # One advert beyond the limit is enough to recognise a stock picture.
+    return (
+        top_per_key(listing_photos(history), ["photo"], "url", max_photo_adverts + 1)
+        .groupBy("photo")
+        .agg(F.expr("sort_array(collect_list(url)) AS urls"))
+        .where(f"size(urls) BETWEEN 2 AND {max_photo_adverts}")
+        .selectExpr("urls[0] AS a", "explode(slice(urls, 2, size(urls))) AS b")
+        .distinct()
+    )
+
+
 def _with_flat(listings: DataFrame, address: str) -> DataFrame:
     """Add struct `flat`: what identifies a flat on either site."""
     signed = title_features(listings).withColumn("signature", address_signature(address))

@@ -12,10 +12,25 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
 
 
-def union_sources(history: DataFrame, board_listings: DataFrame) -> DataFrame:
-    """The listings of both sites in one table, with a `source` and common types."""
+def union_sources(
+    history: DataFrame, board_listings: DataFrame, with_order: bool = False
+) -> DataFrame:
+    """The listings of both sites in one table, with a `source` and common types.
+
+    `seen_at` is in whole seconds. `with_order` adds `time_order`, which orders the rows of one
+    source by their exact time and then their `row_id`.
+    """
     main = history.withColumn("seen_at", epoch_to_timestamp("datetime")).selectExpr(
-        "'main' AS source", "row_id", "seen_at", "url", "price", "title", "metro", "street", "house"
+        "'main' AS source",
+        "row_id",
+        "seen_at",
+        "url",
+        "price",
+        "title",
+        "metro",
+        "street",
+        "house",
+        "struct(datetime AS seconds, 0L AS micros, row_id) AS time_order",
     )
     board = board_listings.selectExpr(
         "'board' AS source",
@@ -27,5 +42,7 @@ def union_sources(history: DataFrame, board_listings: DataFrame) -> DataFrame:
         "metro",
         "adress",
         "jk",
+        "struct(0D AS seconds, unix_micros(datetime) AS micros, row_id) AS time_order",
     )
-    return union_batches(main, board)
+    both = union_batches(main, board)
+    return both if with_order else both.drop("time_order")

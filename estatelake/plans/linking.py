@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from estatelake.jobs.catalogue import FlatCatalogue
 from estatelake.operators import linking, reposts
 from estatelake.plans.inputs import current_adverts
-from estatelake.sources.tables import scan_table
+from estatelake.scaling.scratch import scratch_path
+from estatelake.sources.tables import scan_table, scan_tables
 
 
 def cross_site_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,13 @@ def relisted_flat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return linking.relisted_flat_groups(scan_table(spark, data_dir, "listing_history"))
 
 
+def build_flat_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one record per real flat, merging its adverts on both sites, and read them back."""
+    catalogue = FlatCatalogue(spark, scratch_path(spark, "catalogue"))
+    catalogue.build(*scan_tables(spark, data_dir, "listing_history", "board_listings"))
+    return catalogue.flats()
+
+
 def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board adverts whose description nearly copies an earlier one."""
     return reposts.near_duplicate_descriptions(scan_table(spark, data_dir, "board_listings"))

@@ -1,5 +1,6 @@
 """What the queries of `linking` return, in DuckDB SQL."""
 
+from estatelake.plans.history_sql import BOTH_SOURCES
 from estatelake.plans.inputs_sql import (
     ADDRESS_KEY,
     CURRENT_ADVERTS,
@@ -36,3 +37,41 @@ RELISTED_FLAT_GROUPS = """
     )
     SELECT url, min(other) AS group_url, count(*) AS group_size FROM reachable GROUP BY url
 """
+
+FLAT_CATALOGUE = rf"""
+    WITH RECURSIVE times AS (
+        SELECT 'main' AS source, row_id, rank() OVER (ORDER BY datetime, row_id) AS place
+        FROM listing_history
+        UNION ALL
+        SELECT 'board', row_id, rank() OVER (ORDER BY datetime, row_id) FROM board_listings
+    ), latest AS (
+        SELECT *, source || ':' || url AS node, if(source = 'main', {ADDRESS_KEY}, adress) AS address,
+            min(seen_at) OVER advert AS first_seen, max(seen_at) OVER advert AS last_seen
+        FROM ({BOTH_SOURCES}) JOIN times USING (source, row_id)
+        WHERE url IS NOT NULL
+        WINDOW advert AS (PARTITION BY source, url)
+        QUALIFY place = max(place) OVER advert
+    ), adverts AS MATERIALIZED (
+        SELECT *, array_to_string({address_signature("address")}, ' ') AS signature
+        FROM {with_title_features("latest")}
+    ), photo_groups AS MATERIALIZED (
+        {RELISTED_FLAT_GROUPS}
+    ), ties AS MATERIALIZED (
+        SELECT a.node AS one, b.node AS another
+        FROM adverts AS a JOIN adverts AS b USING (signature, m2, "floor", max_floor)
+        WHERE regexp_matches(signature, '\pL')
+        UNION
+        SELECT 'main:' || a.url, 'main:' || b.url
+        FROM photo_groups AS a JOIN photo_groups AS b USING (group_url)
+    ), connected AS (
+        SELECT node, node AS reached FROM adverts
+        UNION
+        SELECT node, another FROM connected JOIN ties ON reached = one
+    )
+    SELECT flat_id, count(*) FILTER (source = 'main') AS main_adverts,
+        count(*) FILTER (source = 'board') AS board_adverts,
+        min(first_seen) AS first_seen, max(last_seen) AS last_seen,
+        min(price) FILTER (price > 0) AS min_price, max(price) FILTER (price > 0) AS max_price
+    FROM adverts JOIN (SELECT node, min(reached) AS flat_id FROM connected GROUP BY node) USING (node)
+    GROUP BY flat_id
+"""
