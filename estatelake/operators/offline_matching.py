@@ -4,7 +4,8 @@ An address is compared with every building that shares one of its ordinary name
 found there is a floor for its crowded words, whose buildings are cut into blocks. The houses of a
 street have few shapes (texts with every digit made 0), and two texts are never more alike than
 their shapes allow. So shapes are compared first, and an address visits only the blocks that could
-reach its floor. The result is that of comparing all pairs.
+reach its floor. An address that has only crowded words gets its floor from the buildings that share
+most q-grams with it. The result is that of comparing all pairs.
 """
 
 from collections import Counter, defaultdict
@@ -17,14 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from estatelake.functions.addresses import address_key, name_words
-from estatelake.functions.similarity import best_candidates, ratio_bounds
+from estatelake.functions.similarity import best_candidates, ratio_bounds, similarity
 from estatelake.operators.unions import union_batches
 from estatelake.scaling.joins import salted_join
+from estatelake.scaling.picks import top_per_key
 from estatelake.scaling.scratch import checkpoint, scratch_table
 from estatelake.scaling.small_tables import settle
 from estatelake.scaling.tiles import assign_tiles, gather_tiles
 
 MATCH_TILE_SIZE = 1_000
+GRAM_LENGTH = 3
+# How many buildings the q-gram index lists per gram, and how many an address is scored against.
+HOLDERS_PER_GRAM = 8
+FIRST_GUESSES = 3
 ADDRESS = ["street", "house"]
 SHAPE = ["word", "shape", "words"]
 TILE_MATCH = pa.struct(
@@ -96,7 +102,14 @@ def _search_crowds(
     floors = found.groupBy(*ADDRESS).agg(
         F.expr("max(score) AS floor"), F.expr("sort_array(collect_set(word)) AS searched")
     )
-    addresses = scratch_table(addresses.join(floors, ADDRESS, "left").fillna(0, "floor"), "floors")
+    addresses = scratch_table(addresses.join(floors, ADDRESS, "left"), "floors")
+    guesses = _guessed_scores(addresses.where("floor IS NULL"), buildings)
+    addresses = scratch_table(
+        addresses.join(guesses, ADDRESS, "left")
+        .withColumn("floor", F.expr("coalesce(floor, guess, 0)"))
+        .drop("guess"),
+        "floors",
+    )
     buildings = buildings.withColumn("block", F.expr("concat(word, pmod(xxhash64(shape), blocks))"))
     screened = scratch_table(_screen(addresses, buildings, tile_size), "screened")
 
@@ -109,6 +122,30 @@ def _search_crowds(
     )
 
 
+def _guessed_scores(addresses: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Per address, as `guess`, the best score of the buildings that share most q-grams with it.
+
+    An index lists the shortest buildings of each word and gram, and a rare gram counts for more
+    than a common one. Any candidate's score is a valid floor, so a poor guess costs only time.
+    """
+    starts = f"sequence(1, length(text) + 2 - {GRAM_LENGTH})"
+    grams = f"transform({starts}, start -> substr(text || '$', start, {GRAM_LENGTH}))"
+    gram, key = f"explode(array_distinct({grams})) AS gram", ["word", "gram"]
+    asked = salted_join(buildings, addresses.select("word").distinct(), ["word"], "left_semi")
+    postings = asked.selectExpr("word", gram, "text AS candidate")
+    index = top_per_key(postings, key, "length(candidate), candidate", HOLDERS_PER_GRAM).join(
+        postings.groupBy(*key).agg(F.expr("count(*) AS holders")), key
+    )
+    shared = (
+        salted_join(addresses.selectExpr(*ADDRESS, "text", "word", gram), index, key, "inner")
+        .groupBy(*ADDRESS, "text", "candidate")
+        .agg(F.expr("sum(1 / holders) AS grams"))
+    )
+    likeliest = top_per_key(shared, ADDRESS, "grams DESC, candidate", FIRST_GUESSES)
+    scored = likeliest.withColumn("score", similarity("candidate", "text"))
+    return scored.groupBy(*ADDRESS).agg(F.expr("max(score) AS guess"))
+
+
 def _compare(addresses: DataFrame, buildings: DataFrame, key: str, tile_size: int) -> DataFrame:
     """Each address with the `TILE_MATCH` of every tile of buildings that have its `key`."""
     tiles = assign_tiles(

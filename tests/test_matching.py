@@ -89,10 +89,10 @@ def test_a_word_that_many_streets_share_is_matched_in_tiles_without_loss(spark):
     assert_same_rows(rows_of(matched), list(matches_among_all(listings, index)))
 
 
-def crowded_town(streets, houses):
+def crowded_town(streets, houses, letters=8):
     """Made-up streets that all begin with one word, in the spelling of either side."""
     choose = random.Random(2)
-    names = ["".join(choose.choices("бвгдеиклмнопрстух", k=8)) for _ in range(streets)]
+    names = ["".join(choose.choices("бвгдеиклмнопрстух", k=letters)) for _ in range(streets)]
     places = [(name, str(house)) for name in names for house in range(10, 10 + houses)]
     listings = [{"street": f"Большая {name} улица", "house": house} for name, house in places]
     index = [
@@ -142,3 +142,20 @@ def test_comparisons_grow_more_slowly_than_the_pairs_of_a_crowded_word(spark, mo
         assert {row["candidates"] for row in matched} == {len(index)}
         assert len({row["home_url"] for row in matched}) == len(index)
     assert comparisons[1] < 6 * comparisons[0] and comparisons[1] < len(index) ** 2 / 50
+
+
+def test_an_address_of_crowded_words_alone_visits_few_blocks(spark, monkeypatch):
+    # Names of four letters are no name words, which leaves each address only the crowded one.
+    listings, index = crowded_town(streets=60, houses=5, letters=4)
+    visits = []
+
+    def counting(*sides):
+        tiles = gather_tiles(*sides)
+        if "block" in sides[0].columns:
+            visits.append(tiles.selectExpr("sum(size(probes) * size(members))").first()[0])
+        return tiles
+
+    monkeypatch.setattr("estatelake.operators.offline_matching.gather_tiles", counting)
+    matched = matched_in_tiles(spark, listings[::5], index, tile_size=10)
+    assert_same_rows(matched, list(matches_among_all(listings[::5], index)))
+    assert 0 < sum(visits) < len(matched) * len(index) / 4
