@@ -1,6 +1,8 @@
 """Searching listings by free text, by limits, or by both."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions.vectors import DISTANCE_ORDER
@@ -13,6 +15,13 @@ from estatelake.scaling.ordered import OrderedGroups, number_rows
 from estatelake.scaling.picks import top_per_key
 from estatelake.scaling.scratch import checkpoint
 from estatelake.scaling.sizing import spread
+from estatelake.scaling.small_tables import local_table
+
+
+def wish_table(spark: SparkSession, wishes: Sequence[str]) -> DataFrame:
+    """Free-text wishes as `(request_id, request_text)`, numbered from 1."""
+    records = [{"request_id": n, "request_text": wish} for n, wish in enumerate(wishes, start=1)]
+    return local_table(spark, records, "request_id bigint, request_text string")
 
 
 def nearest_listings(

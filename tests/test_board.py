@@ -4,11 +4,25 @@ import numpy as np
 import pytest
 
 from estatelake.jobs.board import BoardStore
+from estatelake.models.word_pieces import Pieces
+from estatelake.models.word_vectors import Training
+from estatelake.operators import vector_cells
+from estatelake.operators.search import wish_table
 from estatelake.plans import ingestion, search
 from estatelake.plans.search_sql import TEXT_VECTORS
+from estatelake.sources.skipping import within_ranges
 from estatelake.sources.tables import scan_table, scan_tables
 from tests import brute_force
-from tests.support import assert_same_rows, duckdb_rows, grouped, rows_of, table_rows, tuples_of
+from tests.support import (
+    assert_same_rows,
+    duckdb_rows,
+    frame,
+    grouped,
+    rows_of,
+    scanned,
+    table_rows,
+    tuples_of,
+)
 
 PARSED_FIELDS = ("url", "price", "title", "text", "adress", "metro_dist", "metro")
 
@@ -80,7 +94,45 @@ def test_wishes_are_answered_from_the_stored_vectors(spark, large_data_dir, tmp_
         relevant.append(share_of(set(wishes[wish]), row_ids) > share_of(set(wishes[wish]), texts))
     assert np.mean(relevant) >= 0.8
 
-    monkeypatch.setattr("estatelake.jobs.board.train_word_vectors", stop)
+    monkeypatch.setattr("estatelake.jobs.board.train_vectors", stop)
     monkeypatch.setattr("estatelake.jobs.board.compose_text", stop)
     again = reopened.search(scan_table(spark, large_data_dir, "buyer_requests"))
     assert tuples_of(again) == answers
+
+
+def test_cells_give_the_answers_of_a_full_scan_from_fewer_rows(
+    spark, large_data_dir, tmp_path, monkeypatch
+):
+    store, read = BoardStore(spark, str(tmp_path)), []
+    tables = scan_tables(spark, large_data_dir, "board_listings", "word_vectors")
+    store.create(*tables, in_cells=True)
+    store.ingest(scan_table(spark, large_data_dir, "board_cards"))
+    stored = store.read().count()
+    appended = store.read().where("card_id IS NOT NULL AND text IS NOT NULL").first().text
+
+    def recording(*arguments):
+        read.append(scanned((rows := within_ranges(*arguments)).select("row_id")))
+        return rows
+
+    monkeypatch.setattr(vector_cells, "within_ranges", recording)
+    reopened, scanning = (BoardStore(spark, str(tmp_path)) for _ in range(2))
+    scanning._cells = None
+    for wishes, k in [([search.EXAMPLE_WISH], 1), (["парк", appended, "qwerty"], 10), (["дом"], 900)]:
+        wishes = wish_table(spark, wishes)
+        assert tuples_of(reopened.search(wishes, k)) == tuples_of(scanning.search(wishes, k))
+    assert sum(read[:2]) < stored / 2
+
+
+def test_a_wish_of_unseen_forms_finds_their_stems_after_a_stopped_training(spark, tmp_path):
+    texts = ["балкон лоджия терраса", "гараж парковка стоянка", "школа гимназия лицей"]
+    rows = [{"row_id": n, "text": text} for n, text in enumerate(texts)]
+    listings, stopped = frame(spark, "board_listings", rows), BoardStore(spark, str(tmp_path))
+    stopped.word_vectors.commit = stop
+    with pytest.raises(InterruptedError):
+        stopped.create(listings, training=Training(4, passes=1, pieces=Pieces(buckets=9)))
+    training = Training(32, passes=10, pieces=Pieces(shortest=4))
+    BoardStore(spark, str(tmp_path)).create(listings, training=training)
+
+    wishes = wish_table(spark, ["балконами террасами", "гаражами", "гимназиями школами", "qwerty"])
+    found = BoardStore(spark, str(tmp_path)).search(wishes, k=1)
+    assert tuples_of(found, "request_id", "row_id") == [(1, 0), (2, 1), (3, 2)]
