@@ -10,22 +10,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from estatelake.jobs import features, ingest, pricing, registry
+from estatelake.jobs import features, featurized, ingest, pricing, registry
 from estatelake.jobs.board import BoardStore
+from estatelake.jobs.catalogue import FlatCatalogue
 from estatelake.jobs.current_listings import CurrentListings
 from estatelake.jobs.lookups import LookupQueues, load_lookups, refresh_listings, save_lookups
+from estatelake.models.word_pieces import Pieces
 from estatelake.models.word_vectors import Training
 from estatelake.operators.cards import clean_cards
 from estatelake.operators.features import Lookups
+from estatelake.operators.search import wish_table
 from estatelake.plans.catalog import named_queries
 from estatelake.plans.inputs import earlier_history, known_history, lookups
-from estatelake.scaling.small_tables import local_table
 from estatelake.session import build_session
 from estatelake.sources.history import History
 from estatelake.sources.pages import land_raw_pages, page_store, scan_raw_pages
 from estatelake.sources.tables import INGESTED_SETTING, scan_table, scan_tables
 from estatelake.streaming.cards import HourlyActivity, ListingSpells, PriceTracker, RequestAlerts
-from estatelake.streaming.ingest import IngestStream
+from estatelake.streaming.ingest import HtmlFolderStream, IngestStream
 from estatelake.streaming.job import POLL_SECONDS, StreamJob
 
 CARD_STREAMS = {"prices": PriceTracker, "activity": HourlyActivity, "spells": ListingSpells}
@@ -41,6 +43,7 @@ COMMON_OPTIONS = {
     "path": {"required": True, "help": "where the job keeps its tables"},
     "lookups": {"help": "saved answers to use, not the raw tables"},
     "ingested": {"help": "an ingestion's path, whose listings then count as history"},
+    "backfill": {"action": "store_true", "help": "store the earlier history's features too, once"},
     "output": {"help": "a new folder to write the result to as Parquet"},
 }
 
@@ -88,8 +91,14 @@ def featurize(spark: SparkSession, args: Namespace) -> None:
     """Append the new listings of all waiting pages to history."""
     earlier = earlier_history(spark, args.data)
     ingestion = ingest.Ingestion(spark, args.path, _lookups(spark, args), earlier)
-    appended = ingest.featurize_new_listings(page_store(spark, args.pages), ingestion)
-    print(f"Appended {appended.count()} listings")
+    run = featurized.store_featurized_history if args.backfill else ingest.featurize_new_listings
+    print(f"Appended {run(page_store(spark, args.pages), ingestion).count()} listings")
+
+
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a reading SQL statement on the table featurized_history of an ingestion."""
+    statement, only_new = args.statement, args.ingested_only
+    _emit(featurized.query_featurized_history(spark, args.path, statement, only_new), args)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -115,6 +124,13 @@ def merge_snapshots(spark: SparkSession, args: Namespace) -> None:
     table.merge_daily_snapshots(clean_cards(scan_table(spark, args.data, "raw_cards")), args.date)
 
 
+def catalogue(spark: SparkSession, args: Namespace) -> None:
+    """Store one record per real flat, and the flat of each advert on either site."""
+    stored = FlatCatalogue(spark, args.path)
+    stored.build(*scan_tables(spark, args.data, "listing_history", "board_listings"))
+    _emit(stored.flats(), args)
+
+
 def export_registry(spark: SparkSession, args: Namespace) -> None:
     """Append the registry's list of buildings to a CSV export."""
     registry.export_registry_index(scan_table(spark, args.data, "registry_pages"), args.path)
@@ -140,7 +156,8 @@ def store_board(spark: SparkSession, args: Namespace) -> None:
     """Learn word vectors from the board's listings, and store both for searching."""
     ready_made = scan_table(spark, args.data, "word_vectors") if args.ready_made else None
     listings = scan_table(spark, args.data, "board_listings")
-    BoardStore(spark, args.path).create(listings, ready_made, Training(passes=args.passes))
+    training = Training(passes=args.passes, pieces=Pieces() if args.pieces else None)
+    BoardStore(spark, args.path).create(listings, ready_made, training, args.cells)
 
 
 def ingest_board(spark: SparkSession, args: Namespace) -> None:
@@ -150,8 +167,7 @@ def ingest_board(spark: SparkSession, args: Namespace) -> None:
 
 def search_board(spark: SparkSession, args: Namespace) -> None:
     """Answer free-text wishes from the board's stored listings."""
-    records = [{"request_id": n, "request_text": wish} for n, wish in enumerate(args.wish, start=1)]
-    wishes = local_table(spark, records, "request_id bigint, request_text string")
+    wishes = wish_table(spark, args.wish)
     _emit(BoardStore(spark, args.path).search(wishes, args.k).orderBy("request_id", "place"), args)
 
 
@@ -190,6 +206,10 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     else:
         answers = lookups(spark, args.data).stored()
     ingestion = ingest.Ingestion(spark, args.path, answers, earlier_history(spark, args.data))
+    if args.backfill:
+        ingestion.backfill()
+    if args.job == "html":
+        return HtmlFolderStream(ingestion)
     return IngestStream(ingestion, args.retire_pages)
 
 
@@ -214,12 +234,16 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--segment", help="land only this segment")
     command.add_argument("--html-folder", help="read saved HTML files, not the download log")
 
-    command = add(featurize, "path", "lookups")
+    command = add(featurize, "path", "lookups", "backfill")
     command.add_argument("--pages", required=True, help="the page store")
 
-    command = add(stream, "path", "lookups", "ingested")
-    command.add_argument("job", choices=["ingest", "alerts", *CARD_STREAMS])
-    command.add_argument("--inbox", required=True, help="the folder that Parquet files arrive in")
+    command = add(sql, "path", "output")
+    command.add_argument("statement")
+    command.add_argument("--ingested-only", action="store_true", help="leave out the earlier rows")
+
+    command = add(stream, "path", "lookups", "ingested", "backfill")
+    command.add_argument("job", choices=["ingest", "html", "alerts", *CARD_STREAMS])
+    command.add_argument("--inbox", required=True, help="the folder that files arrive in")
     command.add_argument("--drain", action="store_true", help="stop after what has arrived")
     command.add_argument("--poll-seconds", type=int, default=POLL_SECONDS)
     command.add_argument("--max-files", type=int, help="the most files to read in one batch")
@@ -238,13 +262,17 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--lookups", required=True, help="the saved answers and their queues")
 
     command = add(store_board, "path")
-    command.add_argument("--ready-made", action="store_true", help="use the table word_vectors")
+    vectors = command.add_mutually_exclusive_group()
+    vectors.add_argument("--ready-made", action="store_true", help="use the table word_vectors")
+    vectors.add_argument("--pieces", action="store_true", help="learn pieces, for unseen words")
+    command.add_argument("--cells", action="store_true", help="let searches skip most listings")
     command.add_argument("--passes", type=int, default=Training.passes)
 
     command = add(search_board, "path", "output")
     command.add_argument("wish", nargs="+")
     command.add_argument("-k", type=int, default=10, help="how many listings to find per wish")
 
+    add(catalogue, "path", "ingested", "output")
     add(backfill, "path", "lookups", "ingested")
     for run in (prepare_lookups, ingest_board, export_registry, registry_details):
         add(run, "path")

@@ -59,13 +59,24 @@ def test_saved_files_are_featurized_once_and_reach_reports_and_models(
 
 
 def test_wishes_are_answered_from_the_stored_board(spark, run, tmp_path):
-    run("store-board", "--ready-made", "--path", tmp_path)
+    run("store-board", "--ready-made", "--cells", "--path", tmp_path)
     run("ingest-board", "--path", tmp_path)
     run("search-board", "парк", "школа", "-k", 2, "--path", tmp_path, "--output", tmp_path / "out")
     found = spark.read.parquet(f"{tmp_path}/out")
     assert tuples_of(found, "request_id", "place") == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
+def test_dropped_files_can_be_queried_with_their_features(spark, run, data_dir, tmp_path):
+    (tmp_path / "saved").mkdir()
+    (tmp_path / "saved" / "page_room2.html").write_text(card_html(), encoding="utf-8")
+    path = ("--path", tmp_path / "listings")
+    run("stream", "html", "--inbox", tmp_path / "saved", *path, "--backfill", "--drain")
+    statement = "SELECT count(*) AS n, max_by(m2, page_key) AS m2 FROM featurized_history"
+    run("sql", statement, *path, "--output", tmp_path / "out")
+    stored = len(table_rows(data_dir, "listing_history")) + 1
+    assert tuples_of(spark.read.parquet(f"{tmp_path}/out")) == [(stored, 54)]
+
+
 def test_a_stream_is_drained(spark, run, tmp_path):
     BatchTable(spark, tmp_path / "inbox").append(frame(spark, "raw_cards", [card(), card()]))
     run("stream", "spells", "--inbox", tmp_path / "inbox", "--path", tmp_path, "--drain")
@@ -82,10 +93,13 @@ def test_a_backfill_uses_prepared_lookups(spark, run, data_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("command", "pattern"), [
-        ("export-registry", "*.csv"), ("registry-details", "lake_batch=0/*.parquet")
-    ]
+    ("command", "pattern"),
+    [
+        ("export-registry", "*.csv"),
+        ("registry-details", "lake_batch=0/*.parquet"),
+        ("catalogue", "flats/lake_batch=0/*.parquet"),
+    ],
 )
-def test_registry_commands_write_to_their_path(run, tmp_path, command, pattern):
+def test_table_commands_write_to_their_path(run, tmp_path, command, pattern):
     run(command, "--path", tmp_path)
     assert list(tmp_path.glob(pattern))

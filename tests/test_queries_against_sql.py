@@ -58,9 +58,11 @@ STATED_QUERIES = {
     monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
     linking.cross_site_matches: linking_sql.CROSS_SITE_MATCHES,
     linking.relisted_flat_groups: linking_sql.RELISTED_FLAT_GROUPS,
+    linking.build_flat_catalogue: linking_sql.FLAT_CATALOGUE,
     search.text_vectors: search_sql.TEXT_VECTORS,
     search.build_vocabulary: search_sql.VOCABULARY,
     search.nearest_listing: search_sql.NEAREST_LISTING,
+    search.nearest_stored_listing: search_sql.NEAREST_LISTING,
     search.rank_by_distance: search_sql.RANKED_LISTINGS,
     search.description_change_distance: search_sql.DESCRIPTION_CHANGES,
     search.search_by_text: search_sql.TEXT_SEARCH,
