@@ -4,162 +4,179 @@ Two models fitted apart differ on every rare word by chance, and that noise drow
 that matter. Here both fall back on the counts of the two classes together, and use their own for
 a word only as far as the evidence says that the classes really use it differently.
 
-Spark counts bigrams, continuations and totals. Only their bounded top becomes the model.
+Spark counts and smooths, and stores every word and bigram of the examples. The tasks that score
+texts load those tables themselves, through Arrow's file systems, so no model passes the driver.
 """
 
+import math
 from collections.abc import Iterator
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from estatelake.llm.arrays import run_starts, small_batches
 from estatelake.llm.words import NOT_ALPHANUMERIC, Words
+from estatelake.scaling.joins import salted_join
 from estatelake.scaling.scratch import releasing_shuffles, scratch_table
+from estatelake.sources.files import Folder
 
 CLASSES = (0, 1)
-TEXT_START = 0
+# Stand-ins for the hash of a word.
+TEXT_START, UNSEEN = 0, 1
 # Words that begin alike pool their evidence, which carries over to rare inflections.
 STEM_BYTES = (4, 5, 6)
-HASH_COLUMNS = ("previous", "word", "head")
-BIGRAM_COLUMNS = ("previous", "word", "count0", "count1")
 SIGHTINGS = "label int, previous long, word long, head long, new boolean"
 
 
 class Smoothing(NamedTuple):
-    """How counts become probabilities. What the two limits prune is left to the backoff."""
+    """How counts become probabilities."""
 
     discount: float = 0.75
     # A word is the class's own if the class uses it about this many times as often as the other.
     contrast: float = 30.0
     # The share of words expected to be like that, before any counts are seen.
     distinctive_share: float = 0.001
-    max_words: int = 300_000
-    max_bigrams: int = 300_000
 
 
 class ClassModels:
-    """`P(word | previous, class) = direct[bigram] + backoff[previous] * unigram[word]`.
+    """`P(word | previous) = kept[bigram] / total[previous] + backoff[previous] * unigram[word]`.
 
-    All three tables have a row per class, and a last column for whatever is not listed.
+    Each table has a row per class. They are read from the `uri` that `fit_class_models` returns.
     """
 
-    def __init__(self, words: pa.Table, bigrams: pa.Table, totals: dict, smoothing: Smoothing):
-        """Fit to the tables of `count_ngrams`."""
-        self._word_keys = words["word"].to_numpy()
-        previous, word = (self._word_numbers(bigrams[n].to_numpy()) for n in ("previous", "word"))
-        is_known = (previous >= 0) & (word >= 0)
-        bigrams, previous, word = bigrams.filter(is_known), previous[is_known], word[is_known]
-        self._bigram_keys = previous << 32 | word
-
-        own = _distinctiveness(words, totals, smoothing).astype(np.float32)
-        class_share = _shares(totals, "count").astype(np.float32)
-
-        def blend(counts: np.ndarray, shared: np.ndarray, weight: np.ndarray) -> list[np.ndarray]:
-            """Blended counts after the discount, and what blending adds to their total."""
-            discounted = [np.maximum(n - smoothing.discount, 0) for n in (counts, shared)]
-            kept = weight * discounted[0] / class_share + (1 - weight) * discounted[1]
-            return [kept, weight * (counts / class_share - shared)]
-
-        kept, added = blend(_by_class(words, "contexts"), words["contexts"].to_numpy(), own)
-        kept /= totals["contexts"] + added.sum(axis=1, keepdims=True) + 1
-        uniform = (1 - kept.sum(axis=1, keepdims=True)) / (totals["words"] + 1)
-        self._unigram = _with_default(kept, 0) + uniform
-
-        counts = _by_class(bigrams, "count")
-        kept, added = blend(counts, counts.sum(axis=0), own[word])
-        followers = words["followers"].to_numpy() + _sums(previous, added, len(words))
-        direct = kept / np.maximum(followers, 1)[:, previous]
-        self._direct = _with_default(direct, 0)
-        left_over = np.maximum(1 - _sums(previous, direct, len(words)), np.finfo(np.float32).eps)
-        self._backoff = _with_default(left_over, 1)
+    def __init__(self, uri: str):
+        needed = ["bigram", *_per_class("kept{c}")]
+        bigrams = pq.read_table(f"{uri}/bigrams", columns=needed, use_threads=False)
+        words = pq.read_table(f"{uri}/words", use_threads=False)
+        self._words = pd.Index(np.array(words["word"]))
+        self._bigrams = pd.Index(np.array(bigrams["bigram"]))
+        self._unigram, self._total, self._backoff = (
+            _by_class(words, name) for name in ("unigram", "total", "backoff")
+        )
+        # A bigram that is not listed is found at -1.
+        self._kept = np.pad(_by_class(bigrams, "kept"), ((0, 0), (0, 1)))
 
     def probabilities(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Per class, the probability of each hashed word after the one before it."""
+        bigram = self._bigrams.get_indexer(previous << 1 ^ word)
         previous, word = self._word_numbers(previous), self._word_numbers(word)
-        bigram = self._bigram_index.get_indexer(previous << 32 | word)
         backed_off = np.multiply(self._backoff[:, previous], self._unigram[:, word], dtype=float)
-        return self._direct[:, bigram] + backed_off
+        return self._kept[:, bigram] / self._total[:, previous] + backed_off
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Per class, each UTF-8 text's mean log-probability of a word; 0 without words."""
         words = Words(texts, NOT_ALPHANUMERIC)
         logs = np.log(self.probabilities(*_bigrams(words)))
-        return _sums(words.rows, logs, len(texts)) / np.maximum(words.counts, 1)
+        sums = np.stack([np.bincount(words.rows, row, len(texts)) for row in logs])
+        return sums / np.maximum(words.counts, 1)
 
     def _word_numbers(self, hashes: np.ndarray) -> np.ndarray:
-        return self._word_index.get_indexer(hashes)
-
-    @cached_property
-    def _word_index(self) -> pd.Index:
-        return pd.Index(self._word_keys)
+        numbers = self._words.get_indexer(hashes)
+        return np.where(numbers < 0, self._words.get_loc(UNSEEN), numbers)
 
-    @cached_property
-    def _bigram_index(self) -> pd.Index:
-        return pd.Index(self._bigram_keys)
 
+def fit_class_models(examples: DataFrame, path: str, smoothing: Smoothing = Smoothing()) -> str:
+    """Fit both models to `examples(label, data)`, with labels 0 and 1 and texts as UTF-8.
 
-def fit_class_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
-    """Fit both models to `examples(label, data)`, with labels 0 and 1 and texts as UTF-8."""
+    They are stored in the new folder `path`, whose URI is returned.
+    """
     with releasing_shuffles(examples.sparkSession):
-        models = ClassModels(*count_ngrams(examples, smoothing), smoothing)
-    pa.default_memory_pool().release_unused()
-    return models
+        bigrams, words = count_ngrams(examples)
+        counted = [name for name in words.columns if name not in ("word", "head")]
+        totals = words.selectExpr("count(*) words", *(f"nvl(sum({n}), 0) {n}" for n in counted))
+        totals = totals.first()
+        owned = words.withColumn("own", _distinctiveness(totals, smoothing))
+        words = scratch_table(_blended(owned, "contexts", totals, smoothing), "unigrams")
+        owned = salted_join(bigrams, words.select("word", "own"), ["word"], "inner")
+        blended = _blended(owned, "count", totals, smoothing).selectExpr(
+            "previous", "shiftleft(previous, 1) ^ word AS bigram", *_per_class("kept{c}", "mass{c}")
+        )
+        blended.write.parquet(f"{path}/bigrams")
+        stored = examples.sparkSession.read.schema(blended.schema).parquet(f"{path}/bigrams")
+        _word_table(words, stored, totals.words).write.parquet(f"{path}/words")
+    return Folder(examples.sparkSession, path).uri()
 
 
-def count_ngrams(examples: DataFrame, smoothing: Smoothing) -> tuple[pa.Table, pa.Table, dict]:
-    """The commonest words and bigrams with their counts, and totals over all of them.
+def count_ngrams(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All bigrams and all words of the examples with their counts, as stored tables.
 
     A bigram counts once per text. A word's `contexts` are the distinct words before it. Its
     `sightings` are its contexts or its texts, whichever are fewer, so that neither one rambling
     text nor many copies of a passage pass for broad evidence.
     """
-
-    def per_class(*templates: str) -> list:
-        return [F.expr(template.format(c=label)) for template in templates for label in CLASSES]
-
+    counts = _per_class("count_if(label = {c}) count{c}", "count_if(label = {c} AND new) texts{c}")
     bigrams = scratch_table(
         examples.select("label", "data")
         .mapInArrow(_distinct_bigrams, SIGHTINGS)
         .groupBy("previous", "word", "head")
-        .agg(*per_class("count_if(label = {c}) count{c}", "count_if(label = {c} AND new) texts{c}"))
+        .agg(*map(F.expr, counts))
         .withColumn("count", F.expr("count0 + count1")),
         "bigrams",
     )
-    seen = bigrams.groupBy("word", "head").agg(
-        F.expr("count(*) AS contexts"),
-        *per_class(
-            "sum(count{c}) AS count{c}",
-            "count_if(count{c} > 0) AS contexts{c}",
-            "least(count_if(count{c} > 0), sum(texts{c})) AS sightings{c}",
-        ),
-    )
-    followed = bigrams.groupBy(F.expr("previous AS word")).agg(F.expr("sum(count) AS followers"))
-    words = scratch_table(seen.join(followed, "word", "full").fillna(0), "words")
-    summed = [f"nvl(sum({n}), 0) AS {n}" for n in words.columns if n not in ("word", "head")]
-    frequent = bigrams.where("count > 1")
-    top_words = words.orderBy(F.expr("greatest(count0 + count1, followers)").desc(), "word")
-    top_bigrams = frequent.orderBy(F.desc("count"), "previous", "word")
-    return (
-        _fetched(top_words.limit(smoothing.max_words).drop("count0", "count1")),
-        _fetched(top_bigrams.limit(smoothing.max_bigrams).select(*BIGRAM_COLUMNS)),
-        words.selectExpr("count_if(contexts > 0) AS words", *summed).first().asDict(),
+    counts = _per_class(
+        "sum(count{c}) AS count{c}",
+        "count_if(count{c} > 0) AS contexts{c}",
+        "least(count_if(count{c} > 0), sum(texts{c})) AS sightings{c}",
     )
+    words = bigrams.groupBy("word", "head").agg(*map(F.expr, ["count(*) AS contexts", *counts]))
+    return bigrams, scratch_table(words, "words")
+
+
+def _per_class(*templates: str) -> list[str]:
+    return [template.format(c=label) for template in templates for label in CLASSES]
 
 
-def logistic(values: np.ndarray) -> np.ndarray:
-    """Log odds as probabilities, without overflow."""
-    return np.exp(-np.logaddexp(0, -values))
+def _shares(totals: Row, name: str) -> np.ndarray:
+    amounts = np.array([totals[f"{name}{label}"] + 1 for label in CLASSES])
+    return amounts / amounts.sum()
 
 
-def _fetched(rows: DataFrame) -> pa.Table:
-    """`rows` with their counts in single precision, which halves the memory that fitting takes."""
-    counts = [name for name in rows.columns if name not in HASH_COLUMNS]
-    return rows.withColumns({name: F.col(name).cast("float") for name in counts}).toArrow()
+def _distinctiveness(totals: Row, smoothing: Smoothing) -> Column:
+    """For a word, the probability that one class prefers it, given who was seen using it."""
+    by_chance = _shares(totals, "sightings")
+    preferring = by_chance * np.where(np.eye(len(CLASSES)), smoothing.contrast, 1)
+    preferring /= preferring.sum(axis=1, keepdims=True)
+    stems, evidence = [f"head & {256**length - 1}L" for length in STEM_BYTES], []
+    for weights in np.log(preferring / by_chance):
+        own = " + ".join(f"{weight}D * sightings{c}" for c, weight in zip(CLASSES, weights))
+        pools = (", ".join(stems[:depth]) for depth in range(1, len(stems) + 1))
+        evidence += [own, *(f"sum({own}) OVER (PARTITION BY {pool})" for pool in pools)]
+    prior = math.log(smoothing.distinctive_share / (1 - smoothing.distinctive_share))
+    return F.expr(f"1 / (1 + exp(-({prior}D + greatest({', '.join(evidence)}))))")
+
+
+def _blended(counted: DataFrame, name: str, totals: Row, smoothing: Smoothing) -> DataFrame:
+    """Per class, blend its count `name` with the shared one into `mass`; `kept` is discounted."""
+    for c, share in zip(CLASSES, _shares(totals, "count")):
+        counted = counted.selectExpr(
+            "*",
+            f"float(own * {name}{c} / {share}D + (1 - own) * {name}) AS mass{c}",
+            f"float(greatest(mass{c} - {smoothing.discount}D, 0)) AS kept{c}",
+        )
+    return counted
+
+
+def _word_table(words: DataFrame, bigrams: DataFrame, vocabulary: int) -> DataFrame:
+    """Per word and class, its `unigram` probability, and its `total` and `backoff` as a context."""
+    sums = words.selectExpr(*_per_class("nvl(sum(kept{c}), 0)", "nvl(sum(mass{c}), 0) + 1")).first()
+    columns = []
+    for c, kept, mass in zip(CLASSES, sums, sums[len(CLASSES) :]):
+        uniform, total = (1 - kept / mass) / (vocabulary + 1), f"greatest(followers{c}, 1)"
+        columns += [
+            f"float(nvl(kept{c}, 0) / {mass}D + {uniform}D) AS unigram{c}",
+            f"float({total}) AS total{c}",
+            f"float(greatest(1 - nvl(direct{c}, 0) / {total}, 1e-9)) AS backoff{c}",
+        ]
+    after = _per_class("sum(kept{c}) AS direct{c}", "sum(mass{c}) AS followers{c}")
+    contexts = bigrams.groupBy(F.expr("previous AS word")).agg(*map(F.expr, after))
+    unseen = words.sparkSession.range(UNSEEN, UNSEEN + 1, numPartitions=1).toDF("word")
+    listed = words.join(contexts, "word", "full").unionByName(unseen, allowMissingColumns=True)
+    return listed.selectExpr("word", *columns)
 
 
 def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -189,31 +206,5 @@ def _distinct_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def _distinctiveness(words: pa.Table, totals: dict, smoothing: Smoothing) -> np.ndarray:
-    """For each word, the probability that one class prefers it, given who was seen using it."""
-    by_chance = _shares(totals, "sightings").T
-    preferring = by_chance * np.where(np.eye(len(CLASSES)), smoothing.contrast, 1)
-    preferring /= preferring.sum(axis=1, keepdims=True)
-    evidence = best = np.log(preferring / by_chance) @ _by_class(words, "sightings")
-    for length in STEM_BYTES:
-        stem, stems = pd.factorize(words["head"].to_numpy() & (1 << 8 * length) - 1)
-        best = np.maximum(best, _sums(stem, evidence, len(stems))[:, stem])
-    prior = smoothing.distinctive_share
-    return logistic(best.max(axis=0) + np.log(prior / (1 - prior)))
-
-
-def _shares(totals: dict, name: str) -> np.ndarray:
-    amounts = np.array([[totals[f"{name}{label}"] + 1] for label in CLASSES])
-    return amounts / amounts.sum()
-
-
 def _by_class(table: pa.Table, name: str) -> np.ndarray:
     return np.stack([table[f"{name}{label}"].to_numpy() for label in CLASSES])
-
-
-def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, row, size) for row in values])
-
-
-def _with_default(table: np.ndarray, default: float) -> np.ndarray:
-    return np.pad(table, ((0, 0), (0, 1)), constant_values=default).astype(np.float32)

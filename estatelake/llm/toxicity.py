@@ -1,41 +1,51 @@
 """Toxicity as the verdict of two language models: one of toxic text and one of ordinary text."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estatelake.functions.names import unused_name
 from estatelake.llm.arrays import row_ranges
 from estatelake.llm.documents import TEXT_BYTES
-from estatelake.llm.kneser_ney import CLASSES, ClassModels, Smoothing, fit_class_models, logistic
+from estatelake.llm.kneser_ney import CLASSES, ClassModels, Smoothing, fit_class_models
 from estatelake.operators.unions import union_batches
-from estatelake.scaling.scratch import scratch_table
+from estatelake.scaling.scratch import scratch_path, scratch_table
 from estatelake.scaling.sizing import shuffle_width, spread
+from estatelake.sources.files import Folder
 
 SCORES = ("ordinary_log_likelihood", "toxic_log_likelihood", "score")
 
 
 class ToxicityModel(NamedTuple):
-    """Both language models, or None if a class had no examples, and how they are compared."""
+    """Where both language models are stored, and how they are compared."""
 
-    models: ClassModels | None
+    # None if a class had no examples.
+    uri: str | None
     # The lead of the toxic model, in nats per word, at which the score is one half.
     margin: float = 0.002
     # The further lead that multiplies the score's odds by e.
     scale: float = 0.01
 
-    def score(self, texts: pa.Array) -> pa.Array:
-        """The `SCORES` of UTF-8 texts."""
-        likelihoods = np.zeros((len(CLASSES), len(texts)))
-        if self.models is not None:
-            for rows in row_ranges(texts):
-                likelihoods[:, rows] = self.models.log_likelihoods(texts[rows])
-        ordinary, toxic = likelihoods
-        score = logistic((toxic - ordinary - self.margin) / self.scale)
-        return pa.StructArray.from_arrays([ordinary, toxic, score], SCORES)
+    def scores(self) -> Column:
+        """A struct with the `SCORES` of column `text`. Each task loads the models once."""
+
+        @F.arrow_udf(", ".join(f"{score} double" for score in SCORES))
+        def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            models = self.uri and ClassModels(self.uri)
+            pa.default_memory_pool().release_unused()
+            for texts in batches:
+                likelihoods = np.zeros((len(CLASSES), len(texts)))
+                for rows in row_ranges(texts) if models else ():
+                    likelihoods[:, rows] = models.log_likelihoods(texts[rows])
+                ordinary, toxic = likelihoods
+                score = np.exp(-np.logaddexp(0, (ordinary + self.margin - toxic) / self.scale))
+                yield pa.StructArray.from_arrays([ordinary, toxic, score], SCORES)
+
+        return scored(F.expr(TEXT_BYTES))
 
 
 def fit_toxicity(
@@ -43,12 +53,14 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples_per_class: int = 10_000,
     smoothing: Smoothing = Smoothing(),
+    path: str | None = None,
 ) -> ToxicityModel:
     """Learn from the texts of the documents that `labels(doc_id, toxic)` marks.
 
-    Each class gives `max_examples_per_class` documents at most, drawn by a hash of their id.
-    Null labels are ignored, an id labelled both ways is toxic, and copies of a text count once.
-    Without examples of both classes the model finds nothing toxic.
+    Each class gives `max_examples_per_class` documents at most, drawn by a hash of their id. That
+    is the only bound: all their words and bigrams are kept. Null labels are ignored, an id labelled
+    both ways is toxic, and copies of a text count once. Without examples of both classes the model
+    finds nothing toxic. It is stored in the shared folder, or at `path` for `load_toxicity`.
     """
     labelled = (
         labels.where("toxic IS NOT NULL")
@@ -72,7 +84,16 @@ def fit_toxicity(
         .distinct()
         .repartition(shuffle_width(docs.sparkSession), "data")
     )
-    return ToxicityModel(fit_class_models(examples, smoothing))
+    path = path or scratch_path(docs.sparkSession, "toxicity")
+    return ToxicityModel(fit_class_models(examples, path, smoothing))
+
+
+def load_toxicity(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that `fit_toxicity` has stored at `path`."""
+    folder = Folder(spark, path)
+    if not folder.has_committed("words"):
+        raise FileNotFoundError(f"No toxicity model has been stored at {path}")
+    return ToxicityModel(folder.uri())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -93,10 +114,5 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _with_scores(docs: DataFrame, model: ToxicityModel) -> tuple[DataFrame, str]:
-    # The model travels inside the function, which Spark broadcasts; `Smoothing` bounds its size.
-    def scores(texts: pa.Array) -> pa.Array:
-        return model.score(texts)
-
     name = unused_name("scores", docs.columns)
-    scorer = F.arrow_udf(scores, ", ".join(f"{score} double" for score in SCORES))
-    return spread(docs).withColumn(name, scorer(F.expr(TEXT_BYTES))), name
+    return spread(docs).withColumn(name, model.scores()), name

@@ -1,3 +1,4 @@
+import functools
 import random
 from collections import Counter
 
@@ -5,8 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from estatelake.llm.kneser_ney import TEXT_START, Smoothing, fit_class_models
-from estatelake.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from estatelake.llm.kneser_ney import TEXT_START, ClassModels, Smoothing, fit_class_models
+from estatelake.llm.toxicity import SCORES, drop_toxic, fit_toxicity, load_toxicity, score_toxicity
 from estatelake.llm.words import WHITESPACE, Words
 from tests.llm.corpus import ODD_DOCUMENTS, assert_other_columns_kept, documents, prose
 from tests.support import frame, rows_of, tuples_of
@@ -65,15 +66,16 @@ def test_both_models_are_distributions_after_any_word(model):
     texts = [*map(text_of, range(420)), prose("twice", 40).lower()]
     words = hashes([*{word for text in texts for word in text.split()}, "unseen"])
     for previous in [TEXT_START, *hashes([ORDINARY[0], ORDINARY[-1], INSULTS[0], "unseen"])]:
-        chances = model.models.probabilities(np.full(len(words), previous), words)
+        chances = ClassModels(model.uri).probabilities(np.full(len(words), previous), words)
         assert chances.min() > 0 and chances.sum(axis=1) == pytest.approx([1, 1])
 
 
-def test_without_evidence_both_models_are_plain_kneser_ney_on_shared_counts(spark):
+def test_without_evidence_both_models_are_plain_kneser_ney_on_shared_counts(spark, tmp_path):
     texts = ["a b c", "a b d", "b a b c", "c c a", "d", "a c"]
     labelled = [(n % 2, text.encode()) for n, text in enumerate(texts)]
     examples = frame(spark, "label int, data binary", labelled)
-    models = fit_class_models(examples, Smoothing(distinctive_share=1e-30))
+    stored = fit_class_models(examples, str(tmp_path), Smoothing(distinctive_share=1e-30))
+    models = ClassModels(stored)
 
     counts = Counter(pair for text in texts for pair in set(zip(["", *text.split()], text.split())))
     contexts = Counter(word for _, word in counts)
@@ -81,19 +83,88 @@ def test_without_evidence_both_models_are_plain_kneser_ney_on_shared_counts(spar
     unigram = {word: share + (1 - sum(kept.values())) / 5 for word, share in kept.items()}
     for previous in "abcd":
         total = sum(n for (first, _), n in counts.items() if first == previous)
-        direct = {w: (n - 0.75) / total for (v, w), n in counts.items() if v == previous and n > 1}
+        direct = {w: (n - 0.75) / total for (v, w), n in counts.items() if v == previous}
         expected = [direct.get(w, 0) + (1 - sum(direct.values())) * unigram[w] for w in "abcd"]
         found = models.probabilities(hashes(previous * 4), hashes("abcd"))
         assert found == pytest.approx(np.array([expected, expected]))
 
 
-def test_the_sample_bound_holds_and_pruned_models_still_work(spark, docs):
+def plain_models(examples):
+    """`chance(label, previous, word)`, worked out entry by entry for `(label, words)` pairs."""
+    counts, texts = [Counter(), Counter()], [Counter(), Counter()]
+    for label, words in examples:
+        counts[label].update(set(zip(["", *words], words)))
+        texts[label].update(set(words))
+    counts.append(counts[0] + counts[1])
+    contexts = [Counter(word for _, word in pairs) for pairs in counts]
+    sightings = [contexts[c] & texts[c] for c in (0, 1)]
+    totals = (np.array([n[0].total(), n[1].total()]) + 1 for n in (sightings, counts))
+    seen, share = (total / total.sum() for total in totals)
+
+    def evidence(c, words):
+        mine, others = (sum(sightings[k][word] for word in words) for k in (c, 1 - c))
+        return mine * np.log(30) - (mine + others) * np.log(30 * seen[c] + seen[1 - c])
+
+    @functools.cache
+    def own(word):
+        pools = [[word], *([w for w in contexts[2] if w[:n] == word[:n]] for n in (4, 5, 6))]
+        return 1 / (1 + 999 * np.exp(-max(evidence(c, pool) for c in (0, 1) for pool in pools)))
+
+    def blend(tables, c, key, word, discount):
+        mass = own(word) * tables[c][key] / share[c] + (1 - own(word)) * tables[2][key]
+        return max(mass - discount, 0)
+
+    def smoothed(tables, c, key_of, word, extra, fallback):
+        total = max(sum(blend(tables, c, key_of(w), w, 0) for w in contexts[2]) + extra, 1)
+        kept = {w: blend(tables, c, key_of(w), w, 0.75) / total for w in contexts[2]}
+        return kept.get(word, 0) + (1 - sum(kept.values())) * fallback
+
+    def chance(c, previous, word):
+        unigram = smoothed(contexts, c, str, word, 1, 1 / (len(contexts[2]) + 1))
+        return smoothed(counts, c, lambda w: (previous, w), word, 0, unigram)
+
+    return chance
+
+
+def test_a_stored_model_scores_as_the_plain_formulas_do(spark, tmp_path):
+    rng, vocabulary = random.Random(0), [f"w{n}" for n in range(25)]
+    texts = [rng.choices(vocabulary + INSULTS * (n % 3 == 0), k=12) for n in range(70)]
+    docs = documents(spark, [(n, " ".join([*text, f"own{n}"])) for n, text in enumerate(texts)])
+    labels = [(n, int(n % 3 == 0)) for n in range(60)]
+    with pytest.raises(FileNotFoundError):
+        load_toxicity(spark, f"{tmp_path}/my model")
+    fit_toxicity(docs, frame(spark, LABELS, labels), path=f"{tmp_path}/my model")
+
+    chance = plain_models([(label, [*texts[n], f"own{n}"]) for n, label in labels])
+    scored = score_toxicity(docs.where("doc_id >= 55"), load_toxicity(spark, f"{tmp_path}/my model"))
+    for text, *found in tuples_of(scored, "text", *SCORES):
+        pairs = list(zip(["", *text.split()], text.split()))
+        ordinary, toxic = (np.log([chance(c, *pair) for pair in pairs]).mean() for c in (0, 1))
+        score = 1 / (1 + np.exp((ordinary + 0.002 - toxic) / 0.01))
+        assert found == pytest.approx([ordinary, toxic, score], abs=1e-4)
+
+
+def test_rare_insults_are_found_among_very_many_commoner_words(spark):
+    # Each of 320,000 ordinary words is in 4 texts, and each of 250 made-up insults in 3.
+    rng = np.random.default_rng(0)
+    words = [f"{n:x}"[::-1] for n in rng.permutation(2**20)[:320_000] + 2**20]
+    texts = np.concatenate([rng.permutation(words) for _ in range(4)]).reshape(4_000, -1).tolist()
+    insults = [f"zorg{n}" for n in range(250)]
+    for n in range(750):
+        texts[n % 251].append(insults[n % 250])
+    texts += [[*rng.choice(words, 40), *insults[n : n + n % 2]] for n in range(200)]
+    docs = frame(spark, "doc_id bigint, text string", enumerate(map(" ".join, texts)))
+    model = fit_toxicity(docs, frame(spark, LABELS, [(n, int(n < 251)) for n in range(4_000)]))
+
+    kept = tuples_of(drop_toxic(docs.where("doc_id >= 4000"), model), "doc_id")
+    assert kept == list(zip(range(4_000, 4_200, 2)))
+
+
+def test_a_bounded_sample_is_enough(spark, docs):
     labels = frame(spark, LABELS, [(n, int(is_toxic(n))) for n in range(700)])
-    small = fit_toxicity(docs, labels, 60, Smoothing(max_words=150, max_bigrams=10))
-    texts = pa.array([text_of(n).encode() for n in range(700, 770)])
-    assert [s >= 0.5 for s in small.score(texts).field("score").to_pylist()] == [
-        is_toxic(n) for n in range(700, 770)
-    ]
+    others = documents(spark, [(n, text_of(n)) for n in range(700, 770)])
+    kept = tuples_of(drop_toxic(others, fit_toxicity(docs, labels, 60)), "doc_id")
+    assert kept == [(n,) for n in range(700, 770) if not is_toxic(n)]
 
 
 def test_nothing_is_toxic_without_examples_of_both_classes(spark, docs):
