@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from estatelake.functions.names import unused_name
 from estatelake.llm.arrays import concatenated, members, row_ranges, run_starts, small_batches
 from estatelake.llm.token_spans import CODE, Aligner
 from estatelake.scaling.joins import salted_join
@@ -35,11 +36,12 @@ LARGE_GROUP_LINKS = 256
 PAIRS_PER_COUNT = 4_000_000
 # At 17 bytes each, 34 MB.
 MAX_BROADCAST_PAIRS = 2_000_000
-SCORES = "n_links bigint, n_best bigint, count_sum bigint"
+ALIGNMENT = "alignment binary, n_a long, n_b long, n_groups long"
+SCORES = "n_links long, n_best long, count_sum long, rare array<struct<pair: long, links: long>>"
 
 
 def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> DataFrame:
-    """`docs` with their `alignment` and its numbers of tokens and groups `n_a, n_b, n_groups`.
+    """Replace each `text` by its `alignment`, with `n_a` and `n_b` tokens in `n_groups` groups.
 
     The paths name tokenizer files on the driver. A encodes a space and the text, B the text, to
     which it adds that space itself; the strings of special tokens are plain text. A text that is
@@ -49,18 +51,21 @@ def align_tokens(docs: DataFrame, byte_level_path: str, piece_path: str) -> Data
     with open(byte_level_path, "rb") as a, open(piece_path, "rb") as b:
         files = docs.sparkSession.sparkContext.broadcast((a.read(), b.read()))
 
-    @F.arrow_udf("alignment binary, n_a bigint, n_b bigint, n_groups bigint")
-    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark has given this task one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         aligner = None
-        for batch in batches:
-            aligner, texts = aligner or Aligner(*files.value), batch.fill_null("")
-            parts = (aligner.align(texts[rows].to_pylist()) for rows in row_ranges(texts))
-            yield pa.concat_arrays([_with_sizes(pa.array(part, pa.binary())) for part in parts])
+        for batch in small_batches(batches, "text"):
+            aligner = aligner or Aligner(*files.value)
+            alignments = pa.array(aligner.align(batch["text"].to_pylist()), pa.binary())
+            kept = batch.drop_columns("text")
+            columns = [*kept.columns, alignments, *_sizes(alignments)]
+            yield pa.record_batch(columns, [*kept.schema.names, *added.names])
 
-    found = aligned(F.expr("try_validate_utf8(text)"))
-    return spread(docs).withColumns({name: found[name] for name in aligned.returnType.names})
+    added = StructType.fromDDL(ALIGNMENT)
+    text = F.expr("coalesce(try_validate_utf8(text), '')")
+    rows = spread(docs).drop(*added.names).withColumn("text", text)
+    return rows.mapInArrow(aligned, StructType([*rows.drop("text").schema, *added]))
 
 
 def link_counts(alignments: DataFrame) -> DataFrame:
@@ -93,25 +98,18 @@ def score_links(
     floor = _broadcast_floor(counts, max_broadcast_pairs)
     common = counts.where(f"documents > {floor}").toArrow()
     shared = counts.sparkSession.sparkContext.broadcast([part.to_numpy() for part in common])
-    added = StructType.fromDDL(f"{SCORES}, _rare array<struct<pair: bigint, links: bigint>>")
-    rows = alignments.drop(*added.names, "_row")
-    scored = rows.mapInArrow(
-        lambda batches: _score(batches, *shared.value),
-        StructType([*rows.drop("alignment").schema, *added]),
-    )
-    if not floor:
-        return scored.drop("_rare")
-
-    scored = scratch_table(scored.withColumn("_row", F.monotonically_increasing_id()), "scores")
-    rare = salted_join(scored.selectExpr("_row", "inline(_rare)"), counts, ["pair"], "inner")
-    sums = "struct(sum(links * int(is_best)) AS n_best, sum(links * documents) AS count_sum)"
-    totals = {name: F.expr(f"{name} + nvl(_rare.{name}, 0)") for name in ("n_best", "count_sum")}
-    return (
-        scored.drop("_rare")
-        .join(rare.groupBy("_row").agg(F.expr(f"{sums} AS _rare")), "_row", "left")
-        .withColumns(totals)
-        .drop("_row", "_rare")
-    )
+    score = F.arrow_udf(lambda batch: _scores(batch, *shared.value), SCORES)
+    own, rest, row = (unused_name(name, alignments.columns) for name in ("own", "rest", "row"))
+    scored = alignments.withColumn(own, score("alignment")).drop("alignment")
+    totals = {name: F.col(own)[name] for name in ("n_links", "n_best", "count_sum")}
+    if floor:
+        scored = scratch_table(scored.withColumn(row, F.monotonically_increasing_id()), "scores")
+        rare = salted_join(scored.selectExpr(row, f"inline({own}.rare)"), counts, ["pair"], "inner")
+        sums = "struct(sum(links * int(is_best)) AS n_best, sum(links * documents) AS count_sum)"
+        scored = scored.join(rare.groupBy(row).agg(F.expr(f"{sums} AS {rest}")), row, "left")
+        for name in ("n_best", "count_sum"):
+            totals[name] += F.expr(f"coalesce({rest}.{name}, 0)")
+    return scored.withColumns(totals).drop(own, rest, row)
 
 
 def token_groups(alignment: str = "alignment") -> Column:
@@ -135,7 +133,7 @@ def groups_digest(alignment: str = "alignment") -> Column:
     @F.arrow_udf("string")
     def digests(alignments: pa.Array) -> pa.Array:
         written = (text for rows in row_ranges(alignments) for text in _written(alignments[rows]))
-        return pa.array([text and hashlib.sha256(text).hexdigest() for text in written], pa.string())
+        return pa.array(hashlib.sha256(text).hexdigest() if text else "" for text in written)
 
     return digests(alignment)
 
@@ -156,12 +154,12 @@ def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(values))[bounds])
 
 
-def _with_sizes(alignments: pa.Array) -> pa.Array:
+def _sizes(alignments: pa.Array) -> list[np.ndarray]:
+    """Each row's numbers of A tokens, B tokens and groups."""
     codes, bounds = _codes(alignments)
     starts, sizes = _sides(codes)
     groups = np.searchsorted(starts[:, 0], bounds)
-    numbers = [_row_sums(sizes[:, 0], groups), _row_sums(sizes[:, 1], groups), np.diff(groups)]
-    return pa.StructArray.from_arrays([alignments, *numbers], ["alignment", "n_a", "n_b", "n_groups"])
+    return [_row_sums(sizes[:, 0], groups), _row_sums(sizes[:, 1], groups), np.diff(groups)]
 
 
 def _written(alignments: pa.Array) -> Iterator[bytes]:
@@ -228,21 +226,20 @@ def _broadcast_floor(counts: DataFrame, max_pairs: int) -> int:
     return 0
 
 
-def _score(
-    batches: Iterable[pa.RecordBatch], known: np.ndarray, documents: np.ndarray, is_best: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Score the links whose pair is `known`, and list the others."""
+def _scores(
+    alignments: pa.Array, known: np.ndarray, documents: np.ndarray, is_best: np.ndarray
+) -> pa.Array:
+    """Score the links whose pair is `known`, and list the others as `rare`."""
     # An unknown pair is found at -1.
     index, documents, is_best = pd.Index(known), np.append(documents, 0), np.append(is_best, False)
-    for batch in small_batches(batches, "alignment"):
-        pairs, links, bounds = _links(batch["alignment"])
+
+    def scored(rows: slice) -> pa.Array:
+        pairs, links, bounds = _links(alignments[rows])
         found = index.get_indexer(pairs)
-        scores = [_row_sums(links * weight, bounds) for weight in (1, is_best[found], documents[found])]
+        sums = [_row_sums(links * by, bounds) for by in (1, is_best[found], documents[found])]
         missed = np.flatnonzero(found < 0)
-        rare = pa.ListArray.from_arrays(
-            np.searchsorted(missed, bounds),
-            pa.StructArray.from_arrays([pairs[missed], links[missed]], ["pair", "links"]),
-        )
-        kept = batch.drop_columns("alignment")
-        names = [*kept.schema.names, "n_links", "n_best", "count_sum", "_rare"]
-        yield pa.record_batch([*kept.columns, *scores, rare], names)
+        entries = pa.StructArray.from_arrays([pairs[missed], links[missed]], ["pair", "links"])
+        rare = pa.ListArray.from_arrays(np.searchsorted(missed, bounds), entries)
+        return pa.StructArray.from_arrays([*sums, rare], ["n_links", "n_best", "count_sum", "rare"])
+
+    return pa.concat_arrays(list(map(scored, row_ranges(alignments))))
