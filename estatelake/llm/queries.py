@@ -18,7 +18,7 @@ from estatelake.llm.simhash import near_duplicate_groups
 from estatelake.llm.tables import scan_corpus
 from estatelake.llm.token_alignment import align_tokens, groups_digest, link_counts, score_links
 from estatelake.llm.toxicity import fit_toxicity, score_toxicity
-from estatelake.llm.warc import read_archives, resolve_revisits, write_archives
+from estatelake.llm.warc import ANY_RECORD_BYTES, read_archives, resolve_revisits, write_archives
 from estatelake.scaling.scratch import scratch_path, scratch_table
 
 SHARDS = 24
@@ -52,7 +52,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and list what reading the archives back finds for each."""
     path = scratch_path(spark, "archives")
     write_archives(scan_corpus(spark, data_dir, "pages"), path)
-    index = read_archives(spark, path).drop("payload", "http_head", "headers")
+    index = read_archives(spark, path, ANY_RECORD_BYTES).drop("payload", "http_head", "headers")
     return resolve_revisits(scratch_table(index, "archive-index")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error"
     )

@@ -1,7 +1,7 @@
 """Web pages in Zstandard-compressed WARC archives, each payload stored once.
 
-Archives are written, and large ones are read, through Arrow's file systems (local or mounted
-folders, HDFS, S3, GCS). Smaller ones are read through Spark, from any store that it can reach.
+Archives of any size are written and read as streams, through Arrow's file systems (local or mounted
+folders, HDFS, S3, GCS).
 """
 
 import datetime
@@ -35,7 +35,8 @@ HTTP_HEAD = (
 
 DICTIONARY_BYTES = 16 * 1024
 DICTIONARY_SAMPLE_BYTES = 512 * 1024
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# No value in Spark is larger, so a reader with this limit refuses no page that was written.
+ANY_RECORD_BYTES = 2**32
 OUTPUT_BATCH_BYTES = 4 * 1024 * 1024
 RECORD_OVERHEAD_BYTES = 1024
 RAW_RECORDS = (
@@ -94,9 +95,7 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**28)
     schema = StructType.fromDDL(RAW_RECORDS)
     arrow_schema = to_arrow_schema(schema)
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    whole = files.where(f"length <= {WHOLE_FILE_BYTES}").select("path", "content")
-    streamed = files.where(f"length > {WHOLE_FILE_BYTES}").select("path")
-    records = whole.unionByName(streamed, allowMissingColumns=True).mapInArrow(
+    records = files.select("path").mapInArrow(
         lambda batches: _in_batches(_read_files(batches, max_record_bytes), arrow_schema), schema
     )
     return records.selectExpr(
@@ -119,8 +118,9 @@ def read_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**28)
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the payload columns of the record it names, and its page as `refers_to`.
 
-    They are null if that record is missing or damaged. `records` are rows of `read_archives`,
-    with or without `payload`; they are read several times, so pass a stored table.
+    If that record is missing or damaged, they are null and the revisit has an `error`. `records`
+    are rows of `read_archives`, with or without `payload`; they are read several times, so pass a
+    stored table.
     """
     filled = [n for n in ("payload_bytes", "payload_digest", "payload") if n in records.columns]
     is_revisit = "record_type <=> 'revisit' AND error IS NULL"
@@ -128,10 +128,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     targets = first_per_key(others.where("error IS NULL"), ["record_id"], "archive, offset")
     resolved = salted_join(
         records.where(is_revisit).drop(*filled),
-        targets.selectExpr("record_id AS refers_to_id", "page_id AS refers_to", *filled),
+        targets.selectExpr("record_id refers_to_id", "page_id refers_to", "true is_found", *filled),
         ["refers_to_id"],
     )
-    return others.unionByName(resolved, allowMissingColumns=True)
+    error = F.expr("if(is_found, NULL, 'the record that it refers to is missing')")
+    checked = resolved.withColumn("error", error).drop("is_found")
+    return others.unionByName(checked, allowMissingColumns=True)
 
 
 def _write_archive(
@@ -182,9 +184,8 @@ def _page_record(
 
 def _read_files(batches: Iterator[pa.RecordBatch], max_record_bytes: int) -> Iterator[dict]:
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path)
-            with stream:
+        for path in batch["path"].to_pylist():
+            with _open(path) as stream:
                 for record in read_archive(stream, max_record_bytes):
                     yield {"archive": path, **record}
 

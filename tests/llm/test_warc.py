@@ -82,7 +82,7 @@ def test_no_damage_raises_or_yields_a_wrong_payload(at, removed, inserted):
     assert set(payloads) <= set(BODIES[:4]) and len(payloads) >= 2
 
 
-def test_pages_come_back_whole(spark, tmp_path, without_broadcast, monkeypatch):
+def test_pages_come_back_whole(spark, tmp_path, without_broadcast):
     pages = [(n, f"/{n}", body.decode()) for n, body in enumerate(BODIES)]
     pages += [(1000 + n, "/copy", BODIES[7].decode()) for n in range(100)]
     pages += [(300, None, None), (301, "/a\r\nb", ""), (302, "/", "é" * 49), (303, "/", "é" * 49)]
@@ -93,15 +93,20 @@ def test_pages_come_back_whole(spark, tmp_path, without_broadcast, monkeypatch):
     write_archives(frame(spark, PAGES, pages), str(folder))
 
     expected = in_order((n, (html or "").encode(), originals.get(n), None) for n, _, html in pages)
-    for whole_file_bytes in (2**30, 0):
-        monkeypatch.setattr("estatelake.llm.warc.WHOLE_FILE_BYTES", whole_file_bytes)
-        resolved = resolve_revisits(read_archives(spark, str(folder)))
-        assert tuples_of(resolved, "page_id", "payload", "refers_to", "error") == expected
+    resolved = resolve_revisits(read_archives(spark, str(folder)))
+    assert tuples_of(resolved, "page_id", "payload", "refers_to", "error") == expected
     assert any(f.read_bytes().startswith(DICTIONARY_FRAME_MAGIC) for f in folder.glob("*.zst"))
     with pytest.raises(FileExistsError):
         write_archives(frame(spark, PAGES, pages), str(folder))
 
 
+def test_the_revisit_of_a_refused_record_has_an_error(spark, tmp_path):
+    write_archives(frame(spark, PAGES, [(1, "/", "x" * 9_000), (2, "/", "x" * 9_000)]), str(tmp_path))
+    resolved = resolve_revisits(read_archives(spark, str(tmp_path), max_record_bytes=5_000))
+    (_, refused), (page_id, unresolved) = tuples_of(resolved, "page_id", "error")
+    assert "more than the allowed" in refused and page_id == 2 and "is missing" in unresolved
+
+
 def test_no_pages(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), str(tmp_path))
     assert resolve_revisits(read_archives(spark, str(tmp_path))).count() == 0
