@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelake.scaling.joins import salted_join
 from estatelake.scaling.ordered import OrderedGroups
 from estatelake.scaling.scratch import releasing_shuffles, scratch_table
 
@@ -48,15 +49,16 @@ class Template(NamedTuple):
 
 
 def format_chats(
-    turns: DataFrame, template: Template = Template(), turns_per_part: int = 1_000
+    turns: DataFrame, template: Template = Template(), turns_per_part: int | None = None
 ) -> DataFrame:
     """Render the maximal conversations among `turns(conv_id, turn, role, text)`.
 
     A conversation goes if its roles and texts are the beginning of a longer one. Of equal ones
-    the least `conv_id` stays, and `n_copies` counts them. The result has one row per conversation
-    and `part` of `turns_per_part` turns, so that an endless one fills no task; its other columns
-    are `n_turns`, `text`, `trained_spans` (half-open, in code points: each answer with its end
-    mark) and `has_markup` (some turn itself holds one of the template's marks).
+    the least `conv_id` stays, and `n_copies` counts them. Only the turns of those that stay are
+    rendered. The result has one row per conversation, with `n_turns`, `text`, `trained_spans`
+    (half-open, in code points: each answer with its end mark) and `has_markup` (some turn itself
+    holds one of the template's marks). Where a log may hold conversations too long for one row,
+    `turns_per_part` cuts them into rows numbered by `part`, which different tasks render.
 
     A null role is `unknown` and a null text is empty. A repeated row counts once. Turns without a
     number come last, and different turns with one number follow the order of their digests. Rows
@@ -64,19 +66,22 @@ def format_chats(
     no turns give no rows.
     """
     turns = _normalized(turns)
-    part = f"int((place - 1) DIV {turns_per_part})"
     with releasing_shuffles(turns.sparkSession):
         hashed = _with_prefix_hashes(turns)
         maximal = scratch_table(_maximal_conversations(hashed), "maximal")
-        # Few turns lie beyond a first part, so texts are usually shuffled just once.
-        overflow = hashed.selectExpr(*TURN_KEY, f"{part} AS part").where("part > 0")
-        overflow = scratch_table(overflow, "overflow")
-    parts = maximal.selectExpr("conv_id", f"explode(sequence(0, {part})) AS part", "n_copies")
+    if turns_per_part is None:
+        kept = turns.join(maximal, "conv_id").withColumn("part", F.lit(0))
+    else:
+        parts = salted_join(hashed, maximal, ["conv_id"], "inner")
+        part = f"int((place - 1) DIV {turns_per_part}) AS part"
+        kept = turns.join(parts.selectExpr(*TURN_KEY, "n_copies", part), TURN_KEY)
+    return _rendered(kept, template)
+
+
+def _rendered(turns: DataFrame, template: Template) -> DataFrame:
     return (
-        turns.join(overflow, TURN_KEY, "left")
-        .groupBy("conv_id", F.expr("coalesce(part, 0) AS part"))
+        turns.groupBy("conv_id", "part", "n_copies")
         .agg(F.sort_array(F.collect_set(_rendered_turn(template))).alias("turns"))
-        .join(parts, ["conv_id", "part"])
         .selectExpr(
             "conv_id",
             "part",
@@ -115,7 +120,7 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
 
 
 def _maximal_conversations(hashed: DataFrame) -> DataFrame:
-    """The conversations that stay, with the `place` of their last turn and `n_copies`."""
+    """The conversations that stay, with their `n_copies`."""
     continued = hashed.selectExpr("place - 1 AS place", f"prefix - ({TURN_HASH}) AS prefix")
     return (
         hashed.groupBy("conv_id")
@@ -123,7 +128,7 @@ def _maximal_conversations(hashed: DataFrame) -> DataFrame:
         .groupBy("place", "prefix")
         .agg(F.expr("min(conv_id) AS conv_id"), F.expr("count(*) AS n_copies"))
         .join(continued.distinct(), ["place", "prefix"], "left_anti")
-        .drop("prefix")
+        .drop("place", "prefix")
     )
 
 

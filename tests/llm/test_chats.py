@@ -1,5 +1,6 @@
 import random
 
+from estatelake.llm import chats as formatting
 from estatelake.llm.chats import Template, format_chats
 from tests.support import frame, grouped, plan_of, rows_of, tuples_of
 
@@ -37,6 +38,20 @@ def test_only_maximal_conversations_are_rendered(spark, without_broadcast, monke
     assert "Python" not in plan_of(formatted)
 
 
+def test_snapshots_go_before_rendering_and_a_long_conversation_is_one_row(spark, monkeypatch):
+    lengths, reached, render = [*range(1, 60), 1_200], [], formatting._rendered
+    rows = [(length, turn, "user", f"turn {turn}") for length in lengths for turn in range(length)]
+
+    def counting(turns, template):
+        reached.append(turns.count())
+        return render(turns, template)
+
+    monkeypatch.setattr(formatting, "_rendered", counting)
+    formatted = format_chats(frame(spark, TURNS, rows))
+    whole = chatml(("user", f"turn {turn}") for turn in range(1_200))
+    assert tuples_of(formatted, "conv_id", "text") == [(1_200, whole)] and reached == [1_200]
+
+
 def test_odd_rows(spark):
     long_text = "long " * 100_000
     rows = [
