@@ -39,7 +39,7 @@ KINDS = (
     Kind("hex", r"[0-9a-f]{32,}", is_certain=True),
     # Tokens with the published prefix of a well-known service.
     Kind("vendor", r"\b(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|sk[-_]|AIza|hf_)[\w-]{20,}"),
-    Kind("url_password", r"://[^\s/:@]{1,256}+:([^\s/@]{8,256}+)(?=@)", group=1),
+    Kind("url_password", r"://[^\s/:@]++:([^\s/@]{8,}+)(?=@)", group=1),
     # A long word of letters in both cases and digits. Only its rarity makes it suspect.
     Kind("opaque", r"(?<!\w)(?=\w{24})(?=\w*?[0-9])(?=\w*?[A-Z])(?=\w*?[a-z])\w++"),
 )

@@ -65,5 +65,28 @@ def test_ownership_separates_examples_from_live_credentials(spark):
     assert found[101] == [("assign", 2, 2, "shared")]
 
 
+def test_ownership_equals_counting_by_hand(spark):
+    rng = random.Random(2)
+    secrets = ["Qz7" + "".join(rng.sample("abcdefghijkmnopqrstuvwyzRSTUV", 24)) for _ in range(60)]
+    rows = [
+        (n, " ".join(rng.sample(secrets, 2)), rng.choice(["a", "a", "b", None]), f"r{n % 5}")
+        for n in range(80)
+    ]
+    docs = frame(spark, "doc_id bigint, text string, org string, project string", rows)
+    found = {row["doc_id"]: row for row in rows_of(scan_secrets(docs, Ownership("org", "project")))}
+    for doc_id, text, _, _ in rows:
+        holders = {secret: {row[2:] for row in rows if secret in row[1]} for secret in text.split()}
+        live = [secret for secret in holders if len({owner for owner, _ in holders[secret]}) == 1]
+        expected = [(text.index(secret), len(holders[secret])) for secret in live]
+        assert list(map(itemgetter("start", "repositories"), found[doc_id]["findings"])) == expected
+
+
+def test_a_link_password_of_any_length_is_found(spark):
+    # A credential made up for the test.
+    text = f"db://{'u' * 300}:{'p7!Wq2#zLk' * 100}@host"
+    [row] = rows_of(scan_secrets(documents(spark, [(1, text, "a")])))
+    assert [(f["kind"], f["end"] - f["start"]) for f in row["findings"]] == [("url_password", 1000)]
+
+
 def test_no_documents(spark):
     assert scan_secrets(documents(spark, [])).count() == 0
