@@ -33,13 +33,19 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until each source has its target share of the words."""
-    return mix_documents(docs, cycled_weights(docs, SOURCE_WEIGHTS))
+    """Repeat and sample documents until each source has its target share of the words.
 
+    The folder's sources count for the weights too, so one that the filters empty shifts no other.
+    """
+    sources = scan_corpus(spark, sf_dir, "documents").select("source").union(docs.select("source"))
+    return mix_documents(docs, cycled_weights(sources, SOURCE_WEIGHTS))
 
-def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+
+def assign_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, slot_map: str | None = None
+) -> DataFrame:
     """Give each row of the mix a shard, all of nearly equal bytes, and a position in it."""
-    return shard_documents(docs, scratch_path(spark, "slot-map"), SHARDS)
+    return shard_documents(docs, slot_map or scratch_path(spark, "slot-map"), SHARDS)
 
 
 STAGES = [
@@ -51,10 +57,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents`, with all their columns, through all `STAGES`."""
+def run(spark: SparkSession, sf_dir: str, slot_map: str | None = None) -> DataFrame:
+    """Take the folder's `documents`, with all their columns, through all `STAGES`.
+
+    Runs that name the same folder `slot_map` keep a document in its shard unless balance forbids.
+    """
     docs = scan_corpus(spark, sf_dir, "documents", keep_other_columns=True)
+    options = {assign_shards: {"slot_map": slot_map}}
     with releasing_shuffles(spark):
         for name, stage in STAGES:
-            docs = scratch_table(stage(spark, docs, sf_dir), name)
+            docs = scratch_table(stage(spark, docs, sf_dir, **options.get(stage, {})), name)
     return docs
