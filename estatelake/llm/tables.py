@@ -11,6 +11,8 @@ CORPUS_TABLES = {
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+# No filter depends on these, so a table may do without them.
+OPTIONAL_COLUMNS = ("lang", "source", "n_chars", "quality", "url")
 # Benchmarks may name their items instead of numbering them.
 OTHER_TYPES = {"item_id": "string"}
 
@@ -20,13 +22,16 @@ def scan_corpus(
 ) -> DataFrame:
     """The corpus table `name`, stored as `<name>.parquet` in `data_dir`.
 
-    A declared column that is stored with another type is cast, and one that is absent is null.
+    A declared column that is stored with another type is cast. An absent one is null if it is one
+    of the `OPTIONAL_COLUMNS`, and otherwise an error.
     """
     declared = StructType.fromDDL(CORPUS_TABLES[name])
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     stored = {column.lower(): kind for column, kind in table.dtypes}
     for field in declared:
         if field.name not in stored:
+            if field.name not in OPTIONAL_COLUMNS:
+                raise ValueError(f"The table {name} has no column {field.name}")
             table = table.withColumn(field.name, F.lit(None).cast(field.dataType))
         elif stored[field.name] not in (field.dataType.simpleString(), OTHER_TYPES.get(field.name)):
             table = table.withColumn(field.name, F.col(field.name).cast(field.dataType))

@@ -9,12 +9,27 @@ import pytest
 
 import corpus_pipeline
 from estatelake.llm import queries, queries_sql
+from estatelake.llm.sharding import load_slot_map
 from estatelake.llm.tables import CORPUS_TABLES, scan_corpus
 from estatelake.scaling.scratch import scratch_table
 from tests.llm.corpus import ODD_DOCUMENTS, assert_other_columns_kept, documents
 from tests.llm.test_simhash import brute_fingerprint, close_pairs, least_linked
 from tests.support import arrow_table, assert_same_rows, grouped, rows_of, table_rows, tuples_of
 
+QUERIES = [
+    queries.document_shards,
+    queries.archived_pages,
+    queries.removed_repeats,
+    queries.simhash_groups,
+    queries.source_mix,
+    queries.formatted_chats,
+    queries.benchmark_overlap,
+    queries.toxicity_scores,
+    queries.secret_spans,
+    queries.tokenizer_agreement,
+    queries.jaccard_groups,
+]
+
 
 @pytest.fixture(scope="module")
 def corpus_dir():
@@ -57,6 +72,31 @@ def test_tables_may_be_stored_with_other_types_and_columns(spark, tmp_path):
     assert tuples_of(queries.benchmark_overlap(spark, folder), "n_hit") == [(0,), (2,)]
 
 
+def test_a_missing_column_is_an_error_and_not_a_clean_corpus(spark, tmp_path):
+    items = arrow_table("item_id bigint, question string", [(1, "b c")])
+    pq.write_table(items, tmp_path / "benchmark.parquet")
+    with pytest.raises(ValueError, match="benchmark has no column text"):
+        scan_corpus(spark, str(tmp_path), "benchmark")
+
+
+@pytest.fixture(scope="module")
+def small_dirs(spark, tmp_path_factory):
+    """Folders of tables with no rows, and with two rows that are null but for their ids."""
+    folders = {}
+    for size in (0, 2):
+        folders[size] = str(tmp_path_factory.mktemp("corpus"))
+        for name, schema in CORPUS_TABLES.items():
+            pq.write_table(arrow_table(schema, zip(range(size))), f"{folders[size]}/{name}.parquet")
+    return folders
+
+
+@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
+def test_every_query_runs_on_empty_and_on_null_tables(spark, small_dirs, query):
+    # Two conversations of one null turn are copies of each other.
+    expected = [0, 1 if query is queries.formatted_chats else 2]
+    assert [len(query(spark, folder).collect()) for folder in small_dirs.values()] == expected
+
+
 def test_held_out_toxicity(spark, large_data_dir):
     scores = queries.toxicity_scores(spark, large_data_dir).where("held_out")
     labelled = scores.join(scan_corpus(spark, large_data_dir, "labels"), "doc_id")
@@ -104,5 +144,6 @@ def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, corpus_dir):
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     for name, schema in CORPUS_TABLES.items():
         pq.write_table(arrow_table(schema, []), tmp_path / f"{name}.parquet")
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    result = corpus_pipeline.run(spark, str(tmp_path), slot_map=f"{tmp_path}/slot-map")
+    assert len(load_slot_map(spark, f"{tmp_path}/slot-map")) == 4096
     assert result.count() == 0 and {"text", "shard", "position"} <= set(result.columns)
