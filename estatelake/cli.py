@@ -77,13 +77,13 @@ def prepare_lookups(spark: SparkSession, args: Namespace) -> None:
 def queue_lookups(spark: SparkSession, args: Namespace) -> None:
     """Queue the lookups that ingested listings lack, and list all that are still unanswered."""
     queues, saved = LookupQueues(spark, args.lookups), load_lookups(spark, args.lookups)
-    queues.add_missing(History(spark, args.path), saved)
+    queues.add_missing(History(spark, args.path))
     _emit(queues.pending(saved), args)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Fill in the place and building features whose answers have been saved since ingestion."""
-    count = refresh_listings(History(spark, args.path), load_lookups(spark, args.lookups))
+    count = refresh_listings(History(spark, args.path), args.lookups)
     print(f"Refreshed {count} listings")
 
 

@@ -3,18 +3,23 @@
 Fetching is left to whoever reads the queues.
 """
 
+import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estatelake.functions.addresses import ADDRESS_FIELDS, address_key, search_url
+from estatelake.functions.addresses import ADDRESS_FIELDS, address_key, full_address, search_url
 from estatelake.operators.features import GEO_FEATURES, Lookups, address_features
 from estatelake.operators.matching import best_address_match, distinct_addresses, search_id
 from estatelake.operators.unions import union_batches
 from estatelake.scaling.concurrency import run_together
+from estatelake.scaling.joins import salted_join
 from estatelake.scaling.scratch import scratch_table
 from estatelake.sources.batches import BATCH, BatchTable
+from estatelake.sources.files import Folder
 from estatelake.sources.history import ROW, History
 from estatelake.sources.keyed import KeyedTable
 
@@ -40,7 +45,29 @@ def load_lookups(spark: SparkSession, path: str) -> Lookups:
     tables = _saved_tables(spark, path)
     if not any(table.batches() for table in tables.values()):
         raise FileNotFoundError(f"No lookups have been saved at {path}")
-    return Lookups(**{name: table.read() for name, table in tables.items()})
+    return Lookups(**{name: table.read() for name, table in tables.items()}, saved=tables)
+
+
+@contextmanager
+def backlog(history: History, path: str, job: str) -> Iterator[tuple[Lookups, DataFrame]]:
+    """The lookups saved under `path`, and those incomplete rows that are worth another try.
+
+    These are the rows appended, and those at addresses that got an answer, since the last time that
+    the `job` finished this block. A row that never gets an answer is thus matched only once.
+    """
+    spark = history.earlier.sparkSession
+    source = hashlib.md5(Folder(spark, path).qualified().encode()).hexdigest()
+    visits = Folder(spark, f"{history.path}/visits/{job}-{source}")
+    tables = [history.batches, *_saved_tables(spark, path).values()]
+    newest = [max(table.batches(), default=-1) for table in tables]
+    lookups, rows = load_lookups(spark, path), history.incomplete()
+    if earlier := [list(map(int, name.split("_"))) for name in visits.names()]:
+        run, *seen = max(earlier)
+        news = Lookups(*(table.written_after(n) for table, n in zip(tables[1:], seen)))
+        waiting = _at_answered_addresses(rows.where(f"{BATCH} <= {run}"), news, lookups)
+        rows = waiting.unionByName(rows.where(f"{BATCH} > {run}"))
+    yield lookups, rows
+    visits.mark("_".join(map(str, newest)))
 
 
 def missing_lookups(listings: DataFrame, lookups: Lookups) -> DataFrame:
@@ -60,15 +87,17 @@ def missing_lookups(listings: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 class LookupQueues:
-    """Every request that was ever queued under `path`, each once."""
+    """Every request that was ever queued for the lookups saved under `path`, each once."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._path = path
         self._log = BatchTable(spark, f"{path}/queues", "queue string, request string")
 
-    def add_missing(self, history: History, lookups: Lookups) -> None:
+    def add_missing(self, history: History) -> None:
         """Queue the `missing_lookups` of the appended rows."""
-        missing = missing_lookups(history.incomplete(), lookups)
-        self._log.append_if_any(missing.join(self.read(), missing.columns, "left_anti"))
+        with backlog(history, self._path, "queue") as (lookups, rows):
+            missing = missing_lookups(scratch_table(rows.select(*ADDRESS_FIELDS), "rows"), lookups)
+            self._log.append_if_any(missing.join(self.read(), missing.columns, "left_anti"))
 
     def read(self) -> DataFrame:
         """`(queue, request)`, answered or not."""
@@ -79,25 +108,44 @@ class LookupQueues:
         return _unanswered(self.read(), lookups)
 
 
-def refresh_listings(history: History, lookups: Lookups) -> int:
-    """Give appended rows the place and building features that they lacked, and count those rows.
+def refresh_listings(history: History, path: str) -> int:
+    """Give appended rows the features that the answers under `path` add, and count those rows.
 
     Features that a row already has never change, and if nothing is gained nothing is stored.
     """
     features = [*GEO_FEATURES, "advanced_home_info"]
-    waiting = history.incomplete().select(*ROW, *ADDRESS_FIELDS, F.struct(*features).alias("had"))
     gains = " OR ".join(f"had.{name} IS NULL AND {name} IS NOT NULL" for name in features)
-    improved = scratch_table(
-        address_features(scratch_table(waiting, "incomplete"), lookups)
-        .where(gains)
-        .selectExpr(*ROW, *(f"coalesce(had.{name}, {name}) AS {name}" for name in features)),
-        "refreshed",
-    )
-    if count := improved.count():
-        history.late_features.upsert_next(improved)
+    with backlog(history, path, "refresh") as (lookups, rows):
+        waiting = rows.select(*ROW, *ADDRESS_FIELDS, F.struct(*features).alias("had"))
+        improved = scratch_table(
+            address_features(scratch_table(waiting, "incomplete"), lookups)
+            .where(gains)
+            .selectExpr(*ROW, *(f"coalesce(had.{name}, {name}) AS {name}" for name in features)),
+            "refreshed",
+        )
+        if count := improved.count():
+            history.late_features.upsert_next(improved)
     return count
 
 
+def _at_answered_addresses(rows: DataFrame, news: Lookups, lookups: Lookups) -> DataFrame:
+    """The `rows` whose place, search or any candidate building is among the `news`."""
+    addresses = distinct_addresses(rows).select(
+        full_address().alias("_address"),
+        address_key().alias("address_key"),
+        search_url(lookups.search_prefix).alias("link"),
+    )
+    rebuilt = lookups.candidates.join(news.buildings, "home_url", "left_semi")
+    searches = news.candidates.select("search_id").union(rebuilt.select("search_id"))
+    answered = union_batches(
+        addresses.join(news.places, "address_key", "left_semi"),
+        addresses.withColumn("search_id", search_id("link")).join(searches, "search_id", "left_semi"),
+    )
+    keyed = rows.withColumn("_address", full_address())
+    answered = scratch_table(answered.select("_address"), "answered")
+    return salted_join(keyed, answered, ["_address"], "left_semi").drop("_address")
+
+
 def _saved_tables(spark: SparkSession, path: str) -> dict[str, KeyedTable]:
     return {
         name: KeyedTable(spark, f"{path}/{name}", schema, schema.split()[:1])

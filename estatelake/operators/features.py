@@ -3,8 +3,8 @@
 A feature that a listing already has is computed anew.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,18 +17,25 @@ from estatelake.functions.addresses import (
     address_key,
     full_address,
     postcodes,
+    search_url,
 )
 from estatelake.functions.evaluation import once
 from estatelake.functions.geo import CITY_CENTER, Point, geodesic_km
 from estatelake.functions.text import bathroom_type, text_flags
 from estatelake.functions.titles import title_fields, title_pieces
-from estatelake.operators.matching import best_address_match, distinct_addresses, search_candidates
+from estatelake.operators.matching import (
+    best_address_match,
+    distinct_addresses,
+    search_candidates,
+    search_id,
+)
 from estatelake.operators.registry import attributes_to_map
 from estatelake.scaling.concurrency import run_together
 from estatelake.scaling.joins import can_prefilter, salted_join
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import scratch_table
 from estatelake.scaling.sizing import is_broadcast_size
+from estatelake.sources.keyed import KeyedTable
 
 TITLE_FEATURES = ("rooms", "m2", "floor", "max_floor", "is_max_floor", "rubm2")
 TEXT_FEATURES = ("is_lot", "is_jk", "wc_type", "has_park")
@@ -41,7 +48,8 @@ LOOKUP_TABLES = ("buildings", "candidates", "places")
 class Lookups:
     """The saved answers of the geocoder and the registry, ready to be joined to addresses.
 
-    A building match whose score is below `min_score` is not used.
+    A building match whose score is below `min_score` is not used. `saved` names the keyed tables
+    that the answers were read from, if any.
     """
 
     places: DataFrame
@@ -49,6 +57,7 @@ class Lookups:
     buildings: DataFrame
     search_prefix: str = REGISTRY_SEARCH
     min_score: float = 0.0
+    saved: Mapping[str, KeyedTable] = field(default_factory=dict)
 
     @classmethod
     def prepare(
@@ -66,7 +75,13 @@ class Lookups:
         """The same lookups computed once, for a job that enriches batch after batch."""
         writes = [partial(scratch_table, getattr(self, name), name) for name in LOOKUP_TABLES]
         tables = run_together(self.places.sparkSession, writes)
-        return replace(self, **dict(zip(LOOKUP_TABLES, tables)))
+        return replace(self, saved={}, **dict(zip(LOOKUP_TABLES, tables)))
+
+    def answers_to(self, name: str, requests: DataFrame) -> DataFrame:
+        """The rows of table `name` with a few keys. Of a saved table, the rest is not even read."""
+        if name in self.saved:
+            return self.saved[name].read(keys_of=requests)
+        return getattr(self, name).join(requests, requests.columns, "left_semi")
 
 
 def title_features(listings: DataFrame, fractional_area: bool = False) -> DataFrame:
@@ -127,15 +142,18 @@ def geocode_join(
 
 def describe_addresses(addresses: DataFrame, lookups: Lookups) -> DataFrame:
     """Add to distinct addresses their `GEO_FEATURES`, `BUILDING_FEATURES` and match `score`."""
-    matches = best_address_match(addresses, lookups.candidates, lookups.search_prefix)
-    trusted = matches.where(f"score >= {lookups.min_score}D")
     keyed = addresses.withColumn("address_key", address_key())
-    places, buildings = lookups.places, lookups.buildings
-    if can_prefilter(addresses, places):
+    places, candidates, buildings = lookups.places, lookups.candidates, lookups.buildings
+    if are_few := can_prefilter(addresses, places):
+        searches = addresses.select(search_id(search_url(lookups.search_prefix)).alias("search_id"))
+        places = lookups.answers_to("places", keyed.select("address_key"))
+        candidates = lookups.answers_to("candidates", searches)
+    matches = best_address_match(addresses, candidates, lookups.search_prefix)
+    trusted = matches.where(f"score >= {lookups.min_score}D")
+    if are_few:
         # Stored, the matches have a known size, by which Spark decides whether to broadcast keys.
-        places = places.join(keyed.select("address_key"), "address_key", "left_semi")
         trusted = scratch_table(trusted, "matches")
-        buildings = buildings.join(trusted.select("home_url"), "home_url", "left_semi")
+        buildings = lookups.answers_to("buildings", trusted.select("home_url"))
     located = keyed.join(places, "address_key", "left")
     described = _with_attributes(trusted, buildings, are_few=is_broadcast_size(addresses))
     return located.join(described, list(ADDRESS_FIELDS), "left")

@@ -25,7 +25,7 @@ class History:
     """
 
     def __init__(self, spark: SparkSession, path: str, earlier: DataFrame | None = None):
-        self._path, self._nothing = path, empty_table(spark, INPUT_TABLES["listing_history"])
+        self.path, self._nothing = path, empty_table(spark, INPUT_TABLES["listing_history"])
         self.earlier = self._nothing if earlier is None else earlier
         self.backfill = BatchTable(spark, f"{path}/backfill", STORED_ROWS, partitionBy="day")
         self.batches = BatchTable(spark, f"{path}/history", STORED_ROWS, partitionBy="day")
@@ -40,8 +40,8 @@ class History:
     def store_backfill(self, featurized: DataFrame) -> None:
         """Store the earlier rows with their features, unless that has been done."""
         dated = featurized.withColumn("day", utc_day("datetime"))
-        stored = dated.select([name for name in self.backfill.read().columns if name in dated.columns])
-        self.backfill.commit(0, stored.hint("rebalance", "day"))
+        known = [name for name in StructType.fromDDL(STORED_ROWS).names if name in dated.columns]
+        self.backfill.commit(0, dated.select(known).hint("rebalance", "day"))
 
     def appended(self) -> DataFrame:
         """The appended rows with all their features, late ones included."""
@@ -49,7 +49,8 @@ class History:
 
     def incomplete(self) -> DataFrame:
         """The `appended` rows that still lack their place or their building."""
-        return self._with_late_features(self.batches.read().where(IS_INCOMPLETE)).where(IS_INCOMPLETE)
+        as_stored = self.batches.read().where(IS_INCOMPLETE)
+        return self._with_late_features(as_stored).where(IS_INCOMPLETE)
 
     def featurized(self) -> DataFrame:
         """The earlier and the appended rows with their stored features; nothing is computed anew.
@@ -57,7 +58,7 @@ class History:
         Earlier rows have no `page_key` and `card_pos`. A filter on `day` opens only those days.
         """
         if not self.backfill.batches():
-            raise FileNotFoundError(f"The earlier history has not been stored at {self._path}")
+            raise FileNotFoundError(f"The earlier history has not been stored at {self.path}")
         return self.backfill.read().union(self.appended()).drop(BATCH)
 
     def read(self) -> DataFrame:

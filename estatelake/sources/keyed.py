@@ -72,6 +72,11 @@ class KeyedTable:
             rows = rows.join(wanted, self._keys, "left_semi")
         return (self._newest(rows) if len(live) > 1 else rows).drop(BATCH, KEY_HASH)
 
+    def written_after(self, number: int) -> DataFrame:
+        """All rows of the batches after `number`, which include every row that has changed."""
+        later = [batch for batch in self.batches() if batch > number]
+        return self._log.read(later).drop(BATCH, KEY_HASH)
+
     def _first_held_by(self, number: int) -> int:
         """The least batch number whose rows batch `number` stands for."""
         span = 1

@@ -8,7 +8,7 @@ from pyspark.errors import ParseException
 from pyspark.sql.types import StructType
 
 from estatelake.jobs.featurized import query_featurized_history, store_featurized_history
-from estatelake.jobs.lookups import refresh_listings
+from estatelake.jobs.lookups import refresh_listings, save_lookups
 from estatelake.plans import history
 from estatelake.sources.pages import land_raw_pages
 from estatelake.sources.schemas import FEATURIZED_LISTINGS
@@ -83,7 +83,8 @@ def test_statements_read_only_the_store_and_only_their_day(spark, tmp_path):
     assert ingest(2) == 1 and [ask("*").count(), ask("*", ingested_only=True).count()] == [6, 3]
 
     place = ("Лесная улица, 12 корпус 2", 1, "101000", 55.0, 37.0)
-    assert refresh_listings(ingestion.whole_history, answers(spark, gazetteer=[place])) == 3
+    save_lookups(answers(spark, gazetteer=[place]), f"{tmp_path}/lookups")
+    assert refresh_listings(ingestion.whole_history, f"{tmp_path}/lookups") == 3
     one_day = ask("url, lat", "day = '2024-01-02'")
     assert tuples_of(one_day) == [("/1/", 55), ("/old/1/", None)]
     # One file each of the earlier rows, the appended rows and the late features.

@@ -8,8 +8,15 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from estatelake.functions.addresses import search_url
 from estatelake.jobs.ingest import Ingestion, featurize_new_listings
-from estatelake.jobs.lookups import LookupQueues, load_lookups, refresh_listings, save_lookups
+from estatelake.jobs.lookups import (
+    LookupQueues,
+    backlog,
+    load_lookups,
+    refresh_listings,
+    save_lookups,
+)
 from estatelake.operators.features import Lookups
 from estatelake.plans import ingestion as ingestion_queries
 from estatelake.plans import streams
@@ -161,7 +168,7 @@ def test_a_new_address_is_queued_and_gains_its_features_once_answered(spark, tmp
     history = stream.ingestion.whole_history
 
     def pending():
-        queues.add_missing(history, saved())
+        queues.add_missing(history)
         return dict(tuples_of(queues.pending(saved())))
 
     def features():
@@ -178,11 +185,30 @@ def test_a_new_address_is_queued_and_gains_its_features_once_answered(spark, tmp
     save_lookups(answers(spark, gazetteer=[place], house_pages=[page]), path)
     stream.store(downloads(spark, card_html("/b/")), 1)
     assert features() == [("/a/", None, None), ("/b/", 55, "2")]
-    assert [refresh_listings(history, saved()) for _ in range(2)] == [1, 0]
+    assert [refresh_listings(history, path) for _ in range(2)] == [1, 0]
     assert features() == [("/a/", 55, "2"), ("/b/", 55, "2")]
     assert pending() == {} and queues.read().count() == 3
 
 
+def test_only_new_rows_and_newly_answered_addresses_are_tried_again(spark, tmp_path):
+    path, stream = f"{tmp_path}/lookups", IngestStream(new_ingestion(spark, tmp_path))
+    history = stream.ingestion.whole_history
+
+    def tried(**records):
+        save_lookups(answers(spark, **records), path)
+        with backlog(history, path, "test") as (_, rows):
+            return [url for (url,) in tuples_of(rows, "url")]
+
+    stream.store(downloads(spark, card_html("/a/") + card_html("/b/").replace("12К2", "7")), 0)
+    [(link,)] = tuples_of(history.appended().where("url = '/a/'").select(search_url()))
+    assert tried(search_hits=[(link, 0, "Лесная, 12", "/h/1")]) == ["/a/", "/b/"]
+    stream.store(downloads(spark, card_html("/c/").replace("12К2", "9")), 1)
+    with pytest.raises(InterruptedError), backlog(history, path, "test"):
+        stop()
+    assert tried(gazetteer=[("Лесная улица, 7", 1, "101000", 55.0, 37.0)]) == ["/b/", "/c/"]
+    assert tried(house_pages=[(1, "/h/1", hours(0), "<table><tr><td>Лифты<td>2</table>")]) == ["/a/"]
+
+
 def test_the_stream_adds_every_unknown_version(spark, data_dir, cards, known):
     allowed = {}
     for row in brute_force.featurize(data_dir, kept_cards(cards, known)):

@@ -2,7 +2,10 @@
 
 import pytest
 
+from estatelake.functions.addresses import address_key, search_url
 from estatelake.jobs.current_listings import CurrentListings
+from estatelake.jobs.lookups import load_lookups, save_lookups
+from estatelake.operators.features import Lookups, describe_addresses
 from estatelake.sources import keyed, skipping
 from estatelake.sources.batches import BatchTable
 from estatelake.sources.key_sets import KeySet, keys_of
@@ -71,6 +74,25 @@ def test_a_page_of_cards_reads_only_its_part_of_a_streams_state(
     assert 0 < max(read) < 50_000
 
 
+def test_a_page_reads_only_its_own_saved_lookups(spark, tmp_path, monkeypatch, always_skipping):
+    monkeypatch.setattr("estatelake.scaling.joins.SMALL_FACTS_BYTES", 100_000)
+    addresses = spark.range(300_000).selectExpr(
+        "'' AS city", "'' AS okrug", "'Лесная' AS street", "string(id) AS house"
+    )
+    keyed = addresses.withColumns({"address_key": address_key(), "link": search_url()})
+    answers = Lookups(
+        keyed.selectExpr("address_key", "double(house) AS lat"),
+        keyed.selectExpr("md5(link) search_id", "house home_url", "address_key matched_address"),
+        keyed.selectExpr("house AS home_url", "map('Дом', house) AS attributes"),
+    )
+    save_lookups(answers, str(tmp_path))
+
+    page = frame(spark, addresses.schema.toDDL(), [("", "", "Лесная", f"{n}") for n in range(PAGE)])
+    described = describe_addresses(page, load_lookups(spark, str(tmp_path)))
+    assert tuples_of(described, "lat", "advanced_home_info.Дом") == [(n, f"{n}") for n in range(PAGE)]
+    assert scanned(described) < 60_000
+
+
 def test_a_reopened_table_never_takes_an_older_price(spark, tmp_path, always_skipping):
     def rows(count, time):
         return versions(spark, count).selectExpr(
