@@ -1,9 +1,9 @@
 """Parquet tables that grow by one numbered batch at a time.
 
-A batch is one Spark write to the folder `lake_batch=<number>`. It counts once Spark's job commit has
-left its marker there, so readers see all of it or none, also on stores that cannot rename a folder
-in one step. What a stopped write left is never read or removed; the next attempt pads the number
-with a zero to get a folder of its own. One writer at a time is assumed.
+A batch is one Spark write to the folder `lake_batch=<number>`. It counts once Spark's job commit
+has left its marker there, so readers see all of it or none, also on stores that cannot rename a
+folder in one step. What a stopped write left is never read or removed; the next attempt pads the
+number with a zero to get a folder of its own. One writer at a time is assumed.
 """
 
 from collections.abc import Sequence
@@ -81,6 +81,8 @@ class BatchTable:
         if not paths:
             return empty_table(self._spark, schema)
         rows = self._spark.read.schema(schema).option("basePath", self._folder.path).parquet(*paths)
+        if extra := [name for name in rows.columns if name not in schema.names]:
+            raise ValueError(f"{self._folder.path} has another layout: folders by {extra[0]}")
         # Spark moves partition columns to the end.
         return rows.to(schema) if self._layout.get("partitionBy") else rows
 

@@ -65,9 +65,9 @@ class Folder:
         names = (path.rpartition("/")[2] for path in sequence.mkString("\n").splitlines())
         return [name for name in names if not name.startswith(("_", "."))]
 
-    def has_committed(self, name: str) -> bool:
-        """Whether a Spark job has finished writing the folder `name` inside this one."""
-        if name not in self._committed and self._has(f"{name}/{SUCCESS}"):
+    def has_committed(self, name: str, marker: str = SUCCESS) -> bool:
+        """Whether the folder `name` inside this one has been written to its end."""
+        if name not in self._committed and self._has(f"{name}/{marker}"):
             self._committed.add(name)
         return name in self._committed
 
