@@ -13,25 +13,32 @@ from estatelake.scaling.small_tables import fetch_if_small
 
 # A smaller table is scanned sooner than the keys could be fetched.
 MIN_TABLE_BYTES = 8 * 1024 * 1024
+# Skipping pays only if the table has several pages for each key.
+MIN_BYTES_PER_KEY = 256 * 1024
 # More keys than this make a predicate that takes too long to plan.
 MAX_KEYS = 2_000
 
 
 def small_pages(rows: int = 1_000) -> dict[str, int | bool]:
     """Options for writing such files. A dictionary would have to be read whole for any one page."""
-    return {"parquet.page.row.count.limit": rows, "parquet.enable.dictionary": False}
+    return {
+        "parquet.page.row.count.limit": rows,
+        "parquet.page.size.row.check.min": min(rows, 100),
+        "parquet.enable.dictionary": False,
+    }
 
 
 def narrowed(stored: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """`stored` with at least those rows whose `keys`, bigint or binary, are among the `wanted`.
+    """`stored` with at least those rows whose `keys` are among the `wanted`.
 
-    The other rows are skipped where that pays, so the caller still has to join the two.
+    The other rows are skipped where that pays, so the caller still has to join the two. Keys are
+    whole numbers, strings or binary.
     """
-    if estimated_bytes(stored) < MIN_TABLE_BYTES:
+    if (size := estimated_bytes(stored)) < MIN_TABLE_BYTES:
         return stored
-    few = fetch_if_small(wanted.select(*keys).distinct(), MAX_KEYS)
+    few = fetch_if_small(wanted.select(*keys).distinct(), min(size // MIN_BYTES_PER_KEY, MAX_KEYS))
     for key in keys if few is not None else ():
-        values = sorted(set(few[key].to_pylist()))
+        values = sorted(set(few[key].drop_null().to_pylist()))
         stored = within_ranges(stored, key, list(zip(values, values)))
     return stored
 
@@ -39,7 +46,9 @@ def narrowed(stored: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
 def within_ranges(stored: DataFrame, key: str, ranges: Sequence[tuple]) -> DataFrame:
     """The rows whose `key` lies in one of the ascending, disjoint and inclusive `ranges`."""
 
-    def literal(value: int | bytes) -> str:
+    def literal(value: int | str | bytes) -> str:
+        if isinstance(value, str):
+            return f"string({literal(value.encode())})"
         return f"X'{value.hex()}'" if isinstance(value, bytes) else f"{value}L"
 
     # A binary search, because Parquet would treat an IN list as the range between its ends.

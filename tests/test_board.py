@@ -117,8 +117,9 @@ def test_cells_give_the_answers_of_a_full_scan_from_fewer_rows(
     monkeypatch.setattr(vector_cells, "within_ranges", recording)
     reopened, scanning = (BoardStore(spark, str(tmp_path)) for _ in range(2))
     scanning._cells = None
-    for wishes, k in [([search.EXAMPLE_WISH], 1), (["парк", appended, "qwerty"], 10), (["дом"], 900)]:
-        wishes = wish_table(spark, wishes)
+    asked = {1: [search.EXAMPLE_WISH], 10: ["парк", appended, "qwerty"], 900: ["дом"]}
+    for k, texts in asked.items():
+        wishes = wish_table(spark, texts)
         assert tuples_of(reopened.search(wishes, k)) == tuples_of(scanning.search(wishes, k))
     assert sum(read[:2]) < stored / 2
 

@@ -3,6 +3,7 @@
 import pytest
 
 from estatelake.functions.addresses import address_key, search_url
+from estatelake.jobs.board import VECTORS_PER_PAGE, BoardStore
 from estatelake.jobs.current_listings import CurrentListings
 from estatelake.jobs.lookups import load_lookups, save_lookups
 from estatelake.operators.features import Lookups, describe_addresses
@@ -11,6 +12,7 @@ from estatelake.sources.batches import BatchTable
 from estatelake.sources.key_sets import KeySet, keys_of
 from estatelake.sources.keyed import KeyedTable
 from estatelake.sources.skipping import narrowed, within_ranges
+from estatelake.sources.tables import scan_table
 from estatelake.streaming.cards import HourlyActivity, ListingSpells
 from tests.support import card, frame, hours, scanned, tuples_of
 
@@ -26,6 +28,7 @@ def versions(spark, *bounds):
 @pytest.fixture
 def always_skipping(monkeypatch):
     monkeypatch.setattr(skipping, "MIN_TABLE_BYTES", 0)
+    monkeypatch.setattr(skipping, "MIN_BYTES_PER_KEY", 1)
 
 
 def test_one_page_reads_a_hundredth_of_millions_of_known_versions(spark, tmp_path):
@@ -89,10 +92,19 @@ def test_a_page_reads_only_its_own_saved_lookups(spark, tmp_path, monkeypatch, a
 
     page = frame(spark, addresses.schema.toDDL(), [("", "", "Лесная", f"{n}") for n in range(PAGE)])
     described = describe_addresses(page, load_lookups(spark, str(tmp_path)))
-    assert tuples_of(described, "lat", "advanced_home_info.Дом") == [(n, f"{n}") for n in range(PAGE)]
+    found = tuples_of(described, "lat", "advanced_home_info.Дом")
+    assert found == [(n, f"{n}") for n in range(PAGE)]
     assert scanned(described) < 60_000
 
 
+def test_a_wish_reads_only_its_own_stored_word_vectors(spark, data_dir, tmp_path, always_skipping):
+    store = BoardStore(spark, str(tmp_path))
+    store.create(frame(spark, "board_listings", []), scan_table(spark, data_dir, "word_vectors"))
+    words = frame(spark, "word string", zip(["парк", "школа", "it's \\ 😀", None]))
+    assert tuples_of(store.vectors_of(words), "word") == [("парк",), ("школа",)]
+    assert scanned(store.vectors_of(words)) <= 3 * VECTORS_PER_PAGE
+
+
 def test_a_reopened_table_never_takes_an_older_price(spark, tmp_path, always_skipping):
     def rows(count, time):
         return versions(spark, count).selectExpr(
