@@ -133,13 +133,13 @@ def _at_answered_addresses(rows: DataFrame, news: Lookups, lookups: Lookups) ->
     addresses = distinct_addresses(rows).select(
         full_address().alias("_address"),
         address_key().alias("address_key"),
-        search_url(lookups.search_prefix).alias("link"),
+        search_id(search_url(lookups.search_prefix)).alias("search_id"),
     )
     rebuilt = lookups.candidates.join(news.buildings, "home_url", "left_semi")
     searches = news.candidates.select("search_id").union(rebuilt.select("search_id"))
     answered = union_batches(
         addresses.join(news.places, "address_key", "left_semi"),
-        addresses.withColumn("search_id", search_id("link")).join(searches, "search_id", "left_semi"),
+        addresses.join(searches, "search_id", "left_semi"),
     )
     keyed = rows.withColumn("_address", full_address())
     answered = scratch_table(answered.select("_address"), "answered")

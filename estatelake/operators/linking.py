@@ -36,7 +36,9 @@ def cross_site_matches(board_listings: DataFrame, main_listings: DataFrame) -> D
     )
 
 
-def relisted_flat_groups(history: DataFrame, max_photo_adverts: int = MAX_PHOTO_ADVERTS) -> DataFrame:
+def relisted_flat_groups(
+    history: DataFrame, max_photo_adverts: int = MAX_PHOTO_ADVERTS
+) -> DataFrame:
     """Group adverts by chains of shared photos: `(url, group_url, group_size)` for every advert.
 
     A photo in more than `max_photo_adverts` adverts is a stock picture and links nothing. A

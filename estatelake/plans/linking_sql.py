@@ -45,7 +45,8 @@ FLAT_CATALOGUE = rf"""
         UNION ALL
         SELECT 'board', row_id, rank() OVER (ORDER BY datetime, row_id) FROM board_listings
     ), latest AS (
-        SELECT *, source || ':' || url AS node, if(source = 'main', {ADDRESS_KEY}, adress) AS address,
+        SELECT *, source || ':' || url AS node,
+            if(source = 'main', {ADDRESS_KEY}, adress) AS address,
             min(seen_at) OVER advert AS first_seen, max(seen_at) OVER advert AS last_seen
         FROM ({BOTH_SOURCES}) JOIN times USING (source, row_id)
         WHERE url IS NOT NULL
@@ -72,6 +73,7 @@ FLAT_CATALOGUE = rf"""
         count(*) FILTER (source = 'board') AS board_adverts,
         min(first_seen) AS first_seen, max(last_seen) AS last_seen,
         min(price) FILTER (price > 0) AS min_price, max(price) FILTER (price > 0) AS max_price
-    FROM adverts JOIN (SELECT node, min(reached) AS flat_id FROM connected GROUP BY node) USING (node)
+    FROM adverts
+    JOIN (SELECT node, min(reached) AS flat_id FROM connected GROUP BY node) USING (node)
     GROUP BY flat_id
 """

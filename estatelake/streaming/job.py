@@ -40,14 +40,15 @@ class StreamJob(ABC):
         Rows are dealt out by their first column, and the stream is resumed for each delivery.
         """
         inbox = f"{self.path}/inbox"
+        delivery = f"pmod(xxhash64({archive.columns[0]}), {deliveries})"
         for number in range(deliveries):
-            delivery = archive.where(f"pmod(xxhash64({archive.columns[0]}), {deliveries}) = {number}")
-            delivery.write.parquet(f"{inbox}/delivery-{number}")
+            archive.where(f"{delivery} = {number}").write.parquet(f"{inbox}/delivery-{number}")
             self.drain(inbox)
 
     def arrivals(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        """The stream of what arrives: by default, Parquet files with the `input_table`'s columns."""
-        return reader.schema(INPUT_TABLES[self.input_table]).parquet(inbox, recursiveFileLookup=True)
+        """The stream of what arrives: by default, Parquet files shaped like the `input_table`."""
+        schema = INPUT_TABLES[self.input_table]
+        return reader.schema(schema).parquet(inbox, recursiveFileLookup=True)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the plan, whose output reaches `store`."""

@@ -67,5 +67,6 @@ def test_a_page_repeated_after_a_restart_is_not_parsed(spark, tmp_path):
         IngestStream(ingestion, retire_pages=True).drain(str(inbox))
 
     stored = new_ingestion(spark, tmp_path)
+    parsed = stored.cards.read().select(BATCH, "fetched_at").distinct()
     assert tuples_of(stored.retired.read(), BATCH, "fetched_at") == [(0, hours(3)), (2, hours(7))]
-    assert set(tuples_of(stored.cards.read(), BATCH, "fetched_at")) == {(0, hours(3)), (2, hours(7))}
+    assert tuples_of(parsed) == [(0, hours(3)), (2, hours(7))]

@@ -206,7 +206,8 @@ def test_only_new_rows_and_newly_answered_addresses_are_tried_again(spark, tmp_p
     with pytest.raises(InterruptedError), backlog(history, path, "test"):
         stop()
     assert tried(gazetteer=[("Лесная улица, 7", 1, "101000", 55.0, 37.0)]) == ["/b/", "/c/"]
-    assert tried(house_pages=[(1, "/h/1", hours(0), "<table><tr><td>Лифты<td>2</table>")]) == ["/a/"]
+    page = (1, "/h/1", hours(0), "<table><tr><td>Лифты<td>2</table>")
+    assert tried(house_pages=[page]) == ["/a/"]
 
 
 def test_the_stream_adds_every_unknown_version(spark, data_dir, cards, known):
