@@ -128,7 +128,7 @@ def _homes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("text_id", "size", F.expr("partner.text_id b"), F.expr("partner.size b_size"))
         .agg(F.expr("bit_or(shiftleft(1L, ordering)) AS passed"), F.expr("min(home) AS home"))
         .where(f"bit_count(passed) = {similarity.orders}")
-        .selectExpr("home", "stack(2, text_id, size, b, b_size) AS (text_id, size)", "true AS leads")
+        .selectExpr("home", "stack(2, text_id, size, b, b_size) AS (text_id, size)", "true leads")
     )
     crowds = placed.where(f"holders > {FEW_HOLDERS}").select(candidates.columns)
     homes = candidates.union(crowds).groupBy("home", "text_id", "size")

@@ -46,7 +46,7 @@ class Similarity:
     orders: int = 3
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1 or self.orders < 1:
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1 or not 1 <= self.orders <= 64:
             raise ValueError(f"Not a usable similarity: {self}")
 
     @property
@@ -143,7 +143,9 @@ def _replies(requests: pa.Table) -> pa.Table:
     )
 
 
-def _with_prefixes(chunk: pa.Table, heard: pa.Table, similarity: Similarity, shift: int) -> pa.Table:
+def _with_prefixes(
+    chunk: pa.Table, heard: pa.Table, similarity: Similarity, shift: int
+) -> pa.Table:
     keys, firsts = np.unique(pc.list_flatten(heard["keys"]).to_numpy(), return_index=True)
     # The last key is greater than any other, so that each search ends within the array.
     keys = np.append(keys, -1).view(np.uint64)
@@ -158,7 +160,9 @@ def _with_prefixes(chunk: pa.Table, heard: pa.Table, similarity: Similarity, shi
         sizes.append(len(hashes))
         typicalities.append(np.log(frequencies).sum() / len(hashes) if may_link else None)
         shared_sets.append(shared.view(np.int64) if may_link else None)
-        prefixes.append(_prefixes(shared, frequencies, room, similarity.orders) if may_link else None)
+        prefixes.append(
+            _prefixes(shared, frequencies, room, similarity.orders) if may_link else None
+        )
     hash_lists = pa.list_(pa.int64())
     return (
         chunk.drop_columns(["chunk", "text"])

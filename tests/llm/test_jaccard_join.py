@@ -53,7 +53,7 @@ def edited_copies(seed, copies, words, most_edits):
 @pytest.fixture(scope="module")
 def rows():
     # Eleven words have nine of the ten triples of twelve: a similarity of exactly 0.9.
-    texts = [prose("tie", 12), prose("tie", 11), prose("tie", 10), "One\ttwo", "one TWO ", "two one"]
+    texts = [*(prose("tie", words) for words in (12, 11, 10)), "One\ttwo", "one TWO ", "two one"]
     texts += edited_copies("crowd", 250, 90, 3)
     texts += [text for seed in range(40) for text in edited_copies(seed, 3, 20 + 3 * seed, 2)]
     random.Random(0).shuffle(texts)

@@ -136,7 +136,8 @@ def test_a_stored_model_scores_as_the_plain_formulas_do(spark, tmp_path):
     fit_toxicity(docs, frame(spark, LABELS, labels), path=f"{tmp_path}/my model")
 
     chance = plain_models([(label, [*texts[n], f"own{n}"]) for n, label in labels])
-    scored = score_toxicity(docs.where("doc_id >= 55"), load_toxicity(spark, f"{tmp_path}/my model"))
+    model = load_toxicity(spark, f"{tmp_path}/my model")
+    scored = score_toxicity(docs.where("doc_id >= 55"), model)
     for text, *found in tuples_of(scored, "text", *SCORES):
         pairs = list(zip(["", *text.split()], text.split()))
         ordinary, toxic = (np.log([chance(c, *pair) for pair in pairs]).mean() for c in (0, 1))

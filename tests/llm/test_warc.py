@@ -101,7 +101,7 @@ def test_pages_come_back_whole(spark, tmp_path, without_broadcast):
 
 
 def test_the_revisit_of_a_refused_record_has_an_error(spark, tmp_path):
-    write_archives(frame(spark, PAGES, [(1, "/", "x" * 9_000), (2, "/", "x" * 9_000)]), str(tmp_path))
+    write_archives(frame(spark, PAGES, [(n, "/", "x" * 9_000) for n in (1, 2)]), str(tmp_path))
     resolved = resolve_revisits(read_archives(spark, str(tmp_path), max_record_bytes=5_000))
     (_, refused), (page_id, unresolved) = tuples_of(resolved, "page_id", "error")
     assert "more than the allowed" in refused and page_id == 2 and "is missing" in unresolved
