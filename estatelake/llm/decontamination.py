@@ -67,7 +67,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` hits no word."""
     _, _, hits = _occurrences(docs, benchmark, matching)
-    return join_results(docs, hits.select(*KEY).distinct(), "left_anti")
+    # Stored, the keys have a known size, and no text is shuffled while that is small.
+    return join_results(docs, scratch_table(hits.select(*KEY).distinct(), "hit"), "left_anti")
 
 
 def _occurrences(

@@ -8,13 +8,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.functions.names import unused_name
 from estatelake.llm.documents import DOC, KEY, KEY_COLUMNS, TEXT_BYTES, TEXT_KEY, join_results
 from estatelake.llm.hamming_join import hamming_links
 from estatelake.scaling.components import connected_components
 from estatelake.scaling.joins import salted_join
+from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import scratch_table
 from estatelake.scaling.sizing import spread
+from estatelake.scaling.small_tables import settle
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 50_000
@@ -50,17 +51,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """One row of each of the `near_duplicate_groups`: one with its least id, even if repeated."""
-    grouped = _with_first_of_group(docs, shingle_words, max_distance)
-    firsts = grouped.where("doc = first.doc AND text_key = first.text_key").select(*KEY)
-    place = unused_name("place", docs.columns)
-    numbering = f"row_number() OVER (PARTITION BY {DOC}, {TEXT_KEY} ORDER BY doc_id)"
-    return (
-        join_results(docs, firsts, "left_semi")
-        .selectExpr("*", f"{numbering} AS {place}")
-        .where(f"{place} = 1")
-        .drop(place)
+    """One row of each of the `near_duplicate_groups`: one with its least id, even if repeated.
+
+    Only the keys that lose rows are joined. Stored, they have a known size, and no text is
+    shuffled while that is small.
+    """
+    losing = scratch_table(
+        _with_first_of_group(docs, shingle_words, max_distance)
+        .groupBy(*KEY, F.expr("doc = first.doc AND text_key = first.text_key AS is_first"))
+        .count()
+        .where("count > 1 OR NOT is_first"),
+        "duplicates",
     )
+    kept = join_results(docs, losing, "left_anti")
+    if (repeated := settle(losing.where("is_first"))) is None:
+        return kept
+    copies = join_results(docs, repeated, "left_semi")
+    return kept.union(first_per_key(copies, [DOC, TEXT_KEY], "doc_id"))
 
 
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
