@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from estatelake.llm.arrays import run_starts, small_batches
@@ -54,19 +54,22 @@ class ClassModels:
         bigrams = pq.read_table(f"{uri}/bigrams", columns=needed, use_threads=False)
         words = pq.read_table(f"{uri}/words", use_threads=False)
         self._words = pd.Index(np.array(words["word"]))
-        self._bigrams = pd.Index(np.array(bigrams["bigram"]))
         self._unigram, self._total, self._backoff = (
             _by_class(words, name) for name in ("unigram", "total", "backoff")
         )
-        # A bigram that is not listed is found at -1.
-        self._kept = np.pad(_by_class(bigrams, "kept"), ((0, 0), (0, 1)))
+        # Sorted arrays take a third of a hash table's memory. A last entry ends every search.
+        order = np.argsort(bigrams["bigram"].to_numpy())
+        self._bigrams = np.append(bigrams["bigram"].to_numpy()[order], np.iinfo(np.int64).max)
+        self._kept = np.pad(_by_class(bigrams, "kept").take(order, axis=1), ((0, 0), (0, 1)))
 
     def probabilities(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Per class, the probability of each hashed word after the one before it."""
-        bigram = self._bigrams.get_indexer(previous << 1 ^ word)
+        asked, repeats = np.unique(previous << 1 ^ word, return_inverse=True)
+        found = self._bigrams.searchsorted(asked)
+        kept = (self._kept[:, found] * (self._bigrams[found] == asked))[:, repeats]
         previous, word = self._word_numbers(previous), self._word_numbers(word)
         backed_off = np.multiply(self._backoff[:, previous], self._unigram[:, word], dtype=float)
-        return self._kept[:, bigram] / self._total[:, previous] + backed_off
+        return kept / self._total[:, previous] + backed_off
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Per class, each UTF-8 text's mean log-probability of a word; 0 without words."""
@@ -90,7 +93,7 @@ def fit_class_models(examples: DataFrame, path: str, smoothing: Smoothing = Smoo
         counted = [name for name in words.columns if name not in ("word", "head")]
         totals = words.selectExpr("count(*) words", *(f"nvl(sum({n}), 0) {n}" for n in counted))
         totals = totals.first()
-        owned = words.withColumn("own", _distinctiveness(totals, smoothing))
+        owned = _with_distinctiveness(words, totals, smoothing)
         words = scratch_table(_blended(owned, "contexts", totals, smoothing), "unigrams")
         owned = salted_join(bigrams, words.select("word", "own"), ["word"], "inner")
         blended = _blended(owned, "count", totals, smoothing).selectExpr(
@@ -136,18 +139,34 @@ def _shares(totals: Row, name: str) -> np.ndarray:
     return amounts / amounts.sum()
 
 
-def _distinctiveness(totals: Row, smoothing: Smoothing) -> Column:
-    """For a word, the probability that one class prefers it, given who was seen using it."""
+def _with_distinctiveness(words: DataFrame, totals: Row, smoothing: Smoothing) -> DataFrame:
+    """Add `own`: the probability that one class prefers the word, given who was seen using it."""
     by_chance = _shares(totals, "sightings")
     preferring = by_chance * np.where(np.eye(len(CLASSES)), smoothing.contrast, 1)
     preferring /= preferring.sum(axis=1, keepdims=True)
-    stems, evidence = [f"head & {256**length - 1}L" for length in STEM_BYTES], []
-    for weights in np.log(preferring / by_chance):
-        own = " + ".join(f"{weight}D * sightings{c}" for c, weight in zip(CLASSES, weights))
-        pools = (", ".join(stems[:depth]) for depth in range(1, len(stems) + 1))
-        evidence += [own, *(f"sum({own}) OVER (PARTITION BY {pool})" for pool in pools)]
+
+    def evidence(count: str) -> str:
+        """The stronger of the classes' evidence, from SQL for the sightings in class `{c}`."""
+        sums = (
+            " + ".join(f"{weight}D * {n}" for weight, n in zip(weights, _per_class(count)))
+            for weights in np.log(preferring / by_chance)
+        )
+        return f"greatest({', '.join(sums)})"
+
+    # Summed per longest stem first, a shorter one has a bounded number of rows for its window.
+    masks = [f"{256**length - 1}L" for length in STEM_BYTES]
+    stemmed = words.selectExpr("*", f"head & {masks[-1]} AS stem")
+    pools = (", ".join(f"stem & {mask}" for mask in masks[: n + 1]) for n in range(len(masks)))
+    pooled = (evidence(f"sum(sightings{{c}}) OVER (PARTITION BY {pool})") for pool in pools)
+    stems = (
+        stemmed.groupBy("stem")
+        .agg(*map(F.expr, _per_class("sum(sightings{c}) AS sightings{c}")))
+        .selectExpr("stem", f"greatest({', '.join(pooled)}) AS pooled")
+    )
     prior = math.log(smoothing.distinctive_share / (1 - smoothing.distinctive_share))
-    return F.expr(f"1 / (1 + exp(-({prior}D + greatest({', '.join(evidence)}))))")
+    own = f"1 / (1 + exp(-({prior}D + greatest(pooled, {evidence('sightings{c}')}))))"
+    joined = salted_join(stemmed, stems, ["stem"], "inner")
+    return joined.selectExpr(*words.columns, f"{own} AS own")
 
 
 def _blended(counted: DataFrame, name: str, totals: Row, smoothing: Smoothing) -> DataFrame:
