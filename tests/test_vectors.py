@@ -127,7 +127,7 @@ def test_exact_search_breaks_ties_by_row(spark, max_broadcast_queries):
 
 def test_similar_listings_are_mostly_the_true_neighbours(spark, data_dir):
     found = tuples_of(search.similar_listings(spark, data_dir))
-    assert recall_of(found, board_directions(data_dir), k=5) >= 0.8
+    assert recall_of(found, board_directions(data_dir), k=5) >= 0.9
 
 
 @pytest.mark.parametrize(("copies", "others", "k"), [(200, 12, 5), (1, 3, 3)])
@@ -138,7 +138,7 @@ def test_every_row_gets_its_neighbours_among_copies_and_among_few(spark, copies,
     rows = frame(spark, VECTORS, enumerate(points.tolist()))
     found = similar_listings(rows, search=CellSearch(cell_rows=4, tile_size=50))
     directions = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
-    assert recall_of(tuples_of(found), directions, k) >= 0.8
+    assert recall_of(tuples_of(found), directions, k) >= 0.9
 
 
 def test_the_work_per_row_stays_level_when_centres_need_cells_of_their_own(spark, monkeypatch):
@@ -154,7 +154,7 @@ def test_the_work_per_row_stays_level_when_centres_need_cells_of_their_own(spark
     found = similar_listings(frame(spark, VECTORS, enumerate(points.tolist())), search=settings)
 
     directions = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
-    assert recall_of(tuples_of(found), directions, k=5) >= 0.8
+    assert recall_of(tuples_of(found), directions, k=5) >= 0.9
     assert len(compared) >= 3 and sum(compared) < len(points) * 20 * settings.cell_rows
 
 
