@@ -201,7 +201,9 @@ def _in_tiles(
     """Fetch the sets of `placed(tile, text_id, label)`, and give each tile to `work`."""
     # Spark underestimates a table of long arrays, and must not be left to broadcast it.
     wide = sets.where("shared IS NOT NULL").select("text_id", "size", "shared", "prefixes")
-    filled = placed.distinct().join(wide.hint("merge"), "text_id")
+    # A large home's own set goes to all its tiles, so the join needs a number to tell them apart.
+    asked = placed.distinct().withColumn("spot", F.xxhash64(TILE))
+    filled = salted_join(asked, wide.hint("merge"), ["text_id"], "inner")
     tiles = filled.repartition(task_count(wide), TILE).groupBy(TILE)
     return tiles.applyInArrow(lambda tile: work(tile.sort_by("text_id").combine_chunks()), schema)
 

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from estatelake.llm.arrays import mix, row_ranges, run_starts
 from estatelake.llm.words import WHITESPACE, Words
@@ -27,10 +28,12 @@ from estatelake.scaling.sizing import core_count
 
 CHUNK_BYTES = 4 * 1024 * 1024
 BUCKET_BYTES = 16 * 1024 * 1024
+# A `monotonically_increasing_id` counts the rows of its task in this many low bits.
+ROW_BITS = 33
 # An order scales a frequency by a factor from this range.
 FACTORS = range(256, 2048)
-REQUESTS = "bucket int, chunk long, keys array<int>, counts array<int>"
-REPLIES = "chunk long, keys array<long>, counts array<int>"
+REQUESTS = "bucket int, chunk int, keys array<int>, counts array<int>"
+REPLIES = "chunk int, keys array<long>, counts array<int>"
 SETS = "size long, typicality float, shared array<long>, prefixes array<array<long>>"
 
 
@@ -62,30 +65,30 @@ class Similarity:
 def prefixed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The stored table `texts`, with its binary `text` replaced by the columns `SETS`.
 
-    Its `text_id`s must be consecutive within a file. `shared` holds the shingles that other texts
+    Its `text_id` is a `monotonically_increasing_id`. `shared` holds the shingles that other texts
     may hold too, and `prefixes` those of them that are in the prefix under each order. Both are
     null for a text with too many shingles of its own to have any partner. `typicality` is the
     mean logarithm of its shingles' frequencies.
     """
     count, size = texts.selectExpr("count(*)", "nvl(sum(length(text)), 0) + 1").first()
-    rows_per_chunk = max(CHUNK_BYTES * count // size, 1)
+    chunked = _in_chunks(texts, rows_per_chunk=max(CHUNK_BYTES * count // size, 1))
     bucket_bits = (size // BUCKET_BYTES).bit_length()
-    tasks = max(1 << bucket_bits, core_count(texts.sparkSession))
-    chunked = texts.selectExpr("*", f"text_id DIV {rows_per_chunk} AS chunk")
 
-    def grouped(rows: DataFrame, column: str) -> GroupedData:
-        return rows.repartition(tasks, column).groupBy(column)
+    def dealt(rows: DataFrame, column: str, tasks: int) -> GroupedData:
+        tasks = max(tasks, core_count(texts.sparkSession))
+        return rows.repartitionById(tasks, column).groupBy(column)
 
     # Shingles are counted by their first bits. A collision only makes one seem commoner.
     shift = 32 - bucket_bits
     requests = chunked.select("chunk", "text").mapInArrow(
         lambda batches: _requests(batches, similarity.shingle_words, shift), REQUESTS
     )
-    by_bucket = requests.repartitionById(tasks, "bucket").groupBy("bucket")
+    by_bucket = dealt(requests, "bucket", 1 << bucket_bits)
     replies = scratch_table(by_bucket.applyInArrow(_replies, REPLIES), "frequencies")
+    tasks = size // BUCKET_BYTES + 1
     return (
-        grouped(chunked, "chunk")
-        .cogroup(grouped(replies, "chunk"))
+        dealt(chunked, "chunk", tasks)
+        .cogroup(dealt(replies, "chunk", tasks))
         .applyInArrow(
             lambda chunk, heard: _with_prefixes(chunk, heard, similarity, shift),
             f"{texts.drop('text').schema.toDDL()}, {SETS}",
@@ -105,6 +108,16 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
             yield own[run_starts(own)]
 
 
+def _in_chunks(texts: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Add a `chunk` number without gaps, so that chunks can be dealt evenly. No text is moved."""
+    # The table has a file per task that wrote it, which bounds the broadcast.
+    files = texts.groupBy(F.expr(f"text_id >> {ROW_BITS} AS file")).count()
+    firsts = files.selectExpr("file", "sum(count) OVER (ORDER BY file) - count AS first")
+    chunk = f"int((first + text_id % {2**ROW_BITS}L) DIV {rows_per_chunk}) AS chunk"
+    located = texts.selectExpr("*", f"text_id >> {ROW_BITS} AS file")
+    return located.join(F.broadcast(firsts), "file").selectExpr(*texts.columns, chunk)
+
+
 def _requests(
     batches: Iterable[pa.RecordBatch], shingle_words: int, shift: int
 ) -> Iterator[pa.RecordBatch]:
