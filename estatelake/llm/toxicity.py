@@ -1,6 +1,7 @@
 """Toxicity as the verdict of two language models: one of toxic text and one of ordinary text."""
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -10,14 +11,24 @@ from pyspark.sql import functions as F
 
 from estatelake.functions.names import unused_name
 from estatelake.llm.arrays import row_ranges
+from estatelake.llm.calibration import Calibration, calibrate
 from estatelake.llm.documents import TEXT_BYTES
 from estatelake.llm.kneser_ney import CLASSES, ClassModels, Smoothing, fit_class_models
 from estatelake.operators.unions import union_batches
-from estatelake.scaling.scratch import scratch_path, scratch_table
+from estatelake.scaling.concurrency import run_together
+from estatelake.scaling.scratch import (
+    passing_scratch,
+    releasing_shuffles,
+    scratch_path,
+    scratch_table,
+)
 from estatelake.scaling.sizing import shuffle_width, spread
+from estatelake.scaling.small_tables import local_table
 from estatelake.sources.files import Folder
 
 SCORES = ("ordinary_log_likelihood", "toxic_log_likelihood", "score")
+CALIBRATION = "margin double, scale double"
+FOLDS = 2
 
 
 class ToxicityModel(NamedTuple):
@@ -25,10 +36,8 @@ class ToxicityModel(NamedTuple):
 
     # None if a class had no examples.
     uri: str | None
-    # The lead of the toxic model, in nats per word, at which the score is one half.
-    margin: float = 0.002
-    # The further lead that multiplies the score's odds by e.
-    scale: float = 0.01
+    # For the lead of the toxic model, in nats per word.
+    calibration: Calibration = Calibration()
 
     def scores(self) -> Column:
         """A struct with the `SCORES` of column `text`. Each task loads the models once."""
@@ -42,7 +51,7 @@ class ToxicityModel(NamedTuple):
                 for rows in row_ranges(texts) if models else ():
                     likelihoods[:, rows] = models.log_likelihoods(texts[rows])
                 ordinary, toxic = likelihoods
-                score = np.exp(-np.logaddexp(0, (ordinary + self.margin - toxic) / self.scale))
+                score = self.calibration.scores(toxic - ordinary)
                 yield pa.StructArray.from_arrays([ordinary, toxic, score], SCORES)
 
         return scored(F.expr(TEXT_BYTES))
@@ -61,13 +70,19 @@ def fit_toxicity(
     is the only bound: all their words and bigrams are kept. Null labels are ignored, an id labelled
     both ways is toxic, and copies of a text count once. Without examples of both classes the model
     finds nothing toxic. It is stored in the shared folder, or at `path` for `load_toxicity`.
+
+    The scores are calibrated on the same examples, each judged by models of the other folds.
     """
+    spark = docs.sparkSession
     labelled = (
         labels.where("toxic IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.expr("max(int(int(toxic) != 0)) AS label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
     )
+    class_sizes = dict(labelled.groupBy("label").count().collect())
+    if len(class_sizes) < len(CLASSES):
+        return ToxicityModel(None)
     draws = [
         labelled.where(f"label = {label}").orderBy(F.xxhash64("doc_id"), "doc_id")
         for label in CLASSES
@@ -75,25 +90,30 @@ def fit_toxicity(
     sample = scratch_table(
         union_batches(*(draw.limit(max_examples_per_class) for draw in draws)), "examples"
     )
-    if sample.select("label").distinct().count() < len(CLASSES):
-        return ToxicityModel(None)
-    examples = (
+    examples = scratch_table(
         docs.selectExpr("doc_id", f"{TEXT_BYTES} AS data")
         .join(F.broadcast(sample), "doc_id")
         .select("label", "data")
-        .distinct()
-        .repartition(shuffle_width(docs.sparkSession), "data")
+        .distinct(),
+        "example-texts",
     )
-    path = path or scratch_path(docs.sparkSession, "toxicity")
-    return ToxicityModel(fit_class_models(examples, path, smoothing))
+    path = path or scratch_path(spark, "toxicity")
+    with releasing_shuffles(spark), passing_scratch(spark):
+        judges = (partial(_unseen_leads, examples, fold, smoothing) for fold in range(FOLDS))
+        leads, labels = map(np.array, pa.concat_tables(run_together(spark, judges)).columns)
+    calibration = calibrate(leads, labels, np.array([class_sizes[label] for label in CLASSES]))
+    uri = fit_class_models(examples.repartition(shuffle_width(spark), "data"), path, smoothing)
+    local_table(spark, [calibration._asdict()], CALIBRATION).write.parquet(f"{path}/calibration")
+    return ToxicityModel(uri, calibration)
 
 
 def load_toxicity(spark: SparkSession, path: str) -> ToxicityModel:
     """The model that `fit_toxicity` has stored at `path`."""
     folder = Folder(spark, path)
-    if not folder.has_committed("words"):
+    if not folder.has_committed("calibration"):
         raise FileNotFoundError(f"No toxicity model has been stored at {path}")
-    return ToxicityModel(folder.uri())
+    stored = spark.read.schema(CALIBRATION).parquet(f"{path}/calibration")
+    return ToxicityModel(folder.uri(), Calibration(*stored.first()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,6 +133,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.where(f"{name}.score < 0.5").drop(name)
 
 
+def _unseen_leads(examples: DataFrame, fold: int, smoothing: Smoothing) -> pa.Table:
+    """`(lead, label)` for the examples of one fold, by models of all the others."""
+    spark, in_fold = examples.sparkSession, f"pmod(xxhash64(data), {FOLDS}) = {fold}"
+    others = examples.where(f"NOT {in_fold}").repartition(shuffle_width(spark), "data")
+    model = ToxicityModel(fit_class_models(others, scratch_path(spark, "fold"), smoothing))
+    unseen = examples.where(in_fold).selectExpr("label", "string(data) AS text")
+    lead = "toxic_log_likelihood - ordinary_log_likelihood AS lead"
+    return score_toxicity(unseen, model).selectExpr(lead, "label").toArrow()
+
+
 def _with_scores(docs: DataFrame, model: ToxicityModel) -> tuple[DataFrame, str]:
     name = unused_name("scores", docs.columns)
     return spread(docs).withColumn(name, model.scores()), name

@@ -5,12 +5,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
+from estatelake.llm.calibration import calibrate
 from estatelake.llm.kneser_ney import TEXT_START, ClassModels, Smoothing, fit_class_models
 from estatelake.llm.toxicity import SCORES, drop_toxic, fit_toxicity, load_toxicity, score_toxicity
 from estatelake.llm.words import WHITESPACE, Words
 from tests.llm.corpus import ODD_DOCUMENTS, assert_other_columns_kept, documents, prose
-from tests.support import frame, rows_of, tuples_of
+from tests.support import frame, grouped, rows_of, tuples_of
 
 LABELS = "doc_id bigint, toxic int"
 ORDINARY = sorted(set(prose("vocabulary", 800).lower().split()))
@@ -133,17 +135,30 @@ def test_a_stored_model_scores_as_the_plain_formulas_do(spark, tmp_path):
     labels = [(n, int(n % 3 == 0)) for n in range(60)]
     with pytest.raises(FileNotFoundError):
         load_toxicity(spark, f"{tmp_path}/my model")
-    fit_toxicity(docs, frame(spark, LABELS, labels), path=f"{tmp_path}/my model")
+    fitted = fit_toxicity(docs, frame(spark, LABELS, labels), path=f"{tmp_path}/my model")
 
     chance = plain_models([(label, [*texts[n], f"own{n}"]) for n, label in labels])
     model = load_toxicity(spark, f"{tmp_path}/my model")
+    assert model == fitted
+    margin, scale = model.calibration
     scored = score_toxicity(docs.where("doc_id >= 55"), model)
     for text, *found in tuples_of(scored, "text", *SCORES):
         pairs = list(zip(["", *text.split()], text.split()))
         ordinary, toxic = (np.log([chance(c, *pair) for pair in pairs]).mean() for c in (0, 1))
-        score = 1 / (1 + np.exp((ordinary + 0.002 - toxic) / 0.01))
+        score = 1 / (1 + np.exp((ordinary + margin - toxic) / scale))
         assert found == pytest.approx([ordinary, toxic, score], abs=1e-4)
 
+    examples = [(label, [*texts[n], f"own{n}"]) for n, label in labels]
+    folds = grouped(examples, lambda e: xxhash.xxh64_intdigest(" ".join(e[1]).encode(), 42) % 2)
+    judged = []
+    for fold, unseen in folds.items():
+        chance = plain_models(folds[1 - fold])
+        for label, words in unseen:
+            odds = [chance(1, *pair) / chance(0, *pair) for pair in zip(["", *words], words)]
+            judged.append((np.log(odds).mean(), label))
+    expected = calibrate(*map(np.array, zip(*judged)), np.array([40, 20]))
+    assert tuple(model.calibration) == pytest.approx(tuple(expected), rel=1e-3)
+
 
 def test_rare_insults_are_found_among_very_many_commoner_words(spark):
     # Each of 320,000 ordinary words is in 4 texts, and each of 250 made-up insults in 3.
