@@ -51,7 +51,7 @@ class ModelStore:
 
     def save(self, model: PriceModel, serve: bool = True) -> int:
         """Store `model` as the next version, and return that."""
-        version = self._versions.append(model.to_table(self._spark).coalesce(1)) + 1
+        version = self._versions.append(model.to_table(self._spark)) + 1
         if serve:
             self.serve(version)
         return version
@@ -109,9 +109,8 @@ def retrain_price_model(
     if old is None or new is None:
         return empty_table(history.sparkSession, COMPARED_PRICES)
 
-    compared = predict(examples.where(IS_ALWAYS_HELD_OUT), store.load(new)).select(
-        "row_id", *PREDICTION, store.load(old).predicted_price().alias("old_prediction")
-    )
+    held_out = store.load(old).priced(examples.where(IS_ALWAYS_HELD_OUT), "old_prediction")
+    compared = predict(held_out, store.load(new)).select("row_id", *PREDICTION, "old_prediction")
     predictions = replace_table(
         compared.withColumnRenamed("predicted_price", "new_prediction"), f"{path}/predictions"
     )

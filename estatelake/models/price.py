@@ -20,7 +20,7 @@ from estatelake.models.robust_regression import INTERCEPT, Fit, LinearModel, Los
 from estatelake.operators.features import Lookups, address_features, priced_flats, text_features
 from estatelake.scaling.quantiles import aggregate_with_medians
 from estatelake.scaling.scratch import scratch_table
-from estatelake.scaling.small_tables import local_table
+from estatelake.scaling.small_tables import fetch_if_small, local_table
 
 LEAST, GREATEST = sys.float_info.min, sys.float_info.max
 TARGET = f"ln(least(price, {GREATEST}D)) - ln_m2"
@@ -59,11 +59,13 @@ class PriceModel:
     train_rows: int
     typical_rubm2: float
     weights: Mapping[str, float]
+    rare_weights: DataFrame | None = None
 
-    def predicted_price(self) -> Column:
-        """The price of a row of `price_examples`, which is finite and above 0 for any row."""
-        price = F.exp(_linear(self.weights).prediction() + F.col("ln_m2"))
-        return F.least(F.greatest(price, F.lit(LEAST)), F.lit(GREATEST))
+    def priced(self, examples: DataFrame, name: str = "predicted_price") -> DataFrame:
+        """`price_examples` with their price as `name`, which is finite and above 0 for any row."""
+        logs = _linear(self.weights, self.rare_weights).predict(examples, name)
+        price = f"least(greatest(exp({name} + ln_m2), {LEAST}D), {GREATEST}D)"
+        return logs.withColumn(name, F.expr(price))
 
     def baseline_price(self) -> Column:
         """The yardstick for the model: the area times the median price per square metre."""
@@ -73,13 +75,18 @@ class PriceModel:
         """The model as `(term, weight)` rows; a label's term reads `field=value`."""
         facts = {"train_rows": float(self.train_rows), "typical_rubm2": self.typical_rubm2}
         records = [{"term": term, "weight": w} for term, w in {**facts, **self.weights}.items()]
-        return local_table(spark, records, "term string, weight double")
+        table = local_table(spark, records, "term string, weight double").coalesce(1)
+        return table if self.rare_weights is None else table.union(self.rare_weights)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "PriceModel":
-        """The inverse of `to_table`."""
-        weights = dict(table.select("term", "weight").collect())
-        return cls(int(weights.pop("train_rows")), weights.pop("typical_rubm2"), weights)
+        """The inverse of `to_table`, once stored. A large model's labels stay in that table."""
+        table, labels = table.select("term", "weight"), None
+        if (fetched := fetch_if_small(table)) is None:
+            is_label = F.col("term").contains("=")
+            fetched, labels = table.where(~is_label).toArrow(), table.where(is_label)
+        weights = dict(zip(*fetched.to_pydict().values()))
+        return cls(int(weights.pop("train_rows")), weights.pop("typical_rubm2"), weights, labels)
 
 
 def fit_models(
@@ -98,9 +105,9 @@ def fit_models(
         for n, _, typical in summaries
         for loss in losses
     ]
-    fitted = iter(fit_together(examples, TARGET, fits))
+    fitted = ((model.weights, model.rare_weights) for model in fit_together(examples, TARGET, fits))
     return {
-        conditions[n]: [PriceModel(size, typical, next(fitted).weights) for _ in losses]
+        conditions[n]: [PriceModel(size, typical, *next(fitted)) for _ in losses]
         for n, size, typical in summaries
     }
 
@@ -131,9 +138,7 @@ def price_examples(listings: DataFrame, lookups: Lookups, row_id: str = "row_id"
 
 def predict(examples: DataFrame, model: PriceModel) -> DataFrame:
     """Add `predicted_price` and `baseline_price`."""
-    return examples.withColumns(
-        {"predicted_price": model.predicted_price(), "baseline_price": model.baseline_price()}
-    )
+    return model.priced(examples).withColumn("baseline_price", model.baseline_price())
 
 
 def median_errors(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -157,11 +162,7 @@ def cross_validate(
     outside = [f"pmod(row_id, {folds}) != {fold}" for fold in range(folds)]
     names = F.lit([f"penalty={loss.penalty}, threshold={loss.threshold}" for loss in trials])
     predicted = [
-        examples.where(f"NOT {condition}").select(
-            "*",
-            F.array(*(model.predicted_price() for model in models)).alias("prices"),
-            models[0].baseline_price().alias("baseline_price"),
-        )
+        _with_prices(examples.where(f"NOT {condition}"), models)
         for condition, models in fit_models(examples, outside, trials).items()
     ]
     nothing = examples.limit(0).selectExpr("*", "array(0D) AS prices", "0D AS baseline_price")
@@ -189,5 +190,14 @@ def backtest(examples: DataFrame, loss: Loss = DEFAULT_LOSS) -> DataFrame:
     return reduce(DataFrame.union, predicted, nothing)
 
 
-def _linear(weights: Mapping[str, float]) -> LinearModel:
-    return LinearModel(tuple(NUMERIC_TERMS), tuple(LABEL_FIELDS), weights)
+def _with_prices(examples: DataFrame, models: Sequence[PriceModel]) -> DataFrame:
+    """Add the array of the models' `prices`, and the `baseline_price` that they share."""
+    names = [f"price_{n}" for n in range(len(models))]
+    for name, model in zip(names, models):
+        examples = model.priced(examples, name)
+    added = {"prices": F.array(*names), "baseline_price": models[0].baseline_price()}
+    return examples.withColumns(added).drop(*names)
+
+
+def _linear(weights: Mapping[str, float], rare_weights: DataFrame | None = None) -> LinearModel:
+    return LinearModel(tuple(NUMERIC_TERMS), tuple(LABEL_FIELDS), weights, rare_weights)

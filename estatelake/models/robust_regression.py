@@ -3,11 +3,14 @@
 No row is left out: one with a large residual merely weighs less. The fit is reweighted least
 squares. In each pass tasks sum the non-zero cells of the normal equations, about as many per label
 as there are numeric terms, and the sparse system is solved. Many fits can share the passes.
+
+Only the commonest labels enter that system, which bounds what the driver holds. The weights of all
+others stay in a table, and take turns with the system in lowering the same loss.
 """
 
 import itertools
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -17,7 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estatelake.functions.names import unused_name
+from estatelake.models.rare_labels import (
+    commonest_terms,
+    improve_weights,
+    terms_of,
+    with_weight_sums,
+)
+from estatelake.scaling.scratch import scratch_table
+
 INTERCEPT = "intercept"
+# The labels solved for on the driver. A fit's system has under half their square in cells.
+COMMON_LABELS = 1_000
 CELLS = "fit long, a string, b string, part double"
 # Stands for the target in the cells that make up the right-hand side.
 TARGET = ""
@@ -37,23 +51,36 @@ class Loss(NamedTuple):
 
 @dataclass(frozen=True)
 class LinearModel:
-    """Weights of `intercept`, of non-null double columns, and of labels as `column=value`."""
+    """Weights of `intercept`, of non-null double columns, and of labels as `column=value`.
+
+    Labels that are too many for `weights` are in the stored table `rare_weights(term, weight)`.
+    """
 
     numbers: tuple[str, ...]
     labels: tuple[str, ...]
     weights: Mapping[str, float]
+    rare_weights: DataFrame | None = None
 
-    def prediction(self) -> Column:
-        """The sum of a row's terms; one without a weight counts as 0."""
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the column `name`: the sum of a row's terms. One without a weight counts as 0."""
+        if self.rare_weights is None:
+            return rows.withColumn(name, self.common_part())
+        rare = unused_name("rare", rows.columns)
+        summed = with_weight_sums(rows, self.labels, self.rare_weights.toDF("term", rare))
+        return summed.withColumn(name, self.common_part() + F.col(rare)).drop(rare)
+
+    def common_part(self) -> Column:
+        """The sum of those of a row's terms that are in `weights`."""
+        sent = replace(self, rare_weights=None)
 
         def predict(rows: pa.Array) -> pa.Array:
-            return pa.array(_Design(pa.RecordBatch.from_struct_array(rows), self).predict(self))
+            return pa.array(_Design(pa.RecordBatch.from_struct_array(rows), sent).predict(sent))
 
         return F.arrow_udf(predict, "double")(F.struct(*self.numbers, *self.labels))
 
 
 class Fit(NamedTuple):
-    """One model to fit: to the rows that meet the SQL `condition`, from the weights of `start`."""
+    """One model to fit: to the rows that meet the SQL `condition`, from `start.weights`."""
 
     condition: str
     start: LinearModel
@@ -63,39 +90,92 @@ class Fit(NamedTuple):
 def fit_together(rows: DataFrame, target: str, fits: Sequence[Fit]) -> list[LinearModel]:
     """Fit models with the same terms to the SQL `target`. `rows` is a stored table.
 
-    Each fit ends by its own tolerance, so it does not depend on the others or on their rows.
+    Each fit ends by its own tolerance, so it does not depend on the others or on their targets.
     """
-    models, pending = [fit.start for fit in fits], set(range(len(fits)))
+    if not fits:
+        return []
+    models, pending = [fit.start for fit in fits], {n: fit.loss for n, fit in enumerate(fits)}
+    chosen = [f"coalesce({fit.condition}, false) AS in_{n}" for n, fit in enumerate(fits)]
+    rows = rows.selectExpr(*models[0].numbers, *models[0].labels, f"{target} AS target", *chosen)
+    rare = _RareFit(rows, models[0].labels, len(fits))
     while pending:
-        chosen = [f"coalesce({fit.condition}, false) AS in_{n}" for n, fit in enumerate(fits)]
-        current = {n: (models[n], fits[n].loss.threshold) for n in pending}
+        current = {n: (models[n], loss.threshold) for n, loss in pending.items()}
         cells = (
-            rows.selectExpr(*models[0].numbers, *models[0].labels, f"{target} AS target", *chosen)
+            rare.rows.drop("rare_terms")
             .mapInArrow(partial(_sum_cells, models=current), CELLS)
             .groupBy("fit", "a", "b")
             .agg(F.expr("sum(part) AS total"))
             .toArrow()
         )
-        for n, (model, _) in current.items():
-            weights = _solve(cells.filter(pc.equal(cells["fit"], n)), fits[n].loss.penalty)
-            changes = (abs(w - model.weights.get(term, 0)) for term, w in weights.items())
-            if not any(change > fits[n].loss.tolerance for change in changes):
-                pending.remove(n)
-            models[n] = LinearModel(model.numbers, model.labels, weights)
-    return models
+        moving = set()
+        for n, loss in pending.items():
+            weights = _solve(cells.filter(pc.equal(cells["fit"], n)), loss.penalty)
+            changes = (abs(w - models[n].weights.get(term, 0)) for term, w in weights.items())
+            if any(change > loss.tolerance for change in changes):
+                moving.add(n)
+            models[n] = replace(models[n], weights=weights)
+        moving |= rare.improve(models, pending)
+        pending = {n: pending[n] for n in sorted(moving)}
+    return [replace(model, rare_weights=rare.weights_of(n)) for n, model in enumerate(models)]
+
+
+class _RareFit:
+    """The rare labels' side of several fits; idle if there are no such labels.
+
+    In its `rows` a rare label is null, and `rare_<n>` is what such labels add in fit n.
+    """
+
+    def __init__(self, rows: DataFrame, labels: Sequence[str], fits: int):
+        self._labels, self._weights = labels, None
+        zeros = {f"rare_{n}": F.lit(0.0) for n in range(fits)}
+        self.rows = rows.withColumns(zeros)
+        common = commonest_terms(rows, labels, COMMON_LABELS + 1)
+        if len(common) > COMMON_LABELS:
+            others = F.filter(F.expr(terms_of(labels)), lambda term: ~term.isin(common[:-1]))
+            self._given = rows.withColumn("rare_terms", others)
+            terms = self._given.selectExpr("explode(rare_terms) AS term").distinct()
+            self._weights = terms.withColumns(zeros)
+            self.rows = self._masked(self._given.withColumns(zeros))
+
+    def improve(self, models: Sequence[LinearModel], losses: Mapping[int, Loss]) -> set[int]:
+        """Move the weights of these fits one step, and name the fits that have not settled."""
+        if self._weights is None:
+            return set()
+        rows = self.rows.where("size(rare_terms) > 0")
+        for n, loss in losses.items():
+            residual, limit = f"rare_{n}_residual", f"{loss.threshold}D"
+            trust = f"if(in_{n}, {limit} / greatest(abs({residual}), {limit}), 0) AS rare_{n}_trust"
+            rows = rows.withColumn(residual, F.expr(f"target - rare_{n}") - models[n].common_part())
+            rows = rows.selectExpr("*", trust)
+        penalties = {f"rare_{n}": loss.penalty for n, loss in losses.items()}
+        self._weights, changes = improve_weights(rows, self._weights, penalties)
+        summed = with_weight_sums(self._given, self._labels, self._weights)
+        self.rows = scratch_table(self._masked(summed), "rare-sums")
+        return {n for n, loss in losses.items() if changes[f"rare_{n}"] > loss.tolerance}
+
+    def weights_of(self, fit: int) -> DataFrame | None:
+        """One fit's `rare_weights`."""
+        if self._weights is None:
+            return None
+        return self._weights.selectExpr("term", f"rare_{fit} AS weight").where("weight != 0")
+
+    def _masked(self, rows: DataFrame) -> DataFrame:
+        kept = "if(array_contains(rare_terms, '{0}=' || {0}), NULL, {0})"
+        return rows.withColumns({label: F.expr(kept.format(label)) for label in self._labels})
 
 
 class _Design:
-    """A batch as a matrix of the numeric terms, and per label column each row's term."""
+    """A batch as a matrix of the numeric terms, and per label column each row's term, if any."""
 
     def __init__(self, batch: pa.RecordBatch, model: LinearModel):
         self.terms = [INTERCEPT, *model.numbers]
         self.dense = np.array([np.ones(len(batch)), *(batch[n].to_numpy() for n in model.numbers)])
         self.codes = np.zeros((len(model.labels), len(batch)), np.int64)
         for codes, column in zip(self.codes, model.labels):
-            encoded = batch[column].dictionary_encode()
+            encoded = batch[column].dictionary_encode(null_encoding="encode")
             codes[:] = encoded.indices.to_numpy() + len(self.terms)
-            self.terms += [f"{column}={value}" for value in encoded.dictionary.to_pylist()]
+            values = encoded.dictionary.to_pylist()
+            self.terms += [None if value is None else f"{column}={value}" for value in values]
 
     def predict(self, model: LinearModel) -> np.ndarray:
         weights = np.array([model.weights.get(term, 0.0) for term in self.terms])
@@ -120,15 +200,17 @@ def _sum_cells(
     batches: Iterator[pa.RecordBatch], models: Mapping[int, tuple[LinearModel, float]]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        design, target = _Design(batch, next(iter(models.values()))[0]), batch["target"].to_numpy()
+        design = _Design(batch, next(iter(models.values()))[0])
         names = pa.array([*design.terms, TARGET])
         for number, (model, threshold) in models.items():
+            target = batch["target"].to_numpy() - batch[f"rare_{number}"].to_numpy()
             residuals = np.maximum(np.abs(target - design.predict(model)), threshold)
             is_chosen = batch[f"in_{number}"].to_numpy(zero_copy_only=False)
             cells = design.cells(target, is_chosen * threshold / residuals)
             a, b, part = map(np.concatenate, zip(*cells))
             columns = {"a": names.take(a), "b": names.take(b % len(names)), "part": part}
-            yield pa.record_batch({"fit": np.full(len(a), number), **columns}).filter(part != 0)
+            summed = pa.record_batch({"fit": np.full(len(a), number), **columns})
+            yield summed.filter(part != 0).drop_null()
 
 
 def _solve(cells: pa.Table, penalty: float) -> dict[str, float]:
