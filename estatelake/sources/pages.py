@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from estatelake.functions.dates import utc_date
 from estatelake.scaling.picks import first_per_key
 from estatelake.scaling.scratch import scratch_table
+from estatelake.scaling.sizing import is_broadcast_size
+from estatelake.scaling.small_tables import settle
 from estatelake.sources.batches import BatchTable
 from estatelake.sources.files import Folder
 from estatelake.sources.schemas import LANDED_PAGES
+from estatelake.sources.skipping import bloom_filter, narrowed
 
 # A crawl plan's parameters are written for this segment.
 TEMPLATE_SEGMENT = "room1"
@@ -53,7 +56,21 @@ def distinct_pages(downloads: DataFrame) -> DataFrame:
 
 def page_store(spark: SparkSession, path: str) -> BatchTable:
     """The table of landed pages at `path`; each landing is one batch."""
-    return BatchTable(spark, path, LANDED_PAGES)
+    return BatchTable(spark, path, LANDED_PAGES, **bloom_filter("page_key"))
+
+
+def missing_pages(downloads: DataFrame, store: BatchTable) -> DataFrame:
+    """The `distinct_pages` that a `page_store` lacks.
+
+    A large store is asked for the downloads' keys first. Few keys open only the row groups that
+    hold one of them, and only the keys found there meet the pages.
+    """
+    pages, landed = distinct_pages(downloads), store.read().select("page_key")
+    if not is_broadcast_size(landed):
+        if (keys := settle(keyed_pages(downloads).select("page_key").distinct())) is None:
+            return pages
+        landed = narrowed(landed, keys, "page_key").join(keys, "page_key", "left_semi")
+    return pages.join(landed, "page_key", "left_anti")
 
 
 def land_raw_pages(downloads: DataFrame, path: str, segment: str | None = None) -> BatchTable:
@@ -65,14 +82,14 @@ def land_raw_pages(downloads: DataFrame, path: str, segment: str | None = None)
     if segment is not None:
         downloads = downloads.where(F.col("segment") == segment)
     store = page_store(downloads.sparkSession, path)
-    store.append_if_any(_missing_pages(downloads, store))
+    store.append_if_any(missing_pages(downloads, store))
     return store
 
 
 def land_by_day(downloads: DataFrame, path: str) -> BatchTable:
     """Like `land_raw_pages`, with one landing per UTC date on which pages were first fetched."""
     store = page_store(downloads.sparkSession, path)
-    missing = _missing_pages(downloads, store).withColumn("day", utc_date("fetched_at"))
+    missing = missing_pages(downloads, store).withColumn("day", utc_date("fetched_at"))
     by_day = scratch_table(missing.sortWithinPartitions("day"), "pages")
     for (day,) in sorted(by_day.select("day").distinct().collect()):
         store.append(by_day.where(f"day = '{day}'").drop("day"))
@@ -117,7 +134,3 @@ def pages_of_files(files: DataFrame) -> DataFrame:
         "modificationTime AS fetched_at",
         "string(content) AS html",
     )
-
-
-def _missing_pages(downloads: DataFrame, store: BatchTable) -> DataFrame:
-    return distinct_pages(downloads).join(store.read().select("page_key"), "page_key", "left_anti")

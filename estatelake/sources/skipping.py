@@ -28,6 +28,20 @@ def small_pages(rows: int = 1_000) -> dict[str, int | bool]:
     }
 
 
+def bloom_filter(key: str) -> dict[str, int | float | bool]:
+    """Options that let a scan pass over each row group that holds none of the keys asked for.
+
+    For tables of many files that all span the same keys. A filter is sized to its row group, and
+    errs so rarely that it still holds against `MAX_KEYS` keys at once.
+    """
+    return {
+        f"parquet.bloom.filter.enabled#{key}": True,
+        f"parquet.bloom.filter.fpp#{key}": 0.0001 / MAX_KEYS,
+        f"parquet.bloom.filter.candidates.number#{key}": 10,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    }
+
+
 def narrowed(stored: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """`stored` with at least those rows whose `keys` are among the `wanted`.
 

@@ -11,6 +11,7 @@ from estatelake.sources import keyed, skipping
 from estatelake.sources.batches import BatchTable
 from estatelake.sources.key_sets import KeySet, keys_of
 from estatelake.sources.keyed import KeyedTable
+from estatelake.sources.pages import land_raw_pages, missing_pages
 from estatelake.sources.skipping import narrowed, within_ranges
 from estatelake.sources.tables import scan_table
 from estatelake.streaming.cards import HourlyActivity, ListingSpells
@@ -77,6 +78,25 @@ def test_a_page_of_cards_reads_only_its_part_of_a_streams_state(
     assert 0 < max(read) < 50_000
 
 
+def test_a_landing_reads_only_the_row_groups_that_hold_its_pages(
+    spark, tmp_path, always_skipping, without_broadcast
+):
+    def downloads(*bounds):
+        return spark.range(*bounds).selectExpr(
+            "'room1' AS segment", "timestamp_seconds(id) AS fetched_at", "string(id) AS html"
+        )
+
+    for start in range(0, 100_000, 20_000):
+        store = land_raw_pages(downloads(start // 2, start + 20_000), str(tmp_path))
+    assert store.read().count() == 100_000
+    assert missing_pages(downloads(0), store).isEmpty()
+
+    for landed, most_read in ((0, 0), (1, 20_000)):
+        missing = missing_pages(downloads(-PAGE, landed), store)
+        assert tuples_of(missing, "html") == tuples_of(downloads(-PAGE, 0), "html")
+        assert scanned(missing) <= most_read
+
+
 def test_a_page_reads_only_its_own_saved_lookups(spark, tmp_path, monkeypatch, always_skipping):
     monkeypatch.setattr("estatelake.scaling.joins.SMALL_FACTS_BYTES", 100_000)
     addresses = spark.range(300_000).selectExpr(
