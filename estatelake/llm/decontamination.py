@@ -17,7 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.llm.arrays import small_batches
-from estatelake.llm.documents import KEY, KEY_COLUMNS, TEXT_BYTES, join_results, merged_spans
+from estatelake.llm.documents import (
+    KEY,
+    KEY_COLUMNS,
+    TEXT_BYTES,
+    join_results,
+    merged_spans,
+    split_by_keys,
+)
 from estatelake.llm.hash_filter import HashFilter
 from estatelake.llm.words import NOT_ALPHANUMERIC, Words
 from estatelake.scaling.joins import salted_join
@@ -67,8 +74,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs` in which `find_contamination` hits no word."""
     _, _, hits = _occurrences(docs, benchmark, matching)
-    # Stored, the keys have a known size, and no text is shuffled while that is small.
-    return join_results(docs, scratch_table(hits.select(*KEY).distinct(), "hit"), "left_anti")
+    contaminated = scratch_table(hits.select(*KEY).distinct(), "contaminated")
+    suspects, others = split_by_keys(docs, contaminated)
+    return others.union(join_results(suspects, contaminated, "left_anti"))
 
 
 def _occurrences(

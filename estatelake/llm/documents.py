@@ -1,9 +1,13 @@
 """Telling documents apart, and bringing narrow results back to them."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.functions.names import unused_name
+from estatelake.llm.hash_filter import HashFilter
+from estatelake.scaling.sizing import is_broadcast_size
 
 KEY = ["doc", "text_key"]
 DOC = f"coalesce(bigint(doc_id), {2**63 - 1}L)"
@@ -26,6 +30,26 @@ def join_results(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
     return joined.withColumns(added).drop(packed)
 
 
+def split_by_keys(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`docs` in two parts: rows whose `KEY` may be in the stored table `keys`, and all the others.
+
+    Only the first needs joining. Where the keys are too many to broadcast, a Bloom filter of them
+    decides, so that the texts of the others are never shuffled. Both parts read `docs`.
+    """
+    if is_broadcast_size(keys):
+        return docs, docs.limit(0)
+    listed = HashFilter.of(keys.selectExpr("xxhash64(doc, text_key) AS hash"), "hash")
+
+    @F.arrow_udf("boolean")
+    def passes(hashes: pa.Array) -> pa.Array:
+        passed = np.zeros(len(hashes), bool)
+        passed[listed.passing(hashes.to_numpy().view(np.uint64))] = True
+        return pa.array(passed)
+
+    may_be_listed = passes(F.expr(f"xxhash64({DOC}, {TEXT_KEY})"))
+    return docs.where(may_be_listed), docs.where(~may_be_listed)
+
+
 def merged_spans(ranges: DataFrame) -> DataFrame:
     """Per `KEY`, the ascending maximal `spans` that its half-open `(start, end)` rows cover."""
     earlier = "PARTITION BY doc, text_key ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"

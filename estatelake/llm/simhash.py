@@ -8,7 +8,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.llm.documents import DOC, KEY, KEY_COLUMNS, TEXT_BYTES, TEXT_KEY, join_results
+from estatelake.llm.documents import (
+    DOC,
+    KEY,
+    KEY_COLUMNS,
+    TEXT_BYTES,
+    TEXT_KEY,
+    join_results,
+    split_by_keys,
+)
 from estatelake.llm.hamming_join import hamming_links
 from estatelake.scaling.components import connected_components
 from estatelake.scaling.joins import salted_join
@@ -53,8 +61,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each of the `near_duplicate_groups`: one with its least id, even if repeated.
 
-    Only the keys that lose rows are joined. Stored, they have a known size, and no text is
-    shuffled while that is small.
+    Only the keys that lose rows are joined, and only texts that may have such a key are shuffled.
     """
     losing = scratch_table(
         _with_first_of_group(docs, shingle_words, max_distance)
@@ -63,10 +70,11 @@ def drop_near_duplicates(
         .where("count > 1 OR NOT is_first"),
         "duplicates",
     )
-    kept = join_results(docs, losing, "left_anti")
+    suspects, others = split_by_keys(docs, losing)
+    kept = others.union(join_results(suspects, losing, "left_anti"))
     if (repeated := settle(losing.where("is_first"))) is None:
         return kept
-    copies = join_results(docs, repeated, "left_semi")
+    copies = join_results(suspects, repeated, "left_semi")
     return kept.union(first_per_key(copies, [DOC, TEXT_KEY], "doc_id"))
 
 

@@ -115,7 +115,9 @@ def test_groups_equal_brute_force(spark, rows, expected, without_broadcast):
     assert tuples_of(near_duplicate_groups(documents(spark, rows))) == expected
 
 
-def test_one_document_of_each_group_stays(spark, rows, expected):
+@pytest.mark.parametrize("few_keys", [True, False])
+def test_one_document_of_each_group_stays(spark, rows, expected, monkeypatch, few_keys):
+    monkeypatch.setattr("estatelake.llm.documents.is_broadcast_size", lambda keys: few_keys)
     kept = drop_near_duplicates(documents(spark, rows))
     firsts = {(doc_id, value) for doc_id, value, component in expected if doc_id == component}
     assert tuples_of(kept, "doc_id") == sorted((doc_id,) for doc_id, _ in firsts)
