@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estatelake.llm.arrays import GOLDEN_RATIO, concatenated, mix, row_ranges
-from estatelake.llm.words import WHITESPACE, Words
+from estatelake.llm.words import WHITESPACE, Characters, Words
 from estatelake.scaling.sizing import spread
 
 EMPTY = np.uint64(2**64 - 1)
@@ -31,6 +31,8 @@ class MinHash:
     bits: int = 4
     shingle_words: int = 5
     seed: int = 0
+    # For scripts that are written without spaces: every character counts as a word.
+    by_characters: bool = False
 
     def __post_init__(self) -> None:
         if not 1 <= self.bits <= 8 or self.bins < 1 or self.bins * self.bits % 8:
@@ -69,7 +71,8 @@ class MinHash:
         return np.frombuffer(data, np.uint8)
 
     def _packed(self, texts: pa.Array) -> np.ndarray:
-        row, hashes = self._shingles(Words(texts, WHITESPACE))
+        words = Characters(texts) if self.by_characters else Words(texts, WHITESPACE)
+        row, hashes = self._shingles(words)
         hashes = mix(hashes + np.uint64(self.seed))
         bin_of = ((hashes >> 32) * np.uint64(self.bins) >> 32).view(np.int64)
         least = np.full(len(texts) * self.bins, EMPTY)

@@ -5,7 +5,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from estatelake.llm.arrays import GOLDEN_RATIO, eight_bytes, members, mix
+from estatelake.llm.arrays import GOLDEN_RATIO, concatenated, eight_bytes, members, mix
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -67,3 +67,17 @@ class Words:
     def _read(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         unused_bits = 8 * np.maximum(8 - (ends - starts), 0)
         return eight_bytes(self._data)[starts] & (ALL_BITS >> unused_bits.view(np.uint64))
+
+
+class Characters(Words):
+    """Each character of UTF-8 `texts` as a word of its own, white space included."""
+
+    def __init__(self, texts: pa.Array):
+        data, bounds = concatenated(texts)
+        self._data = data.lower()
+        opens = np.append(np.frombuffer(data, np.uint8) & 0xC0 != 0x80, True)
+        opens[bounds] = True
+        edges = np.flatnonzero(opens)
+        self._starts, self._ends = edges[:-1], edges[1:]
+        bounds = np.searchsorted(self._starts, bounds)
+        self.firsts, self.counts = bounds[:-1], np.diff(bounds)

@@ -1,3 +1,6 @@
+import random
+from functools import reduce
+from itertools import count
 from statistics import mean
 
 import numpy as np
@@ -5,9 +8,41 @@ import pytest
 from pyspark.sql import functions as F
 
 from estatelake.llm.minhash import EMPTY, MinHash, fingerprint_documents
-from tests.llm.corpus import ODD_DOCUMENTS, assert_other_columns_kept, documents, prose
+from tests.llm.corpus import ODD_DOCUMENTS, assert_other_columns_kept, documents, in_order, prose
 from tests.support import frame, tuples_of
 
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
+
+def split_mix(value):
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value %= 2**64
+        value = (value ^ value >> shift) * factor
+    return value
+
+
+def word_hash(word):
+    head, *rest = (int.from_bytes(word[at : at + 8], "little") for at in range(0, len(word), 8))
+    tail = sum(split_mix(split_mix(block) + place) for place, block in enumerate(rest))
+    return split_mix(head + len(word) * GOLDEN_RATIO) + tail
+
+
+def plain_fingerprint(text, minhash):
+    """The fingerprint, built shingle by shingle and bin by bin."""
+    words = map(str.encode, text) if minhash.by_characters else text.encode().split()
+    hashes = [word_hash(word.lower()) for word in words]
+    size, least, packed = min(len(hashes), minhash.shingle_words), {}, 0
+    for start in range(len(hashes) - size + 1):
+        shingle = reduce(lambda a, b: a * GOLDEN_RATIO + b, hashes[start : start + size], 0)
+        value = split_mix(split_mix(shingle) + minhash.seed)
+        number = (value >> 32) * minhash.bins >> 32
+        least[number] = min(least.get(number, 2**64), value >> 1)
+    for number in range(minhash.bins):
+        tries = (split_mix(number + (n << 32)) % minhash.bins if n else number for n in count())
+        value = least[next(tried for tried in tries if tried in least)]
+        packed = packed << minhash.bits | split_mix(value + number * GOLDEN_RATIO) % 2**minhash.bits
+    return packed.to_bytes(minhash.bins * minhash.bits // 8)
+
 
 def jaccard(a, b):
     first, second = (set(zip(*(text.split()[n:] for n in range(5)))) for text in (a, b))
@@ -30,6 +65,23 @@ def test_estimates_are_unbiased_for_sparse_and_full_sketches(spark, minhash):
         assert abs(mean(errors)) < 0.025 and max(map(abs, errors)) < 0.2
 
 
+@pytest.mark.parametrize("minhash", [MinHash(), MinHash(72, 3, 4, seed=9, by_characters=True)])
+def test_fingerprints_equal_the_plain_construction(spark, minhash):
+    found = fingerprint_documents(documents(spark, ODD_DOCUMENTS), minhash)
+    expected = [(n, plain_fingerprint(text or "", minhash)) for n, text, _ in ODD_DOCUMENTS]
+    assert tuples_of(found, "doc_id", "fingerprint") == in_order(expected)
+
+
+def test_texts_without_spaces_are_compared_by_characters(spark):
+    # Random ideographs, made up for the test.
+    text = "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x5600), k=10_000)))
+    first, minhash = text[:5_000], MinHash(by_characters=True)
+    others = [text[5_000:], text[2_500:7_500], f"{first[:99]}x{first[100:]}"]
+    pairs = frame(spark, "a string, b string", [(first, other) for other in others])
+    near = pairs.select(minhash.similarity(minhash.fingerprint("a"), minhash.fingerprint("b")))
+    assert [value for (value,) in tuples_of(near)] == pytest.approx([0, 1 / 3, 1], abs=0.1)
+
+
 def test_fingerprints_depend_on_the_words_alone(spark):
     rows = [*ODD_DOCUMENTS, (1, "ONE\n"), (2, prose("long", 25_000)[:-9000] + prose("end", 1000))]
     result = fingerprint_documents(documents(spark, rows))
