@@ -79,6 +79,21 @@ def similar_pairs(
     return links.distinct(), membership.drop("digest")
 
 
+def partner_counts(links: DataFrame, members: DataFrame) -> DataFrame:
+    """`(doc_id, n_copies, n_links)` for each member, from the results of `similar_pairs`.
+
+    `n_copies` counts the other rows with the same text, null being empty, and `n_links` the rows
+    of all other texts that link with it. Copies are counted, and never expanded into pairs.
+    """
+    members = scratch_table(members, "members")
+    holders = members.groupBy("text_id").count()
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (own, text_id)")
+    linked = salted_join(scratch_table(ends, "link-ends"), holders, ["text_id"], "inner")
+    totals = linked.groupBy("own").sum("count").toDF("text_id", "total")
+    counted = salted_join(members, holders.join(totals, "text_id", "left"), ["text_id"], "inner")
+    return counted.selectExpr("doc_id", "count - 1 AS n_copies", "nvl(total, 0) AS n_links")
+
+
 def _distinct_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The `prefixed_sets` of the distinct texts, each with its `digest` and least `doc_id`."""
     keyed = docs.selectExpr("doc_id", DIGEST, f"{TEXT_BYTES} AS text")

@@ -1,12 +1,13 @@
 """The Jaccard join against comparing every pair of shingle sets."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 
 from estatelake.llm import jaccard_join, prefix_orders
-from estatelake.llm.jaccard_join import similar_groups, similar_pairs
+from estatelake.llm.jaccard_join import partner_counts, similar_groups, similar_pairs
 from estatelake.llm.prefix_orders import Similarity
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, prose
 from tests.llm.test_simhash import least_linked
@@ -89,6 +90,15 @@ def test_pairs_equal_brute_force(spark, rows, small_pieces):
     assert (9, 10) in {link[2:] for link in found}
 
 
+def test_partner_counts_equal_brute_force(spark, rows):
+    texts = [row[1] or "" for row in rows]
+    pairs = (link[:2] for link in brute_links(texts, STRICT))
+    links = Counter(end for i, j in pairs if texts[i] != texts[j] for end in (i, j))
+    expected = [(row[0], texts.count(texts[i]) - 1, links[i]) for i, row in enumerate(rows)]
+    found = partner_counts(*similar_pairs(documents(spark, rows), STRICT))
+    assert tuples_of(found) == in_order(expected)
+
+
 def test_further_orders_spare_chance_meetings_their_verification(spark):
     # Random draws from one vocabulary: each word is in a few texts, and no two texts are alike.
     rng = random.Random(1)
