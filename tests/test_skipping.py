@@ -1,6 +1,10 @@
 """A small batch reads a small share of large stored state, as the scans' own metrics show."""
 
+from unittest.mock import Mock
+
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from estatelake.functions.addresses import address_key, search_url
 from estatelake.jobs.board import VECTORS_PER_PAGE, BoardStore
@@ -44,6 +48,42 @@ def test_one_page_reads_a_hundredth_of_millions_of_known_versions(spark, tmp_pat
     assert scanned(missing) < 30_000
 
 
+def test_additions_leave_the_bulk_of_the_known_versions_unwritten(spark, tmp_path, always_skipping):
+    known, appended = KeySet(spark, f"{tmp_path}/known"), BatchTable(spark, tmp_path / "table")
+    known.batches_per_append, known.min_part_bytes = 1, 0
+    known.start_with(keys_of(versions(spark, -400_000, 0), VERSION))
+    [bulk], written = known.parts(), 0
+    for start in range(0, 20_000, 2_000):
+        appended.append(versions(spark, start, start + 2_000))
+        known.follow("table", appended, VERSION)
+        written += pq.read_table(known.parts()[0].path).num_rows
+        assert len(known.parts()) <= 3 and known.parts()[-1] == bulk
+    assert written <= 4 * 20_000
+
+    asked, unknown = versions(spark, -2_000, 22_000, 1_000), versions(spark, 20_000, 22_000, 1_000)
+    missing = KeySet(spark, f"{tmp_path}/known").missing(asked, VERSION)
+    assert tuples_of(missing) == tuples_of(unknown) and scanned(missing) < 50_000
+
+    appended.append(versions(spark, 30_000, 130_000))
+    known.follow("table", appended, VERSION)
+    assert [pq.read_table(part.path).num_rows for part in known.parts()] == [520_000]
+
+
+def test_an_addition_that_fails_hides_no_known_version(spark, tmp_path, monkeypatch):
+    known, appended = KeySet(spark, f"{tmp_path}/known"), BatchTable(spark, tmp_path / "table")
+    known.batches_per_append = 1
+    known.start_with(keys_of(versions(spark, 10), VERSION))
+    appended.append(versions(spark, 10, 20))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DataFrameWriter, "insertInto", Mock(side_effect=InterruptedError))
+        known.follow("table", appended, VERSION)
+
+    for count in (10, 20):
+        missing = known.missing(versions(spark, 30), VERSION)
+        assert tuples_of(missing) == tuples_of(versions(spark, count, 30))
+        known.follow("table", appended, VERSION)
+
+
 def test_the_rows_read_follow_the_batch_and_not_the_keyed_table(spark, tmp_path, always_skipping):
     for size in (100_000, 1_600_000):
         table = KeyedTable(spark, f"{tmp_path}/{size}", "url string, price double", ["url"])
