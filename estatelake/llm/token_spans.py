@@ -23,17 +23,22 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Word characters other than digits, superscripts and fractions.
 _LETTER = r"[^\W\d_\xb2-\xbe]"
+# The full stop and commas of the scripts that put no spaces between words.
+_WIDE = "。、，"
 # No token crosses from a word into the space, line feed, full stop or comma after it.
-SURE_CUT = re.compile(rf"[^{_WHITE}][ \n]|{_LETTER}[.,]")
+SURE_CUT = re.compile(rf"[^{_WHITE}][ \n]|{_LETTER}[.,{_WIDE}]")
+_PLAIN = rf"[^{_WHITE}{_WIDE}]*+"
+_NO_CUT = rf"(?:(?![ \n])[{_WHITE}]++|[{_WIDE}](?<!{_LETTER}.))"
 # A stretch of text that ends at a sure cut, or with the text.
 SEGMENT = re.compile(
-    rf"(?!\Z)[{_WHITE}]*+"
-    rf"(?:{_LETTER}++(?=[.,])|[^{_WHITE}]*+(?:(?![ \n])[{_WHITE}]++[^{_WHITE}]*+)*+)"
+    rf"(?!\Z)[{_WHITE}]*+(?:{_LETTER}++(?=[.,])|[{_WIDE}]?+{_PLAIN}(?:{_NO_CUT}{_PLAIN})*+)"
 )
 ENDS_IN_WHITE = re.compile(rf"[{_WHITE}]\Z")
 # A word to put before a segment that needs one in order to start at a sure cut.
 LEAD = " a"
 SEGMENTS_PER_LINE = 32
+# The tokenizers' own results take hundreds of bytes per token.
+CHARACTERS_AT_ONCE = 64 * 1024
 SEGMENTS_REMEMBERED = 750_000
 BYTES_REMEMBERED = 64 * 1024 * 1024
 
@@ -131,7 +136,8 @@ class Aligner:
         if len(self._known) > SEGMENTS_REMEMBERED or self._known_bytes > BYTES_REMEMBERED:
             self._known, self._known_bytes = {}, 0
         if unknown := set(chain.from_iterable(segmented)).difference(self._known):
-            self._learn(list(self._lines(unknown)))
+            for lines in _in_portions(self._lines(unknown)):
+                self._learn(lines)
         parts = (list(map(self._known.__getitem__, segments)) for segments in segmented)
         return [b"".join(codes) if all(codes) else b"" for codes in parts]
 
@@ -166,6 +172,18 @@ class Aligner:
         self._known_bytes += len(data) + len(codes)
 
 
+def _in_portions(lines: Iterable[list[str]]) -> Iterator[list[list[str]]]:
+    """Consecutive `lines`, with `CHARACTERS_AT_ONCE` at most besides the last of each portion."""
+    portion, size = [], 0
+    for line in lines:
+        portion.append(line)
+        if (size := size + sum(map(len, line))) >= CHARACTERS_AT_ONCE:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def _byte_level_alphabet() -> dict[int, int]:
     """The bytes that do not print are written, in order, as the characters from U+0100 on."""
     unprintable = (byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable())
