@@ -99,13 +99,23 @@ def _branching_squares(
 
 
 def _first_below(values: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """From each start on, the first index with a value under its limit, as the last one must be."""
-    found, later = starts.copy(), np.flatnonzero(values[starts] >= limits)
-    if len(later):
+    """From each start on, the first index with a value under its limit, as the last one must be.
+
+    A search climbs to ever larger blocks until one has a minimum that is low enough, and descends
+    into that block. It is listed only at the level where it turns, which keeps the memory linear.
+    """
+    found, searches, levels = starts.copy(), np.flatnonzero(values[starts] >= limits), []
+    while len(searches):
         even = np.append(values, values[-1]) if len(values) % 2 else values
         halved = np.minimum(even[0::2], even[1::2])
-        left = 2 * _first_below(halved, (starts[later] + 1) // 2, limits[later])
-        found[later] = left + (values[left] >= limits[later])
+        found[searches] = blocks = (found[searches] + 1) // 2
+        turns = halved[blocks] < limits[searches]
+        levels.append((values, searches[turns]))
+        values, searches = halved, searches[~turns]
+    for values, turned in reversed(levels):
+        searches = np.append(searches, turned)
+        left = 2 * found[searches]
+        found[searches] = left + (values[left] >= limits[searches])
     return found
 
 
