@@ -45,20 +45,24 @@ class Matching(NamedTuple):
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """`(doc_id, n_words, n_hit, spans, item_ids)` for each row of `docs`.
+    """`(doc_id, n_words, n_hit, spans, item_ids, n_items)` for each row of `docs`.
 
     Words are runs of ASCII letters and digits and of all other than ASCII characters, with A to Z
     lower-cased. `spans` are the maximal half-open ranges of words inside an occurrence of a window
     of `benchmark(item_id, text)`, and `n_hit` counts those words. `item_ids` are the distinct ids
-    of the windows' items, ascending. An item without words matches nothing; one without an id
-    hits words but is not listed, and a repeated one counts once. A null text has no words.
-    Repeated documents each get a row, other columns are ignored, and either table may be empty.
+    of the windows' items, ascending. `n_items` counts them, and as one more all items without an
+    id. An item without words matches nothing, and a repeated one counts once. A null text has no
+    words. Repeated documents each get a row, other columns are ignored, and either table may be
+    empty.
     """
     sizes, windows, hits = _occurrences(docs, benchmark, matching)
     items = (
         salted_join(hits.select(*KEY, "window").distinct(), windows, ["window"], "inner")
         .groupBy(*KEY)
-        .agg(F.expr("sort_array(collect_set(item_id)) AS item_ids"))
+        .agg(
+            F.expr("sort_array(collect_set(item_id)) AS item_ids"),
+            F.expr("any(item_id IS NULL) AS has_nameless"),
+        )
     )
     return sizes.join(merged_spans(hits).join(items, KEY), KEY, "left").selectExpr(
         "doc_id",
@@ -66,6 +70,7 @@ def find_contamination(
         "coalesce(aggregate(spans, 0L, (n, span) -> n + span.end - span.start), 0) AS n_hit",
         "coalesce(spans, array()) AS spans",
         "coalesce(item_ids, array()) AS item_ids",
+        "coalesce(array_size(item_ids) + bigint(has_nameless), 0) AS n_items",
     )
 
 

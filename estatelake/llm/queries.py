@@ -95,7 +95,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "n_words",
         "n_hit",
-        "bigint(size(item_ids)) AS n_items",
+        "n_items",
         "sha2(array_join(sort_array(cast(item_ids AS array<string>)), ','), 256) AS items_sha256",
         "n_hit > 0 AS contaminated",
     )

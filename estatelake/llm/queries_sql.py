@@ -41,7 +41,7 @@ WITH docs AS MATERIALIZED (
     SELECT doc, start, size, array_to_string(ahead[1:size], ' ') AS phrase
     FROM places, (SELECT DISTINCT size FROM items)
 ), hits AS (
-    SELECT doc, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+    SELECT doc, count(DISTINCT word) AS n_hit, count(DISTINCT [item_id]) AS n_items,
         array_to_string(list_sort(list_distinct(list(item_id::VARCHAR))), ',') AS ids
     FROM (
         SELECT doc, item_id, unnest(range(start, start + size)) AS word

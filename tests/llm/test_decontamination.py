@@ -57,7 +57,7 @@ def brute_force(text, containment=1.0):
                 if shared >= math.ceil(containment * count):
                     hit.update(range(at, at + length))
                     items.add(item_id)
-    return len(words), len(hit), sorted(items - {None})
+    return len(words), len(hit), sorted(items - {None}), len(items)
 
 
 @pytest.fixture
@@ -70,7 +70,7 @@ def test_hits_equal_brute_force(spark, benchmark_items, without_broadcast, conta
     matching = Matching(min_containment=containment)
     found = find_contamination(documents(spark, DOCUMENTS), benchmark_items, matching)
     expected = in_order((doc_id, *brute_force(text, containment)) for doc_id, text in DOCUMENTS)
-    assert tuples_of(found, "doc_id", "n_words", "n_hit", "item_ids") == expected
+    assert tuples_of(found, "doc_id", "n_words", "n_hit", "item_ids", "n_items") == expected
 
 
 def test_a_saturated_filter_changes_nothing(spark, benchmark_items, monkeypatch):
@@ -94,4 +94,4 @@ def test_a_common_phrase_in_an_item_brings_no_candidates(spark, benchmark_items,
 def test_no_documents_or_no_items(spark, benchmark_items):
     assert find_contamination(documents(spark, []), benchmark_items).count() == 0
     found = find_contamination(documents(spark, [(1, "one")]), benchmark_items.limit(0))
-    assert tuples_of(found) == [(1, 1, 0, [], [])]
+    assert tuples_of(found) == [(1, 1, 0, [], [], 0)]
