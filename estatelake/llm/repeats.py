@@ -3,10 +3,11 @@
 One index of a whole corpus fits no machine, so anchors first bring each passage that may repeat
 together with the earliest document it may come from. Tasks index those sources and stream the
 later passages through the index; a matching statistic that reaches the wanted length marks a
-repeat. Copies are only streamed, so an index is no larger for a million of them than for one.
+repeat. Copies are never indexed, and equal passages that arrive together are streamed only once.
 
-A window can share an anchor with a document that does not contain it. All occurrences of such a
-window stay unmatched, and meet again in a further pass that anchors on whole windows.
+A window can share an anchor with a document that does not contain it. Such a window stays
+unmatched, and meets its other occurrences in a further pass that anchors on whole windows. That
+pass costs many times more per byte, so anchors are longer than most everyday phrases.
 """
 
 import itertools
@@ -56,7 +57,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     regions, matched = _regions(docs, min_bytes), []
     with releasing_shuffles(docs.sparkSession):
         for seed in itertools.count():
-            anchoring = Anchoring(min_bytes, min_bytes if seed else (min_bytes + 1) // 2, seed)
+            anchoring = _anchoring(min_bytes, seed)
             passages = scratch_table(shared_passages(regions, anchoring), "passages")
             stretches = scratch_table(_search(passages, min_bytes), "stretches")
             matched.append(stretches.where("data IS NULL").select(*KEY, "start", "end"))
@@ -65,6 +66,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
                 return merged_spans(union_batches(*matched))
 
 
+def _anchoring(min_bytes: int, seed: int) -> Anchoring:
+    """The first pass, whose seed is 0, anchors on two thirds of a window."""
+    return Anchoring(min_bytes, min_bytes if seed else (2 * min_bytes + 1) // 3, seed)
+
+
 def _regions(docs: DataFrame, min_bytes: int) -> DataFrame:
     """Texts in overlapping regions of a bounded size; each window lies in exactly one."""
     starts = f"explode(sequence(0L, length(data) - {min_bytes}, {REGION_BYTES})) AS start"
@@ -83,7 +89,7 @@ def _search(passages: DataFrame, min_bytes: int) -> DataFrame:
     return (
         _with_groups(passages, 4 * tasks)
         .repartition(tasks, "group")
-        .sortWithinPartitions("group", F.desc("is_source"))
+        .sortWithinPartitions("group", F.desc("is_source"), F.xxhash64("data"))
         .mapInArrow(
             lambda batches: _stream_groups(batches, min_bytes),
             "doc long, text_key long, start long, end long, data binary",
@@ -126,6 +132,21 @@ def _stream_groups(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterato
 
 
 def _match(later: pa.RecordBatch, sources: pa.Array, min_bytes: int) -> pa.RecordBatch:
+    """Stream each passage for its earliest document. In the others it is a repeat as a whole."""
+    passage, doc = later["data"].dictionary_encode().indices.to_numpy(), later["doc"].to_numpy()
+    earliest = np.full(len(later), doc.max())
+    np.minimum.at(earliest, passage, doc)
+    is_copy = doc > earliest[passage]
+    streamed, copies = _stretches(later.filter(~is_copy), sources, min_bytes), later.filter(is_copy)
+    whole = {
+        **{name: copies[name] for name in (*KEY, "start")},
+        "end": pc.add(copies["start"], pc.binary_length(copies["data"])),
+        "data": pa.nulls(len(copies), later["data"].type),
+    }
+    return pa.concat_batches([streamed, pa.record_batch(whole)])
+
+
+def _stretches(later: pa.RecordBatch, sources: pa.Array, min_bytes: int) -> pa.RecordBatch:
     data, bounds = concatenated(later["data"])
     is_found = np.zeros(len(data), bool)
     for rows in row_ranges(sources, INDEX_BYTES):

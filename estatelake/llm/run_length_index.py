@@ -36,7 +36,11 @@ class RunLengthIndex:
         self._sorted_keys = _run_keys(self._heads[self._by_head], self._by_head)
         lengths = (self._last_rows - self._first_rows + 1)[self._by_head]
         self._shifts = -self._first_rows
-        self._shifts[self._by_head] += np.cumsum(lengths) - lengths
+        targets = np.cumsum(lengths) - lengths
+        self._shifts[self._by_head] += targets
+        # Most runs are short, so a row mostly lands in the same run as its own run's first row.
+        self._target_runs = np.empty_like(self._by_head)
+        self._target_runs[self._by_head] = self._runs_of(targets)
 
     @property
     def run_count(self) -> int:
@@ -52,25 +56,31 @@ class RunLengthIndex:
         pattern, lane = members(-(-np.diff(bounds) // LANE_BYTES))
         starts = bounds[pattern] + lane * LANE_BYTES
         places = np.minimum(starts + LANE_BYTES + cap - 1, bounds[pattern + 1])
-        rows, lengths = np.zeros_like(places), np.zeros_like(places)
+        runs, rows, lengths = np.zeros((3, len(places)), np.int64)
 
         symbols = _symbols(data)
         wanted, indexed = _following(symbols, cap), _following(self._text, cap)
         statistics = np.zeros(len(data), np.int32)
         while len(places):
             places = places - 1
-            runs = np.searchsorted(self._first_rows, rows, "right") - 1
+            beyond = np.flatnonzero(rows > self._last_rows[runs])
+            runs[beyond] = self._runs_of(rows[beyond])
             if len(lost := np.flatnonzero(self._heads[runs] != symbols[places])):
                 runs[lost], rows[lost], agreed = self._jump(
                     runs[lost], symbols[places[lost]], wanted[places[lost] + 1], indexed
                 )
                 lengths[lost] = np.minimum(lengths[lost], agreed)
             rows, lengths = rows + self._shifts[runs], np.minimum(lengths + 1, cap)
+            runs = self._target_runs[runs]
             statistics[places] = np.maximum(statistics[places], lengths)
             if not (going := places > starts).all():
-                starts, places, rows, lengths = (x[going] for x in (starts, places, rows, lengths))
+                lanes = starts, places, runs, rows, lengths
+                starts, places, runs, rows, lengths = (values[going] for values in lanes)
         return statistics
 
+    def _runs_of(self, rows: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._first_rows, rows, "right") - 1
+
     def _jump(
         self, runs: np.ndarray, symbols: np.ndarray, wanted: np.ndarray, indexed: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

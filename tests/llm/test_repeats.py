@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from estatelake.llm import repeats
 from estatelake.llm.anchors import REGION_BYTES, Anchoring, window_anchors
 from estatelake.llm.arrays import concatenated
 from estatelake.llm.repeats import _stream_groups, _with_groups, remove_repeats
@@ -118,6 +119,33 @@ def test_sources_carry_over_to_later_batches_and_indexes(monkeypatch):
     ]
 
 
+def test_only_the_earliest_copies_of_a_passage_go_on_to_the_next_pass():
+    passages = [(0, b"abcd"), *((doc, b"abcq") for doc in (7, 3, 9, 3))]
+    batch = pa.RecordBatch.from_pylist(
+        [
+            dict(doc=doc, text_key=0, start=10 * n, group=1, is_source=doc == 0, data=data)
+            for n, (doc, data) in enumerate(passages)
+        ]
+    )
+    found = pa.Table.from_batches(_stream_groups([batch], 3)).drop_columns("text_key").to_pylist()
+    assert in_order(tuple(row.values()) for row in found) == [
+        *((3, 20, 23, None), (3, 21, 24, b"bcq"), (3, 40, 43, None), (3, 41, 44, b"bcq")),
+        *((7, 10, 14, None), (9, 30, 34, None)),
+    ]
+
+
+def test_a_shared_everyday_phrase_is_not_searched_for(spark, monkeypatch):
+    searched, search = [], repeats._search
+
+    def counting(passages, min_bytes):
+        searched.append(passages.count())
+        return search(passages, min_bytes)
+
+    monkeypatch.setattr(repeats, "_search", counting)
+    rows = [(n, f"{chr(n) * 30}on the other side of the road{chr(n) * 30}") for n in range(48, 90)]
+    assert repeats.repeated_spans(documents(spark, rows)).isEmpty() and searched == [0]
+
+
 def test_a_much_copied_source_is_dealt_to_many_groups(spark):
     passages = spark.range(3001).selectExpr(
         "id AS doc", "0L AS text_key", "0L AS start", "binary(repeat('a', 100)) AS data",
