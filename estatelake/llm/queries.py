@@ -112,17 +112,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets. A source counts as an owner, a document as a repository.
 
-    `base_sha256` covers the kinds that are always reported; `spans` adds the live others.
+    `base_sha256` covers the kinds that are always reported, each by its whole match, so that an
+    assignment begins at its keyword. `spans` adds the live secrets of the other kinds.
     """
     certain = [kind.name for kind in KINDS if kind.is_certain]
+    is_base = f"f.kind IN ({', '.join(map(repr, certain))})"
+    order = f"array_position(array({', '.join(repr(kind.name) for kind in KINDS)}), f.kind)"
+    span = f"struct(if({is_base}, f.match_start, f.start) AS start, {order} AS rank, f AS finding)"
 
     def listed(findings: str) -> str:
-        return f"concat_ws(',', transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)))"
+        spans = f"sort_array(transform({findings}, f -> {span}))"
+        spelled = "concat_ws(':', s.finding.kind, s.start, s.finding.end)"
+        return f"concat_ws(',', transform({spans}, s -> {spelled}))"
 
     def counted(field: str, value: str) -> str:
         return f"bigint(size(filter(findings, f -> f.{field} = '{value}'))) AS n_{value}"
 
-    base = f"filter(findings, f -> f.kind IN ({', '.join(map(repr, certain))}))"
+    base = f"filter(findings, f -> {is_base})"
     return scan_secrets(scan_corpus(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         *(counted("kind", name) for name in certain),

@@ -1,10 +1,12 @@
+import hashlib
 import random
 import re
 from operator import itemgetter
 
+from estatelake.llm.queries import secret_spans
 from estatelake.llm.secret_scan import Ownership, scan_secrets
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, tuples_of
 
 # Every credential in this file is made up for the tests.
 PIECES = [
@@ -46,6 +48,22 @@ def test_certain_kinds_equal_brute_force(spark, without_broadcast):
     assert "Python" not in plan_of(scanned)
 
 
+def test_reported_spans_are_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    cases = {
+        '😀 API_key" : "abcdefgh"': "assign:2:22",
+        "token=" + "0f9e" * 8: "assign:0:38,hex:6:38",
+        "0f9e" * 8 + "apikey=AKIAQ7ZP2MQ7ZP2M": "hex:0:33,assign:32:55,access:39:55",
+        "token=short": "",
+        None: "",
+    }
+    docs = frame(spark, "doc_id bigint, text string", enumerate(cases))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples_of(secret_spans(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (n, spans, hashlib.sha256(spans.encode()).hexdigest())
+        for n, spans in enumerate(cases.values())
+    ]
+
+
 def test_ownership_separates_examples_from_live_credentials(spark):
     manual = "token = kV9wQ2nB7xLm and ghp_Zx81Lq0PbN4tR7vKc2WdY5hJ"
     leaked = "Hq3Zt8Lw1Xn6Vb0Rk5Mc9Jd2Fs in db://admin:p7!Wq2#zLk9@host"
