@@ -158,6 +158,24 @@ def test_the_work_per_row_stays_level_when_centres_need_cells_of_their_own(spark
     assert len(compared) >= 3 and sum(compared) < len(points) * 20 * settings.cell_rows
 
 
+def test_a_vector_is_sent_to_far_fewer_places_than_it_searches_cells(spark, monkeypatch):
+    sent, assign_tiles = [], nearest.assign_tiles
+
+    def counting(probes, *others, **options):
+        sent.append(probes.selectExpr("count(*)", "sum(size(cells))", "count(DISTINCT district)"))
+        return assign_tiles(probes, *others, **options)
+
+    monkeypatch.setattr(nearest, "assign_tiles", counting)
+    points = np.random.default_rng(9).normal(size=(2000, 8))
+    settings = CellSearch(recall=0.95, cell_rows=10, centre_steps=1, tile_size=200)
+    found = similar_listings(frame(spark, VECTORS, enumerate(points.tolist())), search=settings)
+
+    directions = dict(enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
+    assert recall_of(tuples_of(found), directions, k=5) >= 0.9
+    vectors, cells, districts = sent[0].first()
+    assert districts > 1 and vectors < cells / 2
+
+
 def test_listings_get_their_nearest_saved_theme(spark, data_dir, tmp_path):
     listings, embedding = scan_table(spark, data_dir, "board_listings"), ready_made_vectors(
         spark, data_dir
