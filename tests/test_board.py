@@ -18,6 +18,7 @@ from tests.support import (
     duckdb_rows,
     frame,
     grouped,
+    plan_of,
     rows_of,
     scanned,
     table_rows,
@@ -100,6 +101,18 @@ def test_wishes_are_answered_from_the_stored_vectors(spark, large_data_dir, tmp_
     assert tuples_of(again) == answers
 
 
+def test_learned_vectors_are_sorted_for_the_store_before_they_are_unpacked(spark, tmp_path):
+    store, committed = BoardStore(spark, str(tmp_path)), []
+    store.word_vectors.commit = lambda version, rows: stop(committed.append(rows))
+    listings = frame(spark, "board_listings", [{"row_id": 1, "text": "парк дом школа балкон"}])
+    with pytest.raises(InterruptedError):
+        store.create(listings, training=Training(4, passes=1))
+
+    plan, words = plan_of(committed[0]), [row["word"] for row in rows_of(committed[0])]
+    assert plan.index("ArrowEvalPython") < plan.index("rangepartitioning")
+    assert words == sorted(words) and "дом" in words
+
+
 def test_cells_give_the_answers_of_a_full_scan_from_fewer_rows(
     spark, large_data_dir, tmp_path, monkeypatch
 ):
