@@ -3,6 +3,7 @@
 import datetime
 import functools
 import math
+import tracemalloc
 
 import duckdb
 import pyarrow as pa
@@ -124,6 +125,15 @@ def scanned(result, metric="numOutputRows"):
     return below(fresh._jdf.queryExecution().executedPlan())
 
 
+def with_peak_bytes(action):
+    """The result of `action`, and the most memory that Python and NumPy took for it at once."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def assert_same_rows(actual, expected):
     """Both lists hold the same dicts in any order, floats compared to nine digits."""
     assert len(actual) == len(expected)

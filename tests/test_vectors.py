@@ -3,6 +3,7 @@
 import sys
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from estatelake.functions.text import spell_out, tokens
 from estatelake.jobs.texts import cluster_descriptions, listing_vectors
 from estatelake.models.themes import assign_themes, learn_themes
 from estatelake.operators import nearest
-from estatelake.operators.embedding import MAX_BROADCAST_BYTES, Embedding
+from estatelake.operators.embedding import MAX_BROADCAST_BYTES, Embedding, _Vocabulary
 from estatelake.operators.nearest import CellSearch, nearest_vectors, similar_listings
 from estatelake.plans import search
 from estatelake.plans.inputs import ready_made_vectors
@@ -27,6 +28,7 @@ from tests.support import (
     rows_of,
     table_rows,
     tuples_of,
+    with_peak_bytes,
 )
 
 WORDS = [("дом", [2.0, 0.0]), ("парк", [0.0, 1.0]), ("<pad>", [0.0, 0.0])]
@@ -89,6 +91,22 @@ def test_distances_between_texts_with_equal_weights(spark, limit):
     assert found == pytest.approx(cases, abs=1e-6)
 
 
+def test_one_python_function_compares_texts_of_common_and_rare_words(spark):
+    pairs = [("дом дом парк", "дом парк парк"), ("парк", "парк парк"), ("дом дом дом дом", "парк")]
+    texts = frame(spark, "a string, b string", pairs)
+    found = embedding_of(spark, 30, equal_weights=True).text_distance(texts, F.col("a"), F.col("b"))
+    assert plan_of(found).count("ArrowEvalPython") == 1
+    assert [distance for *_, distance in tuples_of(found)] == pytest.approx([1, 0.2, 0])
+
+
+def test_distances_hold_the_vectors_of_only_a_part_of_the_batch():
+    vocabulary = _Vocabulary(pa.array(["дом", "парк"]), np.eye(2, 500))
+    texts, wishes = pa.array([f"дом {n}" for n in range(10_000)]), pa.array(["парк"] * 10_000)
+    vocabulary.distances(texts[:1], wishes[:1])
+    distances, peak = with_peak_bytes(lambda: vocabulary.distances(texts, wishes))
+    assert distances.to_pylist() == [1] * len(texts) and peak < len(texts) * 500 * 8 / 2
+
+
 def test_a_table_too_large_to_broadcast_gives_the_same_vectors(spark, data_dir):
     listings, word_vectors = scan_tables(spark, data_dir, "board_listings", "word_vectors")
     split = Embedding.of(word_vectors, max_broadcast_bytes=200_000)
