@@ -32,3 +32,9 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def prefer_setting(spark: SparkSession, key: str, value: str | int) -> None:
+    """Replace a default of Spark's for the rest of the session. A value that was set stays."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)

@@ -9,10 +9,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from estatelake.jobs.ingest import Ingestion
 from estatelake.scaling.scratch import cached, scratch_table
+from estatelake.scaling.sizing import core_count, task_count
+from estatelake.session import prefer_setting
 from estatelake.sources.pages import PAGE_FILES, distinct_pages, keyed_pages, pages_of_files
 from estatelake.sources.schemas import INPUT_TABLES
 from estatelake.streaming.job import StreamJob
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class IngestStream(StreamJob):
     """Treats each micro-batch of downloads as one run of `ingestion`.
@@ -68,10 +72,13 @@ class HtmlFolderStream(StreamJob):
         self.ingestion = ingestion
 
     def arrivals(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        # Left to itself, Spark looks up each file of a poll in a task of its own.
+        prefer_setting(self.spark, LISTING_TASKS_SETTING, core_count(self.spark))
         return pages_of_files(reader.load(inbox, "binaryFile", PAGE_FILES, pathGlobFilter="*.html"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) as pages:
+        # Spark counts every file as 4 MB, which makes a task and a stored file of each few pages.
+        with cached(batch.coalesce(task_count(batch))) as pages:
             self.ingestion.store_listings(number, pages)
             self.ingestion.retire_consumed_pages(number, pages)
 

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from estatelake.scaling.sizing import core_count, shuffle_width
 from estatelake.sources.batches import BATCH
-from estatelake.streaming.ingest import HtmlFolderStream, IngestStream
+from estatelake.streaming.ingest import LISTING_TASKS_SETTING, HtmlFolderStream, IngestStream
 from tests.support import card_html, frame, hours, tuples_of
 from tests.test_ingest import FIRST_PAGE, SECOND_PAGE, new_ingestion, stop
 
@@ -51,6 +52,17 @@ def test_consumed_names_and_other_files_take_no_part(spark, tmp_path):
     assert tuples_of(ingestion.history.read(), "url", "m2") == [("/a/", 54)]
 
 
+def test_many_small_files_are_handled_by_few_tasks(spark, tmp_path):
+    inbox, ingestion = tmp_path / "inbox", new_ingestion(spark, tmp_path)
+    pages = {f"page{n}": card_html(f"/{n}/") for n in range(64 * shuffle_width(spark))}
+    drop(inbox, **pages)
+    HtmlFolderStream(ingestion).drain(str(inbox))
+
+    assert ingestion.history.read().count() == ingestion.retired.read().count() == len(pages)
+    assert len(ingestion.retired.read().inputFiles()) <= shuffle_width(spark)
+    assert int(spark.conf.get(LISTING_TASKS_SETTING)) == core_count(spark)
+
+
 def test_a_page_repeated_after_a_restart_is_not_parsed(spark, tmp_path):
     inbox = tmp_path / "inbox"
     deliveries = [
