@@ -19,6 +19,7 @@ from estatelake.models.price import (
     median_errors,
     predict,
     price_examples,
+    priced_together,
 )
 from estatelake.models.robust_regression import Loss
 from estatelake.operators.features import Lookups
@@ -109,8 +110,12 @@ def retrain_price_model(
     if old is None or new is None:
         return empty_table(history.sparkSession, COMPARED_PRICES)
 
-    held_out = store.load(old).priced(examples.where(IS_ALWAYS_HELD_OUT), "old_prediction")
-    compared = predict(held_out, store.load(new)).select("row_id", *PREDICTION, "old_prediction")
+    models = {"old_prediction": store.load(old), "predicted_price": store.load(new)}
+    compared = (
+        priced_together(examples.where(IS_ALWAYS_HELD_OUT), models)
+        .withColumn("baseline_price", models["predicted_price"].baseline_price())
+        .select("row_id", *PREDICTION, "old_prediction")
+    )
     predictions = replace_table(
         compared.withColumnRenamed("predicted_price", "new_prediction"), f"{path}/predictions"
     )

@@ -16,7 +16,14 @@ from pyspark.sql import functions as F
 from estatelake.functions.addresses import ADDRESS_FIELDS
 from estatelake.functions.buildings import WALLS, year_built
 from estatelake.functions.dates import utc_month
-from estatelake.models.robust_regression import INTERCEPT, Fit, LinearModel, Loss, fit_together
+from estatelake.models.robust_regression import (
+    INTERCEPT,
+    Fit,
+    LinearModel,
+    Loss,
+    fit_together,
+    predict_together,
+)
 from estatelake.operators.features import Lookups, address_features, priced_flats, text_features
 from estatelake.scaling.quantiles import aggregate_with_medians
 from estatelake.scaling.scratch import scratch_table
@@ -63,9 +70,7 @@ class PriceModel:
 
     def priced(self, examples: DataFrame, name: str = "predicted_price") -> DataFrame:
         """`price_examples` with their price as `name`, which is finite and above 0 for any row."""
-        logs = _linear(self.weights, self.rare_weights).predict(examples, name)
-        price = f"least(greatest(exp({name} + ln_m2), {LEAST}D), {GREATEST}D)"
-        return logs.withColumn(name, F.expr(price))
+        return priced_together(examples, {name: self})
 
     def baseline_price(self) -> Column:
         """The yardstick for the model: the area times the median price per square metre."""
@@ -89,6 +94,14 @@ class PriceModel:
         return cls(int(weights.pop("train_rows")), weights.pop("typical_rubm2"), weights, labels)
 
 
+def priced_together(examples: DataFrame, models: Mapping[str, PriceModel]) -> DataFrame:
+    """Like `PriceModel.priced` for each of the named `models`, at the cost of one."""
+    linear = {name: _linear(model.weights, model.rare_weights) for name, model in models.items()}
+    price = f"least(greatest(exp({{}} + ln_m2), {LEAST}D), {GREATEST}D)"
+    prices = {name: F.expr(price.format(name)) for name in models}
+    return predict_together(examples, linear).withColumns(prices)
+
+
 def fit_models(
     examples: DataFrame, conditions: Sequence[str], losses: Sequence[Loss]
 ) -> dict[str, list[PriceModel]]:
@@ -193,8 +206,7 @@ def backtest(examples: DataFrame, loss: Loss = DEFAULT_LOSS) -> DataFrame:
 def _with_prices(examples: DataFrame, models: Sequence[PriceModel]) -> DataFrame:
     """Add the array of the models' `prices`, and the `baseline_price` that they share."""
     names = [f"price_{n}" for n in range(len(models))]
-    for name, model in zip(names, models):
-        examples = model.priced(examples, name)
+    examples = priced_together(examples, dict(zip(names, models)))
     added = {"prices": F.array(*names), "baseline_price": models[0].baseline_price()}
     return examples.withColumns(added).drop(*names)
 

@@ -27,6 +27,7 @@ from estatelake.models.rare_labels import (
     terms_of,
     with_weight_sums,
 )
+from estatelake.operators.unions import union_batches
 from estatelake.scaling.scratch import scratch_table
 
 INTERCEPT = "intercept"
@@ -63,11 +64,7 @@ class LinearModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column `name`: the sum of a row's terms. One without a weight counts as 0."""
-        if self.rare_weights is None:
-            return rows.withColumn(name, self.common_part())
-        rare = unused_name("rare", rows.columns)
-        summed = with_weight_sums(rows, self.labels, self.rare_weights.toDF("term", rare))
-        return summed.withColumn(name, self.common_part() + F.col(rare)).drop(rare)
+        return predict_together(rows, {name: self})
 
     def common_part(self) -> Column:
         """The sum of those of a row's terms that are in `weights`."""
@@ -87,6 +84,21 @@ class Fit(NamedTuple):
     loss: Loss
 
 
+def predict_together(rows: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
+    """Add the named predictions of models with the same terms, by one join and one Python step."""
+    predictions, tables = {}, {}
+    for name, model in models.items():
+        predictions[name] = model.common_part()
+        if model.rare_weights is not None:
+            rare = unused_name(f"rare_{len(tables)}", [*rows.columns, *models])
+            predictions[name] += F.col(rare)
+            tables[rare] = model.rare_weights.toDF("term", rare)
+    if tables:
+        labels = next(iter(models.values())).labels
+        rows = with_weight_sums(rows, labels, union_batches(*tables.values()))
+    return rows.withColumns(predictions).drop(*tables)
+
+
 def fit_together(rows: DataFrame, target: str, fits: Sequence[Fit]) -> list[LinearModel]:
     """Fit models with the same terms to the SQL `target`. `rows` is a stored table.
 

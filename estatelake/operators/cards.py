@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from estatelake.functions import cards as fields
 from estatelake.functions.dates import epoch_seconds
-from estatelake.functions.extraction import records_of
+from estatelake.functions.extraction import for_parsing, records_of
 from estatelake.functions.html import Field, Tag
-from estatelake.scaling.sizing import spread
 
 # Where the main site's markup keeps a card and each of its fields.
 CARD = Tag("div", "data-testid", "offer-card")
@@ -39,7 +38,7 @@ def explode_cards(
     kept = [name for name in pages.columns if name != "html"]
     explode = "posexplode_outer" if keep_empty_pages else "posexplode"
     return (
-        spread(pages)
+        for_parsing(pages)
         .withColumn("html", records_of("html", card, layout))
         .selectExpr(*kept, f"{explode}(html) AS (card_pos, card)")
         .selectExpr(*kept, "card_pos", "card.*")

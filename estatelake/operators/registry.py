@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estatelake.functions.extraction import tables_of
+from estatelake.functions.extraction import for_parsing, tables_of
 from estatelake.functions.names import distinct_names
 from estatelake.scaling.picks import first_per_key
-from estatelake.scaling.sizing import spread
 from estatelake.scaling.small_tables import fetch_if_small
 
 # The registry's heading of the address column, and the attribute that holds a page's own link.
@@ -111,7 +110,7 @@ def map_entries(attributes: str) -> Column:
 
 def _with_tables(pages: DataFrame) -> DataFrame:
     downloaded = pages.where("html IS NOT NULL")
-    return spread(downloaded).withColumn("tables", tables_of("html")).drop("html")
+    return for_parsing(downloaded).withColumn("tables", tables_of("html")).drop("html")
 
 
 def _with_rows(house_pages: DataFrame) -> DataFrame:

@@ -2,8 +2,12 @@
 
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from estatelake.functions.extraction import BATCH_BYTES, BATCH_BYTES_SETTING
+from estatelake.operators import cards
 from estatelake.plans import history, ingestion, linking, market, registry, search
 from tests.support import plan_of
 
@@ -36,6 +40,18 @@ def test_pages_are_parsed_once(spark, data_dir, query):
     assert plan_of(query(spark, data_dir)).count("ArrowEvalPython") == 1
 
 
+def test_large_pages_reach_python_in_small_batches(spark, monkeypatch):
+    @F.arrow_udf("array<struct<batch_bytes long>>")
+    def measured(pages: pa.Array) -> pa.Array:
+        return pa.array([[{"batch_bytes": pages.nbytes}]] * len(pages))
+
+    monkeypatch.setattr(cards, "records_of", lambda html, *_: measured(html))
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    pages = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) || id AS html")
+    sizes = [row.batch_bytes for row in cards.explode_cards(pages).collect()]
+    assert len(sizes) == 300 and max(sizes) < 1.1 * BATCH_BYTES
+
+
 def test_new_listings_read_only_url_and_price_of_the_history(spark, data_dir):
     plan = plan_of(ingestion.new_listings(spark, data_dir))
     assert "ReadSchema: struct<price:double,url:string>" in plan
