@@ -114,6 +114,14 @@ def test_a_table_too_large_to_broadcast_gives_the_same_vectors(spark, data_dir):
     assert_same_rows(rows_of(listing_vectors(listings, split)), expected)
 
 
+def test_a_task_embeds_a_bounded_number_of_listings(spark, monkeypatch):
+    monkeypatch.setattr("estatelake.jobs.texts.LISTINGS_PER_TASK", 50)
+    rows = [{"row_id": n} for n in range(100 * spark.sparkContext.defaultParallelism)]
+    vectors = listing_vectors(frame(spark, "board_listings", rows).coalesce(1), embedding_of(spark))
+    sizes = [size for _, size in tuples_of(vectors.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == len(rows) == 50 * len(sizes) and max(sizes) < 60
+
+
 def test_spark_and_arrow_split_at_the_same_characters(spark):
     characters = (chr(code) for code in range(sys.maxunicode) if not 0xD800 <= code <= 0xDFFF)
     text = "x".join(characters)
