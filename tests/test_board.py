@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from estatelake.functions.vectors import from_matrix, unit_rows
 from estatelake.jobs.board import BoardStore
 from estatelake.models.word_pieces import Pieces
 from estatelake.models.word_vectors import Training
@@ -23,6 +24,7 @@ from tests.support import (
     scanned,
     table_rows,
     tuples_of,
+    with_peak_bytes,
 )
 
 PARSED_FIELDS = ("url", "price", "title", "text", "adress", "metro_dist", "metro")
@@ -137,6 +139,15 @@ def test_cells_give_the_answers_of_a_full_scan_from_fewer_rows(
     assert sum(read[:2]) < stored / 2
 
 
+def test_rows_are_placed_without_holding_all_their_angles():
+    centres, rows = unit_rows(np.random.default_rng(0).normal(size=(1000, 8))), np.arange(10_000)
+    vectors = from_matrix(centres[rows % 1000], missing=rows % 7 == 0)
+    zones, peak = with_peak_bytes(lambda: vector_cells._zones(vectors, centres.T))
+
+    expected = [n % 1000 * vector_cells.CELL_ZONES if n % 7 else None for n in rows]
+    assert zones.to_pylist() == expected and peak < len(rows) * len(centres) * 8 / 5
+
+
 def test_a_wish_of_unseen_forms_finds_their_stems_after_a_stopped_training(spark, tmp_path):
     texts = ["балкон лоджия терраса", "гараж парковка стоянка", "школа гимназия лицей"]
     rows = [{"row_id": n, "text": text} for n, text in enumerate(texts)]
