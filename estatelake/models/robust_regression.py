@@ -11,7 +11,7 @@ others stay in a table, and take turns with the system in lowering the same loss
 import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +33,6 @@ from estatelake.scaling.scratch import scratch_table
 INTERCEPT = "intercept"
 # The labels solved for on the driver. A fit's system has under half their square in cells.
 COMMON_LABELS = 1_000
-CELLS = "fit long, a string, b string, part double"
 # Stands for the target in the cells that make up the right-hand side.
 TARGET = ""
 SOLVER_TOLERANCE = 1e-13
@@ -112,16 +111,18 @@ def fit_together(rows: DataFrame, target: str, fits: Sequence[Fit]) -> list[Line
     rare = _RareFit(rows, models[0].labels, len(fits))
     while pending:
         current = {n: (models[n], loss.threshold) for n, loss in pending.items()}
+        parts = [f"fit_{n}" for n in pending]
+        schema = ", ".join(["a string", "b string", *(f"{part} double" for part in parts)])
         cells = (
-            rare.rows.drop("rare_terms")
-            .mapInArrow(partial(_sum_cells, models=current), CELLS)
-            .groupBy("fit", "a", "b")
-            .agg(F.expr("sum(part) AS total"))
+            rare.rows.mapInArrow(partial(_sum_cells, models=current), schema)
+            .groupBy("a", "b")
+            .agg(*(F.sum(part).alias(part) for part in parts))
             .toArrow()
         )
         moving = set()
         for n, loss in pending.items():
-            weights = _solve(cells.filter(pc.equal(cells["fit"], n)), loss.penalty)
+            own = pa.table({"a": cells["a"], "b": cells["b"], "total": cells[f"fit_{n}"]})
+            weights = _solve(own.filter(pc.not_equal(own["total"], 0)), loss.penalty)
             changes = (abs(w - models[n].weights.get(term, 0)) for term, w in weights.items())
             if any(change > loss.tolerance for change in changes):
                 moving.add(n)
@@ -134,7 +135,8 @@ def fit_together(rows: DataFrame, target: str, fits: Sequence[Fit]) -> list[Line
 class _RareFit:
     """The rare labels' side of several fits; idle if there are no such labels.
 
-    In its `rows` a rare label is null, and `rare_<n>` is what such labels add in fit n.
+    In its `rows` a rare label is null, and `rare_<n>` is what such labels add in fit n. Rows with
+    such a label are stored apart, since only they change from pass to pass.
     """
 
     def __init__(self, rows: DataFrame, labels: Sequence[str], fits: int):
@@ -144,25 +146,29 @@ class _RareFit:
         common = commonest_terms(rows, labels, COMMON_LABELS + 1)
         if len(common) > COMMON_LABELS:
             others = F.filter(F.expr(terms_of(labels)), lambda term: ~term.isin(common[:-1]))
-            self._given = rows.withColumn("rare_terms", others)
+            marked = rows.withColumn("rare_terms", others)
+            plain = marked.where("size(rare_terms) = 0").drop("rare_terms")
+            self._plain = scratch_table(plain, "common-rows").withColumns(zeros)
+            self._given = scratch_table(marked.where("size(rare_terms) > 0"), "rare-rows")
             terms = self._given.selectExpr("explode(rare_terms) AS term").distinct()
             self._weights = terms.withColumns(zeros)
-            self.rows = self._masked(self._given.withColumns(zeros))
+            self._set_rare_rows(self._masked(self._given.withColumns(zeros)))
 
     def improve(self, models: Sequence[LinearModel], losses: Mapping[int, Loss]) -> set[int]:
         """Move the weights of these fits one step, and name the fits that have not settled."""
         if self._weights is None:
             return set()
-        rows = self.rows.where("size(rare_terms) > 0")
+        residuals, trusts = {}, {}
         for n, loss in losses.items():
             residual, limit = f"rare_{n}_residual", f"{loss.threshold}D"
-            trust = f"if(in_{n}, {limit} / greatest(abs({residual}), {limit}), 0) AS rare_{n}_trust"
-            rows = rows.withColumn(residual, F.expr(f"target - rare_{n}") - models[n].common_part())
-            rows = rows.selectExpr("*", trust)
+            trust = f"if(in_{n}, {limit} / greatest(abs({residual}), {limit}), 0)"
+            residuals[residual] = F.expr(f"target - rare_{n}") - models[n].common_part()
+            trusts[f"rare_{n}_trust"] = F.expr(trust)
+        rows = self._rare_rows.withColumns(residuals).withColumns(trusts)
         penalties = {f"rare_{n}": loss.penalty for n, loss in losses.items()}
         self._weights, changes = improve_weights(rows, self._weights, penalties)
         summed = with_weight_sums(self._given, self._labels, self._weights)
-        self.rows = scratch_table(self._masked(summed), "rare-sums")
+        self._set_rare_rows(scratch_table(self._masked(summed), "rare-sums"))
         return {n for n, loss in losses.items() if changes[f"rare_{n}"] > loss.tolerance}
 
     def weights_of(self, fit: int) -> DataFrame | None:
@@ -171,6 +177,9 @@ class _RareFit:
             return None
         return self._weights.selectExpr("term", f"rare_{fit} AS weight").where("weight != 0")
 
+    def _set_rare_rows(self, rows: DataFrame) -> None:
+        self._rare_rows, self.rows = rows, self._plain.unionByName(rows.drop("rare_terms"))
+
     def _masked(self, rows: DataFrame) -> DataFrame:
         kept = "if(array_contains(rare_terms, '{0}=' || {0}), NULL, {0})"
         return rows.withColumns({label: F.expr(kept.format(label)) for label in self._labels})
@@ -199,30 +208,39 @@ class _Design:
         value_terms, weighted = np.append(np.arange(len(self.dense)), -1), values * row_weights
         a, b = np.triu_indices(len(self.dense), m=len(values))
         yield a, value_terms[b], (weighted @ values.T)[a, b]
-        for codes in self.codes:
-            terms, term_of = np.unique(codes, return_inverse=True)
+        for terms, term_of in self._labels:
             sums = np.concatenate([np.bincount(term_of, column) for column in weighted])
             yield np.tile(terms, len(values)), np.repeat(value_terms, len(terms)), sums
-        for first, second in itertools.combinations_with_replacement(self.codes, 2):
-            pairs, pair_of = np.unique(first * len(self.terms) + second, return_inverse=True)
+        for pairs, pair_of in self._label_pairs:
             yield *np.divmod(pairs, len(self.terms)), np.bincount(pair_of, row_weights)
 
+    @cached_property
+    def _labels(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [np.unique(codes, return_inverse=True) for codes in self.codes]
+
+    @cached_property
+    def _label_pairs(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [
+            np.unique(first * len(self.terms) + second, return_inverse=True)
+            for first, second in itertools.combinations_with_replacement(self.codes, 2)
+        ]
+
 
 def _sum_cells(
     batches: Iterator[pa.RecordBatch], models: Mapping[int, tuple[LinearModel, float]]
 ) -> Iterator[pa.RecordBatch]:
+    """Each batch's cells, which are the same for all fits, with a column of sums per fit."""
     for batch in batches:
         design = _Design(batch, next(iter(models.values()))[0])
-        names = pa.array([*design.terms, TARGET])
+        names, parts = pa.array([*design.terms, TARGET]), {}
         for number, (model, threshold) in models.items():
             target = batch["target"].to_numpy() - batch[f"rare_{number}"].to_numpy()
             residuals = np.maximum(np.abs(target - design.predict(model)), threshold)
             is_chosen = batch[f"in_{number}"].to_numpy(zero_copy_only=False)
             cells = design.cells(target, is_chosen * threshold / residuals)
-            a, b, part = map(np.concatenate, zip(*cells))
-            columns = {"a": names.take(a), "b": names.take(b % len(names)), "part": part}
-            summed = pa.record_batch({"fit": np.full(len(a), number), **columns})
-            yield summed.filter(part != 0).drop_null()
+            a, b, parts[f"fit_{number}"] = map(np.concatenate, zip(*cells))
+        terms = {"a": names.take(a), "b": names.take(b % len(names))}
+        yield pa.record_batch(terms | parts).drop_null()
 
 
 def _solve(cells: pa.Table, penalty: float) -> dict[str, float]:
